@@ -1,0 +1,36 @@
+"""Comparing tables regardless of row order, with null, NaN and infinity all told apart."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+# Doubles that identify a row rather than measure something.
+_DOUBLE_KEYS = {"aum", "top_pct"}
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, absolute: float = 1e-10, relative: float = 1e-9) -> None:
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    order = [
+        (field.name, "ascending")
+        for field in actual.schema
+        if not pa.types.is_floating(field.type) or field.name in _DOUBLE_KEYS
+    ]
+    if order:
+        actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        assert got.type == wanted.type, f"{name} is {got.type}, not {wanted.type}"
+        if pa.types.is_floating(got.type):
+            same = np.isclose(got.to_numpy(), wanted.to_numpy(), relative, absolute, equal_nan=True)
+            same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
+        elif got.equals(wanted):
+            continue
+        else:
+            same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())])
+        wrong = np.flatnonzero(~same)
+        assert not len(wrong), (
+            f"{name} differs in {len(wrong)} rows: got {actual.take(wrong[:2]).to_pylist()}, "
+            f"expected {expected.take(wrong[:2]).to_pylist()}"
+        )
