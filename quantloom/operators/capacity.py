@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -128,7 +127,7 @@ def compounding_fund(days: DataFrame, sizes: Sequence[float] = FUND_SIZES, impac
         )
         path = checkpointed(
             pools.groupBy("aum").applyInPandas(
-                partial(_walk_fund, impact),
+                lambda fund: _walk_fund(fund, impact),
                 "aum double, date date, opening double, cost double, capital double, is_exact boolean",
             )
         )
@@ -137,7 +136,7 @@ def compounding_fund(days: DataFrame, sizes: Sequence[float] = FUND_SIZES, impac
         guided = sized.join(F.broadcast(path.select("aum", "date", "opening")), ["aum", "date"])
 
 
-def _walk_fund(impact: Impact, pools: pd.DataFrame) -> pd.DataFrame:
+def _walk_fund(pools: pd.DataFrame, impact: Impact) -> pd.DataFrame:
     earned, traded, slope, lowest, highest = pools[["earned", "traded", "slope", "lowest", "highest"]].to_numpy().T
     aum = capital = pools["aum"].iloc[0]
     days = []

@@ -38,9 +38,11 @@ def features(bars: DataFrame, *names: str, price: str = "close") -> DataFrame:
     return with_indicators(bars, *needed, price=price).select("ticker", "date", *names)
 
 
-def with_ranks(panel: DataFrame, names: Sequence[str] = RANKED_FEATURES, split: bool | None = None) -> DataFrame:
+def with_ranks(
+    panel: DataFrame, names: Sequence[str] = RANKED_FEATURES, keys: Sequence[str] = ("date",), split: bool | None = None
+) -> DataFrame:
     """Add ``<name>_rank``, the feature's percentile among the tickers of its date. Float noise breaks no tie."""
-    return with_percent_ranks(panel, {f"{name}_rank": denoised(name) for name in names}, split=split)
+    return with_percent_ranks(panel, {f"{name}_rank": denoised(name) for name in names}, keys, split)
 
 
 def with_next(panel: DataFrame, *names: str) -> DataFrame:
@@ -84,5 +86,6 @@ def _rolling_features(bars: DataFrame, price: str) -> DataFrame:
 
 
 def _ranked_for_storage(rolled: DataFrame, bars: DataFrame) -> DataFrame:
-    ranked = with_ranks(rolled, split=has_heavy_group(bars, ["date"]))
+    # With the year as the first key, the rows leave the ranking in the order that the writer needs.
+    ranked = with_ranks(rolled, keys=("year", "date"), split=has_heavy_group(bars, ["date"]))
     return ranked.select(*BAR_COLUMNS, *FEATURE_COLUMNS, "year", "history_digest")

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from quantloom.runtime import rows_per_task
 
@@ -45,7 +44,7 @@ class Histories:
 
 
 def map_histories(
-    panel: DataFrame, function: Callable[[Histories], Iterable[pa.Table]], schema: StructType | str
+    panel: DataFrame, function: Callable[[Histories], Iterable[pa.Table]], schema: str, tasks: int | None = None
 ) -> DataFrame:
     """Shuffle ``panel`` by ticker and apply ``function`` to many whole histories at a time.
 
@@ -59,7 +58,8 @@ def map_histories(
             for table in function(histories):
                 yield from table.to_batches()
 
-    return panel.repartition("ticker").sortWithinPartitions("ticker", "date").mapInArrow(run, schema)
+    by_ticker = panel.repartition("ticker") if tasks is None else panel.repartition(tasks, "ticker")
+    return by_ticker.sortWithinPartitions("ticker", "date").mapInArrow(run, schema)
 
 
 def _whole_histories(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[Histories]:

@@ -40,7 +40,7 @@ placed AS (
     FROM ({signals})
 ),
 sides AS (
-    SELECT config_id, book_date, ticker, floor(top_pct::DECIMAL(18, 12) * (n_names - 1)) + 1 AS k,
+    SELECT config_id, book_date, ticker, floor(try_cast(top_pct AS DECIMAL(18, 12)) * (n_names - 1)) + 1 AS k,
            (from_top <= k)::INT AS is_long, (from_bottom <= k AND side = 'long_short')::INT AS is_short
     FROM schedule JOIN placed USING (signal, date) WHERE date = book_date
 ),

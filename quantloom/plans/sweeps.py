@@ -13,6 +13,7 @@ from quantloom.operators.momentum import Momentum
 from quantloom.plans import standard
 from quantloom.runtime import cached, checkpointed, scratch_folder
 from quantloom.sources.tables import read_table
+from quantloom.sweeps import curves
 from quantloom.sweeps.engine import signal_panel, sweep
 from quantloom.sweeps.grid import (
     BASELINE_REVERSION_AXES,
@@ -95,10 +96,10 @@ def dominant_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those of the 180 momentum configurations that beat the market on both Sharpe ratio and drawdown."""
     grid = extended_grid()
     with signal_panel(standard.bars(spark, data_dir), grid) as panel:
-        dominant = selection.dominant_configs(jobs.described(sweep(panel, grid), grid), jobs.market_metrics(panel))
+        dominant = selection.dominant_configs(curves.results(sweep(panel, grid)), jobs.market_metrics(panel))
         return checkpointed(dominant.select("config_id", "side", "sharpe", "max_dd", "bench_sharpe", "bench_max_dd"))
 
 
 def _results(bars: DataFrame, grid: Grid) -> DataFrame:
     with signal_panel(bars, grid) as panel:
-        return checkpointed(jobs.described(sweep(panel, grid), grid))
+        return checkpointed(curves.results(sweep(panel, grid)))

@@ -40,10 +40,6 @@ def replace_years(rows: DataFrame, store: str, emptied_years: Iterable[int] = ()
 
 
 def _by_year(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    # Unlike repartitioning by year, a rebalance spreads a large year over as many tasks as it needs.
-    return (
-        rows.hint("rebalance", "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite_mode)
-        .partitionBy("year")
-    )
+    # Doubles hardly ever repeat, and trying a dictionary on them first nearly doubles the cost of the write.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in (*schemas.PRICE_COLUMNS, *schemas.FEATURE_COLUMNS)}
+    return rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **plain).partitionBy("year")

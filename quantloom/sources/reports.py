@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, folder: str, *order: str) -> None:
-    """Replace ``folder`` with CSV parts that, read in name order, are sorted by ``order``. Nulls are empty."""
-    rows.orderBy(*order).write.mode("overwrite").csv(folder, **_CSV)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Replace ``folder`` with CSV parts that, read in name order, keep the order of ``rows``. Nulls are empty."""
+    rows.write.mode("overwrite").csv(folder, **_CSV)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -24,7 +24,10 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def write_results(results: DataFrame, folder: str, *order: str) -> DataFrame:
-    """Replace ``folder/parquet`` and ``folder/csv``, computing ``results`` once, and return the saved rows."""
+    """Replace ``folder/parquet`` and ``folder/csv``, computing ``results`` once, and return the saved rows.
+
+    For tables with a row per configuration, year or scenario: the CSV is a single file.
+    """
     saved = write_table(results, f"{folder}/parquet")
-    write_csv(saved, f"{folder}/csv", *order)
+    write_csv(saved.coalesce(1).sortWithinPartitions(*order), f"{folder}/csv")
     return saved

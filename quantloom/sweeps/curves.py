@@ -3,6 +3,7 @@
 A ledger is bounded by the calendar, so it fits a row, and ten thousand of them can be re-priced and scored
 without sorting forty million days. :func:`daily` gives the long form. The columns are:
 
+* ``config_id`` and its parameters
 * ``dates``, and per date ``gross_ret``, ``turnover``, ``borrowed`` (the short exposure carried in) and ``net_ret``
 * ``mean_turnover``: between consecutive dates with positions, NaN if there are none
 * ``n_position_rows``: how many rows the table of daily weights would have
@@ -22,6 +23,13 @@ from quantloom.operators.selection import best_configs
 from quantloom.sources.schemas import doubles
 
 DAILY_COLUMNS = ("gross_ret", "turnover", "borrowed")
+RUN_CURVES = (
+    f"run int, {', '.join(f'{name} array<double>' for name in DAILY_COLUMNS)}, "
+    "mean_turnover double, n_position_rows bigint"
+)
+
+# Partial curves are merged at most this many at a time, so that no group grows with the number of tickers.
+FAN_IN = 64
 
 _SUMMARY = ("mean", "deviation", "downside", "first_equity", "final_equity", "max_dd")
 
@@ -50,8 +58,8 @@ def scored(curves: DataFrame) -> DataFrame:
 
 
 def results(curves: DataFrame) -> DataFrame:
-    """One row of numbers per ``config_id``: the five metrics, ``turnover``, position rows and ``final_equity``."""
-    return scored(curves).selectExpr("config_id", *METRICS, "mean_turnover AS turnover", "n_position_rows", "final_equity")
+    """Each configuration with its metrics in place of its daily values; ``turnover`` is now the mean."""
+    return scored(curves).drop("dates", "net_ret", *DAILY_COLUMNS).withColumnRenamed("mean_turnover", "turnover")
 
 
 def best_deflated(curves: DataFrame, count: int, trials: int) -> DataFrame:

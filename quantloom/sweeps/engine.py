@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quantloom.functions.scalars import double
@@ -17,11 +16,10 @@ from quantloom.operators.momentum import Momentum
 from quantloom.runtime import cached, checkpointed
 from quantloom.sources.tables import empty_table, require_columns
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import repriced
-from quantloom.sweeps.grid import Grid
+from quantloom.sweeps.curves import RUN_CURVES, repriced
+from quantloom.sweeps.grid import Grid, grid_table, runs_of
 from quantloom.sweeps.mean_reversion import mean_reversion_curves
 from quantloom.sweeps.momentum import momentum_curves
-from quantloom.sweeps.tiles import TILE_LEDGERS
 
 _FAMILIES = {Momentum: momentum_curves, MeanReversion: mean_reversion_curves}
 
@@ -34,20 +32,14 @@ def sweep(panel: DataFrame, grid: Grid, cost_bps: float = DEFAULT_COST_BPS) -> D
     """
     spark = panel.sparkSession
     require_columns(panel, ("ticker", "date", "simple_ret", *_signals(grid)), "feature panel")
-    run_of = {strategy: run for run, strategy in enumerate(dict.fromkeys(grid.values()))}
     calendar = Calendar.of(panel, _signals(grid))
-
     parts = []
     for family, curves_of in _FAMILIES.items():
-        runs = {run: strategy for strategy, run in run_of.items() if isinstance(strategy, family)}
+        runs = {run: strategy for strategy, run in runs_of(grid).items() if isinstance(strategy, family)}
         if runs and len(calendar):
             parts.append(curves_of(panel, calendar, runs))
-    curves = reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, TILE_LEDGERS).drop("block", "shard")
-
-    ids = pa.table(
-        {"config_id": pa.array(grid, pa.string()), "run": pa.array([run_of[each] for each in grid.values()], pa.int32())}
-    )
-    named = curves.join(spark.createDataFrame(ids), "run").drop("run").withColumn("dates", calendar.as_column())
+    curves = reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, RUN_CURVES)
+    named = curves.join(grid_table(spark, grid), "run").drop("run").withColumn("dates", calendar.as_column())
     return repriced(named, double(cost_bps))
 
 

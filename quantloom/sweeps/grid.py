@@ -35,6 +35,7 @@ EXTENDED_MOMENTUM_AXES = {
 _PARAMETERS = pa.schema(
     [
         ("config_id", pa.string()),
+        ("run", pa.int32()),
         ("strategy", pa.string()),
         ("side", pa.string()),
         ("lookback_col", pa.string()),
@@ -68,7 +69,16 @@ def extended_grid() -> Grid:
     return expand("lo", Momentum, EXTENDED_MOMENTUM_AXES)
 
 
+def runs_of(grid: Grid) -> dict[Strategy, int]:
+    """The distinct configurations, numbered. Equal ones under different ids share a *run*."""
+    return {strategy: run for run, strategy in enumerate(dict.fromkeys(grid.values()))}
+
+
 def grid_table(spark: SparkSession, grid: Grid) -> DataFrame:
     """One row per configuration; parameters of the other strategy are null."""
-    rows = [{"config_id": config_id, "strategy": strategy.name, **vars(strategy)} for config_id, strategy in grid.items()]
+    runs = runs_of(grid)
+    rows = [
+        {"config_id": config_id, "run": runs[strategy], "strategy": strategy.name, **vars(strategy)}
+        for config_id, strategy in grid.items()
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _PARAMETERS))

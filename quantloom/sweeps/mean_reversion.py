@@ -1,30 +1,42 @@
 """Ledgers of many mean-reversion configurations at once.
 
 All longs of a date weigh the same, and so do all shorts, so a ledger follows from a few counts and sums per
-date. Each task walks its own tickers under every configuration and hands on only those tallies; Spark adds
-them up. No position is ever shuffled.
+date. Each task walks its own tickers under every configuration and hands on only those tallies, which Spark
+merges as a tree. No position is ever shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quantloom.functions.scalars import NAN, exprs, missing_to_zero
+from quantloom.functions.scalars import missing_to_zero
 from quantloom.operators.histories import Histories, map_histories
 from quantloom.operators.mean_reversion import MeanReversion, walk, with_z
+from quantloom.runtime import task_count
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import DAILY_COLUMNS
+from quantloom.sweeps.curves import FAN_IN, RUN_CURVES
 
-_SIDES = {"long": 1, "short": -1}
+_TALLIES = "run int, held array<bigint>, returns array<double>, kept array<bigint>, since array<bigint>"
 
-# Per side: names held after the day, the day's summed returns on the names held into it, and the names that
-# were also held on day ``since``, the last earlier day on which any ticker of the task was held.
-_COUNTERS = {f"{name}_{side}": kind for side in _SIDES for name, kind in (("n", "bigint"), ("ret", "double"), ("kept", "bigint"))}
-_TALLIES = f"run int, day int, since int, {', '.join(f'{name} {kind}' for name, kind in _COUNTERS.items())}"
+
+class _Tally(NamedTuple):
+    """What some tickers contribute to one ledger. All but ``since`` are sides (long, short) by days.
+
+    ``held`` counts the names held after a day, and ``returns`` sums its returns on those held into it.
+    ``since`` is the last earlier day on which any of the tickers was held, and ``kept`` counts the names that
+    were on the same side then.
+    """
+
+    held: np.ndarray
+    returns: np.ndarray
+    kept: np.ndarray
+    since: np.ndarray
 
 
 def mean_reversion_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, MeanReversion]) -> DataFrame:
@@ -48,69 +60,71 @@ def mean_reversion_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[in
             for run, strategy in strategies.items():
                 steps = walk(*series, strategy.rules)
                 held, sign = scored_rows[steps.row[~steps.is_exit]], steps.sign[~steps.is_exit]
-                yield _tally(run, len(calendar), owner[held], day[held], sign, next_ret[held])
+                yield _row(run, _count(len(calendar), owner[held], day[held], sign, next_ret[held])._asdict())
 
+    tasks = parts = task_count(panel.sparkSession, int(calendar.n_bars.sum()))
     rows = scored.selectExpr("ticker", "date", f"{missing_to_zero('simple_ret')} AS ret", *by_score)
-    return _ledgers(map_histories(rows, tally, _TALLIES))
-
-
-def _tally(run: int, n_days: int, owner: np.ndarray, day: np.ndarray, sign: np.ndarray, next_ret: np.ndarray) -> pa.Table:
-    """One row per calendar day, from the held rows of some tickers in ticker and day order."""
-    days = np.arange(n_days, dtype=np.int32)
-    last_active = np.maximum.accumulate(np.where(np.bincount(day, minlength=n_days) > 0, days, -1))
-    since = np.append(np.int32(-1), last_active[:-1])
-    is_kept = np.zeros(len(day), bool)
-    is_kept[1:] = (np.diff(owner) == 0) & (np.diff(sign) == 0) & (day[:-1] == since[day[1:]])
-    columns = {"run": np.full_like(days, run), "day": days, "since": since}
-    for side, direction in _SIDES.items():
-        on_side = sign == direction
-        columns[f"n_{side}"] = np.bincount(day[on_side], minlength=n_days)
-        columns[f"ret_{side}"] = np.bincount(day[on_side] + 1, next_ret[on_side], n_days)[:n_days].astype(float)
-        columns[f"kept_{side}"] = np.bincount(day[on_side & is_kept], minlength=n_days)
-    return pa.table(columns)
-
-
-def _ledgers(tallies: DataFrame) -> DataFrame:
-    """Add the tallies of all tasks and turn them into curves."""
-    in_order = "PARTITION BY run ORDER BY day"
-    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    invested = "n_long + n_short > 0"
-    # Names can only have been kept from the portfolio's last invested day by tasks that were invested on it.
-    merged = (f"{'max_by({}, since)' if name.startswith('kept') else 'sum({})'} AS {name}".format(name) for name in _COUNTERS)
-    days = (
-        tallies.groupBy("run", "day", "since")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _COUNTERS)))
-        .repartition("run")
-        .groupBy("run", "day")
-        .agg(*exprs("max(since) AS since", *merged))
-        .selectExpr("*", f"last(IF({invested}, struct(day, n_long, n_short), NULL), true) {earlier} AS prior")
-    )
+    tallies = map_histories(rows, tally, _TALLIES, tasks).selectExpr("*", "spark_partition_id() AS part")
+    while parts > FAN_IN:
+        branches = tallies.selectExpr("* EXCEPT (part)", f"int(part div {FAN_IN}) AS part").groupBy("run", "part")
+        tallies, parts = branches.applyInArrow(_merge_branch, f"{_TALLIES}, part int"), math.ceil(parts / FAN_IN)
+    return tallies.groupBy("run").applyInArrow(_curve, RUN_CURVES)
+
+
+def _count(n_days: int, owner: np.ndarray, day: np.ndarray, sign: np.ndarray, next_ret: np.ndarray) -> _Tally:
+    """Tally the held rows of some tickers, given in ticker and day order."""
+    cell = (sign < 0) * n_days + day
+
+    def by_side_and_day(cells: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(cells, weights, 2 * n_days).reshape(2, n_days)
 
-    def reweighted(side: str) -> str:
-        """Weight traded between the last invested day and this one: kept names move, others enter or leave."""
-        kept, now, before = f"IF(since = prior.day, kept_{side}, 0)", f"n_{side}", f"prior.n_{side}"
-        new, old = f"(1 / greatest({now}, 1))", f"(1 / greatest({before}, 1))"
-        return f"{kept} * abs({new} - {old}) + ({now} - {kept}) * {new} + ({before} - {kept}) * {old}"
-
-    was_invested = "prior.day <=> day - 1"
-    change = f"{reweighted('long')} + {reweighted('short')}"
-    ledgers = days.selectExpr(
-        "run",
-        "day",
-        "n_long + n_short AS n_positions",
-        "ret_long / greatest(prior.n_long, 1) - ret_short / greatest(prior.n_short, 1) AS gross_ret",
-        f"CASE WHEN {was_invested} THEN {change} WHEN day > 0 THEN sign(n_long) + sign(n_short) ELSE 0D END AS turnover",
-        f"IF({was_invested}, sign(prior.n_short), 0D) AS borrowed",
-        f"IF({invested}, coalesce({change}, 0D), NULL) AS own_turnover",
+    held = by_side_and_day(cell)
+    since = _last_earlier_day(held.any(axis=0))
+    is_kept = (np.diff(owner) == 0) & (np.diff(sign) == 0) & (day[:-1] == since[day[1:]])
+    # Nothing follows the last day, so what the roll wraps around is 0.
+    returns = np.roll(by_side_and_day(cell, next_ret).astype(float), 1, axis=1)
+    return _Tally(held, returns, by_side_and_day(cell[1:][is_kept]), since)
+
+
+def _merge(tallies: pa.Table) -> _Tally:
+    """Counts add up, but only the tickers that were held on the latest ``since`` can have been kept from it."""
+    n_days = len(tallies["since"][0])
+    held, returns, kept, since = (
+        tallies[name].combine_chunks().flatten().to_numpy().reshape(len(tallies), -1, n_days) for name in _Tally._fields
     )
+    latest = since.max(axis=(0, 1))
+    return _Tally(held.sum(axis=0), returns.sum(axis=0), (kept * (since == latest)).sum(axis=0), latest)
+
+
+def _merge_branch(tallies: pa.Table) -> pa.Table:
+    return _row(tallies["run"][0].as_py(), _merge(tallies)._asdict()).append_column("part", tallies["part"][:1])
+
+
+def _curve(tallies: pa.Table) -> pa.Table:
+    held, returns, kept, since = _merge(tallies)
+    days, is_invested = np.arange(len(since)), held.any(axis=0)
+    was_invested = (days > 0) & (since == days - 1)
+    before = held[:, since]
+    new_weight, old_weight = 1 / np.maximum(held, 1), 1 / np.maximum(before, 1)
+    # Since the last invested day, kept names were reweighted and all others entered or left.
+    change = kept * np.abs(new_weight - old_weight) + (held - kept) * new_weight + (before - kept) * old_weight
+    change = np.where(since >= 0, change.sum(axis=0), 0.0)
+    daily = {
+        "gross_ret": returns[0] * old_weight[0] - returns[1] * old_weight[1],
+        "turnover": np.where(was_invested, change, (held > 0).sum(axis=0) * (days > 0)),
+        "borrowed": (was_invested & (before[1] > 0)).astype(float),
+    }
     return (
-        ledgers.groupBy("run")
-        .agg(
-            *exprs(
-                f"sort_array(collect_list(struct(day, {', '.join(DAILY_COLUMNS)}))) AS days",
-                f"coalesce(avg(own_turnover), {NAN}) AS mean_turnover",
-                "sum(n_positions) AS n_position_rows",
-            )
-        )
-        .select("run", *(f"days.{name}" for name in DAILY_COLUMNS), "mean_turnover", "n_position_rows")
+        _row(tallies["run"][0].as_py(), daily)
+        .append_column("mean_turnover", [[change[is_invested].mean() if is_invested.any() else np.nan]])
+        .append_column("n_position_rows", [[held.sum()]])
     )
+
+
+def _last_earlier_day(is_active: np.ndarray) -> np.ndarray:
+    return np.append(-1, np.maximum.accumulate(np.where(is_active, np.arange(len(is_active)), -1))[:-1])
+
+
+def _row(run: int, arrays: Mapping[str, np.ndarray]) -> pa.Table:
+    lists = {name: pa.ListArray.from_arrays([0, values.size], values.ravel()) for name, values in arrays.items()}
+    return pa.table({"run": pa.array([run], pa.int32()), **lists})

@@ -1,9 +1,12 @@
 """Ledgers of many momentum configurations at once.
 
 Once a date's cut-offs are known, a ticker's weight follows from its own signal, and a ledger is a plain sum
-over tickers. So Spark ranks the rebalance dates, cuts the panel into *tiles* (a block of days by a shard of
-tickers) and sends each tile the cut-offs of its books. A task prices all configurations on its tile with
-matrix products, and Spark adds the tiles up. The panel is shuffled once, whatever the size of the grid.
+over tickers. So the panel is shuffled once, whatever the size of the grid, into *tiles*: a block of days by a
+shard of tickers. A task prices all configurations on its tile with matrix products, and Spark adds up the
+shards and chains the blocks.
+
+While a block fits a task it is a single tile, which finds its own cut-offs. Beyond that, blocks are sharded,
+and Spark ranks the rebalance dates and sends each tile the cut-offs it needs.
 """
 
 from __future__ import annotations
@@ -20,11 +23,9 @@ from quantloom.operators.cross_section import is_heavy
 from quantloom.operators.momentum import Momentum, cutoffs
 from quantloom.runtime import task_count
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import DAILY_COLUMNS
+from quantloom.sweeps.curves import DAILY_COLUMNS, FAN_IN
 from quantloom.sweeps.tiles import BLOCK_DAYS, CUTOFFS, NO_BOOK, TILE_LEDGERS, Schedule, price_tile, schedules_of
 
-SHARDS_PER_SUM = 64
-
 _TOTALS = ("sum(mean_turnover) AS mean_turnover", "sum(n_position_rows) AS n_position_rows")
 
 
@@ -36,38 +37,46 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
 
     block_bars = np.add.reduceat(calendar.n_bars, np.arange(0, len(calendar), BLOCK_DAYS))
     tasks = task_count(spark, int(block_bars.sum()))
-    shards = np.ceil(block_bars * tasks / block_bars.sum()).astype(np.int32)
+    is_sharded = is_heavy(spark, block_bars.max(), block_bars.sum())
+    shards = np.ceil(block_bars * (tasks if is_sharded else 1) / block_bars.sum()).astype(np.int32)
     routes = spark.createDataFrame(_routes(calendar, schedules, shards))
-
-    bars = panel.join(routes, "date").selectExpr(
-        "first_tile + int(pmod(xxhash64(ticker), shards)) AS tile",
-        "block",
-        "first_tile",
-        "ticker",
-        "day",
-        f"{missing_to_zero('simple_ret')} AS ret",
-        *(f"{denoised(signal)} AS signal_{number}" for number, signal in enumerate(signals)),
-    )
-    cuts = (
-        _book_cutoffs(panel, calendar, schedules, signals)
-        .join(routes, "date")
+    tiles = (
+        panel.join(routes, "date")
         .selectExpr(
-            "explode(sequence(first_tile, first_tile + shards - 1)) AS tile", "signal", "day AS book_day", "top_pct", *CUTOFFS
+            "first_tile + int(pmod(xxhash64(ticker), shards)) AS tile",
+            "block",
+            "first_tile",
+            "ticker",
+            "day",
+            f"{missing_to_zero('simple_ret')} AS ret",
+            *(f"IF(is_book_day, {denoised(name)}, NULL) AS signal_{number}" for number, name in enumerate(signals)),
         )
-    )
-    tiles = (
-        bars.repartitionById(tasks, "tile")
+        .repartitionById(tasks, "tile")
         .groupBy("tile")
-        .cogroup(cuts.repartitionById(tasks, "tile").groupBy("tile"))
-        .applyInArrow(lambda tile_bars, tile_cuts: price_tile(schedules, tile_bars, tile_cuts), TILE_LEDGERS)
     )
-    return _assemble(tiles, int(shards.max()), task_count(spark, len(runs) * len(calendar) // 8))
+    if is_sharded:
+        every_tile = "explode(sequence(first_tile, first_tile + shards - 1)) AS tile"
+        cuts = (
+            _book_cutoffs(panel, calendar, schedules, signals)
+            .join(routes, "date")
+            .selectExpr(every_tile, "signal", "day AS book_day", "top_pct", *CUTOFFS)
+            .repartitionById(tasks, "tile")
+            .groupBy("tile")
+        )
+        ledgers = tiles.cogroup(cuts).applyInArrow(lambda bars, known: price_tile(schedules, bars, known), TILE_LEDGERS)
+    else:
+        ledgers = tiles.applyInArrow(lambda bars: price_tile(schedules, bars), TILE_LEDGERS)
+    return _assemble(ledgers, int(shards.max()), task_count(spark, len(runs) * len(shards)))
+
+
+def _book_days(schedules: list[Schedule]) -> np.ndarray:
+    return np.unique(np.concatenate([schedule.book_days for schedule in schedules]))
 
 
 def _book_cutoffs(panel: DataFrame, calendar: Calendar, schedules: list[Schedule], signals: Sequence[str]) -> DataFrame:
     """Cut-offs per signal number, date and fraction. A date is ranked once, however many schedules use it."""
     spark = panel.sparkSession
-    days = np.unique(np.concatenate([schedule.book_days for schedule in schedules]))
+    days = _book_days(schedules)
     scores = (
         panel.join(spark.createDataFrame(pa.table({"date": calendar.dates_of(days)})), "date", "left_semi")
         .selectExpr("date", f"posexplode(array({', '.join(map(denoised, signals))})) AS (signal, score)")
@@ -87,15 +96,21 @@ def _routes(calendar: Calendar, schedules: list[Schedule], shards: np.ndarray) -
     day, block = pairs[:, pairs[0] != NO_BOOK]
     first_tile = (shards.cumsum() - shards).astype(np.int32)
     return pa.table(
-        [calendar.dates_of(day), day, block, first_tile[block], shards[block]],
-        names=["date", "day", "block", "first_tile", "shards"],
+        {
+            "date": calendar.dates_of(day),
+            "day": day,
+            "is_book_day": np.isin(day, _book_days(schedules)),
+            "block": block,
+            "first_tile": first_tile[block],
+            "shards": shards[block],
+        }
     )
 
 
 def _assemble(tiles: DataFrame, shards: int, tasks: int) -> DataFrame:
     """Add up the shards of each block, as a tree so that no group grows with the tickers, and chain the blocks."""
-    while shards > SHARDS_PER_SUM:
-        tiles, shards = _add_shards(tiles), math.ceil(shards / SHARDS_PER_SUM)
+    while shards > FAN_IN:
+        tiles, shards = _add_shards(tiles), math.ceil(shards / FAN_IN)
     tiles = tiles.repartitionById(tasks, "run")
     blocks = _add_shards(tiles) if shards > 1 else tiles
     chained = (f"flatten(sort_array(collect_list(struct(block, {name}))).{name}) AS {name}" for name in DAILY_COLUMNS)
@@ -105,8 +120,8 @@ def _assemble(tiles: DataFrame, shards: int, tasks: int) -> DataFrame:
 def _add_shards(tiles: DataFrame) -> DataFrame:
     def daywise_sum(name: str) -> str:
         parts = f"collect_list({name})"
-        return f"aggregate(slice({parts}, 2, {SHARDS_PER_SUM}), {parts}[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+        return f"aggregate(slice({parts}, 2, {FAN_IN}), {parts}[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
 
-    return tiles.groupBy("run", "block", *exprs(f"shard div {SHARDS_PER_SUM} AS shard")).agg(
+    return tiles.groupBy("run", "block", *exprs(f"shard div {FAN_IN} AS shard")).agg(
         *exprs(*(f"{daywise_sum(name)} AS {name}" for name in DAILY_COLUMNS), *_TOTALS)
     )

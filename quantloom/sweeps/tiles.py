@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -14,17 +15,13 @@ import pyarrow.compute as pc
 
 from quantloom.operators.momentum import Momentum
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import DAILY_COLUMNS
+from quantloom.sweeps.curves import DAILY_COLUMNS, RUN_CURVES
 
 BLOCK_DAYS = 128
 TICKERS_PER_MATRIX = 2048
 NO_BOOK = -1
 
-TILE_LEDGERS = (
-    f"run int, block int, shard int, {', '.join(f'{name} array<double>' for name in DAILY_COLUMNS)}, "
-    "mean_turnover double, n_position_rows bigint"
-)
-
+TILE_LEDGERS = f"block int, shard int, {RUN_CURVES}"
 CUTOFFS = ("long_from", "n_long", "short_to", "n_short")
 
 
@@ -111,9 +108,9 @@ class _Ledgers:
         offsets = np.arange(len(runs) + 1, dtype=np.int32) * len(self.is_charged)
         return pa.table(
             {
-                "run": runs,
                 "block": np.full_like(runs, block),
                 "shard": np.full_like(runs, shard),
+                "run": runs,
                 **{name: pa.ListArray.from_arrays(offsets, getattr(self, name).ravel()) for name in DAILY_COLUMNS},
                 "mean_turnover": self.rebalanced / (invested_days or np.nan),
                 "n_position_rows": self.position_rows,
@@ -121,8 +118,8 @@ class _Ledgers:
         )
 
 
-def price_tile(schedules: Sequence[Schedule], bars: pa.Table, cuts: pa.Table) -> pa.Table:
-    """The :data:`TILE_LEDGERS` rows of one tile, from its bars and the cut-offs of the books it holds."""
+def price_tile(schedules: Sequence[Schedule], bars: pa.Table, cuts: pa.Table | None = None) -> pa.Table:
+    """The :data:`TILE_LEDGERS` rows of one tile. Unless it holds all tickers, it must be given the cut-offs."""
     if not bars.num_rows:
         return pa.table({})
     block, tile, first_tile = (bars[name][0].as_py() for name in ("block", "tile", "first_tile"))
@@ -134,8 +131,11 @@ def price_tile(schedules: Sequence[Schedule], bars: pa.Table, cuts: pa.Table) ->
     fractions = np.unique(np.concatenate([schedule.fractions for schedule in schedules]))
     n_signals = 1 + max(schedule.signal for schedule in schedules)
     limits = np.full((n_signals, len(slots), len(fractions), len(CUTOFFS)), np.nan)
-    cells = cuts["signal"], np.searchsorted(slots, cuts["book_day"]), np.searchsorted(fractions, cuts["top_pct"])
-    limits[cells] = np.column_stack([cuts[name] for name in CUTOFFS])
+    if cuts is None:
+        _find_cutoffs(bars, slots, fractions, limits)
+    else:
+        cells = cuts["signal"], np.searchsorted(slots, cuts["book_day"]), np.searchsorted(fractions, cuts["top_pct"])
+        limits[cells] = np.column_stack([cuts[name] for name in CUTOFFS])
 
     for matrices in _matrices(bars, slots, ["ret", *(f"signal_{number}" for number in range(n_signals))]):
         returns, scores = np.nan_to_num(matrices[0, -len(days) :]).T, matrices[1:]
@@ -146,13 +146,34 @@ def price_tile(schedules: Sequence[Schedule], bars: pa.Table, cuts: pa.Table) ->
     return pa.concat_tables(each.to_arrow(block, tile - first_tile) for each in ledgers).combine_chunks()
 
 
+def _find_cutoffs(bars: pa.Table, slots: np.ndarray, fractions: np.ndarray, limits: np.ndarray) -> None:
+    """Fill ``limits`` by the rule of :func:`quantloom.operators.momentum.cutoffs`."""
+    exact = [Fraction(repr(fraction)).as_integer_ratio() for fraction in fractions.tolist()]
+    slot_of_row = np.searchsorted(slots, bars["day"])
+    for signal, signal_limits in enumerate(limits):
+        scores = bars[f"signal_{signal}"].to_numpy()
+        scored = np.flatnonzero(~np.isnan(scores))
+        for slot, rows in _groups(slot_of_row[scored]):
+            ranked = np.sort(scores[scored[rows]])
+            depth = np.array([numerator * (len(ranked) - 1) // denominator for numerator, denominator in exact])
+            long_from, short_to = ranked[-1 - depth], ranked[depth]
+            n_long, n_short = len(ranked) - ranked.searchsorted(long_from), ranked.searchsorted(short_to, "right")
+            signal_limits[slot] = np.column_stack([long_from, n_long, short_to, n_short])
+
+
+def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each small whole number in ``labels``, with the positions at which it occurs."""
+    positions = np.split(np.argsort(labels, kind="stable"), np.bincount(labels).cumsum()[:-1])
+    return ((label, rows) for label, rows in enumerate(positions) if len(rows))
+
+
 def _matrices(bars: pa.Table, slots: np.ndarray, columns: Sequence[str]) -> Iterator[np.ndarray]:
     """``columns`` by slots by tickers, for a bounded number of tickers at a time; NaN where there is no bar."""
     tickers = pc.dictionary_encode(bars["ticker"].combine_chunks()).indices.to_numpy()
     batch, position = np.divmod(tickers, TICKERS_PER_MATRIX)
     slot = np.searchsorted(slots, bars["day"])
     values = np.stack([bars[name].to_numpy() for name in columns])
-    for rows in np.split(np.argsort(batch, kind="stable"), np.bincount(batch).cumsum()[:-1]):
+    for _, rows in _groups(batch):
         matrices = np.full((len(columns), len(slots), position[rows].max() + 1), np.nan)
         matrices[:, slot[rows], position[rows]] = values[:, rows]
         yield matrices
