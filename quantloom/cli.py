@@ -21,10 +21,11 @@ from quantloom.sources import schemas
 from quantloom.sources.feature_store import read_features
 from quantloom.sources.reports import write_results, write_table
 from quantloom.sources.ticker_files import read_tickers
-from quantloom.streaming.deliveries import monitor_quality, upsert_prices
+from quantloom.streaming.deliveries import upsert_prices
 from quantloom.streaming.features import extend_features
 from quantloom.streaming.landing import catch_up, read_landing
 from quantloom.streaming.orders import emit_orders
+from quantloom.streaming.quality import monitor_quality
 from quantloom.streaming.standings import mark_to_market
 from quantloom.sweeps.grid import BASELINE_MOMENTUM_AXES, BASELINE_REVERSION_AXES, Axes, extended_grid
 

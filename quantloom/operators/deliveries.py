@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quantloom.functions.scalars import exprs, is_number, missing_to_zero, nan_to_null
+from quantloom.runtime import broadcast_if_small, checkpointed
 from quantloom.sources.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 # The vendor's column names, all of which a delivery must have come with.
@@ -83,8 +84,13 @@ def newest_deliveries(landed: DataFrame) -> DataFrame:
 
 
 def bars_of(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The tidy bars of the given ``ticker`` and ``batch_id`` pairs; no other delivery is deduplicated."""
-    return tidy(landed.join(deliveries.select(DELIVERY), DELIVERY, "left_semi"))
+    """The tidy bars of the given ``ticker`` and ``batch_id`` pairs.
+
+    If the pairs can be broadcast, Spark drops the other deliveries during the scan. If not, it merges repeated
+    rows before the join, so that a delivery which was sent over and over weighs no more than any other.
+    """
+    chosen = checkpointed(deliveries.select(DELIVERY).dropna())
+    return tidy(landed).join(broadcast_if_small(chosen), DELIVERY, "left_semi")
 
 
 def pending_tickers(requested: DataFrame, stored: DataFrame) -> DataFrame:
@@ -143,8 +149,8 @@ def failure_history(earlier: DataFrame, failed: DataFrame) -> DataFrame:
 
 def reloaded(stored: DataFrame, requested: DataFrame, landed: DataFrame) -> DataFrame:
     """The bars that a forced reload of ``requested`` would leave in the store."""
-    chosen = plan_load(requested, landed).where("status = 'succeeded'")
-    kept = stored.join(chosen, "ticker", "left_anti")
+    chosen = checkpointed(plan_load(requested, landed).where("status = 'succeeded'"))
+    kept = stored.join(broadcast_if_small(chosen), "ticker", "left_anti")
     return kept.select(*BAR_COLUMNS).union(bars_of(landed, chosen).select(*BAR_COLUMNS))
 
 
@@ -171,31 +177,6 @@ def restatements(landed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def delivery_quality(landed: DataFrame) -> DataFrame:
-    """Per delivery, its rows, gaps and date range, counting a resent row once. Works on streams too."""
-    priced = is_number("close")
-    return (
-        landed.selectExpr(
-            "row_id",
-            "batch_id",
-            "ticker",
-            f"IF({priced}, date(bar_ts), NULL) AS priced_date",
-            f"{priced} AND {missing_to_zero('volume')} = 0 AS lacks_volume",
-        )
-        .dropDuplicates(["row_id"])
-        .groupBy("batch_id", "ticker")
-        .agg(
-            *exprs(
-                "count(*) AS n_rows",
-                "count_if(priced_date IS NULL) AS n_missing_close",
-                "count_if(lacks_volume) AS n_no_volume",
-                "min(priced_date) AS first_date",
-                "max(priced_date) AS last_date",
-            )
-        )
-    )
-
-
 def approximate_profile(landed: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per year, the landed rows and HyperLogLog estimates of distinct tickers and bars.
 

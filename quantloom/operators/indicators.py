@@ -9,6 +9,7 @@ However many indicators are asked for, they share one shuffle, one sort and thre
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -129,15 +130,37 @@ def bollinger(window: int = 20, n_std: float = 2.0) -> Indicator:
     """``bb_upper`` and ``bb_lower``, ``n_std`` deviations around the mean price, and ``bb_pct``.
 
     ``bb_pct`` is 0 on the lower band and 1 on the upper, is not clipped, and is null on flat prices.
+
+    Prices have no fixed scale, so running sums of their squares cannot be exact. The window is instead pooled
+    from the moments of a few short stretches, measured from the current price so that nothing large cancels.
     """
-    centre = "IF(_band_sd = 0, _price, _band_mean)"
-    upper, lower = (f"({centre} {sign} {double(n_std)} * _band_sd)" for sign in "+-")
+    stretch = max(length for length in range(1, math.isqrt(max(window, 1)) + 1) if window % length == 0)
+    frame = last_bars(min(stretch, window))
+    offsets = range(0, window, stretch)
+    origin = "coalesce(_price, _band_mean, 0D)"
+    mean = "IF(_band_var = 0, coalesce(_price, _band_mean), _band_mean)"
+    spans = {}
+    for k in offsets:
+        spans[f"_band_n{k}"] = f"lag(_band_n, {k}, 0) {by_date()}"
+        spans[f"_band_gap{k}"] = f"coalesce(lag({mean}, {k}) {by_date()} - {origin}, 0D)"
+        spans[f"_band_var{k}"] = f"coalesce(lag(_band_var, {k}) {by_date()}, 0D)"
+
+    count = f"({' + '.join(f'_band_n{k}' for k in offsets)})"
+    shift = f"try_divide({' + '.join(f'_band_n{k} * _band_gap{k}' for k in offsets)}, {count})"
+    squares = " + ".join(f"_band_n{k} * (_band_var{k} + _band_gap{k} * _band_gap{k})" for k in offsets)
+    reach = f"{double(n_std)} * sqrt(try_divide(greatest({squares} - {count} * {shift} * {shift}, 0D), {count} - 1))"
     return Indicator(
         totals={
-            "_band_mean": f"avg(_price) {last_bars(window)}",
-            "_band_sd": f"stddev_samp(_price) {last_bars(window)}",
+            "_band_n": f"count(_price) {frame}",
+            "_band_mean": f"avg(_price) {frame}",
+            "_band_var": f"var_pop(_price) {frame}",
+        },
+        spans=spans,
+        columns={
+            "bb_upper": f"{origin} + {shift} + {reach}",
+            "bb_lower": f"{origin} + {shift} - {reach}",
+            "bb_pct": f"(1 + try_divide(_price - {origin} - {shift}, {reach})) / 2",
         },
-        columns={"bb_upper": upper, "bb_lower": lower, "bb_pct": f"try_divide(_price - {lower}, {upper} - {lower})"},
     )
 
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from quantloom.functions.ratios import BASIS_POINTS
 from quantloom.functions.scalars import double, exprs, missing_to_zero, nan_to_null
 from quantloom.functions.windows import by_date
 from quantloom.operators.metrics import with_equity
+from quantloom.operators.reporting import beside
 from quantloom.runtime import task_count
 
 DEFAULT_COST_BPS = 5.0
@@ -50,25 +51,16 @@ def own_calendar(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def union_calendar(weights: DataFrame, market: DataFrame, keys: Sequence[str] = PORTFOLIO) -> DataFrame:
-    """Like :func:`own_calendar`, over a portfolio's own dates together with all dates of ``market``.
-
-    ``in_span`` marks the dates from its first weight to its last.
-    """
-    return (
-        _spread(weights.select(*keys, "date").distinct(), keys)
-        .groupBy(*keys)
-        .agg(*exprs("collect_list(date) AS own", "min(date) AS opened", "max(date) AS closed"))
-        .withColumn("market", _dates_of(market))
-        .selectExpr(*keys, "opened", "closed", "sort_array(array_union(market, own)) AS dates")
-        .selectExpr(*keys, "opened", "closed", "dates", "slice(dates, 2, size(dates)) AS later")
-        .selectExpr(*keys, "opened", "closed", "posexplode(arrays_zip(dates, later)) AS (day, step)")
-        .selectExpr(
-            *keys,
-            "step.dates AS date",
-            "step.later AS next_date",
-            "day = 0 AS is_first",
-            "step.dates BETWEEN opened AND closed AS in_span",
-        )
+    """The rows of :func:`own_calendar`, placed in a calendar that also holds all dates of ``market``."""
+    # One entry per day from the first market date on: the market date that follows it.
+    successors = "flatten(transform(dates, (day, i) -> array_repeat(day, datediff(day, dates[greatest(i - 1, 0)]))))"
+    lookup = _dates_of(market).selectExpr("get(dates, 0) AS opening", f"{successors} AS successors")
+    next_market_date = "IF(date < opening, opening, get(successors, datediff(date, opening)))"
+    return beside(own_calendar(weights, keys), lookup).selectExpr(
+        *keys,
+        "date",
+        f"least(next_date, {next_market_date}) AS next_date",
+        "is_first AND date <= coalesce(opening, date) AS is_first",
     )
 
 
@@ -84,7 +76,7 @@ def moves(weights: DataFrame, calendar: DataFrame, keys: Sequence[str] = PORTFOL
     )
     return (
         weights.selectExpr(*keys, "date", "ticker", f"{missing_to_zero('weight')} AS weight")
-        .join(calendar, [name for name in (*keys, "date") if name in calendar.columns])
+        .join(calendar, [name for name in (*keys, "date") if name in calendar.columns], "left")
         .selectExpr(*keys, "ticker", f"inline(array({bookings}))")
         .where("date IS NOT NULL")
         .groupBy(*keys, "ticker", "date")
@@ -107,8 +99,7 @@ def marked(position_moves: DataFrame, market: DataFrame) -> DataFrame:
 
 def portfolio_moves(weights: DataFrame, market: DataFrame, keys: Sequence[str] = PORTFOLIO) -> DataFrame:
     """The marked moves behind :func:`backtest`."""
-    calendar = union_calendar(weights, market, keys).where("in_span")
-    return marked(moves(priced_weights(weights, market), calendar, keys), market)
+    return marked(moves(priced_weights(weights, market), union_calendar(weights, market, keys), keys), market)
 
 
 def daily_totals(marked_moves: DataFrame, keys: Sequence[str] = PORTFOLIO) -> DataFrame:
@@ -118,14 +109,10 @@ def daily_totals(marked_moves: DataFrame, keys: Sequence[str] = PORTFOLIO) -> Da
 
 def with_idle_dates(totals: DataFrame, market: DataFrame, keys: Sequence[str] = PORTFOLIO) -> DataFrame:
     """:func:`daily_totals` with zeros on the other dates of ``market``, which are added after the last shuffle."""
-    idle = "transform(array_except(market, active.date), day -> struct(day AS date, 0D AS gross_ret, 0D AS turnover))"
-    return (
-        _spread(totals, keys)
-        .groupBy(*keys)
-        .agg(*exprs("collect_list(struct(date, gross_ret, turnover)) AS active"))
-        .withColumn("market", _dates_of(market))
-        .selectExpr(*keys, f"inline(concat(active, {idle}))")
-    )
+    idle = "transform(array_except(dates, active.date), day -> struct(day AS date, 0D AS gross_ret, 0D AS turnover))"
+    spread = totals.repartition(task_count(totals.sparkSession), *keys) if keys else totals
+    active = spread.groupBy(*keys).agg(*exprs("collect_list(struct(date, gross_ret, turnover)) AS active"))
+    return beside(active, _dates_of(market)).selectExpr(*keys, f"inline(concat(active, {idle}))")
 
 
 def with_costs(totals: DataFrame, cost_bps: float = DEFAULT_COST_BPS) -> DataFrame:
@@ -202,10 +189,5 @@ def sector_attribution(
     return with_costs(totals, cost_bps).drop("net_ret")
 
 
-def _dates_of(market: DataFrame) -> Column:
-    return market.agg(*exprs("sort_array(collect_set(date))")).scalar()
-
-
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by portfolio into a fixed number of tasks, ahead of a step that adds a row per market date."""
-    return rows.repartition(task_count(rows.sparkSession), *keys) if keys else rows
+def _dates_of(market: DataFrame) -> DataFrame:
+    return market.select("date").distinct().selectExpr("sort_array(collect_list(date)) AS dates")

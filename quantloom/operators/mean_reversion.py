@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quantloom.functions.scalars import denoised, double, exprs, is_number
 from quantloom.operators.cross_section import Scope, with_zscore
 from quantloom.operators.histories import Histories, map_histories
-from quantloom.runtime import cached, checkpointed
+from quantloom.runtime import checkpointed
 
 
 @dataclass(frozen=True)
@@ -134,10 +134,9 @@ def equal_weight_sides(states: DataFrame) -> DataFrame:
 
 
 def mean_reversion_weights(features: DataFrame, strategy: MeanReversion) -> DataFrame:
-    """Daily target weights: the open positions, reweighted equally on every date."""
-    with cached(features.select("ticker", "date", strategy.signal)) as signals:
-        states = checkpointed(position_states(with_z(signals, strategy.signal, strategy.scope), strategy.rules))
-    return equal_weight_sides(states)
+    """Daily target weights from a stored or cached feature: the open positions, reweighted equally every day."""
+    scores = with_z(features, strategy.signal, strategy.scope)
+    return equal_weight_sides(checkpointed(position_states(scores, strategy.rules)))
 
 
 def round_trips(features: DataFrame, strategy: MeanReversion, price: str = "close") -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from quantloom.functions.scalars import denoised, double, exprs
 from quantloom.functions.windows import by_date, so_far
-from quantloom.operators.cross_section import has_heavy_group, standings, valid_signals
+from quantloom.operators.cross_section import is_heavy, standings, valid_signals
 from quantloom.runtime import checkpointed
 
 SIDES = ("long_short", "long_only")
+CUTOFFS = ("n_names", "long_from", "n_long", "short_to", "n_short")
 
 
 @dataclass(frozen=True)
@@ -115,17 +116,25 @@ def rebalance_calendar(signals: DataFrame, strategy: Momentum) -> DataFrame:
     )
 
 
-def rebalanced_holdings(signals: DataFrame, strategy: Momentum, split: bool | None = None) -> DataFrame:
-    """The book in force on each signal date, with its ``book_date``. Only rebalance dates are ranked."""
-    split = has_heavy_group(signals, ["date"]) if split is None else split
-    calendar = checkpointed(rebalance_calendar(signals, strategy).select("date", "book_date"))
-    snapshots = signals.join(F.broadcast(calendar.where("date = book_date")), "date", "left_semi")
-    books = quantile_book(snapshots, strategy, split).withColumnRenamed("date", "book_date")
-    return books.join(F.broadcast(calendar), "book_date").select("date", "ticker", "weight", "book_date")
+def rebalanced_holdings(signals: DataFrame, strategy: Momentum) -> DataFrame:
+    """The book in force on each signal date, with its ``book_date``.
+
+    Only rebalance dates are ranked. The calendar and the books are checkpointed, so the result no longer
+    depends on ``signals``.
+    """
+    calendar = checkpointed(rebalance_calendar(signals, strategy))
+    book_dates = calendar.where("date = book_date")
+    largest, total = book_dates.selectExpr("max(n_names)", "sum(n_names)").first()
+    snapshots = signals.join(F.broadcast(book_dates), "date", "left_semi")
+    books = checkpointed(quantile_book(snapshots, strategy, is_heavy(signals.sparkSession, largest or 0, total or 0)))
+    return (
+        books.withColumnRenamed("date", "book_date")
+        .join(F.broadcast(calendar), "book_date")
+        .select("date", "ticker", "weight", "book_date")
+    )
 
 
 def momentum_weights(features: DataFrame, strategy: Momentum) -> DataFrame:
-    """Daily target weights from a computed feature, whose float noise must not decide who is held."""
-    column = strategy.signal
-    signals = checkpointed(valid_signals(features, column).withColumn(column, F.expr(denoised(column))))
+    """Daily target weights from a stored or cached feature, whose float noise must not decide who is held."""
+    signals = features.withColumn(strategy.signal, F.expr(denoised(strategy.signal)))
     return rebalanced_holdings(signals, strategy).drop("book_date")

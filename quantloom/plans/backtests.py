@@ -26,7 +26,7 @@ def common_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each portfolio's ledger dates, its own and the market's, with the date that follows each."""
+    """Until when each portfolio's weights of a date are held: its own next date or the market's, if sooner."""
     submitted = read_table(spark, data_dir, "target_weights")
     return ledger.union_calendar(submitted, standard.bars(spark, data_dir)).select("portfolio_id", "date", "next_date")
 

@@ -23,7 +23,11 @@ def _every_date(owners: str, key: str, market: str) -> str:
 _PORTFOLIO_DATES = f"""
 SELECT portfolio_id, date FROM target_weights UNION {_every_date("target_weights", "portfolio_id", "FROM daily_bars")}"""
 
-UNION_CALENDAR = f"SELECT *, lead(date) OVER (PARTITION BY portfolio_id ORDER BY date) AS next_date FROM ({_PORTFOLIO_DATES})"
+UNION_CALENDAR = f"""
+SELECT *
+FROM (SELECT *, lead(date) OVER (PARTITION BY portfolio_id ORDER BY date) AS next_date FROM ({_PORTFOLIO_DATES}))
+SEMI JOIN target_weights USING (portfolio_id, date)
+"""
 
 
 def _moves(weights: str, dates: str, key: str) -> str:

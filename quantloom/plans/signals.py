@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.operators import cross_section, mean_reversion, momentum
-from quantloom.operators.features import features
 from quantloom.plans import standard
 from quantloom.plans.standard import BAND_REVERSION, LONG_ONLY_MOMENTUM, LONG_SHORT_MOMENTUM
 from quantloom.runtime import checkpointed
@@ -48,12 +47,14 @@ def rebalanced_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weights of six-month momentum: a tenth of the names a side, rebalanced quarterly."""
-    return momentum.momentum_weights(features(standard.bars(spark, data_dir), LONG_SHORT_MOMENTUM.signal), LONG_SHORT_MOMENTUM)
+    with standard.cached_features(spark, data_dir, LONG_SHORT_MOMENTUM.signal) as panel:
+        return momentum.momentum_weights(panel, LONG_SHORT_MOMENTUM)
 
 
 def long_only_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weights of six-month momentum: the best twentieth of the names, rebalanced quarterly."""
-    return momentum.momentum_weights(features(standard.bars(spark, data_dir), LONG_ONLY_MOMENTUM.signal), LONG_ONLY_MOMENTUM)
+    with standard.cached_features(spark, data_dir, LONG_ONLY_MOMENTUM.signal) as panel:
+        return momentum.momentum_weights(panel, LONG_ONLY_MOMENTUM)
 
 
 def position_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +69,14 @@ def equal_weight_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_reversion_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weights of betting against closes that lie far out in their price bands."""
-    signals = features(standard.bars(spark, data_dir), BAND_REVERSION.signal)
-    return mean_reversion.mean_reversion_weights(signals, BAND_REVERSION)
+    with standard.cached_features(spark, data_dir, BAND_REVERSION.signal) as panel:
+        return mean_reversion.mean_reversion_weights(panel, BAND_REVERSION)
 
 
 def mean_reversion_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round trips behind the mean-reversion weights, with holding time, exit reason and return."""
-    signals = checkpointed(features(standard.bars(spark, data_dir), "close", BAND_REVERSION.signal))
-    return mean_reversion.round_trips(signals, BAND_REVERSION)
+    with standard.cached_features(spark, data_dir, "close", BAND_REVERSION.signal) as panel:
+        return checkpointed(mean_reversion.round_trips(panel, BAND_REVERSION))
 
 
 def _zscores(spark: SparkSession, data_dir: str, scope: cross_section.Scope) -> DataFrame:

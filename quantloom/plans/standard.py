@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from quantloom.operators.macro import daily_macro
 from quantloom.operators.mean_reversion import MeanReversion, Rules
 from quantloom.operators.momentum import Momentum
 from quantloom.operators.universe import normalize_members, tickers_in
+from quantloom.runtime import cached
 from quantloom.sources.tables import read_table
 
 RUN_DATE = datetime.date(2026, 4, 30)
@@ -33,6 +35,10 @@ def returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return features(bars(spark, data_dir), "simple_ret")
 
 
+def cached_features(spark: SparkSession, data_dir: str, *names: str) -> AbstractContextManager[DataFrame]:
+    return cached(features(bars(spark, data_dir), *names))
+
+
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vendor_bars")
 

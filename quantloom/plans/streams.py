@@ -14,7 +14,7 @@ from quantloom.runtime import scratch_folder
 from quantloom.sources.price_store import read_prices, replace_histories
 from quantloom.sources.reports import write_table
 from quantloom.sources.schemas import BAR_COLUMNS
-from quantloom.streaming import deliveries, features, orders, standings
+from quantloom.streaming import deliveries, features, orders, quality, standings
 from quantloom.streaming.landing import replay
 
 _BY_DATE = "unix_date(date)"
@@ -32,8 +32,8 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running quality counts of every delivery, once all its rows have landed."""
     output = _new_output(spark)
-    _run(standard.landed(spark, data_dir), _AS_LANDED, partial(deliveries.monitor_quality, output=output))
-    return deliveries.quality_table(spark, output).read()
+    _run(standard.landed(spark, data_dir), _AS_LANDED, partial(quality.monitor_quality, output=output))
+    return quality.quality_table(spark, output).read()
 
 
 def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.jobs import sweeps as jobs
 from quantloom.operators import selection
-from quantloom.operators.features import features
 from quantloom.operators.mean_reversion import MeanReversion
 from quantloom.operators.metrics import METRICS
 from quantloom.operators.momentum import Momentum
 from quantloom.plans import standard
-from quantloom.runtime import cached, checkpointed, scratch_folder
+from quantloom.runtime import checkpointed, scratch_folder
 from quantloom.sources.tables import read_table
 from quantloom.sweeps import curves
 from quantloom.sweeps.engine import signal_panel, sweep
@@ -51,7 +50,7 @@ def large_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the configurations that users submitted into a lasting table; invalid ones get an error."""
     submitted = read_table(spark, data_dir, "sweep_configs")
-    with cached(features(standard.bars(spark, data_dir), "simple_ret", *LOOKBACKS, *REVERTING_SIGNALS)) as panel:
+    with standard.cached_features(spark, data_dir, "simple_ret", *LOOKBACKS, *REVERTING_SIGNALS) as panel:
         return jobs.answer_requests(panel, submitted, scratch_folder(spark, "requests"))
 
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantloom.sources import files
 
@@ -58,6 +59,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Count a narrow, checkpointed ``frame``, and mark it for broadcast if it fits; otherwise joins shuffle it."""
+    return F.broadcast(frame) if frame.count() <= rows_per_task(frame.sparkSession) // 4 else frame.hint("merge")
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows one task is meant to hold; groups beyond it are split."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))

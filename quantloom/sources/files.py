@@ -33,6 +33,15 @@ def complete_folders(spark: SparkSession, prefix: str) -> list[str]:
     return [parent + marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 
 
+def move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Create the parent of ``target``, and move ``source`` there if it exists."""
+    system, origin = _locate(spark, source)
+    destination = _locate(spark, target)[1]
+    system.mkdirs(destination.getParent())
+    if system.exists(origin) and not system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def make_temporary(spark: SparkSession, folder: str) -> str:
     """Create ``folder``, which must be new, and have it removed when the application ends."""
     system, location = _locate(spark, folder)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quantloom.functions.scalars import exprs
-from quantloom.operators.deliveries import DELIVERY, delivery_quality, first_per_day, usable_rows
-from quantloom.runtime import cached
+from quantloom.operators.deliveries import first_per_day, usable_rows
+from quantloom.runtime import broadcast_if_small, checkpointed
 from quantloom.sources import files, schemas
 from quantloom.sources.keyed_table import KeyedTable
 from quantloom.sources.price_store import read_prices, replace_histories
@@ -15,10 +16,8 @@ from quantloom.sources.price_store import read_prices, replace_histories
 # Streamed bars remember the delivery and the row they came from; bars of batch loads have nulls there.
 SOURCED_BARS = f"{schemas.BARS}, batch_id bigint, row_id bigint"
 
-_QUALITY = (
-    "batch_id bigint, ticker string, n_rows bigint, n_missing_close bigint, n_no_volume bigint, "
-    "first_date date, last_date date"
-)
+# Up to this many tickers are named in a filter, so that no other folder of the store is read.
+_NAMED_TICKERS = 200
 
 
 def upsert_prices(landed: DataFrame, store: str, checkpoint: str) -> DataStreamWriter:
@@ -35,35 +34,24 @@ def upsert_prices(landed: DataFrame, store: str, checkpoint: str) -> DataStreamW
         if unfinished:
             replace_histories(spark.read.schema(SOURCED_BARS).parquet(unfinished[0]), store)
             return
-        with cached(usable_rows(rows)) as arrived:
-            merged = _merge(arrived, read_prices(spark, store, SOURCED_BARS, missing_ok=True))
-            with files.journaled(merged, journal) as histories:
-                replace_histories(histories, store)
+        merged = _merge(usable_rows(rows), read_prices(spark, store, SOURCED_BARS, missing_ok=True))
+        with files.journaled(merged, journal) as histories:
+            replace_histories(histories, store)
 
     return landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
 
 
 def _merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The new histories of the tickers whose newest arrival is at least as new as what is stored."""
-    newest = arrived.groupBy("ticker").agg(*exprs("max(batch_id) AS batch_id"))
-    streamed = stored.where("batch_id IS NOT NULL").join(newest, "ticker", "left_semi")
-    held = streamed.groupBy("ticker").agg(*exprs("max(batch_id) AS held"))
-    accepted = newest.join(held, "ticker", "left").where("held IS NULL OR held <= batch_id")
-    return first_per_day(arrived.unionByName(streamed).join(accepted, DELIVERY, "left_semi"))
-
-
-def quality_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, _QUALITY, ("batch_id", "ticker"))
-
-
-def monitor_quality(landed: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Keep the running counts of every delivery in :func:`quality_table`.
-
-    A row may be resent at any time, so there is no watermark: the ids of all rows stay in the state store.
-    """
-
-    def upsert(changed: DataFrame, trigger: int) -> None:
-        quality_table(changed.sparkSession, output).upsert(changed, trigger)
-
-    counts = delivery_quality(landed)
-    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    newest = broadcast_if_small(checkpointed(arrived.groupBy("ticker").agg(*exprs("max(batch_id) AS newest"))))
+    touched = [row.ticker for row in newest.take(_NAMED_TICKERS + 1)]
+    if len(touched) <= _NAMED_TICKERS:
+        stored = stored.where(F.col("ticker").isin(touched))
+    return (
+        first_per_day(arrived.unionByName(stored.where("batch_id IS NOT NULL")))
+        .join(newest, "ticker")
+        .where("batch_id >= newest")
+        .selectExpr("*", "max(batch_id) OVER (PARTITION BY ticker) AS held")
+        .where("held = newest")
+        .drop("held", "newest")
+    )

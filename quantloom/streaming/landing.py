@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quantloom.runtime import default_settings
+from quantloom.runtime import default_settings, scratch_folder, task_count
+from quantloom.sources import files
 
-# State grows with the tickers or the landed rows, so it is kept off the heap and checkpointed by its changes.
+# State grows with the tickers, so it is kept off the heap and checkpointed by its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,8 +23,8 @@ STATE_SETTINGS = {
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``. Limit a trigger only if the job accepts rows in any order."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that land below ``folder``. Limit a trigger only if the job accepts rows in any order."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
@@ -43,12 +44,12 @@ def replay(
 
     Parts are about equal in size and rise by the whole-number expression ``order``, never splitting a value.
     """
-    spark = table.sparkSession
+    spark, waiting = table.sparkSession, scratch_folder(table.sparkSession, "replay")
     shares = ", ".join(f"{part} / {parts}" for part in range(1, parts + 1))
-    cuts = table.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []
-    unlanded = table
-    for cut in [*sorted(set(cuts[:-1])), None]:
-        part = unlanded if cut is None else unlanded.where(f"{order} <= {cut}")
-        part.write.mode("append").parquet(folder)
-        catch_up(spark, job(read_landing(spark, folder, table.schema)))
-        unlanded = table if cut is None else table.where(f"{order} > {cut}")
+    rows, cuts = table.selectExpr("count(*)", f"percentile_approx({order}, array({shares}), 100)").first()
+    part_of_row = " + ".join(["0", *(f"int({order} > {cut})" for cut in (cuts or [])[:-1])])
+    table.selectExpr("*", f"{part_of_row} AS part").write.mode("append").partitionBy("part").parquet(waiting)
+    with default_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(spark, rows))}):
+        for part in range(parts):
+            files.move_if_present(spark, f"{waiting}/part={part}", f"{folder}/{part}")
+            catch_up(spark, job(read_landing(spark, folder, table.schema)))

@@ -22,9 +22,9 @@ from quantloom.operators.metrics import METRICS, moments, with_deflated_sharpe,
 from quantloom.operators.selection import best_configs
 from quantloom.sources.schemas import doubles
 
-DAILY_COLUMNS = ("gross_ret", "turnover", "borrowed")
+DAILY_COLUMNS = ("gross_ret", "turnover", "borrowed", "net_ret")
 RUN_CURVES = (
-    f"run int, {', '.join(f'{name} array<double>' for name in DAILY_COLUMNS)}, "
+    "run int, gross_ret array<double>, turnover array<double>, borrowed array<double>, "
     "mean_turnover double, n_position_rows bigint"
 )
 
@@ -59,7 +59,7 @@ def scored(curves: DataFrame) -> DataFrame:
 
 def results(curves: DataFrame) -> DataFrame:
     """Each configuration with its metrics in place of its daily values; ``turnover`` is now the mean."""
-    return scored(curves).drop("dates", "net_ret", *DAILY_COLUMNS).withColumnRenamed("mean_turnover", "turnover")
+    return scored(curves).drop("dates", *DAILY_COLUMNS).withColumnRenamed("mean_turnover", "turnover")
 
 
 def best_deflated(curves: DataFrame, count: int, trials: int) -> DataFrame:

@@ -8,7 +8,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from quantloom.functions.scalars import double
 from quantloom.operators.features import features
 from quantloom.operators.ledger import DEFAULT_COST_BPS
 from quantloom.operators.mean_reversion import MeanReversion
@@ -16,7 +15,7 @@ from quantloom.operators.momentum import Momentum
 from quantloom.runtime import cached, checkpointed
 from quantloom.sources.tables import empty_table, require_columns
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import RUN_CURVES, repriced
+from quantloom.sweeps.curves import RUN_CURVES
 from quantloom.sweeps.grid import Grid, grid_table, runs_of
 from quantloom.sweeps.mean_reversion import mean_reversion_curves
 from quantloom.sweeps.momentum import momentum_curves
@@ -37,10 +36,10 @@ def sweep(panel: DataFrame, grid: Grid, cost_bps: float = DEFAULT_COST_BPS) -> D
     for family, curves_of in _FAMILIES.items():
         runs = {run: strategy for strategy, run in runs_of(grid).items() if isinstance(strategy, family)}
         if runs and len(calendar):
-            parts.append(curves_of(panel, calendar, runs))
-    curves = reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, RUN_CURVES)
-    named = curves.join(grid_table(spark, grid), "run").drop("run").withColumn("dates", calendar.as_column())
-    return repriced(named, double(cost_bps))
+            parts.append(curves_of(panel, calendar, runs, cost_bps))
+    curves = reduce(DataFrame.unionByName, parts or [empty_table(spark, f"{RUN_CURVES}, net_ret array<double>")])
+    # A left join, so that only the grid can be broadcast: Spark cannot estimate the size of the curves.
+    return curves.join(grid_table(spark, grid), "run", "left").drop("run").withColumn("dates", calendar.as_column())
 
 
 @contextmanager

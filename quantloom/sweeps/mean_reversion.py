@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quantloom.functions.scalars import missing_to_zero
+from quantloom.functions.scalars import double, missing_to_zero
 from quantloom.operators.histories import Histories, map_histories
 from quantloom.operators.mean_reversion import MeanReversion, walk, with_z
 from quantloom.runtime import task_count
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import FAN_IN, RUN_CURVES
+from quantloom.sweeps.curves import FAN_IN, RUN_CURVES, repriced
 
 _TALLIES = "run int, held array<bigint>, returns array<double>, kept array<bigint>, since array<bigint>"
 
@@ -39,7 +39,9 @@ class _Tally(NamedTuple):
     since: np.ndarray
 
 
-def mean_reversion_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, MeanReversion]) -> DataFrame:
+def mean_reversion_curves(
+    panel: DataFrame, calendar: Calendar, runs: Mapping[int, MeanReversion], cost_bps: float
+) -> DataFrame:
     """One curve per numbered configuration, from ``simple_ret`` and the signal columns of ``panel``."""
     by_score: dict[str, dict[int, MeanReversion]] = {}
     scored = panel
@@ -68,7 +70,7 @@ def mean_reversion_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[in
     while parts > FAN_IN:
         branches = tallies.selectExpr("* EXCEPT (part)", f"int(part div {FAN_IN}) AS part").groupBy("run", "part")
         tallies, parts = branches.applyInArrow(_merge_branch, f"{_TALLIES}, part int"), math.ceil(parts / FAN_IN)
-    return tallies.groupBy("run").applyInArrow(_curve, RUN_CURVES)
+    return repriced(tallies.groupBy("run").applyInArrow(_curve, RUN_CURVES), double(cost_bps))
 
 
 def _count(n_days: int, owner: np.ndarray, day: np.ndarray, sign: np.ndarray, next_ret: np.ndarray) -> _Tally:

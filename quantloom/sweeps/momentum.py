@@ -17,19 +17,20 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quantloom.functions.scalars import denoised, exprs, is_number, missing_to_zero
+from quantloom.functions.scalars import denoised, double, exprs, is_number, missing_to_zero
 from quantloom.operators.cross_section import is_heavy
-from quantloom.operators.momentum import Momentum, cutoffs
+from quantloom.operators.momentum import CUTOFFS, Momentum, cutoffs
 from quantloom.runtime import task_count
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import DAILY_COLUMNS, FAN_IN
-from quantloom.sweeps.tiles import BLOCK_DAYS, CUTOFFS, NO_BOOK, TILE_LEDGERS, Schedule, price_tile, schedules_of
+from quantloom.sweeps.curves import DAILY_COLUMNS, FAN_IN, repriced
+from quantloom.sweeps.tiles import BLOCK_DAYS, NO_BOOK, TILE_LEDGERS, Schedule, price_tile, schedules_of
 
 _TOTALS = ("sum(mean_turnover) AS mean_turnover", "sum(n_position_rows) AS n_position_rows")
 
 
-def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Momentum]) -> DataFrame:
+def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Momentum], cost_bps: float) -> DataFrame:
     """One curve per numbered configuration, from ``simple_ret`` and the signal columns of ``panel``."""
     spark = panel.sparkSession
     signals = sorted({strategy.signal for strategy in runs.values()})
@@ -38,14 +39,19 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
     block_bars = np.add.reduceat(calendar.n_bars, np.arange(0, len(calendar), BLOCK_DAYS))
     tasks = task_count(spark, int(block_bars.sum()))
     is_sharded = is_heavy(spark, block_bars.max(), block_bars.sum())
-    shards = np.ceil(block_bars * (tasks if is_sharded else 1) / block_bars.sum()).astype(np.int32)
-    routes = spark.createDataFrame(_routes(calendar, schedules, shards))
+    shards = np.ceil(block_bars / block_bars.sum() * (tasks if is_sharded else 1)).astype(np.int32)
+    first_tile = shards.cumsum(dtype=np.int32) - shards
+    routes = F.broadcast(spark.createDataFrame(_routes(calendar, schedules, first_tile, shards)))
+
+    def price(key: tuple[pa.Scalar], *tables: pa.Table) -> pa.Table:
+        tile = key[0].as_py()
+        block = first_tile.searchsorted(tile, "right") - 1
+        return price_tile(schedules, block, tile - first_tile[block], *tables)
+
     tiles = (
         panel.join(routes, "date")
         .selectExpr(
             "first_tile + int(pmod(xxhash64(ticker), shards)) AS tile",
-            "block",
-            "first_tile",
             "ticker",
             "day",
             f"{missing_to_zero('simple_ret')} AS ret",
@@ -56,51 +62,52 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
     )
     if is_sharded:
         every_tile = "explode(sequence(first_tile, first_tile + shards - 1)) AS tile"
-        cuts = (
+        tile_cuts = (
             _book_cutoffs(panel, calendar, schedules, signals)
             .join(routes, "date")
             .selectExpr(every_tile, "signal", "day AS book_day", "top_pct", *CUTOFFS)
             .repartitionById(tasks, "tile")
             .groupBy("tile")
         )
-        ledgers = tiles.cogroup(cuts).applyInArrow(lambda bars, known: price_tile(schedules, bars, known), TILE_LEDGERS)
+        ledgers = tiles.cogroup(tile_cuts).applyInArrow(lambda key, bars, cuts: price(key, bars, cuts), TILE_LEDGERS)
     else:
-        ledgers = tiles.applyInArrow(lambda bars: price_tile(schedules, bars), TILE_LEDGERS)
-    return _assemble(ledgers, int(shards.max()), task_count(spark, len(runs) * len(shards)))
+        ledgers = tiles.applyInArrow(lambda key, bars: price(key, bars), TILE_LEDGERS)
+    curve_tasks = task_count(spark, len(runs) * len(calendar))
+    return _assemble(repriced(ledgers, double(cost_bps)), int(shards.max()), curve_tasks)
 
 
-def _book_days(schedules: list[Schedule]) -> np.ndarray:
+def _book_days(schedules: Sequence[Schedule]) -> np.ndarray:
     return np.unique(np.concatenate([schedule.book_days for schedule in schedules]))
 
 
-def _book_cutoffs(panel: DataFrame, calendar: Calendar, schedules: list[Schedule], signals: Sequence[str]) -> DataFrame:
+def _book_cutoffs(
+    panel: DataFrame, calendar: Calendar, schedules: Sequence[Schedule], signals: Sequence[str]
+) -> DataFrame:
     """Cut-offs per signal number, date and fraction. A date is ranked once, however many schedules use it."""
-    spark = panel.sparkSession
-    days = _book_days(schedules)
+    spark, days = panel.sparkSession, _book_days(schedules)
+    dates = spark.createDataFrame(pa.table({"date": calendar.dates_of(days)}))
     scores = (
-        panel.join(spark.createDataFrame(pa.table({"date": calendar.dates_of(days)})), "date", "left_semi")
+        panel.join(F.broadcast(dates), "date", "left_semi")
         .selectExpr("date", f"posexplode(array({', '.join(map(denoised, signals))})) AS (signal, score)")
         .where(is_number("score"))
     )
     sizes = calendar.n_bars[days]
-    fractions = np.concatenate([schedule.fractions for schedule in schedules])
+    fractions = {fraction for schedule in schedules for fraction in schedule.picks.fractions}
     split = is_heavy(spark, sizes.max(initial=0), sizes.sum() * len(signals))
     return cutoffs(scores, ["signal", "date"], "score", fractions, split)
 
 
-def _routes(calendar: Calendar, schedules: list[Schedule], shards: np.ndarray) -> pa.Table:
-    """Which blocks need which dates: their own, and the earlier ones whose books they take over."""
+def _routes(calendar: Calendar, schedules: Sequence[Schedule], first_tile: np.ndarray, shards: np.ndarray) -> pa.Table:
+    """Which blocks need which dates: their own, and per schedule the earlier one whose book they take over."""
     days, blocks = np.arange(len(calendar)), np.arange(len(shards))
     inherited = [np.stack([schedule.latest_book(blocks * BLOCK_DAYS - 1), blocks]) for schedule in schedules]
     pairs = np.unique(np.hstack([np.stack([days, days // BLOCK_DAYS]), *inherited]), axis=1).astype(np.int32)
     day, block = pairs[:, pairs[0] != NO_BOOK]
-    first_tile = (shards.cumsum() - shards).astype(np.int32)
     return pa.table(
         {
             "date": calendar.dates_of(day),
             "day": day,
             "is_book_day": np.isin(day, _book_days(schedules)),
-            "block": block,
             "first_tile": first_tile[block],
             "shards": shards[block],
         }

@@ -6,33 +6,38 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quantloom.operators.momentum import Momentum
+from quantloom.operators.momentum import CUTOFFS, Momentum
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import DAILY_COLUMNS, RUN_CURVES
+from quantloom.sweeps.curves import RUN_CURVES
 
 BLOCK_DAYS = 128
-TICKERS_PER_MATRIX = 2048
+TICKERS_PER_MATRIX = 1024
 NO_BOOK = -1
 
 TILE_LEDGERS = f"block int, shard int, {RUN_CURVES}"
-CUTOFFS = ("long_from", "n_long", "short_to", "n_short")
+
+
+class Picks(NamedTuple):
+    """How some runs turn one signal into a book: each run's fraction, and whether it shorts."""
+
+    signal: int
+    fractions: tuple[float, ...]
+    shorts: tuple[bool, ...]
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Configurations (``runs``) that rebalance on the same days and differ only in fraction and side."""
+    """Runs that form their books on the same days and differ only in their ``picks``."""
 
-    signal: int
     runs: np.ndarray
-    fractions: np.ndarray
-    shorts: np.ndarray
+    picks: Picks
     book_days: np.ndarray
     is_invested: np.ndarray
 
@@ -42,10 +47,10 @@ class Schedule:
 
 
 def schedules_of(calendar: Calendar, runs: Mapping[int, Momentum], signals: Sequence[str]) -> Iterator[Schedule]:
-    """Group configurations by the days on which they form and hold books."""
-    alike = defaultdict(list)
+    """Group runs by their :func:`~quantloom.operators.momentum.rebalance_calendar`."""
+    alike = defaultdict(dict)
     for run, strategy in runs.items():
-        alike[strategy.signal, strategy.rebalance_days, strategy.min_names].append(run)
+        alike[strategy.signal, strategy.rebalance_days, strategy.min_names][run] = float(strategy.top_pct), strategy.shorts
     for (signal, every, min_names), members in alike.items():
         names = calendar.n_signals[signal]
         rebalances = np.flatnonzero(names)[::every]
@@ -53,125 +58,116 @@ def schedules_of(calendar: Calendar, runs: Mapping[int, Momentum], signals: Sequ
         is_invested = names > 0
         is_invested[rebalances[is_thin]] = False
         is_invested[: rebalances[~is_thin].min(initial=len(calendar))] = False
-        yield Schedule(
-            signal=signals.index(signal),
-            runs=np.array(members, np.int32),
-            fractions=np.array([runs[run].top_pct for run in members], float),
-            shorts=np.array([runs[run].shorts for run in members]),
-            book_days=rebalances[~is_thin],
-            is_invested=is_invested,
-        )
-
-
-class _Book(NamedTuple):
-    """Weights as runs by tickers, with each run's number of positions and its short exposure."""
-
-    weights: np.ndarray
-    positions: np.ndarray
-    borrowed: np.ndarray
+        picks = Picks(signals.index(signal), *zip(*members.values()))
+        yield Schedule(np.fromiter(members, np.int32), picks, rebalances[~is_thin], is_invested)
 
 
 class _Ledgers:
-    """The running sums of one schedule's runs over one block."""
+    """The running sums of one schedule's runs over one block, as runs by days."""
 
     def __init__(self, schedule: Schedule, days: np.ndarray) -> None:
-        self.schedule = schedule
+        self.schedule, self.days = schedule, days
         # These two start on the day before the block, so entry i describes what is carried into day i.
         eves = np.append(days[0] - 1, days)
         self.latest = schedule.latest_book(eves)
         self.held = np.where(schedule.is_invested[eves], self.latest, NO_BOOK)
-        self.is_charged = days > 0
         self.gross_ret, self.turnover, self.borrowed = np.zeros((3, len(schedule.runs), len(days)))
-        self.rebalanced = np.zeros(len(schedule.runs))
-        self.position_rows = np.zeros(len(schedule.runs), np.int64)
+        self.rebalanced, self.position_rows = np.zeros((2, len(schedule.runs)))
 
-    def add(self, book_of: Callable[[int], _Book], returns: np.ndarray) -> None:
+    def add(self, weights_of: Callable[[int], np.ndarray], returns: np.ndarray) -> None:
         """Book some tickers, given their ``returns`` as tickers by days, one holding period at a time."""
-        current, start = book_of(self.held[0]), 0
-        for stop in [*np.flatnonzero(np.diff(self.held)) + 1, len(self.held)]:
-            self.gross_ret[:, start:stop] += current.weights @ returns[:, start:stop]
-            self.borrowed[:, start:stop] += current.borrowed[:, None]
-            self.position_rows += current.positions * (stop - max(start, 1))
-            if stop == len(self.held):
-                break
-            following = book_of(self.held[stop])
-            traded = _distance(current, following)
-            self.turnover[:, stop - 1] += traded * self.is_charged[stop - 1]
+        held, latest = self.held.tolist(), self.latest.tolist()
+        weights, start = weights_of(held[0]), 0
+        for stop in (np.flatnonzero(np.diff(held)) + 1).tolist():
+            self.gross_ret[:, start:stop] += weights @ returns[:, start:stop]
+            following = weights_of(held[stop])
+            traded = _distance(weights, following)
+            self.turnover[:, stop - 1] += traded
             # Mean turnover ignores idle days: it compares each new book with the one formed before it.
-            replaced = self.latest[stop - 1]
-            if replaced not in (NO_BOOK, self.latest[stop]):
-                self.rebalanced += traded if replaced == self.held[start] else _distance(book_of(replaced), following)
-            current, start = following, stop
+            replaced = latest[stop - 1]
+            if replaced not in (NO_BOOK, latest[stop]):
+                self.rebalanced += traded if replaced == held[start] else _distance(weights_of(replaced), following)
+            weights, start = following, stop
+        self.gross_ret[:, start:] += weights @ returns[:, start:]
+
+    def count_names(self, held_cutoffs: np.ndarray) -> None:
+        """Fill in what follows from the sizes of the two sides alone. They overlap if they exceed the names."""
+        n_names, _, n_long, _, n_short = np.nan_to_num(held_cutoffs).T
+        n_short = n_short * np.array(self.schedule.picks.shorts)[:, None]
+        n_both = np.maximum(n_long + n_short - n_names, 0)
+        self.position_rows = (n_long + n_short - n_both)[:, 1:].sum(axis=1)
+        self.borrowed = ((n_short > 0) - n_both / np.maximum(n_long, n_short).clip(1))[:, :-1]
 
     def to_arrow(self, block: int, shard: int) -> pa.Table:
-        runs, invested_days = self.schedule.runs, self.schedule.is_invested.sum()
-        offsets = np.arange(len(runs) + 1, dtype=np.int32) * len(self.is_charged)
+        runs = self.schedule.runs
+        offsets = np.arange(len(runs) + 1, dtype=np.int32) * len(self.days)
+        daily = {"gross_ret": self.gross_ret, "turnover": self.turnover * (self.days > 0), "borrowed": self.borrowed}
         return pa.table(
             {
                 "block": np.full_like(runs, block),
                 "shard": np.full_like(runs, shard),
                 "run": runs,
-                **{name: pa.ListArray.from_arrays(offsets, getattr(self, name).ravel()) for name in DAILY_COLUMNS},
-                "mean_turnover": self.rebalanced / (invested_days or np.nan),
-                "n_position_rows": self.position_rows,
+                **{name: pa.ListArray.from_arrays(offsets, values.ravel()) for name, values in daily.items()},
+                "mean_turnover": self.rebalanced / (self.schedule.is_invested.sum() or np.nan),
+                "n_position_rows": self.position_rows.astype(np.int64),
             }
         )
 
 
-def price_tile(schedules: Sequence[Schedule], bars: pa.Table, cuts: pa.Table | None = None) -> pa.Table:
+def price_tile(
+    schedules: Sequence[Schedule], block: int, shard: int, bars: pa.Table, cuts: pa.Table | None = None
+) -> pa.Table:
     """The :data:`TILE_LEDGERS` rows of one tile. Unless it holds all tickers, it must be given the cut-offs."""
-    if not bars.num_rows:
-        return pa.table({})
-    block, tile, first_tile = (bars[name][0].as_py() for name in ("block", "tile", "first_tile"))
     days = np.arange(block * BLOCK_DAYS, min((block + 1) * BLOCK_DAYS, len(schedules[0].is_invested)))
     ledgers = [_Ledgers(schedule, days) for schedule in schedules]
 
-    # Matrices have a slot for each day of the block, after those for "no book" and the books taken over.
+    # Arrays have a slot for each day of the block, after those for "no book" and for the books taken over.
     slots = np.unique(np.concatenate([[NO_BOOK], days, [each.latest[0] for each in ledgers]]))
-    fractions = np.unique(np.concatenate([schedule.fractions for schedule in schedules]))
-    n_signals = 1 + max(schedule.signal for schedule in schedules)
-    limits = np.full((n_signals, len(slots), len(fractions), len(CUTOFFS)), np.nan)
+    fractions = np.unique(np.concatenate([schedule.picks.fractions for schedule in schedules]))
+    signals = [name for name in bars.column_names if name.startswith("signal_")]
+    limits = np.full((len(signals), len(slots), len(fractions), len(CUTOFFS)), np.nan)
     if cuts is None:
-        _find_cutoffs(bars, slots, fractions, limits)
+        _find_cutoffs(bars.select(signals), slots.searchsorted(bars["day"]), fractions, limits)
     else:
-        cells = cuts["signal"], np.searchsorted(slots, cuts["book_day"]), np.searchsorted(fractions, cuts["top_pct"])
+        cells = cuts["signal"], slots.searchsorted(cuts["book_day"]), fractions.searchsorted(cuts["top_pct"])
         limits[cells] = np.column_stack([cuts[name] for name in CUTOFFS])
 
-    for matrices in _matrices(bars, slots, ["ret", *(f"signal_{number}" for number in range(n_signals))]):
-        returns, scores = np.nan_to_num(matrices[0, -len(days) :]).T, matrices[1:]
+    def cutoffs_of(picks: Picks, book_days: int | np.ndarray) -> np.ndarray:
+        return limits[picks.signal, slots.searchsorted(book_days)].take(fractions.searchsorted(picks.fractions), -2)
+
+    def weights_of(scores: np.ndarray, picks: Picks, day: int) -> np.ndarray:
+        return _weights(scores[picks.signal, slots.searchsorted(day)], cutoffs_of(picks, day), picks.shorts)
+
+    for matrices in _matrices(bars, slots, ["ret", *signals]):
+        returns = np.nan_to_num(matrices[0, -len(days) :]).T
+        shared_books = lru_cache(BLOCK_DAYS)(partial(weights_of, matrices[1:]))
+        for each in ledgers:
+            each.add(partial(shared_books, each.schedule.picks), returns)
+    if shard == 0:
         for each in ledgers:
-            schedule = each.schedule
-            own_limits = limits[schedule.signal][:, np.searchsorted(fractions, schedule.fractions)]
-            each.add(partial(_book, slots, scores[schedule.signal], own_limits, schedule.shorts), returns)
-    return pa.concat_tables(each.to_arrow(block, tile - first_tile) for each in ledgers).combine_chunks()
+            each.count_names(cutoffs_of(each.schedule.picks, each.held))
+    return pa.concat_tables(each.to_arrow(block, shard) for each in ledgers).combine_chunks()
 
 
-def _find_cutoffs(bars: pa.Table, slots: np.ndarray, fractions: np.ndarray, limits: np.ndarray) -> None:
+def _find_cutoffs(signals: pa.Table, slot_of_row: np.ndarray, fractions: np.ndarray, limits: np.ndarray) -> None:
     """Fill ``limits`` by the rule of :func:`quantloom.operators.momentum.cutoffs`."""
     exact = [Fraction(repr(fraction)).as_integer_ratio() for fraction in fractions.tolist()]
-    slot_of_row = np.searchsorted(slots, bars["day"])
-    for signal, signal_limits in enumerate(limits):
-        scores = bars[f"signal_{signal}"].to_numpy()
+    for column, signal_limits in zip(signals.columns, limits):
+        scores = column.to_numpy()
         scored = np.flatnonzero(~np.isnan(scores))
         for slot, rows in _groups(slot_of_row[scored]):
-            ranked = np.sort(scores[scored[rows]])
-            depth = np.array([numerator * (len(ranked) - 1) // denominator for numerator, denominator in exact])
+            ranked, size = np.sort(scores[scored[rows]]), len(rows)
+            depth = np.array([numerator * (size - 1) // denominator for numerator, denominator in exact])
             long_from, short_to = ranked[-1 - depth], ranked[depth]
-            n_long, n_short = len(ranked) - ranked.searchsorted(long_from), ranked.searchsorted(short_to, "right")
-            signal_limits[slot] = np.column_stack([long_from, n_long, short_to, n_short])
-
-
-def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each small whole number in ``labels``, with the positions at which it occurs."""
-    positions = np.split(np.argsort(labels, kind="stable"), np.bincount(labels).cumsum()[:-1])
-    return ((label, rows) for label, rows in enumerate(positions) if len(rows))
+            n_long, n_short = size - ranked.searchsorted(long_from), ranked.searchsorted(short_to, "right")
+            signal_limits[slot] = np.column_stack([np.full_like(depth, size), long_from, n_long, short_to, n_short])
 
 
 def _matrices(bars: pa.Table, slots: np.ndarray, columns: Sequence[str]) -> Iterator[np.ndarray]:
     """``columns`` by slots by tickers, for a bounded number of tickers at a time; NaN where there is no bar."""
     tickers = pc.dictionary_encode(bars["ticker"].combine_chunks()).indices.to_numpy()
     batch, position = np.divmod(tickers, TICKERS_PER_MATRIX)
-    slot = np.searchsorted(slots, bars["day"])
+    slot = slots.searchsorted(bars["day"])
     values = np.stack([bars[name].to_numpy() for name in columns])
     for _, rows in _groups(batch):
         matrices = np.full((len(columns), len(slots), position[rows].max() + 1), np.nan)
@@ -179,14 +175,19 @@ def _matrices(bars: pa.Table, slots: np.ndarray, columns: Sequence[str]) -> Iter
         yield matrices
 
 
-def _book(slots: np.ndarray, scores: np.ndarray, limits: np.ndarray, shorts: np.ndarray, day: int) -> _Book:
-    slot = slots.searchsorted(day)
-    long_from, n_long, short_to, n_short = limits[slot].T[:, :, None]
-    is_long = scores[slot] >= long_from
-    is_short = (scores[slot] <= short_to) & shorts[:, None]
-    weights = np.where(is_long, 1 / n_long, 0.0) - np.where(is_short, 1 / n_short, 0.0)
-    return _Book(weights, (is_long | is_short).sum(axis=1), -np.minimum(weights, 0.0).sum(axis=1))
+def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each small whole number in ``labels``, with the positions at which it occurs."""
+    positions = np.split(np.argsort(labels, kind="stable"), np.bincount(labels).cumsum()[:-1])
+    return ((label, rows) for label, rows in enumerate(positions) if len(rows))
+
+
+def _weights(scores: np.ndarray, cutoffs: np.ndarray, shorts: Sequence[bool]) -> np.ndarray:
+    """One book as runs by tickers. NaN cut-offs, as for "no book", select nobody."""
+    _, long_from, n_long, short_to, n_short = cutoffs.T[:, :, None]
+    long_weight, short_weight = 1 / np.fmax(n_long, 1), np.array(shorts)[:, None] / np.fmax(n_short, 1)
+    return (scores >= long_from) * long_weight - (scores <= short_to) * short_weight
 
 
-def _distance(old: _Book, new: _Book) -> np.ndarray:
-    return np.abs(new.weights - old.weights).sum(axis=1)
+def _distance(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    change = new - old
+    return np.abs(change, out=change).sum(axis=1)

@@ -11,7 +11,7 @@ from quantloom.runtime import checkpointed
 from quantloom.sources import schemas
 from quantloom.sources.keyed_table import KeyedTable
 from quantloom.sources.price_store import read_prices, replace_histories
-from quantloom.streaming import deliveries, standings
+from quantloom.streaming import deliveries, quality, standings
 from quantloom.streaming.landing import catch_up, read_landing, replay
 from tests.helpers import assert_same_table, sql_result
 
@@ -54,8 +54,8 @@ def test_rows_resent_after_a_restart_are_counted_once(spark, awkward_dir, tmp_pa
     landed = standard.landed(spark, awkward_dir)
     for rows in (landed.where("row_id > 500"), landed.where("row_id < 1500")):
         rows.write.mode("append").parquet(landing)
-        catch_up(spark, deliveries.monitor_quality(read_landing(spark, landing, rows.schema, 1), output, checkpoint))
-    counts = deliveries.quality_table(spark, output).read()
+        catch_up(spark, quality.monitor_quality(read_landing(spark, landing, rows.schema, 1), output, checkpoint))
+    counts = quality.quality_table(spark, output).read()
     assert_same_table(counts.toArrow(), sql_result(streams_sql.STREAM_QUALITY_MONITOR, awkward_dir))
 
 
