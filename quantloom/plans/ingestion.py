@@ -97,11 +97,6 @@ def approx_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.approximate_profile(standard.landed(spark, data_dir))
 
 
-def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five economic series side by side as last revised, before any gap is filled."""
-    return macro.align_series(read_table(spark, data_dir, "macro_obs"))
-
-
 def macro_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the forward-filled daily table of the five economic series, and return it."""
     space = Workspace.at(scratch_folder(spark, "macro"))

@@ -124,8 +124,6 @@ QUALIFY row_number() OVER (PARTITION BY series, date ORDER BY obs_id DESC) = 1
 """
 _BY_SERIES = ", ".join(f"max(reading) FILTER (series = '{name}') AS {name.lower()}" for name in MACRO_SERIES)
 
-ALIGN_SERIES = f"SELECT date, {_BY_SERIES} FROM ({_REVISED}) GROUP BY date"
-
 MACRO_INGEST = f"""
 WITH calendar AS (
     SELECT unnest(generate_series(DATE '2010-01-01', DATE '2026-04-30', INTERVAL 1 DAY))::DATE AS date

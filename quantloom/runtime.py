@@ -6,9 +6,11 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="quantloom-")
+        folder = files.make_temporary(spark, f"{tempfile.gettempdir()}/quantloom-{uuid.uuid4().hex}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -59,6 +61,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """The results of independent steps, run side by side so that the small jobs of one leave no cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Count a narrow, checkpointed ``frame``, and mark it for broadcast if it fits; otherwise joins shuffle it."""
     return F.broadcast(frame) if frame.count() <= rows_per_task(frame.sparkSession) // 4 else frame.hint("merge")

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.functions.scalars import denoised, double, exprs, is_number, missing_to_zero
@@ -30,23 +31,50 @@ from quantloom.sweeps.tiles import BLOCK_DAYS, NO_BOOK, TILE_LEDGERS, Schedule,
 _TOTALS = ("sum(mean_turnover) AS mean_turnover", "sum(n_position_rows) AS n_position_rows")
 
 
+@dataclass(frozen=True)
+class _Tiling:
+    """Which days go to which blocks, as the pairs in ``day`` and ``block``, and each block's number of shards.
+
+    A block gets its own days and, per schedule, the earlier day whose book it takes over. Tiles are numbered
+    block by block.
+    """
+
+    day: np.ndarray
+    block: np.ndarray
+    shards: np.ndarray
+    tasks: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, calendar: Calendar, schedules: Sequence[Schedule]) -> _Tiling:
+        days, blocks = np.arange(len(calendar)), np.arange(math.ceil(len(calendar) / BLOCK_DAYS))
+        inherited = [np.stack([schedule.latest_book(blocks * BLOCK_DAYS - 1), blocks]) for schedule in schedules]
+        pairs = np.unique(np.hstack([np.stack([days, days // BLOCK_DAYS]), *inherited]), axis=1).astype(np.int32)
+        day, block = pairs[:, pairs[0] != NO_BOOK]
+        rows = np.bincount(block, calendar.n_bars[day])
+        tasks = task_count(spark, rows.sum())
+        pieces = tasks if is_heavy(spark, rows.max(), rows.sum()) else 1
+        return cls(day, block, np.ceil(rows / rows.sum() * pieces).astype(np.int32), tasks)
+
+    @property
+    def first_tile(self) -> np.ndarray:
+        return self.shards.cumsum(dtype=np.int32) - self.shards
+
+    def block_and_shard(self, tile: int) -> tuple[int, int]:
+        block = self.first_tile.searchsorted(tile, "right") - 1
+        return block, tile - self.first_tile[block]
+
+
 def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Momentum], cost_bps: float) -> DataFrame:
     """One curve per numbered configuration, from ``simple_ret`` and the signal columns of ``panel``."""
     spark = panel.sparkSession
     signals = sorted({strategy.signal for strategy in runs.values()})
     schedules = list(schedules_of(calendar, runs, signals))
-
-    block_bars = np.add.reduceat(calendar.n_bars, np.arange(0, len(calendar), BLOCK_DAYS))
-    tasks = task_count(spark, int(block_bars.sum()))
-    is_sharded = is_heavy(spark, block_bars.max(), block_bars.sum())
-    shards = np.ceil(block_bars / block_bars.sum() * (tasks if is_sharded else 1)).astype(np.int32)
-    first_tile = shards.cumsum(dtype=np.int32) - shards
-    routes = F.broadcast(spark.createDataFrame(_routes(calendar, schedules, first_tile, shards)))
+    tiling = _Tiling.of(spark, calendar, schedules)
+    routes = F.broadcast(spark.createDataFrame(_routes(calendar, schedules, tiling)))
+    shards = int(tiling.shards.max())
 
     def price(key: tuple[pa.Scalar], *tables: pa.Table) -> pa.Table:
-        tile = key[0].as_py()
-        block = first_tile.searchsorted(tile, "right") - 1
-        return price_tile(schedules, block, tile - first_tile[block], *tables)
+        return price_tile(schedules, *tiling.block_and_shard(key[0].as_py()), *tables)
 
     tiles = (
         panel.join(routes, "date")
@@ -57,23 +85,22 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
             f"{missing_to_zero('simple_ret')} AS ret",
             *(f"IF(is_book_day, {denoised(name)}, NULL) AS signal_{number}" for number, name in enumerate(signals)),
         )
-        .repartitionById(tasks, "tile")
+        .repartitionById(tiling.tasks, "tile")
         .groupBy("tile")
     )
-    if is_sharded:
+    if shards > 1:
         every_tile = "explode(sequence(first_tile, first_tile + shards - 1)) AS tile"
         tile_cuts = (
             _book_cutoffs(panel, calendar, schedules, signals)
             .join(routes, "date")
             .selectExpr(every_tile, "signal", "day AS book_day", "top_pct", *CUTOFFS)
-            .repartitionById(tasks, "tile")
+            .repartitionById(tiling.tasks, "tile")
             .groupBy("tile")
         )
         ledgers = tiles.cogroup(tile_cuts).applyInArrow(lambda key, bars, cuts: price(key, bars, cuts), TILE_LEDGERS)
     else:
         ledgers = tiles.applyInArrow(lambda key, bars: price(key, bars), TILE_LEDGERS)
-    curve_tasks = task_count(spark, len(runs) * len(calendar))
-    return _assemble(repriced(ledgers, double(cost_bps)), int(shards.max()), curve_tasks)
+    return _assemble(repriced(ledgers, double(cost_bps)), shards, task_count(spark, len(runs) * len(calendar)))
 
 
 def _book_days(schedules: Sequence[Schedule]) -> np.ndarray:
@@ -97,19 +124,14 @@ def _book_cutoffs(
     return cutoffs(scores, ["signal", "date"], "score", fractions, split)
 
 
-def _routes(calendar: Calendar, schedules: Sequence[Schedule], first_tile: np.ndarray, shards: np.ndarray) -> pa.Table:
-    """Which blocks need which dates: their own, and per schedule the earlier one whose book they take over."""
-    days, blocks = np.arange(len(calendar)), np.arange(len(shards))
-    inherited = [np.stack([schedule.latest_book(blocks * BLOCK_DAYS - 1), blocks]) for schedule in schedules]
-    pairs = np.unique(np.hstack([np.stack([days, days // BLOCK_DAYS]), *inherited]), axis=1).astype(np.int32)
-    day, block = pairs[:, pairs[0] != NO_BOOK]
+def _routes(calendar: Calendar, schedules: Sequence[Schedule], tiling: _Tiling) -> pa.Table:
     return pa.table(
         {
-            "date": calendar.dates_of(day),
-            "day": day,
-            "is_book_day": np.isin(day, _book_days(schedules)),
-            "first_tile": first_tile[block],
-            "shards": shards[block],
+            "date": calendar.dates_of(tiling.day),
+            "day": tiling.day,
+            "is_book_day": np.isin(tiling.day, _book_days(schedules)),
+            "first_tile": tiling.first_tile[tiling.block],
+            "shards": tiling.shards[tiling.block],
         }
     )
 
