@@ -11,12 +11,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from quantloom.jobs import audit, features, macro, prices, research, sweeps, universe
+from quantloom.jobs import audit, features, macro, prices, research, sweeps, universe, validation
+from quantloom.jobs.requests import answer_requests
 from quantloom.operators import frictions, ledger, walk_forward
+from quantloom.operators.indicators import traded_value, with_indicators
 from quantloom.operators.ledger import DEFAULT_COST_BPS
 from quantloom.operators.mean_reversion import Rules
+from quantloom.operators.momentum import Momentum
 from quantloom.plans.catalog import QUERIES
-from quantloom.runtime import checkpointed
+from quantloom.runtime import cached, checkpointed
 from quantloom.sources import schemas
 from quantloom.sources.feature_store import read_features
 from quantloom.sources.reports import write_results, write_table
@@ -52,24 +55,34 @@ def sweep(
 def requests(spark: SparkSession, features: str, configs: str, output: str, cost_bps: float = DEFAULT_COST_BPS) -> None:
     """Backtest the new and changed rows of a table of submitted configurations into a lasting results table."""
     submitted = spark.read.schema(schemas.SWEEP_CONFIGS).parquet(configs)
-    sweeps.answer_requests(read_features(spark, features), submitted, output, cost_bps)
+    answer_requests(read_features(spark, features), submitted, output, cost_bps)
 
 
 def validate(
     spark: SparkSession,
     features: str,
     output: str,
-    first_year: int = sweeps.TEST_YEARS[0],
-    last_year: int = sweeps.TEST_YEARS[-1],
+    first_year: int = walk_forward.TEST_YEARS[0],
+    last_year: int = walk_forward.TEST_YEARS[-1],
 ) -> None:
     """Validate 180 momentum configurations walk-forward, and save the years, the verdict and the frictions."""
     grid = extended_grid()
-    chained = sweeps.out_of_sample(read_features(spark, features), grid, range(first_year, last_year + 1))
-    sweeps.save_test_years(chained, grid, f"{output}/years")
+    chained = validation.out_of_sample(read_features(spark, features), grid, range(first_year, last_year + 1))
+    validation.save_test_years(chained, grid, f"{output}/years")
     write_results(walk_forward.verdict(chained), f"{output}/verdict", "n_years")
     write_results(frictions.friction_ladder(chained), f"{output}/frictions", "layer")
 
 
+def capacity(
+    spark: SparkSession, features: str, output: str, side: str, lookback_col: str, top_pct: float, rebalance_days: int
+) -> None:
+    """Save how market impact erodes one momentum configuration as the fund grows."""
+    strategy = Momentum(lookback_col, top_pct, rebalance_days, side)
+    stored = read_features(spark, features, features=["close", "volume", "simple_ret", lookback_col])
+    with cached(with_indicators(stored, traded_value())) as market:
+        validation.capacity_study(validation.trading_days(market, strategy), output)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
     """Run a ready-made query on a data folder, and save its rows as Parquet or show the first of them."""
     rows = QUERIES[name](spark, data_dir)
@@ -123,6 +136,7 @@ COMMANDS: dict[str, Callable] = {
     "sweep": sweep,
     "requests": requests,
     "validate": validate,
+    "capacity": capacity,
     "research": research.run_research,
     "query": query,
     "stream-prices": stream_prices,

@@ -19,7 +19,7 @@ from quantloom.functions.scalars import INFINITY, double, exprs
 from quantloom.operators.cross_section import medians
 from quantloom.operators.ledger import marked, moves, own_calendar
 from quantloom.operators.metrics import performance
-from quantloom.runtime import checkpointed
+from quantloom.runtime import broadcast_daily, checkpointed
 
 FUND_SIZES = (1e6, 1e7, 1e8, 1e9)
 
@@ -57,7 +57,7 @@ DEFAULT_IMPACT = Impact()
 
 def strategy_moves(weights: DataFrame, market: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The marked moves of weights that were derived from ``market``, and so keep to its dates and tickers."""
-    calendar = F.broadcast(own_calendar(market))
+    calendar = broadcast_daily(own_calendar(market))
     return marked(moves(weights, calendar, keys), market).select(*keys, "date", "earned", "traded", "adv")
 
 
@@ -67,7 +67,9 @@ def with_every_date(marked_moves: DataFrame, market: DataFrame) -> DataFrame:
     return marked_moves.unionByName(idle)
 
 
-def participation(marked_moves: DataFrame, keys: Sequence[str], aum: float | str, split: bool | None = None) -> DataFrame:
+def participation(
+    marked_moves: DataFrame, keys: Sequence[str], aum: float | str, split: bool | None = None
+) -> DataFrame:
     """Per key: its trades, those without a traded value, and the median and highest participation of the rest.
 
     ``aum`` is a fund size or the name of a column that holds one.
@@ -91,13 +93,16 @@ def at_sizes(marked_moves: DataFrame, sizes: Sequence[float]) -> DataFrame:
 def capacity_sweep(days: DataFrame, sizes: Sequence[float] = FUND_SIZES, impact: Impact = DEFAULT_IMPACT) -> DataFrame:
     """Per constant fund size, the performance of :func:`with_every_date` moves after market impact."""
     rate = f"{double(impact.base_rate)} + {double(impact.capped_rate)} * least(aum / {impact.saturation}, 1D)"
-    returns = at_sizes(days, sizes).groupBy("aum", "date").agg(*exprs(f"sum(earned) - sum(traded * ({rate})) AS net_ret"))
+    net_ret = F.expr(f"sum(earned) - sum(traded * ({rate})) AS net_ret")
+    returns = at_sizes(days, sizes).groupBy("aum", "date").agg(net_ret)
     return performance(returns, ["aum"]).selectExpr(
         "aum", "sharpe", "cagr", "max_dd", "aum * final_equity AS final_value", "min_equity <= 0 AS wiped"
     )
 
 
-def compounding_fund(days: DataFrame, sizes: Sequence[float] = FUND_SIZES, impact: Impact = DEFAULT_IMPACT) -> DataFrame:
+def compounding_fund(
+    days: DataFrame, sizes: Sequence[float] = FUND_SIZES, impact: Impact = DEFAULT_IMPACT
+) -> DataFrame:
     """Daily ``cost`` and ``capital`` of funds that start at ``sizes`` and then grow or shrink with their results.
 
     Each day's cost depends on the capital that all earlier days left, so the days must be walked in order,
@@ -133,7 +138,7 @@ def compounding_fund(days: DataFrame, sizes: Sequence[float] = FUND_SIZES, impac
         )
         if path.where("NOT is_exact").isEmpty():
             return path.select("aum", "date", "cost", "capital")
-        guided = sized.join(F.broadcast(path.select("aum", "date", "opening")), ["aum", "date"])
+        guided = sized.join(broadcast_daily(path.select("aum", "date", "opening")), ["aum", "date"])
 
 
 def _walk_fund(pools: pd.DataFrame, impact: Impact) -> pd.DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.functions.scalars import exprs, is_number, nan_to_null
-from quantloom.runtime import checkpointed, rows_per_task
+from quantloom.runtime import broadcast_daily, checkpointed, rows_per_task
 
 Scope = Literal["pooled", "date"]
 
@@ -137,7 +137,7 @@ def with_zscore(panel: DataFrame, value: str, scope: Scope = "pooled", name: str
     if scope == "pooled":
         scaled = panel.withColumn("_scale", panel.agg(moments).scalar())
     elif scope == "date":
-        scaled = panel.join(F.broadcast(panel.groupBy("date").agg(moments)), "date", "left")
+        scaled = panel.join(broadcast_daily(panel.groupBy("date").agg(moments)), "date", "left")
     else:
         raise ValueError(f"The scope of a z-score is 'pooled' or 'date', not {scope!r}.")
     return scaled.selectExpr(*panel.columns, f"try_divide({number} - _scale.mean, _scale.sd) AS {name}")

@@ -65,15 +65,11 @@ def tidy(landed: DataFrame) -> DataFrame:
 
 def rejected_deliveries(landed: DataFrame) -> DataFrame:
     """The deliveries that :func:`tidy` drops whole, with the ``reason``: 'missing_column' or 'no_close'."""
+    reason = f"CASE WHEN NOT ({_HAS_ALL_COLUMNS}) THEN 'missing_column' WHEN NOT has_close THEN 'no_close' END"
     return (
         landed.groupBy("batch_id", "ticker", "vendor_columns")
         .agg(*exprs("count(*) AS n_rows", f"bool_or({is_number('close')}) AS has_close"))
-        .selectExpr(
-            "batch_id",
-            "ticker",
-            f"CASE WHEN NOT ({_HAS_ALL_COLUMNS}) THEN 'missing_column' WHEN NOT has_close THEN 'no_close' END AS reason",
-            "n_rows",
-        )
+        .selectExpr("batch_id", "ticker", f"{reason} AS reason", "n_rows")
         .where("reason IS NOT NULL")
     )
 
@@ -158,7 +154,8 @@ def restatements(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per ticker on both sides, how many dates its newest delivery adds, removes, shares and changes."""
     compared = ("close", "adj_close", "volume")
     values = ", ".join(f"{nan_to_null(name)} AS {name}" for name in compared)
-    new = bars_of(landed, newest_deliveries(landed)).selectExpr("ticker", "date", "batch_id", f"struct({values}) AS new")
+    delivered = bars_of(landed, newest_deliveries(landed))
+    new = delivered.selectExpr("ticker", "date", "batch_id", f"struct({values}) AS new")
     old = stored.selectExpr("ticker", "date", f"struct({values}) AS old")
     common = "new IS NOT NULL AND old IS NOT NULL"
     return (

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quantloom.functions.scalars import double, exprs, unit_bin
 from quantloom.operators.cross_section import medians
 from quantloom.operators.metrics import moments
 from quantloom.operators.reporting import beside
+from quantloom.runtime import broadcast_daily
 
 
 def coverage_by_year(bars: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def coverage_by_year(bars: DataFrame) -> DataFrame:
     return (
         dated.groupBy("ticker", "year")
         .agg(*exprs("count(*) AS n_days"))
-        .join(F.broadcast(calendar), "year")
+        .join(broadcast_daily(calendar), "year")
         .selectExpr("ticker", "year", "n_days", "calendar_days", "n_days / calendar_days AS coverage")
     )
 
@@ -82,7 +82,8 @@ def approximate_quantiles(
 
 def volatility_regime(features: DataFrame, column: str = "vol_20d", split: bool | None = None) -> DataFrame:
     """Market stress per date: the exact ``median_vol`` over the ``n_tickers`` that have a volatility."""
-    return medians(features, ["date"], column, split).selectExpr("date", "n_values AS n_tickers", "median AS median_vol")
+    by_date = medians(features, ["date"], column, split)
+    return by_date.selectExpr("date", "n_values AS n_tickers", "median AS median_vol")
 
 
 def macro_correlation(regime_with_macro: DataFrame, series: str = "vixcls") -> DataFrame:
@@ -134,15 +135,24 @@ def regime_clusters(regime: DataFrame, count: int = 3) -> DataFrame:
 
 
 def _least_squares_breaks(levels: np.ndarray, repeats: np.ndarray, groups: int) -> list[int]:
-    """Where to cut the sorted ``levels`` into ``groups`` runs, by dynamic programming over prefixes."""
-    centred = levels - levels.mean()
-    weight, total = (np.concatenate([[0.0], np.cumsum(terms)]) for terms in (repeats, repeats * centred))
-    # The error is least where the sum of total ** 2 / weight over the runs is greatest.
-    best = np.concatenate([[-np.inf], total[1:] ** 2 / weight[1:]])
-    breaks: list[list[int]] = [[] for _ in weight]
+    """Where to cut the sorted ``levels`` into ``groups`` runs, by dynamic programming over prefixes.
+
+    The error is least where the sum of ``total ** 2 / weight`` over the runs is greatest. The last run of a
+    longer prefix never starts earlier, so solving the middle prefix first halves the search for the others.
+    """
+    weight, total = (np.append(0.0, np.cumsum(terms)) for terms in (repeats, repeats * (levels - levels.mean())))
+    best = np.append(-np.inf, total[1:] ** 2 / weight[1:])
+    breaks: list[list[int]] = [[] for _ in best]
     for _ in range(groups - 1):
-        for stop in range(len(levels), 0, -1):
-            gains = best[:stop] + (total[stop] - total[:stop]) ** 2 / (weight[stop] - weight[:stop])
-            start = int(gains.argmax())
-            best[stop], breaks[stop] = gains[start], [*breaks[start], start]
+        earlier_best, earlier_breaks = best.copy(), breaks.copy()
+        searches = [(1, len(levels), 0, len(levels))]
+        while searches:
+            shortest, longest, low, high = searches.pop()
+            if shortest <= longest:
+                stop = (shortest + longest) // 2
+                starts = np.arange(low, min(high + 1, stop))
+                gains = earlier_best[starts] + (total[stop] - total[starts]) ** 2 / (weight[stop] - weight[starts])
+                start = int(starts[gains.argmax()])
+                best[stop], breaks[stop] = gains.max(), [*earlier_breaks[start], start]
+                searches += [(shortest, stop - 1, low, start), (stop + 1, longest, start, high)]
     return breaks[-1]

@@ -34,7 +34,7 @@ _STORAGE_COLUMNS = Indicator(
 def features(bars: DataFrame, *names: str, price: str = "close") -> DataFrame:
     """``ticker``, ``date`` and just the named bar columns, standard rolling features or ``adv``."""
     known = (*STANDARD_INDICATORS, indicators.traded_value(20))
-    needed = [indicator for indicator in known if indicator.columns.keys() & set(names)]
+    needed = [indicator for indicator in known if set(indicator.names) & set(names)]
     return with_indicators(bars, *needed, price=price).select("ticker", "date", *names)
 
 

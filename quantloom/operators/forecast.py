@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from quantloom.functions.scalars import exprs
+from quantloom.sources.schemas import doubles
 
 # Predictors count as collinear when their correlation matrix is this close to singular.
 _COLLINEAR = 1e-10
@@ -48,7 +49,7 @@ def walk_forward_regression(
         .selectExpr("*", f"explode(array({', '.join(map(str, test_years))})) AS oos_year")
         .where("year <= oos_year")
         .groupBy("oos_year")
-        .applyInPandas(fit, f"oos_year int, n_train bigint, n_test bigint, {', '.join(f'{m} double' for m in measures)}")
+        .applyInPandas(fit, f"oos_year int, n_train bigint, n_test bigint, {doubles(*measures)}")
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from quantloom.functions.ratios import BASIS_POINTS
 from quantloom.functions.scalars import double
+from quantloom.operators.ledger import STARTING_CAPITAL
 from quantloom.operators.metrics import performance
-from quantloom.operators.walk_forward import STARTING_CAPITAL
 
 
 class Layer(NamedTuple):

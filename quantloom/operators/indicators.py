@@ -9,7 +9,6 @@ However many indicators are asked for, they share one shuffle, one sort and thre
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,13 +27,18 @@ from quantloom.operators.histories import Histories, map_histories
 class Indicator:
     """Named SQL expressions in three steps, each of which may use the steps before it.
 
-    All may use ``_price``, ``_change``, ``_simple_ret`` and ``_log_ret``. Only ``columns`` are kept.
+    All may use ``_price``, ``_change``, ``_simple_ret`` and ``_log_ret``. ``columns`` may also use those listed
+    before them, and only those without a leading underscore are kept.
     """
 
     totals: dict[str, str] = field(default_factory=dict)
     spans: dict[str, str] = field(default_factory=dict)
     columns: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def names(self) -> list[str]:
+        return [name for name in self.columns if not name.startswith("_")]
+
 
 def with_indicators(bars: DataFrame, *indicators: Indicator, price: str = "close") -> DataFrame:
     """``bars`` with the columns of ``indicators``. A bar without a price keeps its place in every window."""
@@ -52,7 +56,8 @@ def with_indicators(bars: DataFrame, *indicators: Indicator, price: str = "close
     return (
         panel.selectExpr("*", *_named(indicator.totals for indicator in indicators))
         .selectExpr("*", *_named(indicator.spans for indicator in indicators))
-        .selectExpr(*bars.columns, *_named(indicator.columns for indicator in indicators))
+        .selectExpr("*", *_named(indicator.columns for indicator in indicators))
+        .selectExpr(*bars.columns, *(name for indicator in indicators for name in indicator.names))
     )
 
 
@@ -107,9 +112,13 @@ def moving_averages(*windows: int) -> Indicator:
 def momentum(*lookbacks: int) -> Indicator:
     """``mom_<n>d``: the sum of the ``n`` log returns before the current bar, or null if there are none."""
     earlier = by_date(frame="ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+
+    def trend(n: int) -> str:
+        return f"IF({growth_of('_mom_count', n)} > 0, {growth_of('_mom_sum', n)}, NULL)"
+
     return Indicator(
         totals={"_mom_sum": f"coalesce(sum(_log_ret) {earlier}, 0D)", "_mom_count": f"count(_log_ret) {earlier}"},
-        spans={f"_mom_{n}": f"IF({growth_of('_mom_count', n)} > 0, {growth_of('_mom_sum', n)}, NULL)" for n in lookbacks},
+        spans={f"_mom_{n}": trend(n) for n in lookbacks},
         columns={f"mom_{n}d": f"_mom_{n}" for n in lookbacks},
     )
 
@@ -134,21 +143,20 @@ def bollinger(window: int = 20, n_std: float = 2.0) -> Indicator:
     Prices have no fixed scale, so running sums of their squares cannot be exact. The window is instead pooled
     from the moments of a few short stretches, measured from the current price so that nothing large cancels.
     """
-    stretch = max(length for length in range(1, math.isqrt(max(window, 1)) + 1) if window % length == 0)
-    frame = last_bars(min(stretch, window))
-    offsets = range(0, window, stretch)
+    stretch = max((n for n in range(1, window + 1) if window % n == 0 and n * n <= window), default=window)
+    frame, lags = last_bars(stretch), range(0, window, stretch)
     origin = "coalesce(_price, _band_mean, 0D)"
+    # The mean of equal prices must be that very price, which a sum divided by a count need not give.
     mean = "IF(_band_var = 0, coalesce(_price, _band_mean), _band_mean)"
     spans = {}
-    for k in offsets:
+    for k in lags:
         spans[f"_band_n{k}"] = f"lag(_band_n, {k}, 0) {by_date()}"
         spans[f"_band_gap{k}"] = f"coalesce(lag({mean}, {k}) {by_date()} - {origin}, 0D)"
         spans[f"_band_var{k}"] = f"coalesce(lag(_band_var, {k}) {by_date()}, 0D)"
 
-    count = f"({' + '.join(f'_band_n{k}' for k in offsets)})"
-    shift = f"try_divide({' + '.join(f'_band_n{k} * _band_gap{k}' for k in offsets)}, {count})"
-    squares = " + ".join(f"_band_n{k} * (_band_var{k} + _band_gap{k} * _band_gap{k})" for k in offsets)
-    reach = f"{double(n_std)} * sqrt(try_divide(greatest({squares} - {count} * {shift} * {shift}, 0D), {count} - 1))"
+    def pooled(term: str) -> str:
+        return f"try_divide({' + '.join(f'_band_n{k} * ({term.format(k=k)})' for k in lags)}, _band_count)"
+
     return Indicator(
         totals={
             "_band_n": f"count(_price) {frame}",
@@ -157,9 +165,14 @@ def bollinger(window: int = 20, n_std: float = 2.0) -> Indicator:
         },
         spans=spans,
         columns={
-            "bb_upper": f"{origin} + {shift} + {reach}",
-            "bb_lower": f"{origin} + {shift} - {reach}",
-            "bb_pct": f"(1 + try_divide(_price - {origin} - {shift}, {reach})) / 2",
+            "_band_count": " + ".join(f"_band_n{k}" for k in lags),
+            "_band_shift": pooled("_band_gap{k}"),
+            "_band_square": pooled("_band_var{k} + _band_gap{k} * _band_gap{k}"),
+            "_band_spread": "greatest(_band_square - _band_shift * _band_shift, 0D)",
+            "_band_reach": f"{double(n_std)} * sqrt(try_divide(_band_spread * _band_count, _band_count - 1))",
+            "bb_upper": f"{origin} + _band_shift + _band_reach",
+            "bb_lower": f"{origin} + _band_shift - _band_reach",
+            "bb_pct": f"(1 + try_divide(_price - {origin} - _band_shift, _band_reach)) / 2",
         },
     )
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from quantloom.functions.ratios import BASIS_POINTS
 from quantloom.functions.scalars import double, exprs, missing_to_zero, nan_to_null
 from quantloom.functions.windows import by_date
-from quantloom.operators.metrics import with_equity
+from quantloom.operators.metrics import performance, with_equity
 from quantloom.operators.reporting import beside
 from quantloom.runtime import task_count
 
 DEFAULT_COST_BPS = 5.0
+STARTING_CAPITAL = 1_000_000.0
 PORTFOLIO = ("portfolio_id",)
 
 
@@ -144,6 +145,11 @@ def equal_weight_benchmark(market: DataFrame) -> DataFrame:
     return with_equity(daily, ())
 
 
+def market_metrics(market: DataFrame) -> DataFrame:
+    """One row with the performance of :func:`equal_weight_benchmark`."""
+    return performance(equal_weight_benchmark(market), ())
+
+
 def average_turnover(weights: DataFrame, keys: Sequence[str] = PORTFOLIO) -> DataFrame:
     """Mean ``turnover`` over the ``n_dates`` on which a portfolio has rows; other dates do not exist for it.
 

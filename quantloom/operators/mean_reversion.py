@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quantloom.functions.scalars import denoised, double, exprs, is_number
 from quantloom.operators.cross_section import Scope, with_zscore
 from quantloom.operators.histories import Histories, map_histories
-from quantloom.runtime import checkpointed
+from quantloom.runtime import broadcast_daily, checkpointed
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class MeanReversion:
     def signal(self) -> str:
         return self.z_col
 
+    @property
+    def looks_ahead(self) -> bool:
+        return self.scope == "pooled"
+
     @property
     def rules(self) -> Rules:
         return Rules(self.entry_z, self.exit_z, self.max_holding_days)
@@ -129,8 +133,8 @@ def position_states(scores: DataFrame, rules: Rules, z: str = "z") -> DataFrame:
 
 def equal_weight_sides(states: DataFrame) -> DataFrame:
     """Each date's longs share +1 and its shorts -1. A date with one side only is not neutral."""
-    sizes = states.groupBy("date", "sign").agg(*exprs("count(*) AS n_names"))
-    return states.join(F.broadcast(sizes), ["date", "sign"]).selectExpr("date", "ticker", "sign / n_names AS weight")
+    sizes = broadcast_daily(states.groupBy("date", "sign").agg(*exprs("count(*) AS n_names")))
+    return states.join(sizes, ["date", "sign"]).selectExpr("date", "ticker", "sign / n_names AS weight")
 
 
 def mean_reversion_weights(features: DataFrame, strategy: MeanReversion) -> DataFrame:

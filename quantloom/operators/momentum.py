@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quantloom.functions.scalars import denoised, double, exprs
 from quantloom.functions.windows import by_date, so_far
 from quantloom.operators.cross_section import is_heavy, standings, valid_signals
-from quantloom.runtime import checkpointed
+from quantloom.runtime import broadcast_daily, checkpointed
 
 SIDES = ("long_short", "long_only")
 CUTOFFS = ("n_names", "long_from", "n_long", "short_to", "n_short")
@@ -32,6 +32,7 @@ class Momentum:
     min_names: int = 10
 
     name: ClassVar[str] = "momentum"
+    looks_ahead: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         if self.side not in SIDES:
@@ -94,7 +95,7 @@ def quantile_book(signals: DataFrame, strategy: Momentum, split: bool | None = N
     long = f"{column} >= long_from"
     short = f"{column} <= short_to" if strategy.shorts else "false"
     return (
-        valid.join(F.broadcast(cuts), "date")
+        valid.join(broadcast_daily(cuts), "date")
         .where(f"{long} OR {short}")
         .selectExpr("date", "ticker", f"IF({long}, 1 / n_long, 0D) - IF({short}, 1 / n_short, 0D) AS weight")
     )
@@ -125,11 +126,11 @@ def rebalanced_holdings(signals: DataFrame, strategy: Momentum) -> DataFrame:
     calendar = checkpointed(rebalance_calendar(signals, strategy))
     book_dates = calendar.where("date = book_date")
     largest, total = book_dates.selectExpr("max(n_names)", "sum(n_names)").first()
-    snapshots = signals.join(F.broadcast(book_dates), "date", "left_semi")
+    snapshots = signals.join(broadcast_daily(book_dates), "date", "left_semi")
     books = checkpointed(quantile_book(snapshots, strategy, is_heavy(signals.sparkSession, largest or 0, total or 0)))
     return (
         books.withColumnRenamed("date", "book_date")
-        .join(F.broadcast(calendar), "book_date")
+        .join(broadcast_daily(calendar), "book_date")
         .select("date", "ticker", "weight", "book_date")
     )
 

@@ -10,15 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quantloom.functions import ratios
 from quantloom.functions.scalars import exprs, is_number, nan_to_null
+from quantloom.operators.ledger import STARTING_CAPITAL
 from quantloom.operators.metrics import moments, performance, with_deflated_sharpe, with_equity
 from quantloom.operators.reporting import beside
 from quantloom.operators.selection import MERIT
+from quantloom.runtime import broadcast_daily
 
-STARTING_CAPITAL = 1_000_000.0
+TEST_YEARS = range(2014, 2026)
 
 
 def select_winners(ledgers: DataFrame, test_years: Sequence[int]) -> DataFrame:
@@ -46,12 +47,13 @@ def select_winners(ledgers: DataFrame, test_years: Sequence[int]) -> DataFrame:
 
 def chain(ledgers: DataFrame, winners: DataFrame, benchmark: DataFrame, capital: float = STARTING_CAPITAL) -> DataFrame:
     """One daily ledger of each year's winner, beside the market's ``bench_ret``. Changing winner is free."""
-    chosen = F.broadcast(winners.select("oos_year", "winner_id"))
-    market = F.broadcast(benchmark.selectExpr("date", "net_ret AS bench_ret"))
+    chosen = broadcast_daily(winners.select("oos_year", "winner_id"))
+    market = broadcast_daily(benchmark.selectExpr("date", "net_ret AS bench_ret"))
     days = (
-        ledgers.selectExpr("date", "year(date) AS oos_year", "config_id AS winner_id", "gross_ret", "turnover", "net_ret")
+        ledgers.selectExpr("*", "year(date) AS oos_year", "config_id AS winner_id")
         .join(chosen, ["oos_year", "winner_id"])
         .join(market, "date")
+        .select("date", "oos_year", "winner_id", "gross_ret", "turnover", "net_ret", "bench_ret")
     )
     own = with_equity(days, (), "net_ret", "capital", capital)
     return with_equity(own, (), "bench_ret", "bench_capital", capital)
@@ -83,7 +85,9 @@ def verdict(chained: DataFrame) -> DataFrame:
         f"min_by(oos_year, struct(oos_sharpe, oos_year)) {scored} AS worst_year",
         f"min(oos_sharpe) {scored} AS worst_sharpe",
     )
-    ending = chained.selectExpr("max_by(capital, date) AS final_value", "max_by(bench_capital, date) AS bench_final_value")
+    ending = chained.selectExpr(
+        "max_by(capital, date) AS final_value", "max_by(bench_capital, date) AS bench_final_value"
+    )
     return with_deflated_sharpe(beside(moments(chained, ()).where("n > 0"), years, ending), "n_years").selectExpr(
         *years.columns, *ending.columns, f"{ratios.sharpe('mean', 'deviation')} AS sharpe", "dsr_prob"
     )

@@ -17,11 +17,13 @@ COMMON_TICKERS = f"SELECT DISTINCT portfolio_id, ticker FROM ({_PRICED_WEIGHTS})
 
 
 def _every_date(owners: str, key: str, market: str) -> str:
-    return f"SELECT {key}, unnest((SELECT list(DISTINCT date) FROM ({market}))) AS date FROM (SELECT DISTINCT {key} FROM {owners})"
+    return f"""
+SELECT {key}, unnest((SELECT list(DISTINCT date) FROM ({market}))) AS date FROM (SELECT DISTINCT {key} FROM {owners})"""
 
 
 _PORTFOLIO_DATES = f"""
-SELECT portfolio_id, date FROM target_weights UNION {_every_date("target_weights", "portfolio_id", "FROM daily_bars")}"""
+SELECT portfolio_id, date FROM target_weights
+UNION {_every_date("target_weights", "portfolio_id", "FROM daily_bars")}"""
 
 UNION_CALENDAR = f"""
 SELECT *
@@ -32,7 +34,9 @@ SEMI JOIN target_weights USING (portfolio_id, date)
 
 def _moves(weights: str, dates: str, key: str) -> str:
     return f"""
-WITH days AS MATERIALIZED (SELECT {key}, date, row_number() OVER (PARTITION BY {key} ORDER BY date) AS step FROM ({dates})),
+WITH days AS MATERIALIZED (
+    SELECT {key}, date, row_number() OVER (PARTITION BY {key} ORDER BY date) AS step FROM ({dates})
+),
 positions AS MATERIALIZED (SELECT {key}, step, ticker, weight FROM ({weights}) JOIN days USING ({key}, date))
 SELECT {key}, date, ticker, coalesce(held, 0) AS held, coalesce(weight, 0) AS weight,
        if(step = 1, 0, abs(coalesce(weight, 0) - coalesce(held, 0))) AS traded
@@ -47,8 +51,10 @@ def _ledger(weights: str, dates: str, key: str, market: str) -> str:
 SELECT *, product(1 + net_ret) OVER (PARTITION BY {key} ORDER BY date ROWS UNBOUNDED PRECEDING) AS equity
 FROM (
     SELECT {key}, date, coalesce(sum(held * simple_ret), 0) AS gross_ret, coalesce(sum(traded), 0) AS turnover,
-           turnover * 5 / 10000 AS cost, gross_ret - cost AS net_ret, coalesce(sum(-held) FILTER (held < 0), 0) AS borrowed
-    FROM ({dates}) LEFT JOIN ({_moves(weights, dates, key)}) USING ({key}, date) LEFT JOIN ({market}) USING (ticker, date)
+           turnover * 5 / 10000 AS cost, gross_ret - cost AS net_ret,
+           coalesce(sum(-held) FILTER (held < 0), 0) AS borrowed
+    FROM ({dates}) LEFT JOIN ({_moves(weights, dates, key)}) USING ({key}, date)
+    LEFT JOIN ({market}) USING (ticker, date)
     GROUP BY {key}, date
 )"""
 
@@ -85,7 +91,8 @@ GROUP BY portfolio_id, sector HAVING bool_or(weight <> 0)
 
 EQUAL_WEIGHT_BENCHMARK = f"""
 SELECT *, product(1 + net_ret) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS equity
-FROM (SELECT date, count(simple_ret) AS n_returns, coalesce(avg(simple_ret), 0) AS net_ret FROM ({DAILY_RETURNS}) GROUP BY date)
+FROM (SELECT date, count(simple_ret) AS n_returns, coalesce(avg(simple_ret), 0) AS net_ret
+      FROM ({DAILY_RETURNS}) GROUP BY date)
 """
 
 

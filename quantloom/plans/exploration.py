@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.jobs.audit import explore_tables
-from quantloom.jobs.sweeps import TEST_YEARS
 from quantloom.operators import exploration
 from quantloom.operators.features import features, with_next, with_ranks
 from quantloom.operators.forecast import walk_forward_regression
 from quantloom.operators.macro import with_macro
+from quantloom.operators.walk_forward import TEST_YEARS
 from quantloom.plans import standard
 from quantloom.runtime import scratch_folder
 
@@ -68,7 +68,8 @@ def volatility_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely median realized volatility follows implied volatility."""
-    return exploration.macro_correlation(with_macro(volatility_regime(spark, data_dir), standard.macro_days(spark, data_dir)))
+    regime = with_macro(volatility_regime(spark, data_dir), standard.macro_days(spark, data_dir))
+    return exploration.macro_correlation(regime)
 
 
 def momentum_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ FROM (
 
 _VOLATILITY = ", ".join(f"stddev_samp(log_ret) {_last(n)} * sqrt(252) AS vol_{n}d" for n in (20, 60, 252))
 _AVERAGES = ", ".join(
-    f"avg(close) {_last(n)} AS sma_{n}d, close / nullif(avg(close) {_last(n)}, 0) AS sma_{n}d_ratio" for n in (20, 50, 200)
+    f"avg(close) {_last(n)} AS sma_{n}d, close / nullif(avg(close) {_last(n)}, 0) AS sma_{n}d_ratio"
+    for n in (20, 50, 200)
 )
 MOMENTUM_COLUMNS = ", ".join(
     f"sum(log_ret) OVER ({HISTORY} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) AS mom_{n}d" for n in (63, 126, 252)
@@ -46,7 +47,8 @@ def strategy_features(bars: str = STORED_BARS, price: str = "close") -> str:
 
 
 def percent_rank(value: str) -> str:
-    return f"CASE WHEN {value} IS NOT NULL THEN percent_rank() OVER (PARTITION BY date ORDER BY {value} NULLS FIRST) END"
+    return f"""
+CASE WHEN {value} IS NOT NULL THEN percent_rank() OVER (PARTITION BY date ORDER BY {value} NULLS FIRST) END"""
 
 
 def _feature_store(bars: str) -> str:

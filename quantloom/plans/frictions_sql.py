@@ -12,7 +12,8 @@ SELECT config_id, regime, date,
        (gross_ret - turnover * coalesce({number("cost_bps")}, 0) / 10000
                   - borrowed * coalesce({number("borrow_bps")}, 0) / 10000 / 252)
        * (1 - coalesce({number("tax_rate")}, 0)) AS ret
-FROM (SELECT *, unnest((SELECT list(config_id) FROM configs)) AS config_id FROM cost_regimes) JOIN ledgers USING (config_id)"""
+FROM (SELECT *, unnest((SELECT list(config_id) FROM configs)) AS config_id FROM cost_regimes)
+JOIN ledgers USING (config_id)"""
 
 COST_SENSITIVITY = f"""
 {WITH_BASELINE} SELECT config_id, regime, sharpe, cagr, max_dd FROM ({metrics_of(_REGIME_RETURNS, "config_id, regime")})
@@ -62,7 +63,8 @@ def _impact(size: str) -> str:
     return f"coalesce(list_sum([t.traded * {rate} FOR t IN trades]), 0)"
 
 
-_SIZED_RETURNS = f"SELECT aum, date, gross_ret - {_impact('aum')} AS ret FROM (SELECT *, {_FUND_SIZES} AS aum FROM trading_days)"
+_SIZED_RETURNS = f"""
+SELECT aum, date, gross_ret - {_impact('aum')} AS ret FROM (SELECT *, {_FUND_SIZES} AS aum FROM trading_days)"""
 
 CAPACITY_SWEEP = f"""
 {_WITH_TRADING_DAYS}

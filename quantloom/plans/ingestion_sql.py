@@ -40,7 +40,8 @@ WHERE ticker IS NOT NULL AND q IS NOT NULL AND (n_requested = 1 OR q.ticker = ti
 QUALIFY row_number() OVER (PARTITION BY batch_id, bar_ts, ticker ORDER BY place) = 1
 """
 
-_COMPLETE = "list_has_all(string_split(vendor_columns, ','), ['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume'])"
+_COMPLETE = """
+list_has_all(string_split(vendor_columns, ','), ['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume'])"""
 
 TIDY_BARS = f"""
 SELECT batch_id, ticker, bar_ts::DATE AS date,
@@ -105,7 +106,8 @@ SELECT * FROM fresh UNION ALL SELECT {_BAR} FROM daily_bars ANTI JOIN fresh USIN
 """
 
 _CHANGED = ", ".join(
-    f"count(*) FILTER (n.date = o.date AND {number(f'n.{name}')} IS DISTINCT FROM {number(f'o.{name}')}) AS n_{name}_changed"
+    f"count(*) FILTER (n.date = o.date AND {number(f'n.{name}')} IS DISTINCT FROM {number(f'o.{name}')}) "
+    f"AS n_{name}_changed"
     for name in ("close", "adj_close", "volume")
 )
 

@@ -13,12 +13,14 @@ _TRIAL = ("study_id", "trial")
 
 def sharpe_sortino(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's annualized Sharpe and Sortino ratios."""
-    return metrics.performance(_returns(spark, data_dir), _TRIAL, "ret").select(*_TRIAL, "n", "sharpe", "sortino")
+    scores = metrics.performance(_returns(spark, data_dir), _TRIAL, "ret")
+    return scores.select(*_TRIAL, "n", "sharpe", "sortino")
 
 
 def growth_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's deepest drawdown, compound yearly growth and the ratio of the two."""
-    return metrics.performance(_returns(spark, data_dir), _TRIAL, "ret").select(*_TRIAL, "n", "max_dd", "cagr", "calmar")
+    scores = metrics.performance(_returns(spark, data_dir), _TRIAL, "ret")
+    return scores.select(*_TRIAL, "n", "max_dd", "cagr", "calmar")
 
 
 def equity_drawdown_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ _INFINITY = "'Infinity'::DOUBLE"
 
 SHARPE_OF_RET = f"""
 CASE WHEN count(ret) = 0 THEN {NAN}
-     WHEN count(ret) = 1 OR stddev_samp(ret) < 1e-12 * greatest(abs(avg(ret)), 1) THEN if(avg(ret) = 0, {NAN}, {_INFINITY})
+     WHEN count(ret) = 1 OR stddev_samp(ret) < 1e-12 * greatest(abs(avg(ret)), 1)
+         THEN if(avg(ret) = 0, {NAN}, {_INFINITY})
      ELSE avg(ret) / stddev_samp(ret) * sqrt(252) END"""
 
 

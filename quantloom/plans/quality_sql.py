@@ -6,22 +6,27 @@ from quantloom.sources.schemas import BAR_COLUMNS
 
 ORDERED_PREVIEW = "SELECT * FROM daily_bars ORDER BY ticker, date LIMIT 5"
 
-_HISTORIES = "SELECT ticker, count(*) AS n_days, min(date) AS first_date, max(date) AS last_date FROM daily_bars GROUP BY ticker"
+_HISTORIES = """
+SELECT ticker, count(*) AS n_days, min(date) AS first_date, max(date) AS last_date FROM daily_bars GROUP BY ticker"""
 
 TICKER_COVERAGE = f"""
 SELECT *, n_days >= 4000 AS is_full,
-       (SELECT count(DISTINCT date) FROM daily_bars WHERE date BETWEEN first_date AND last_date) - n_days AS missing_days
+       (SELECT count(DISTINCT date) FROM daily_bars WHERE date BETWEEN first_date AND last_date)
+       - n_days AS missing_days
 FROM ({_HISTORIES})
 """
 
 
 def _top(rows: str, order: str, count: int) -> str:
-    return f"SELECT *, row_number() OVER (ORDER BY {order}, ticker)::INT AS place FROM ({rows}) QUALIFY place <= {count}"
+    return f"""
+SELECT *, row_number() OVER (ORDER BY {order}, ticker)::INT AS place FROM ({rows}) QUALIFY place <= {count}"""
 
 
 SHORTEST_HISTORIES = _top(_HISTORIES, "n_days", 5)
 
-MOST_HALTED = _top("SELECT ticker, count(*) AS n_halts FROM daily_bars WHERE volume = 0 GROUP BY ticker", "n_halts DESC", 5)
+MOST_HALTED = _top(
+    "SELECT ticker, count(*) AS n_halts FROM daily_bars WHERE volume = 0 GROUP BY ticker", "n_halts DESC", 5
+)
 
 MOST_OUTLIERS = _top(
     f"SELECT ticker, count(*) AS n_outliers FROM ({DAILY_RETURNS}) WHERE abs(simple_ret) > 0.5 GROUP BY ticker",
@@ -51,7 +56,9 @@ FROM (
 )
 POSITIONAL JOIN (SELECT count(*) AS full_tickers FROM ({_HISTORIES}) WHERE n_days >= 4000)
 POSITIONAL JOIN (SELECT sum("nulls")::BIGINT AS null_cells FROM ({NULL_CENSUS}))
-POSITIONAL JOIN (SELECT count(*) AS macro_rows, min(date) AS macro_min_date, max(date) AS macro_max_date FROM ({MACRO_INGEST}))
+POSITIONAL JOIN (
+    SELECT count(*) AS macro_rows, min(date) AS macro_min_date, max(date) AS macro_max_date FROM ({MACRO_INGEST})
+)
 """
 
 _ADJUSTED = "CASE WHEN adj_close > 0 AND NOT isnan(adj_close) THEN adj_close END"

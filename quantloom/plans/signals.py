@@ -80,4 +80,5 @@ def mean_reversion_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _zscores(spark: SparkSession, data_dir: str, scope: cross_section.Scope) -> DataFrame:
-    return cross_section.with_zscore(valid_signals(spark, data_dir), "score", scope).where("z IS NOT NULL").drop("score")
+    scored = cross_section.with_zscore(valid_signals(spark, data_dir), "score", scope)
+    return scored.where("z IS NOT NULL").drop("score")

@@ -27,7 +27,8 @@ SELECT *, CASE WHEN n_names >= 10 OR NOT is_rebalance THEN
           END AS book_date
 FROM (
     SELECT *, (row_number() OVER (PARTITION BY config_id ORDER BY date) - 1) % rebalance_days = 0 AS is_rebalance
-    FROM ({configs}) JOIN (SELECT signal, date, count(*) AS n_names FROM ({signals}) GROUP BY ALL) ON signal = lookback_col
+    FROM ({configs})
+    JOIN (SELECT signal, date, count(*) AS n_names FROM ({signals}) GROUP BY ALL) ON signal = lookback_col
 )"""
 
 
@@ -156,5 +157,6 @@ SELECT ticker, entry_date, opening.sign, closing.date AS exit_date,
             ELSE 'time' END AS exit_reason,
        (closing.date - entry_date)::INT AS days_held,
        opening.sign * (closing.close / nullif(opening.close, 0) - 1) + 0 AS trade_ret
-FROM (FROM changes WHERE sign <> 0) AS opening LEFT JOIN (FROM changes WHERE sign = 0) AS closing USING (ticker, entry_date)
+FROM (FROM changes WHERE sign <> 0) AS opening
+LEFT JOIN (FROM changes WHERE sign = 0) AS closing USING (ticker, entry_date)
 """

@@ -46,7 +46,8 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_position_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry and exit orders emitted as the supplied scores arrive."""
     output = _new_output(spark)
-    _run(standard.scores(spark, data_dir), _BY_DATE, partial(orders.emit_orders, rules=standard.SCORE_RULES, output=output))
+    job = partial(orders.emit_orders, rules=standard.SCORE_RULES, output=output)
+    _run(standard.scores(spark, data_dir), _BY_DATE, job)
     return orders.read_orders(spark, output)
 
 

@@ -13,7 +13,8 @@ SELECT * FROM daily_bars ANTI JOIN fresh USING (ticker) UNION ALL BY NAME SELECT
 STREAM_QUALITY_MONITOR = f"""
 SELECT batch_id, ticker, count(*) AS n_rows, count(*) - count({number("close")}) AS n_missing_close,
        count(*) FILTER (NOT isnan(close) AND coalesce({number("volume")}, 0) = 0) AS n_no_volume,
-       min(bar_ts::DATE) FILTER (NOT isnan(close)) AS first_date, max(bar_ts::DATE) FILTER (NOT isnan(close)) AS last_date
+       min(bar_ts::DATE) FILTER (NOT isnan(close)) AS first_date,
+       max(bar_ts::DATE) FILTER (NOT isnan(close)) AS last_date
 FROM (SELECT DISTINCT ON (row_id) * FROM vendor_bars) GROUP BY batch_id, ticker
 """
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.jobs import sweeps as jobs
+from quantloom.jobs.requests import answer_requests
 from quantloom.operators import selection
+from quantloom.operators.ledger import market_metrics
 from quantloom.operators.mean_reversion import MeanReversion
 from quantloom.operators.metrics import METRICS
 from quantloom.operators.momentum import Momentum
@@ -51,7 +53,7 @@ def custom_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the configurations that users submitted into a lasting table; invalid ones get an error."""
     submitted = read_table(spark, data_dir, "sweep_configs")
     with standard.cached_features(spark, data_dir, "simple_ret", *LOOKBACKS, *REVERTING_SIGNALS) as panel:
-        return jobs.answer_requests(panel, submitted, scratch_folder(spark, "requests"))
+        return answer_requests(panel, submitted, scratch_folder(spark, "requests"))
 
 
 def zscore_scope_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def dominant_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those of the 180 momentum configurations that beat the market on both Sharpe ratio and drawdown."""
     grid = extended_grid()
     with signal_panel(standard.bars(spark, data_dir), grid) as panel:
-        dominant = selection.dominant_configs(curves.results(sweep(panel, grid)), jobs.market_metrics(panel))
+        dominant = selection.dominant_configs(curves.results(sweep(panel, grid)), market_metrics(panel))
         return checkpointed(dominant.select("config_id", "side", "sharpe", "max_dd", "bench_sharpe", "bench_max_dd"))
 
 

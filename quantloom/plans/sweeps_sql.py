@@ -60,16 +60,19 @@ SELECT config_id, strategy, lookback_col, top_pct, rebalance_days, {_SCORES}, n_
 FROM results
 """
 
-SIDE_SWEEP = f"{WITH_EXTENDED} SELECT config_id, side, lookback_col, top_pct, rebalance_days, {_SCORES}, error FROM results"
+SIDE_SWEEP = f"""
+{WITH_EXTENDED} SELECT config_id, side, lookback_col, top_pct, rebalance_days, {_SCORES}, error FROM results"""
 
 _LARGE_GRID = f"""
-SELECT row_number() OVER (ORDER BY side, lookback_col, top_percent, rebalance_days) AS config_id, *, top_percent / 100 AS top_pct
+SELECT row_number() OVER (ORDER BY side, lookback_col, top_percent, rebalance_days) AS config_id,
+       *, top_percent / 100 AS top_pct
 FROM (SELECT *, unnest(range(3, 127, 3))::INT AS rebalance_days
 FROM (SELECT *, unnest(range(1, 41))::INT AS top_percent
 FROM (SELECT *, unnest({list(_LOOKBACKS)}) AS lookback_col
 FROM (SELECT unnest({list(_SIDES)}) AS side))))"""
 
-LARGE_GRID_SWEEP = f"{backtested(_LARGE_GRID)} SELECT side, lookback_col, top_percent, rebalance_days, {_SCORES} FROM results"
+LARGE_GRID_SWEEP = f"""
+{backtested(_LARGE_GRID)} SELECT side, lookback_col, top_percent, rebalance_days, {_SCORES} FROM results"""
 
 _MOMENTUM_REQUESTS = f"""
 SELECT config_id, side, lookback_col, top_pct, rebalance_days FROM sweep_configs
@@ -77,7 +80,8 @@ WHERE strategy = 'momentum' AND side IN {_SIDES} AND lookback_col IN {_LOOKBACKS
   AND top_pct BETWEEN 0 AND 1 AND rebalance_days >= 1"""
 _REVERSION_REQUESTS = """
 SELECT config_id, z_col, entry_z, exit_z, max_holding_days, 'pooled' AS scope FROM sweep_configs
-WHERE strategy = 'mean_reversion' AND z_col IN ('bb_pct', 'rsi_14') AND NOT isnan(entry_z + exit_z + max_holding_days)"""
+WHERE strategy = 'mean_reversion' AND z_col IN ('bb_pct', 'rsi_14')
+  AND NOT isnan(entry_z + exit_z + max_holding_days)"""
 
 # All of custom_sweep but the wording of its errors.
 CUSTOM_SWEEP_METRICS = f"""
@@ -110,7 +114,8 @@ FROM (SELECT *, if(isfinite(sharpe), sharpe, NULL) AS scored FROM results) GROUP
 WINNER_VS_BENCHMARK = f"""
 {WITH_EXTENDED},
 best AS (SELECT * FROM results WHERE NOT isnan(sharpe) {BY_MERIT} LIMIT 1)
-SELECT metric, config_id AS winner_id, round(own, 4) AS winner, round(other, 4) AS benchmark, round(own - other, 4) AS delta
+SELECT metric, config_id AS winner_id, round(own, 4) AS winner, round(other, 4) AS benchmark,
+       round(own - other, 4) AS delta
 FROM (FROM best UNPIVOT (own FOR metric IN (sharpe, sortino, cagr, max_dd, calmar)))
 JOIN (FROM ({_MARKET}) UNPIVOT (other FOR metric IN (sharpe, sortino, cagr, max_dd, calmar))) USING (metric)
 """

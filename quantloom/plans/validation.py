@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quantloom.jobs import sweeps as jobs
+from quantloom.jobs.validation import out_of_sample, save_test_years
 from quantloom.operators import frictions, walk_forward
 from quantloom.plans import standard
 from quantloom.runtime import scratch_folder
@@ -17,7 +17,7 @@ from quantloom.sweeps.grid import extended_grid
 def walk_forward_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test year, the configuration with the best Sharpe ratio on all earlier dates."""
     ledgers = curves.daily(sweep_prices(standard.bars(spark, data_dir), extended_grid()), "config_id")
-    return walk_forward.select_winners(ledgers, jobs.TEST_YEARS)
+    return walk_forward.select_winners(ledgers, walk_forward.TEST_YEARS)
 
 
 def walk_forward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def walk_forward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each year's winner did in the year it had never seen, against the market."""
-    return jobs.save_test_years(_chained(spark, data_dir), extended_grid(), scratch_folder(spark, "years"))
+    return save_test_years(_chained(spark, data_dir), extended_grid(), scratch_folder(spark, "years"))
 
 
 def walk_forward_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +43,4 @@ def friction_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def _chained(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = extended_grid()
     with signal_panel(standard.bars(spark, data_dir), grid) as panel:
-        return jobs.out_of_sample(panel, grid)
+        return out_of_sample(panel, grid)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +51,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a block reads it repeatedly; lost parts are recomputed."""
-    if frame.is_cached:
+    if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
     frame.persist()
@@ -68,6 +68,11 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
+def broadcast_daily(frame: DataFrame) -> DataFrame:
+    """Mark for broadcast a ``frame`` that the calendar bounds: its rows per date do not grow with the data."""
+    return F.broadcast(frame)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Count a narrow, checkpointed ``frame``, and mark it for broadcast if it fits; otherwise joins shuffle it."""
     return F.broadcast(frame) if frame.count() <= rows_per_task(frame.sparkSession) // 4 else frame.hint("merge")

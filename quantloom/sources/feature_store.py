@@ -40,6 +40,7 @@ def replace_years(rows: DataFrame, store: str, emptied_years: Iterable[int] = ()
 
 
 def _by_year(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    # Doubles hardly ever repeat, and trying a dictionary on them first nearly doubles the cost of the write.
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name in (*schemas.PRICE_COLUMNS, *schemas.FEATURE_COLUMNS)}
+    # These hardly ever repeat, and trying a dictionary on them first nearly doubles the cost of the write.
+    varied = (*schemas.PRICE_COLUMNS, *schemas.FEATURE_COLUMNS, "history_digest")
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in varied}
     return rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **plain).partitionBy("year")

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -26,6 +26,11 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     system.create(marker).close()
 
 
+def committing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete, even on a cluster that has turned such markers off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def complete_folders(spark: SparkSession, prefix: str) -> list[str]:
     """The committed folders whose path starts with ``prefix``."""
     system, pattern = _locate(spark, f"{prefix}*/{COMMIT_MARKER}")
@@ -59,7 +64,7 @@ def journaled(rows: DataFrame, prefix: str) -> Iterator[DataFrame]:
     After a failure, :func:`complete_folders` finds the rows under the same ``prefix``.
     """
     spark, folder = rows.sparkSession, f"{prefix}{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder)
+    committing(rows).mode("errorifexists").parquet(folder)
     yield spark.read.schema(rows.schema).parquet(folder)
     system, location = _locate(spark, folder)
     system.delete(location, True)

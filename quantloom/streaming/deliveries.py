@@ -10,7 +10,6 @@ from quantloom.functions.scalars import exprs
 from quantloom.operators.deliveries import first_per_day, usable_rows
 from quantloom.runtime import broadcast_if_small, checkpointed
 from quantloom.sources import files, schemas
-from quantloom.sources.keyed_table import KeyedTable
 from quantloom.sources.price_store import read_prices, replace_histories
 
 # Streamed bars remember the delivery and the row they came from; bars of batch loads have nulls there.

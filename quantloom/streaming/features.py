@@ -34,7 +34,8 @@ def with_history(bars: DataFrame, count: int) -> DataFrame:
         days = np.concatenate([np.array(old_days, np.int32), new["day"].to_numpy()[in_order]])
         closes = np.concatenate([old_closes, new["close"].to_numpy()[in_order]])
         state.update((days[-count:].tolist(), closes[-count:].tolist()))
-        yield pd.DataFrame({"ticker": key[0], "day": days, "close": closes, "is_new": np.arange(len(days)) >= len(old_days)})
+        is_new = np.arange(len(days)) >= len(old_days)
+        yield pd.DataFrame({"ticker": key[0], "day": days, "close": closes, "is_new": is_new})
 
     return (
         bars.selectExpr("ticker", "unix_date(date) AS day", "close")

@@ -38,9 +38,8 @@ def orders(scores: DataFrame, rules: Rules) -> DataFrame:
             state.remove()
         is_order = (steps.is_exit | (steps.row == steps.entry_row)) & (steps.row >= carried)
         row, entry_row, sign, is_exit = (column[is_order] for column in steps)
-        yield pd.DataFrame(
-            {"ticker": key[0], "day": days[row], "score": z[row], "entry": days[entry_row], "sign": sign, "is_exit": is_exit}
-        )
+        position = {"entry": days[entry_row], "sign": sign, "is_exit": is_exit}
+        yield pd.DataFrame({"ticker": key[0], "day": days[row], "score": z[row], **position})
 
     return (
         valid_signals(scores, "score")

@@ -20,6 +20,7 @@ _COUNTERS = {
     "n_missing_close": f"NOT {_PRICED}",
     "n_no_volume": f"{_PRICED} AND {missing_to_zero('volume')} = 0",
 }
+_SEEN = "word bigint, n_rows bigint, trigger bigint"
 _QUALITY = (
     "batch_id bigint, ticker string, n_rows bigint, n_missing_close bigint, n_no_volume bigint, "
     "first_date date, last_date date"
@@ -40,7 +41,7 @@ def monitor_quality(landed: DataFrame, output: str, checkpoint: str) -> DataStre
     def count(rows: DataFrame, trigger: int) -> None:
         spark, seen_folder = rows.sparkSession, f"{checkpoint}/seen"
         words = write_table(_as_words(rows), f"{seen_folder}/trigger={trigger}")
-        seen = read_or_empty(spark, seen_folder, "word bigint, n_rows bigint, trigger bigint").where(f"trigger < {trigger}")
+        seen = read_or_empty(spark, seen_folder, _SEEN).where(f"trigger < {trigger}")
         table = quality_table(spark, output)
         table.upsert(_add_counts(table.read(before=trigger), _unseen_counts(words, seen)), trigger)
 

@@ -42,7 +42,9 @@ def mark_to_market(
         table = standings_table(closes.sparkSession, output)
         market = checkpointed(features(closes, "is_new", "simple_ret").where("is_new").drop("is_new"))
         before = table.read(before=trigger)
-        since, until = beside(before.selectExpr("max(last_date) AS since"), market.selectExpr("max(date) AS until")).first()
+        since, until = beside(
+            before.selectExpr("max(last_date) AS since"), market.selectExpr("max(date) AS until")
+        ).first()
         if until is None:
             return
         if since is None:

@@ -11,6 +11,8 @@ without sorting forty million days. :func:`daily` gives the long form. The colum
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +24,7 @@ from quantloom.operators.metrics import METRICS, moments, with_deflated_sharpe,
 from quantloom.operators.selection import best_configs
 from quantloom.sources.schemas import doubles
 
+SCORES = (*METRICS, "turnover")
 DAILY_COLUMNS = ("gross_ret", "turnover", "borrowed", "net_ret")
 RUN_CURVES = (
     "run int, gross_ret array<double>, turnover array<double>, borrowed array<double>, "
@@ -62,16 +65,21 @@ def results(curves: DataFrame) -> DataFrame:
     return scored(curves).drop("dates", *DAILY_COLUMNS).withColumnRenamed("mean_turnover", "turnover")
 
 
-def best_deflated(curves: DataFrame, count: int, trials: int) -> DataFrame:
-    """The ``count`` best configurations, with the chance ``dsr_prob`` that each beats the luckiest of ``trials``."""
+def best(curves: DataFrame, count: int = 1) -> DataFrame:
+    """The ``count`` :func:`scored` curves with the highest Sharpe ratios, with their ``place``."""
+    return best_configs(scored(curves), count)
+
+
+def deflated(best_curves: DataFrame, trials: int) -> DataFrame:
+    """Per row of :func:`best`, the chance ``dsr_prob`` that it beats the luckiest of ``trials`` worthless ones."""
     keys = ("config_id", "place", "raw_sharpe", "final_equity")
-    best = best_configs(scored(curves), count).withColumnRenamed("sharpe", "raw_sharpe")
-    return with_deflated_sharpe(moments(daily(best, *keys), keys), trials).select(*keys, "dsr_prob")
+    days = daily(best_curves.withColumnRenamed("sharpe", "raw_sharpe"), *keys)
+    return with_deflated_sharpe(moments(days, keys), trials).select(*keys, "dsr_prob")
 
 
-def borrow_cost(curves: DataFrame, borrow_bps: float = 50.0) -> DataFrame:
+def borrow_cost(scored_curves: DataFrame, borrow_bps: float = 50.0) -> DataFrame:
     """Per ``config_id``, the ``total_fee`` on its shorts at ``borrow_bps`` a year, and the Sharpe ratio either side."""
-    before = scored(curves).selectExpr(
+    before = scored_curves.selectExpr(
         "config_id",
         "sharpe AS sharpe_before",
         f"transform(borrowed, short -> short * {double(borrow_bps)} / {BASIS_POINTS} / {TRADING_DAYS}) AS fee",
@@ -101,8 +109,12 @@ def breakeven_costs(curves: DataFrame) -> DataFrame:
     return curves.select("config_id", solve("gross_ret", "turnover").alias("root")).select("config_id", "root.*")
 
 
+def _vectors(column: pa.Array) -> Iterator[np.ndarray]:
+    return (curve.values.to_numpy() for curve in column)
+
+
 def _summaries(net_ret: pa.Array) -> pa.Array:
-    rows = np.array([_summary(curve.values.to_numpy()) for curve in net_ret]).reshape(-1, len(_SUMMARY))
+    rows = np.array([_summary(returns) for returns in _vectors(net_ret)]).reshape(-1, len(_SUMMARY))
     return pa.StructArray.from_arrays(list(rows.T), _SUMMARY)
 
 
@@ -116,8 +128,8 @@ def _summary(returns: np.ndarray) -> tuple[float, ...]:
 
 
 def _breakevens(gross_ret: pa.Array, turnover: pa.Array) -> pa.Array:
-    roots = [_breakeven(gross.values.to_numpy(), traded.values.to_numpy()) for gross, traded in zip(gross_ret, turnover)]
-    return pa.array(roots, pa.struct({"status": pa.string(), "breakeven_bps": pa.float64()}))
+    roots = map(_breakeven, _vectors(gross_ret), _vectors(turnover))
+    return pa.array(list(roots), pa.struct({"status": pa.string(), "breakeven_bps": pa.float64()}))
 
 
 def _breakeven(gross_ret: np.ndarray, turnover: np.ndarray) -> tuple[str, float | None]:

@@ -18,12 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quantloom.functions.scalars import denoised, double, exprs, is_number, missing_to_zero
 from quantloom.operators.cross_section import is_heavy
 from quantloom.operators.momentum import CUTOFFS, Momentum, cutoffs
-from quantloom.runtime import task_count
+from quantloom.runtime import broadcast_daily, task_count
 from quantloom.sweeps.calendar import Calendar
 from quantloom.sweeps.curves import DAILY_COLUMNS, FAN_IN, repriced
 from quantloom.sweeps.tiles import BLOCK_DAYS, NO_BOOK, TILE_LEDGERS, Schedule, price_tile, schedules_of
@@ -70,7 +69,7 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
     signals = sorted({strategy.signal for strategy in runs.values()})
     schedules = list(schedules_of(calendar, runs, signals))
     tiling = _Tiling.of(spark, calendar, schedules)
-    routes = F.broadcast(spark.createDataFrame(_routes(calendar, schedules, tiling)))
+    routes = broadcast_daily(spark.createDataFrame(_routes(calendar, schedules, tiling)))
     shards = int(tiling.shards.max())
 
     def price(key: tuple[pa.Scalar], *tables: pa.Table) -> pa.Table:
@@ -114,7 +113,7 @@ def _book_cutoffs(
     spark, days = panel.sparkSession, _book_days(schedules)
     dates = spark.createDataFrame(pa.table({"date": calendar.dates_of(days)}))
     scores = (
-        panel.join(F.broadcast(dates), "date", "left_semi")
+        panel.join(broadcast_daily(dates), "date", "left_semi")
         .selectExpr("date", f"posexplode(array({', '.join(map(denoised, signals))})) AS (signal, score)")
         .where(is_number("score"))
     )

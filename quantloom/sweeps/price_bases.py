@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from quantloom.functions.scalars import double, exprs
 from quantloom.operators.audit import OUTLIER_RETURN
 from quantloom.operators.features import features
+from quantloom.operators.ledger import STARTING_CAPITAL
 from quantloom.operators.momentum import Momentum
-from quantloom.operators.walk_forward import STARTING_CAPITAL
 from quantloom.runtime import cached, checkpointed
 from quantloom.sweeps.curves import results
 from quantloom.sweeps.engine import sweep

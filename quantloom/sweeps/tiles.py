@@ -50,7 +50,8 @@ def schedules_of(calendar: Calendar, runs: Mapping[int, Momentum], signals: Sequ
     """Group runs by their :func:`~quantloom.operators.momentum.rebalance_calendar`."""
     alike = defaultdict(dict)
     for run, strategy in runs.items():
-        alike[strategy.signal, strategy.rebalance_days, strategy.min_names][run] = float(strategy.top_pct), strategy.shorts
+        timing = strategy.signal, strategy.rebalance_days, strategy.min_names
+        alike[timing][run] = float(strategy.top_pct), strategy.shorts
     for (signal, every, min_names), members in alike.items():
         names = calendar.n_signals[signal]
         rebalances = np.flatnonzero(names)[::every]

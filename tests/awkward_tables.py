@@ -34,10 +34,7 @@ def write(folder: Path, seed: int = 0) -> str:
         "target_weights": _weights(chance),
         "trial_returns": _trials(chance),
         "sweep_configs": _requests(),
-        "cost_regimes": _rows(
-            "regime cost_bps borrow_bps tax_rate",
-            [("free", None, NAN, None), ("usual", 5.0, 0.0, 0.0), ("harsh", 80.0, 300.0, 0.4), ("seized", 1.0, 1.0, 1.0)],
-        ),
+        "cost_regimes": _regimes(),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -133,7 +130,8 @@ def _members() -> list[dict]:
         (None, "Ores"),
         ("\t　", "Ores"),
     ]
-    return _rows("row_no symbol company sector notes", [(i, symbol, "Co", sector, "") for i, (symbol, sector) in enumerate(listed)])
+    rows = [(row_no, symbol, "Co", sector, "") for row_no, (symbol, sector) in enumerate(listed)]
+    return _rows("row_no symbol company sector notes", rows)
 
 
 def _lines(*lines: str) -> list[dict]:
@@ -143,7 +141,10 @@ def _lines(*lines: str) -> list[dict]:
 def _observations(chance: random.Random) -> list[dict]:
     days = [datetime.date(2009, 12, 31), datetime.date(2026, 5, 1), *_WEEKDAYS[10::9]]
     series = ["VIXCLS", "DGS10", "FEDFUNDS", "CPIAUCSL", "UNRATE", "vixcls"]
-    rows = [(i, chance.choice(series), chance.choice(days), _flawed(chance, chance.uniform(1, 40), 0.2)) for i in range(300)]
+    rows = [
+        (i, chance.choice(series), chance.choice(days), _flawed(chance, chance.uniform(1, 40), 0.2))
+        for i in range(300)
+    ]
     return _rows("obs_id series date value", rows)
 
 
@@ -195,6 +196,11 @@ def _trials(chance: random.Random) -> list[dict]:
     return _rows("study_id trial date ret", rows + rows[::7])
 
 
+def _regimes() -> list[dict]:
+    rows = [("free", None, NAN, None), ("usual", 5.0, 0.0, 0.0), ("harsh", 80.0, 300.0, 0.4), ("seized", 1.0, 1.0, 1.0)]
+    return _rows("regime cost_bps borrow_bps tax_rate", rows)
+
+
 def _requests() -> list[dict]:
     momentum = [
         ("long_short", "mom_63d", 0.0, 1),

@@ -65,7 +65,8 @@ def rows_of(frame: DataFrame, *order: str) -> list[tuple]:
 def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small DataFrame that is read without starting Python workers."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def day(offset: int) -> datetime.date:

@@ -12,7 +12,8 @@ from tests.helpers import NAN, day, table_of
 @pytest.fixture
 def compute(spark):
     def on_closes(closes, *wanted):
-        bars = table_of(spark, "ticker string, date date, close double", [("A", day(i), c) for i, c in enumerate(closes)])
+        rows = [("A", day(offset), close) for offset, close in enumerate(closes)]
+        bars = table_of(spark, "ticker string, date date, close double", rows)
         return with_indicators(bars, *wanted).orderBy("date").toArrow().to_pydict()
 
     return on_closes
@@ -49,7 +50,8 @@ def test_windows_forget_huge_prices_completely(compute):
     closes = [chance.uniform(1e14, 1e15) for _ in range(300)] + [chance.uniform(0.001, 0.002) for _ in range(60)]
     result = compute(closes, indicators.returns(), indicators.moving_averages(20), indicators.volatility(20))
     for stop in range(25, len(closes) + 1):
-        assert result["sma_20d"][stop - 1] == pytest.approx(statistics.fmean(closes[stop - 20 : stop]), rel=1e-14, abs=0)
+        mean = statistics.fmean(closes[stop - 20 : stop])
+        assert result["sma_20d"][stop - 1] == pytest.approx(mean, rel=1e-14, abs=0)
         deviation = statistics.stdev(result["log_ret"][stop - 20 : stop])
         assert result["vol_20d"][stop - 1] == pytest.approx(deviation * 252**0.5, abs=1e-10)
 

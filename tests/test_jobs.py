@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantloom import cli
-from quantloom.jobs import research, sweeps
+from quantloom.jobs import research
 from quantloom.jobs.audit import audit_tables
 from quantloom.jobs.features import check_features, refresh_from
 from quantloom.jobs.macro import build_macro
 from quantloom.jobs.prices import LoadReport, load_prices, report_rejections
+from quantloom.jobs.requests import answer_requests
 from quantloom.jobs.universe import UniverseReport, build_universe
 from quantloom.operators.features import all_features, features
 from quantloom.plans import standard
@@ -57,7 +58,8 @@ def test_a_load_skips_what_is_stored_and_a_forced_one_replaces_only_what_it_was_
     tickers, store, failures = tmp_path / "tickers.txt", tmp_path / "prices", tmp_path / "failures.txt"
 
     def load(force=False):
-        return load_prices(spark, str(tickers), table_path(awkward_dir, "vendor_bars"), str(store), str(failures), force)
+        landed = table_path(awkward_dir, "vendor_bars")
+        return load_prices(spark, str(tickers), landed, str(store), str(failures), force)
 
     # What a load that was stopped before its commit leaves behind.
     table_of(spark, "date date", [(day(0),)]).write.parquet(str(store / ".spark-staging-1" / "ticker=NEW"))
@@ -122,12 +124,13 @@ def test_only_new_and_changed_requests_are_run_again(spark, bars, tmp_path, capl
 
     panel = checkpointed(features(bars, "simple_ret", "mom_63d"))
     with caplog.at_level(logging.INFO, "quantloom"):
-        first = sweeps.answer_requests(panel, requests(a=0.1, b=0.2, c=7.0), str(tmp_path), batch_size=2)
+        first = answer_requests(panel, requests(a=0.1, b=0.2, c=7.0), str(tmp_path), batch_size=2)
         a, b, c = first.orderBy("config_id").collect()
-        second = sweeps.answer_requests(panel, requests(b=0.2, c=0.1), str(tmp_path), batch_size=2)
+        second = answer_requests(panel, requests(b=0.2, c=0.1), str(tmp_path), batch_size=2)
     assert caplog.messages == ["Answered 2 requests", "Answered 1 requests", "Answered 1 requests"]
     assert (c.valid, c.sharpe, c.error) == (False, None, "top_pct must be a number from 0 to 1")
-    assert rows_of(second.select("config_id", "sharpe")) == [("a", a.sharpe), ("b", b.sharpe), ("c", pytest.approx(a.sharpe))]
+    sharpes = rows_of(second.select("config_id", "sharpe"))
+    assert sharpes == [("a", a.sharpe), ("b", b.sharpe), ("c", pytest.approx(a.sharpe))]
 
 
 def test_a_stopped_research_run_resumes_at_its_unfinished_stage(spark, awkward_dir, bars, tmp_path, monkeypatch):
@@ -146,7 +149,8 @@ def test_a_stopped_research_run_resumes_at_its_unfinished_stage(spark, awkward_d
     best = research.run_research(*arguments).orderBy("place").collect()
     assert snapshot(tmp_path / "prices") | snapshot(tmp_path / "macro") == finished
     assert best[0].n_bars == feature_store.read_features(spark, str(tmp_path / "features")).count() > bars.count()
-    assert [line.split(",")[0] for line in lines_of(tmp_path / "reports/best/csv")[1:]] == [row.config_id for row in best]
+    saved = [line.split(",")[0] for line in lines_of(tmp_path / "reports/best/csv")]
+    assert saved[1:] == [row.config_id for row in best]
     assert len(lines_of(tmp_path / "reports/sweep/csv")) == 46
 
 

@@ -180,7 +180,8 @@ def test_approx_delivery_profile(run, sql):
 def test_return_forecast(run, sql):
     predictors = ["mom_252d_rank", "bb_pct_rank", "rsi_14", "vol_20d"]
     examples = sql(
-        f"SELECT 1 AS one, {', '.join(predictors)}, lead(log_ret) OVER next AS target, year(lead(date) OVER next) AS year "
+        f"SELECT 1 AS one, {', '.join(predictors)}, lead(log_ret) OVER next AS target, "
+        "year(lead(date) OVER next) AS year "
         f"FROM ({features_sql.FEATURE_STORE_BUILD}) WINDOW next AS ({features_sql.HISTORY})"
     ).dropna()
     models = run("return_forecast").set_index("oos_year")

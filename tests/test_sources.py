@@ -57,7 +57,8 @@ def test_a_stop_while_rewriting_the_failure_list_forgets_nobody(spark, tmp_path,
 def test_a_failed_write_changes_no_stored_history(spark, tmp_path):
     stored = [("007", day(0), 1.0), ("A", day(0), 2.0)]
     replace_histories(table_of(spark, CLOSES, stored), str(tmp_path))
-    doomed = spark.range(9).selectExpr("'A' AS ticker", "current_date() AS date", "IF(id = 8, raise_error('lost'), 3D) AS close")
+    failing = "IF(id = 8, raise_error('lost'), 3D) AS close"
+    doomed = spark.range(9).selectExpr("'A' AS ticker", "current_date() AS date", failing)
     with pytest.raises(Exception, match="lost"):
         replace_histories(doomed, str(tmp_path))
     assert rows_of(read_prices(spark, str(tmp_path), CLOSES).select("ticker", "date", "close")) == stored

@@ -11,7 +11,11 @@ SCORES = "ticker string, date date, score double"
 
 
 def cross_sections(spark, *scores_by_date):
-    rows = [(f"T{i:03d}", day(d), float(score)) for d, scores in enumerate(scores_by_date) for i, score in enumerate(scores)]
+    rows = [
+        (f"T{i:03d}", day(d), float(score))
+        for d, scores in enumerate(scores_by_date)
+        for i, score in enumerate(scores)
+    ]
     return table_of(spark, SCORES, rows)
 
 

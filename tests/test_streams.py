@@ -20,7 +20,8 @@ NEWEST_BATCH_FIRST = "row_id - 10000 * batch_id"
 
 def assert_store_is_current(spark, store, data_dir):
     bars = read_prices(spark, store, deliveries.SOURCED_BARS).select(*schemas.BAR_COLUMNS, "batch_id")
-    assert_same_table(bars.toArrow(), sql_result(f"FROM ({streams_sql.STREAM_BAR_UPSERT}) WHERE batch_id > 0", data_dir))
+    streamed = f"FROM ({streams_sql.STREAM_BAR_UPSERT}) WHERE batch_id IS NOT NULL"
+    assert_same_table(bars.toArrow(), sql_result(streamed, data_dir))
 
 
 def test_an_older_delivery_never_overwrites_a_newer_one(spark, awkward_dir, tmp_path):
@@ -65,7 +66,8 @@ def test_a_repeated_trigger_books_no_day_twice(spark, awkward_dir, tmp_path, mon
         raise InterruptedError
 
     def resume():
-        catch_up(spark, standings.mark_to_market(read_landing(spark, landing, bars.schema), weights, output, checkpoint))
+        stream = read_landing(spark, landing, bars.schema)
+        catch_up(spark, standings.mark_to_market(stream, weights, output, checkpoint))
 
     landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "standings", "checkpoint"))
     bars = standard.bars(spark, awkward_dir)

@@ -99,7 +99,12 @@ def test_grids_count_with_the_last_axis_fastest():
 
 
 def test_breakeven_costs_of_known_ledgers(spark):
-    ledgers = [("found", [0.01], [2.0]), ("free", [0.01], [0.0]), ("idle", [0.0], [0.0]), ("ruined", [-2.0, -3.0], [0.0, 0.0])]
+    ledgers = [
+        ("found", [0.01], [2.0]),
+        ("free", [0.01], [0.0]),
+        ("idle", [0.0], [0.0]),
+        ("ruined", [-2.0, -3.0], [0.0, 0.0]),
+    ]
     packed = table_of(spark, "config_id string, gross_ret array<double>, turnover array<double>", ledgers)
     assert rows_of(curves.breakeven_costs(packed)) == [
         ("found", "found", pytest.approx(50.0)),
