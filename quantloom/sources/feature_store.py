@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.sources import schemas
+from quantloom.sources.files import parquet_writer
 from quantloom.sources.tables import read_or_empty
 
 # Each stored row also carries a digest of the bars it was computed from, by which a refresh finds stale rows.
@@ -40,7 +41,4 @@ def replace_years(rows: DataFrame, store: str, emptied_years: Iterable[int] = ()
 
 
 def _by_year(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    # These hardly ever repeat, and trying a dictionary on them first nearly doubles the cost of the write.
-    varied = (*schemas.PRICE_COLUMNS, *schemas.FEATURE_COLUMNS, "history_digest")
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name in varied}
-    return rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **plain).partitionBy("year")
+    return parquet_writer(rows).option("partitionOverwriteMode", overwrite_mode).partitionBy("year")

@@ -1,4 +1,4 @@
-"""The few file system questions that DataFrame readers and writers cannot answer."""
+"""Folders on the shared file system: whether they exist, whether they are complete, and safe ways to write them."""
 
 from __future__ import annotations
 
@@ -26,9 +26,13 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     system.create(marker).close()
 
 
-def committing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that marks its folder as complete, even on a cluster that has turned such markers off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def parquet_writer(rows: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
+    """A writer that marks its folder as complete, even on a cluster that has turned such markers off.
+
+    Doubles are written plain. They hardly repeat, and trying a dictionary first nearly doubles the cost.
+    """
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
+    return rows.write.mode(mode).options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def complete_folders(spark: SparkSession, prefix: str) -> list[str]:
@@ -64,7 +68,7 @@ def journaled(rows: DataFrame, prefix: str) -> Iterator[DataFrame]:
     After a failure, :func:`complete_folders` finds the rows under the same ``prefix``.
     """
     spark, folder = rows.sparkSession, f"{prefix}{uuid.uuid4().hex}"
-    committing(rows).mode("errorifexists").parquet(folder)
+    parquet_writer(rows, "errorifexists").parquet(folder)
     yield spark.read.schema(rows.schema).parquet(folder)
     system, location = _locate(spark, folder)
     system.delete(location, True)

@@ -46,7 +46,7 @@ class KeyedTable:
             version = max(self._versions(), default=-1) + 1
         if version > 0 and self._is_snapshot(version):
             rows = self.read(before=version).join(rows, list(self.key), "left_anti").unionByName(rows)
-        files.committing(rows).mode("overwrite").parquet(self._folder_of(version))
+        files.parquet_writer(rows).parquet(self._folder_of(version))
 
     def _versions(self) -> list[int]:
         folders = files.complete_folders(self.spark, f"{self.folder}/version=")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quantloom.sources.files import parquet_writer
+
 # RFC 4180 quoting, with padding kept, so that spreadsheets and Spark read the same values.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -19,7 +21,7 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with ``rows`` as Parquet, and return them as saved."""
-    rows.write.mode("overwrite").parquet(folder)
+    parquet_writer(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

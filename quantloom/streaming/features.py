@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quantloom.operators.features import features
+from quantloom.sources.files import parquet_writer
 from quantloom.sources.schemas import doubles
 from quantloom.sources.tables import read_or_empty
 
@@ -58,7 +59,7 @@ def extend_features(
 
     def append(closes: DataFrame, trigger: int) -> None:
         rows = features(closes, "is_new", *names).where("is_new").drop("is_new")
-        rows.write.mode("overwrite").parquet(f"{output}/trigger={trigger}")
+        parquet_writer(rows).parquet(f"{output}/trigger={trigger}")
 
     return with_history(bars, _HISTORY_BARS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
 

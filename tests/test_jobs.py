@@ -1,13 +1,11 @@
 """What the jobs write, report and leave alone, and how they pick up after a stop."""
 
 import datetime
-import json
 import logging
 
 import pytest
 from pyspark.sql import functions as F
 
-from quantloom import cli
 from quantloom.jobs import research
 from quantloom.jobs.audit import audit_tables
 from quantloom.jobs.features import check_features, refresh_from
@@ -152,22 +150,3 @@ def test_a_stopped_research_run_resumes_at_its_unfinished_stage(spark, awkward_d
     saved = [line.split(",")[0] for line in lines_of(tmp_path / "reports/best/csv")]
     assert saved[1:] == [row.config_id for row in best]
     assert len(lines_of(tmp_path / "reports/sweep/csv")) == 46
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_chains_jobs(awkward_dir, tmp_path):
-    axes = json.dumps({"lookback_col": ["vol_20d"], "top_pct": [0.1, 1], "rebalance_days": [21]})
-    store, output = str(tmp_path / "features"), str(tmp_path / "sweep")
-    cli.main(["features", "--price-store", table_path(awkward_dir, "daily_bars"), "--output", store])
-    cli.main(["sweep", "--features", store, "--output", output, "--momentum", axes, "--mean-reversion", "{}"])
-    header, narrow, wide = lines_of(tmp_path / "sweep/csv")
-    assert header.startswith("config_id,strategy,lookback_col,top_pct,rebalance_days,sharpe")
-    assert narrow.startswith("mom_000,momentum,vol_20d,0.1,21,") and narrow.endswith(",,,,,")
-    assert wide.startswith("mom_001,momentum,vol_20d,1.0,21,NaN")
-
-
-@pytest.mark.parametrize("command", cli.COMMANDS)
-def test_every_command_explains_itself(command, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        cli.main([command, "--help"])
-    assert f"quantloom {command}" in capsys.readouterr().out

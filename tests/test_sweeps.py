@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quantloom.jobs.validation import out_of_sample
 from quantloom.operators import ledger
 from quantloom.operators.features import features
 from quantloom.operators.mean_reversion import MeanReversion, mean_reversion_weights
@@ -80,6 +81,11 @@ def test_later_prices_never_change_a_momentum_ledger(bars):
     assert_same_table(early.toArrow(), whole.toArrow())
 
 
+def test_walk_forward_refuses_a_strategy_that_has_seen_the_future(panel):
+    with pytest.raises(ValueError, match="pooled"):
+        out_of_sample(panel, GRID)
+
+
 def test_an_empty_panel_or_grid_has_no_results(panel):
     assert curves.results(sweep(panel.limit(0), GRID)).isEmpty()
     assert curves.results(sweep(panel, {})).isEmpty()
