@@ -46,8 +46,10 @@ def _merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     touched = [row.ticker for row in newest.take(_NAMED_TICKERS + 1)]
     if len(touched) <= _NAMED_TICKERS:
         stored = stored.where(F.col("ticker").isin(touched))
+    rivals = stored.where("batch_id IS NOT NULL").join(newest, "ticker", "left_semi")
+    # At most two deliveries of a ticker reach the window: the stored one and the newest arrival.
     return (
-        first_per_day(arrived.unionByName(stored.where("batch_id IS NOT NULL")))
+        first_per_day(arrived.unionByName(rivals))
         .join(newest, "ticker")
         .where("batch_id >= newest")
         .selectExpr("*", "max(batch_id) OVER (PARTITION BY ticker) AS held")

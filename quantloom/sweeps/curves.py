@@ -23,16 +23,9 @@ from quantloom.functions.scalars import double, missing_to_zero
 from quantloom.operators.metrics import METRICS, moments, with_deflated_sharpe, with_ratios
 from quantloom.operators.selection import best_configs
 from quantloom.sources.schemas import doubles
+from quantloom.sweeps.partials import DAILY_COLUMNS
 
 SCORES = (*METRICS, "turnover")
-DAILY_COLUMNS = ("gross_ret", "turnover", "borrowed", "net_ret")
-RUN_CURVES = (
-    "run int, gross_ret array<double>, turnover array<double>, borrowed array<double>, "
-    "mean_turnover double, n_position_rows bigint"
-)
-
-# Partial curves are merged at most this many at a time, so that no group grows with the number of tickers.
-FAN_IN = 64
 
 _SUMMARY = ("mean", "deviation", "downside", "first_equity", "final_equity", "max_dd")
 

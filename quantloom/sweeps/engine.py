@@ -15,10 +15,10 @@ from quantloom.operators.momentum import Momentum
 from quantloom.runtime import cached, checkpointed
 from quantloom.sources.tables import empty_table, require_columns
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import RUN_CURVES
 from quantloom.sweeps.grid import Grid, grid_table, runs_of
 from quantloom.sweeps.mean_reversion import mean_reversion_curves
 from quantloom.sweeps.momentum import momentum_curves
+from quantloom.sweeps.partials import RUN_CURVES
 
 _FAMILIES = {Momentum: momentum_curves, MeanReversion: mean_reversion_curves}
 
@@ -37,7 +37,7 @@ def sweep(panel: DataFrame, grid: Grid, cost_bps: float = DEFAULT_COST_BPS) -> D
         runs = {run: strategy for strategy, run in runs_of(grid).items() if isinstance(strategy, family)}
         if runs and len(calendar):
             parts.append(curves_of(panel, calendar, runs, cost_bps))
-    curves = reduce(DataFrame.unionByName, parts or [empty_table(spark, f"{RUN_CURVES}, net_ret array<double>")])
+    curves = reduce(DataFrame.unionByName, parts or [empty_table(spark, RUN_CURVES)])
     # A left join, so that only the grid can be broadcast: Spark cannot estimate the size of the curves.
     return curves.join(grid_table(spark, grid), "run", "left").drop("run").withColumn("dates", calendar.as_column())
 

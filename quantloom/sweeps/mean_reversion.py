@@ -15,12 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quantloom.functions.scalars import double, missing_to_zero
+from quantloom.functions.scalars import missing_to_zero
 from quantloom.operators.histories import Histories, map_histories
 from quantloom.operators.mean_reversion import MeanReversion, walk, with_z
 from quantloom.runtime import task_count
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import FAN_IN, RUN_CURVES, repriced
+from quantloom.sweeps.partials import FAN_IN, RUN_CURVES, as_lists, run_curves
 
 _TALLIES = "run int, held array<bigint>, returns array<double>, kept array<bigint>, since array<bigint>"
 
@@ -38,6 +38,10 @@ class _Tally(NamedTuple):
     kept: np.ndarray
     since: np.ndarray
 
+    def to_arrow(self, run: int) -> pa.Table:
+        lists = {name: as_lists(values, 1) for name, values in self._asdict().items()}
+        return pa.table({"run": pa.array([run], pa.int32()), **lists})
+
 
 def mean_reversion_curves(
     panel: DataFrame, calendar: Calendar, runs: Mapping[int, MeanReversion], cost_bps: float
@@ -62,7 +66,7 @@ def mean_reversion_curves(
             for run, strategy in strategies.items():
                 steps = walk(*series, strategy.rules)
                 held, sign = scored_rows[steps.row[~steps.is_exit]], steps.sign[~steps.is_exit]
-                yield _row(run, _count(len(calendar), owner[held], day[held], sign, next_ret[held])._asdict())
+                yield _count(len(calendar), owner[held], day[held], sign, next_ret[held]).to_arrow(run)
 
     tasks = parts = task_count(panel.sparkSession, int(calendar.n_bars.sum()))
     rows = scored.selectExpr("ticker", "date", f"{missing_to_zero('simple_ret')} AS ret", *by_score)
@@ -70,7 +74,7 @@ def mean_reversion_curves(
     while parts > FAN_IN:
         branches = tallies.selectExpr("* EXCEPT (part)", f"int(part div {FAN_IN}) AS part").groupBy("run", "part")
         tallies, parts = branches.applyInArrow(_merge_branch, f"{_TALLIES}, part int"), math.ceil(parts / FAN_IN)
-    return repriced(tallies.groupBy("run").applyInArrow(_curve, RUN_CURVES), double(cost_bps))
+    return tallies.groupBy("run").applyInArrow(lambda of_run: _curve(of_run, cost_bps), RUN_CURVES)
 
 
 def _count(n_days: int, owner: np.ndarray, day: np.ndarray, sign: np.ndarray, next_ret: np.ndarray) -> _Tally:
@@ -99,10 +103,10 @@ def _merge(tallies: pa.Table) -> _Tally:
 
 
 def _merge_branch(tallies: pa.Table) -> pa.Table:
-    return _row(tallies["run"][0].as_py(), _merge(tallies)._asdict()).append_column("part", tallies["part"][:1])
+    return _merge(tallies).to_arrow(tallies["run"][0].as_py()).append_column("part", tallies["part"][:1])
 
 
-def _curve(tallies: pa.Table) -> pa.Table:
+def _curve(tallies: pa.Table, cost_bps: float) -> pa.Table:
     held, returns, kept, since = _merge(tallies)
     days, is_invested = np.arange(len(since)), held.any(axis=0)
     was_invested = (days > 0) & (since == days - 1)
@@ -111,22 +115,16 @@ def _curve(tallies: pa.Table) -> pa.Table:
     # Since the last invested day, kept names were reweighted and all others entered or left.
     change = kept * np.abs(new_weight - old_weight) + (held - kept) * new_weight + (before - kept) * old_weight
     change = np.where(since >= 0, change.sum(axis=0), 0.0)
-    daily = {
-        "gross_ret": returns[0] * old_weight[0] - returns[1] * old_weight[1],
-        "turnover": np.where(was_invested, change, (held > 0).sum(axis=0) * (days > 0)),
-        "borrowed": (was_invested & (before[1] > 0)).astype(float),
-    }
-    return (
-        _row(tallies["run"][0].as_py(), daily)
-        .append_column("mean_turnover", [[change[is_invested].mean() if is_invested.any() else np.nan]])
-        .append_column("n_position_rows", [[held.sum()]])
+    return run_curves(
+        tallies["run"].to_numpy()[:1],
+        cost_bps,
+        gross_ret=returns[0] * old_weight[0] - returns[1] * old_weight[1],
+        turnover=np.where(was_invested, change, (held > 0).sum(axis=0) * (days > 0)),
+        borrowed=was_invested & (before[1] > 0),
+        mean_turnover=np.array([change[is_invested].sum() / (is_invested.sum() or np.nan)]),
+        n_position_rows=np.array([held.sum()]),
     )
 
 
 def _last_earlier_day(is_active: np.ndarray) -> np.ndarray:
     return np.append(-1, np.maximum.accumulate(np.where(is_active, np.arange(len(is_active)), -1))[:-1])
-
-
-def _row(run: int, arrays: Mapping[str, np.ndarray]) -> pa.Table:
-    lists = {name: pa.ListArray.from_arrays([0, values.size], values.ravel()) for name, values in arrays.items()}
-    return pa.table({"run": pa.array([run], pa.int32()), **lists})

@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quantloom.functions.scalars import denoised, double, exprs, is_number, missing_to_zero
+from quantloom.functions.scalars import denoised, exprs, is_number, missing_to_zero
 from quantloom.operators.cross_section import is_heavy
 from quantloom.operators.momentum import CUTOFFS, Momentum, cutoffs
 from quantloom.runtime import broadcast_daily, task_count
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import DAILY_COLUMNS, FAN_IN, repriced
+from quantloom.sweeps.partials import DAILY_COLUMNS, FAN_IN
 from quantloom.sweeps.tiles import BLOCK_DAYS, NO_BOOK, TILE_LEDGERS, Schedule, price_tile, schedules_of
 
 _TOTALS = ("sum(mean_turnover) AS mean_turnover", "sum(n_position_rows) AS n_position_rows")
@@ -73,7 +73,7 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
     shards = int(tiling.shards.max())
 
     def price(key: tuple[pa.Scalar], *tables: pa.Table) -> pa.Table:
-        return price_tile(schedules, *tiling.block_and_shard(key[0].as_py()), *tables)
+        return price_tile(schedules, cost_bps, *tiling.block_and_shard(key[0].as_py()), *tables)
 
     tiles = (
         panel.join(routes, "date")
@@ -99,7 +99,7 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
         ledgers = tiles.cogroup(tile_cuts).applyInArrow(lambda key, bars, cuts: price(key, bars, cuts), TILE_LEDGERS)
     else:
         ledgers = tiles.applyInArrow(lambda key, bars: price(key, bars), TILE_LEDGERS)
-    return _assemble(repriced(ledgers, double(cost_bps)), shards, task_count(spark, len(runs) * len(calendar)))
+    return _assemble(ledgers, shards, task_count(spark, len(runs) * len(calendar)))
 
 
 def _book_days(schedules: Sequence[Schedule]) -> np.ndarray:

@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 
 from quantloom.operators.momentum import CUTOFFS, Momentum
 from quantloom.sweeps.calendar import Calendar
-from quantloom.sweeps.curves import RUN_CURVES
+from quantloom.sweeps.partials import RUN_CURVES, run_curves
 
 BLOCK_DAYS = 128
 TICKERS_PER_MATRIX = 1024
 NO_BOOK = -1
 
-TILE_LEDGERS = f"block int, shard int, {RUN_CURVES}"
+TILE_LEDGERS = f"{RUN_CURVES}, block int, shard int"
 
 
 class Picks(NamedTuple):
@@ -99,24 +99,20 @@ class _Ledgers:
         self.position_rows = (n_long + n_short - n_both)[:, 1:].sum(axis=1)
         self.borrowed = ((n_short > 0) - n_both / np.maximum(n_long, n_short).clip(1))[:, :-1]
 
-    def to_arrow(self, block: int, shard: int) -> pa.Table:
-        runs = self.schedule.runs
-        offsets = np.arange(len(runs) + 1, dtype=np.int32) * len(self.days)
-        daily = {"gross_ret": self.gross_ret, "turnover": self.turnover * (self.days > 0), "borrowed": self.borrowed}
-        return pa.table(
-            {
-                "block": np.full_like(runs, block),
-                "shard": np.full_like(runs, shard),
-                "run": runs,
-                **{name: pa.ListArray.from_arrays(offsets, values.ravel()) for name, values in daily.items()},
-                "mean_turnover": self.rebalanced / (self.schedule.is_invested.sum() or np.nan),
-                "n_position_rows": self.position_rows.astype(np.int64),
-            }
+    def to_arrow(self, cost_bps: float) -> pa.Table:
+        return run_curves(
+            self.schedule.runs,
+            cost_bps,
+            gross_ret=self.gross_ret,
+            turnover=self.turnover * (self.days > 0),
+            borrowed=self.borrowed,
+            mean_turnover=self.rebalanced / (self.schedule.is_invested.sum() or np.nan),
+            n_position_rows=self.position_rows,
         )
 
 
 def price_tile(
-    schedules: Sequence[Schedule], block: int, shard: int, bars: pa.Table, cuts: pa.Table | None = None
+    schedules: Sequence[Schedule], cost_bps: float, block: int, shard: int, bars: pa.Table, cuts: pa.Table | None = None
 ) -> pa.Table:
     """The :data:`TILE_LEDGERS` rows of one tile. Unless it holds all tickers, it must be given the cut-offs."""
     days = np.arange(block * BLOCK_DAYS, min((block + 1) * BLOCK_DAYS, len(schedules[0].is_invested)))
@@ -147,7 +143,10 @@ def price_tile(
     if shard == 0:
         for each in ledgers:
             each.count_names(cutoffs_of(each.schedule.picks, each.held))
-    return pa.concat_tables(each.to_arrow(block, shard) for each in ledgers).combine_chunks()
+    rows = pa.concat_tables(each.to_arrow(cost_bps) for each in ledgers).combine_chunks()
+    for name, number in {"block": block, "shard": shard}.items():
+        rows = rows.append_column(name, [np.full(len(rows), number, np.int32)])
+    return rows
 
 
 def _find_cutoffs(signals: pa.Table, slot_of_row: np.ndarray, fractions: np.ndarray, limits: np.ndarray) -> None:
