@@ -89,14 +89,14 @@ def test_walk_forward_summary(run, sql):
     years, days = sql(validation_sql.WALK_FORWARD_YEARS), sql(validation_sql.WALK_FORWARD_LEDGER).sort_values("date")
     worst = years.sort_values(["oos_sharpe", "oos_year"]).iloc[0]
     expected = {
-        "n_years": 2,
+        "n_years": len(years),
         "years_won": (years["oos_sharpe"] > years["bench_sharpe"]).sum(),
         "worst_year": worst["oos_year"],
         "worst_sharpe": worst["oos_sharpe"],
         "final_value": days["capital"].iloc[-1],
         "bench_final_value": days["bench_capital"].iloc[-1],
         "sharpe": days["net_ret"].mean() / days["net_ret"].std() * 252**0.5,
-        "dsr_prob": deflated(days["net_ret"], 2),
+        "dsr_prob": deflated(days["net_ret"], len(years)),
     }
     assert run("walk_forward_summary").to_dict("records") == [pytest.approx(expected)]
 
