@@ -26,10 +26,9 @@ def valid_signals(panel: DataFrame, column: str) -> DataFrame:
 
 
 def is_heavy(spark: SparkSession, largest: int, total: int) -> bool:
-    """Whether the largest group overfills a task, or is sizeable and would keep the other cores waiting."""
+    """Whether the largest group overfills a task, or is sizeable and holds over a fifth of all rows."""
     limit = rows_per_task(spark)
-    fair_share = total / spark.sparkContext.defaultParallelism
-    return largest > min(limit, max(limit / 10, 2 * fair_share))
+    return largest > limit or largest > max(limit / 50, total / 5)
 
 
 def has_heavy_group(rows: DataFrame, keys: Sequence[str]) -> bool:

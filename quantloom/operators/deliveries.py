@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quantloom.functions.scalars import exprs, is_number, missing_to_zero, nan_to_null
-from quantloom.runtime import broadcast_if_small, checkpointed
+from quantloom.runtime import lookup_table
 from quantloom.sources.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 # The vendor's column names, all of which a delivery must have come with.
@@ -85,8 +85,7 @@ def bars_of(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     If the pairs can be broadcast, Spark drops the other deliveries during the scan. If not, it merges repeated
     rows before the join, so that a delivery which was sent over and over weighs no more than any other.
     """
-    chosen = checkpointed(deliveries.select(DELIVERY).dropna())
-    return tidy(landed).join(broadcast_if_small(chosen), DELIVERY, "left_semi")
+    return tidy(landed).join(lookup_table(deliveries.select(DELIVERY).dropna()), DELIVERY, "left_semi")
 
 
 def pending_tickers(requested: DataFrame, stored: DataFrame) -> DataFrame:
@@ -145,8 +144,8 @@ def failure_history(earlier: DataFrame, failed: DataFrame) -> DataFrame:
 
 def reloaded(stored: DataFrame, requested: DataFrame, landed: DataFrame) -> DataFrame:
     """The bars that a forced reload of ``requested`` would leave in the store."""
-    chosen = checkpointed(plan_load(requested, landed).where("status = 'succeeded'"))
-    kept = stored.join(broadcast_if_small(chosen), "ticker", "left_anti")
+    chosen = lookup_table(plan_load(requested, landed).where("status = 'succeeded'"))
+    kept = stored.join(chosen, "ticker", "left_anti")
     return kept.select(*BAR_COLUMNS).union(bars_of(landed, chosen).select(*BAR_COLUMNS))
 
 

@@ -12,7 +12,7 @@ from quantloom.functions.scalars import double, exprs, unit_bin
 from quantloom.operators.cross_section import medians
 from quantloom.operators.metrics import moments
 from quantloom.operators.reporting import beside
-from quantloom.runtime import broadcast_daily
+from quantloom.runtime import broadcast_daily, lookup_table
 
 
 def coverage_by_year(bars: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def coverage_by_year(bars: DataFrame) -> DataFrame:
 def sector_dollar_volume(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Per sector, the value traded on an average one of its dates. Unlisted tickers have a null sector."""
     return (
-        bars.join(universe, "ticker", "left")
+        bars.join(lookup_table(universe), "ticker", "left")
         .groupBy("sector")
         .agg(
             *exprs(

@@ -16,7 +16,7 @@ from quantloom.functions.scalars import double, exprs, missing_to_zero, nan_to_n
 from quantloom.functions.windows import by_date
 from quantloom.operators.metrics import performance, with_equity
 from quantloom.operators.reporting import beside
-from quantloom.runtime import task_count
+from quantloom.runtime import lookup_table, task_count
 
 DEFAULT_COST_BPS = 5.0
 STARTING_CAPITAL = 1_000_000.0
@@ -32,7 +32,7 @@ def first_submissions(submitted: DataFrame, keys: Sequence[str] = PORTFOLIO) ->
 
 def with_is_priced(weights: DataFrame, market: DataFrame) -> DataFrame:
     """Flag the weights whose ticker has any row in ``market``; a backtest ignores the others."""
-    priced = market.selectExpr("ticker", "true AS is_priced").distinct()
+    priced = lookup_table(market.selectExpr("ticker", "true AS is_priced").distinct())
     return weights.join(priced, "ticker", "left").selectExpr(*weights.columns, "is_priced IS NOT NULL AS is_priced")
 
 
@@ -188,7 +188,7 @@ def sector_attribution(
         marked_moves.where("held != 0 OR weight != 0")
         .groupBy(*keys, "ticker")
         .agg(*exprs("sum(earned) AS earned", "sum(traded) AS traded"))
-        .join(universe, "ticker", "left")
+        .join(lookup_table(universe), "ticker", "left")
         .groupBy(*keys, "sector")
         .agg(*exprs("sum(earned) AS gross_ret", "sum(traded) AS turnover"))
     )

@@ -14,6 +14,7 @@ from quantloom.functions import ratios
 from quantloom.functions.ratios import TRADING_DAYS
 from quantloom.functions.scalars import NAN, double, exprs, nan_to_null
 from quantloom.functions.windows import so_far
+from quantloom.runtime import checkpointed, lookup_table
 
 METRICS = ("sharpe", "sortino", "max_dd", "calmar", "cagr")
 
@@ -105,6 +106,13 @@ def with_deflated_sharpe(series_moments: DataFrame, trials: int | str, periods:
     )
 
 
+def deflate_within(series_moments: DataFrame, study: str) -> DataFrame:
+    """Add ``n_trials``, the number of series that share a ``study``, and the ``dsr_prob`` of being one of so many."""
+    series = checkpointed(series_moments)
+    sizes = lookup_table(series.groupBy(study).agg(*exprs("count(*) AS n_trials")))
+    return with_deflated_sharpe(series.join(sizes, study), "n_trials")
+
+
 def _summarize_equity(curves: DataFrame, keys: Sequence[str], observed: str, *more: str) -> DataFrame:
     """End points, depth and ``more`` aggregates of each curve, over the rows on which ``observed`` is set."""
     known = f"FILTER (WHERE {observed} IS NOT NULL)"

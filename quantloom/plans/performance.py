@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quantloom.functions.scalars import exprs, is_number
+from quantloom.functions.scalars import is_number
 from quantloom.operators import metrics
 from quantloom.sources.tables import read_table
 
@@ -39,10 +39,8 @@ def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deflated_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each trial beats the best that luck would yield among the trials of its study."""
-    returns = _returns(spark, data_dir)
-    studies = returns.groupBy("study_id").agg(*exprs("count(DISTINCT trial) AS n_trials"))
-    trials = metrics.moments(returns, _TRIAL, "ret").join(studies, "study_id")
-    return metrics.with_deflated_sharpe(trials, "n_trials").select(*_TRIAL, "n", "n_trials", "dsr_prob")
+    trials = metrics.moments(_returns(spark, data_dir), _TRIAL, "ret")
+    return metrics.deflate_within(trials, "study_id").select(*_TRIAL, "n", "n_trials", "dsr_prob")
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,14 @@ def broadcast_daily(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Count a narrow, checkpointed ``frame``, and mark it for broadcast if it fits; otherwise joins shuffle it."""
-    return F.broadcast(frame) if frame.count() <= rows_per_task(frame.sparkSession) // 4 else frame.hint("merge")
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Prepare a narrow ``frame`` that grows with the data, such as a list of tickers, to be joined to a large one.
+
+    It is checkpointed, counted, and marked for broadcast if it is small. Otherwise the join shuffles it afresh,
+    which is what lets adaptive execution split a hot key on the other side.
+    """
+    table = checkpointed(frame)
+    return F.broadcast(table) if table.count() <= rows_per_task(frame.sparkSession) // 4 else table.hint("merge")
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quantloom.functions.scalars import exprs
 from quantloom.operators.deliveries import first_per_day, usable_rows
-from quantloom.runtime import broadcast_if_small, checkpointed
+from quantloom.runtime import lookup_table
 from quantloom.sources import files, schemas
 from quantloom.sources.price_store import read_prices, replace_histories
 
@@ -42,7 +42,7 @@ def upsert_prices(landed: DataFrame, store: str, checkpoint: str) -> DataStreamW
 
 def _merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The new histories of the tickers whose newest arrival is at least as new as what is stored."""
-    newest = broadcast_if_small(checkpointed(arrived.groupBy("ticker").agg(*exprs("max(batch_id) AS newest"))))
+    newest = lookup_table(arrived.groupBy("ticker").agg(*exprs("max(batch_id) AS newest")))
     touched = [row.ticker for row in newest.take(_NAMED_TICKERS + 1)]
     if len(touched) <= _NAMED_TICKERS:
         stored = stored.where(F.col("ticker").isin(touched))
