@@ -24,12 +24,6 @@ STANDARD_INDICATORS = (
 )
 RANKED_FEATURES = ("mom_252d", "bb_pct")
 
-# Hashing skips nulls, so their places are hashed too.
-_BAR_HASH = f"xxhash64(date, volume, {', '.join(f'{name}, {name} IS NULL' for name in PRICE_COLUMNS)})"
-_STORAGE_COLUMNS = Indicator(
-    totals={"_digest": f"bit_xor({_BAR_HASH}) {so_far()}"}, columns={"year": "year(date)", "history_digest": "_digest"}
-)
-
 
 def features(bars: DataFrame, *names: str, price: str = "close") -> DataFrame:
     """``ticker``, ``date`` and just the named bar columns, standard rolling features or ``adv``."""
@@ -55,8 +49,8 @@ def all_features(bars: DataFrame, price: str = "close") -> DataFrame:
     return _ranked_for_storage(_rolling_features(bars, price), bars)
 
 
-def stale_histories(stored: DataFrame, bars: DataFrame) -> DataFrame:
-    """The ``ticker`` and ``year`` pairs whose stored features were not computed from these ``bars``.
+def stale_histories(stored: DataFrame, bars: DataFrame, price: str = "close") -> DataFrame:
+    """The ``ticker`` and ``year`` pairs whose stored features were not computed from this ``price`` of these ``bars``.
 
     A digest covers the whole history up to its row, so a restated bar makes all later years stale, while a
     new bar leaves earlier years alone. Each year is judged by its own rows, so the answer is right even if
@@ -65,7 +59,7 @@ def stale_histories(stored: DataFrame, bars: DataFrame) -> DataFrame:
     then = stored.groupBy("ticker", "year").agg(*exprs("max_by(history_digest, date) AS stored"))
     now = (
         bars.groupBy("ticker", F.year("date").alias("year"))
-        .agg(*exprs(f"bit_xor({_BAR_HASH}) AS own"))
+        .agg(*exprs(f"bit_xor({_bar_hash(price)}) AS own"))
         .selectExpr("ticker", "year", "bit_xor(own) OVER (PARTITION BY ticker ORDER BY year) AS wanted")
     )
     return then.join(now, ["ticker", "year"], "full").where("NOT (stored <=> wanted)").select("ticker", "year")
@@ -81,8 +75,18 @@ def refreshed_years(
     return _ranked_for_storage(rolled.union(kept).where(F.col("year").isin(list(years))), bars)
 
 
+def _bar_hash(price: str) -> str:
+    # Hashing skips nulls, so their places are hashed too.
+    prices = ", ".join(f"{name}, {name} IS NULL" for name in PRICE_COLUMNS)
+    return f"xxhash64('{price}', date, volume, {prices})"
+
+
 def _rolling_features(bars: DataFrame, price: str) -> DataFrame:
-    return with_indicators(bars.select(*BAR_COLUMNS), *STANDARD_INDICATORS, _STORAGE_COLUMNS, price=price)
+    for_storage = Indicator(
+        totals={"_digest": f"bit_xor({_bar_hash(price)}) {so_far()}"},
+        columns={"year": "year(date)", "history_digest": "_digest"},
+    )
+    return with_indicators(bars.select(*BAR_COLUMNS), *STANDARD_INDICATORS, for_storage, price=price)
 
 
 def _ranked_for_storage(rolled: DataFrame, bars: DataFrame) -> DataFrame:

@@ -71,29 +71,32 @@ def walk(z: np.ndarray, days: np.ndarray, owner: np.ndarray, rules: Rules) -> St
     So the end is worked out for every possible entry at once, and only the hop from each exit to the next
     entry is sequential.
     """
-    possible = np.flatnonzero(np.abs(z) > rules.entry_z)
+    can_open = np.abs(z) > rules.entry_z
+    possible = np.flatnonzero(can_open)
     is_long = z[possible] < -rules.entry_z
 
     def next_row_where(condition: np.ndarray) -> np.ndarray:
-        rows = np.append(np.flatnonzero(condition), len(z))
-        return rows[np.searchsorted(rows, possible, side="right")]
+        return np.append(np.flatnonzero(condition), len(z))[condition.cumsum(dtype=np.int32)[possible]]
 
+    # Rises through all rows, with tickers further apart than any holding time.
     clock = (owner.astype(np.int64) << 33) + days
-    expiry = np.searchsorted(clock, clock[possible] + max(rules.max_holding_days, 1))
+    expiry = clock.searchsorted(clock[possible] + max(rules.max_holding_days, 1))
     reversal = np.where(is_long, next_row_where(z > -rules.exit_z), next_row_where(z < rules.exit_z))
     closing = np.minimum(expiry, reversal)
-    stop = np.minimum(closing + 1, np.searchsorted(owner, owner[possible], side="right"))
+    stop = np.minimum(closing + 1, np.bincount(owner).cumsum()[owner[possible]])
 
-    following = np.searchsorted(possible, stop).tolist()
-    taken, candidate = [], 0
+    following = can_open.cumsum(dtype=np.int32)[stop - 1].data
+    hops, candidate = [], 0
     while candidate < len(following):
-        taken.append(candidate)
+        hops.append(candidate)
         candidate = following[candidate]
+    taken = np.array(hops, np.intp)
 
-    lengths = (stop - possible)[taken]
-    position = np.repeat(np.array(taken, dtype=np.intp), lengths)
-    row = possible[position] + np.arange(len(position)) - np.repeat(lengths.cumsum() - lengths, lengths)
-    return Steps(row, possible[position], np.where(is_long[position], 1, -1).astype(np.int32), row == closing[position])
+    lengths = stop[taken] - possible[taken]
+    position = np.repeat(taken, lengths)
+    entry_row = possible[position]
+    row = entry_row + np.arange(len(position)) - np.repeat(lengths.cumsum() - lengths, lengths)
+    return Steps(row, entry_row, np.where(is_long[position], 1, -1).astype(np.int32), row == closing[position])
 
 
 def with_z(panel: DataFrame, column: str, scope: Scope, name: str = "z") -> DataFrame:

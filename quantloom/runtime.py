@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.quantloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
+T = TypeVar("T")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -61,7 +64,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """The results of independent steps, run side by side so that the small jobs of one leave no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -14,6 +14,7 @@ from quantloom.operators.features import features
 from quantloom.sources.files import parquet_writer
 from quantloom.sources.schemas import doubles
 from quantloom.sources.tables import read_or_empty
+from quantloom.streaming.arrivals import in_date_order
 
 STREAMED_FEATURES = ("simple_ret", "vol_20d", "sma_200d", "mom_252d", "rsi_14", "bb_pct")
 
@@ -29,11 +30,9 @@ def with_history(bars: DataFrame, count: int) -> DataFrame:
     """
 
     def extend(key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(arrivals)
-        in_order = np.argsort(new["day"].to_numpy())
         old_days, old_closes = state.get if state.exists else ([], [])
-        days = np.concatenate([np.array(old_days, np.int32), new["day"].to_numpy()[in_order]])
-        closes = np.concatenate([old_closes, new["close"].to_numpy()[in_order]])
+        new_days, new_closes = in_date_order(key[0], arrivals, "close", max(old_days, default=None))
+        days, closes = np.append(np.array(old_days, np.int32), new_days), np.append(old_closes, new_closes)
         state.update((days[-count:].tolist(), closes[-count:].tolist()))
         is_new = np.arange(len(days)) >= len(old_days)
         yield pd.DataFrame({"ticker": key[0], "day": days, "close": closes, "is_new": is_new})

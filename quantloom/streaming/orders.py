@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quantloom.operators.cross_section import valid_signals
 from quantloom.operators.mean_reversion import Rules, walk
+from quantloom.streaming.arrivals import in_date_order
 
 _ORDERS = "ticker string, date date, action string, score double, entry_date date"
 
@@ -19,23 +20,21 @@ _ORDERS = "ticker string, date date, action string, score double, entry_date dat
 def orders(scores: DataFrame, rules: Rules) -> DataFrame:
     """One row per change of a ticker's position. Only a row of its own ticker closes a position.
 
-    The state is the row that opened the current position. Walking on from that row opens it again, so the
-    stream needs no rules of its own.
+    The state is the last day seen and the row that opened the current position, if any. Walking on from that
+    row opens it again, so the stream needs no rules of its own.
     """
 
     def advance(key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(arrivals)
-        in_order = np.argsort(new["day"].to_numpy())
-        days, z = new["day"].to_numpy()[in_order], new["score"].to_numpy()[in_order]
-        carried = int(state.exists)
+        last_day, entry_day, entry_score = state.get if state.exists else (None, None, None)
+        days, z = in_date_order(key[0], arrivals, "score", last_day)
+        carried = int(entry_day is not None)
         if carried:
-            entry_day, entry_score = state.get
             days, z = np.append(entry_day, days), np.append(entry_score, z)
         steps = walk(z, days, np.zeros(len(z), int), rules)
         if len(steps.row) and not steps.is_exit[-1]:
-            state.update((int(days[steps.entry_row[-1]]), float(z[steps.entry_row[-1]])))
-        elif carried:
-            state.remove()
+            state.update((int(days[-1]), int(days[steps.entry_row[-1]]), float(z[steps.entry_row[-1]])))
+        else:
+            state.update((int(days[-1]), None, None))
         is_order = (steps.is_exit | (steps.row == steps.entry_row)) & (steps.row >= carried)
         row, entry_row, sign, is_exit = (column[is_order] for column in steps)
         position = {"entry": days[entry_row], "sign": sign, "is_exit": is_exit}
@@ -48,7 +47,7 @@ def orders(scores: DataFrame, rules: Rules) -> DataFrame:
         .applyInPandasWithState(
             advance,
             "ticker string, day int, score double, entry int, sign int, is_exit boolean",
-            "entry_day int, entry_score double",
+            "last_day int, entry_day int, entry_score double",
             "append",
             GroupStateTimeout.NoTimeout,
         )

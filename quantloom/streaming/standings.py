@@ -42,13 +42,14 @@ def mark_to_market(
         table = standings_table(closes.sparkSession, output)
         market = checkpointed(features(closes, "is_new", "simple_ret").where("is_new").drop("is_new"))
         before = table.read(before=trigger)
-        since, until = beside(
-            before.selectExpr("max(last_date) AS since"), market.selectExpr("max(date) AS until")
-        ).first()
+        arrived = market.selectExpr("min(date) AS earliest", "max(date) AS until")
+        since, earliest, until = beside(before.selectExpr("max(last_date) AS since"), arrived).first()
         if until is None:
             return
         if since is None:
             before = _opening_standings(weights)
+        elif earliest <= since:
+            raise ValueError(f"A bar for {earliest} arrived after {since} had been booked.")
         days = ledger.with_costs(_daily_totals(weights, market, before, since, until), cost_bps)
         table.upsert(_compound(before, days), trigger)
 

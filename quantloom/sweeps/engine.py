@@ -38,8 +38,10 @@ def sweep(panel: DataFrame, grid: Grid, cost_bps: float = DEFAULT_COST_BPS) -> D
         if runs and len(calendar):
             parts.append(curves_of(panel, calendar, runs, cost_bps))
     curves = reduce(DataFrame.unionByName, parts or [empty_table(spark, RUN_CURVES)])
+    configs = grid_table(spark, grid)
     # A left join, so that only the grid can be broadcast: Spark cannot estimate the size of the curves.
-    return curves.join(grid_table(spark, grid), "run", "left").drop("run").withColumn("dates", calendar.as_column())
+    named = curves.join(configs, "run", "left")
+    return named.select(*configs.columns, calendar.as_column().alias("dates"), *curves.columns).drop("run")
 
 
 @contextmanager

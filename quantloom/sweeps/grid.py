@@ -41,6 +41,7 @@ _PARAMETERS = pa.schema(
         ("lookback_col", pa.string()),
         ("top_pct", pa.float64()),
         ("rebalance_days", pa.int32()),
+        ("min_names", pa.int32()),
         ("z_col", pa.string()),
         ("entry_z", pa.float64()),
         ("exit_z", pa.float64()),

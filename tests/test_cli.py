@@ -32,12 +32,12 @@ def test_every_command_explains_itself(command, capsys):
     assert f"quantloom {command}" in capsys.readouterr().out
 
 
-def test_sweep_takes_any_stored_feature_as_its_signal(store, tmp_path):
-    axes = {"lookback_col": ["vol_20d"], "top_pct": [0.1, 1], "rebalance_days": [21]}
+def test_sweep_takes_any_stored_feature_and_any_parameter_as_an_axis(store, tmp_path):
+    axes = {"lookback_col": ["vol_20d"], "top_pct": [0.1, 1], "rebalance_days": [21], "side": ["long_short"]}
     run("sweep", features=store, output=tmp_path, momentum=json.dumps(axes), mean_reversion="{}")
     header, narrow, wide = lines_of(tmp_path / "csv")
     assert header.startswith("config_id,strategy,lookback_col,top_pct,rebalance_days,sharpe")
-    assert narrow.startswith("mom_000,momentum,vol_20d,0.1,21,") and narrow.endswith(",,,,,")
+    assert narrow.startswith("mom_000,momentum,vol_20d,0.1,21,") and narrow.endswith(",,,,,,long_short")
     assert wide.startswith("mom_001,momentum,vol_20d,1.0,21,NaN")
 
 

@@ -13,7 +13,7 @@ from quantloom.jobs.macro import build_macro
 from quantloom.jobs.prices import LoadReport, load_prices, report_rejections
 from quantloom.jobs.requests import answer_requests
 from quantloom.jobs.universe import UniverseReport, build_universe
-from quantloom.operators.features import all_features, features
+from quantloom.operators.features import all_features, features, stale_histories
 from quantloom.plans import standard
 from quantloom.runtime import checkpointed
 from quantloom.sources import feature_store, schemas
@@ -115,6 +115,11 @@ def test_a_refresh_that_stopped_between_two_years_is_finished(bars, tmp_path):
     assert_store_matches(tmp_path, restated)
 
 
+def test_features_of_another_price_column_are_stale(bars):
+    stored = all_features(bars)
+    assert stale_histories(stored, bars, "adj_close").count() == stored.select("ticker", "year").distinct().count()
+
+
 def test_only_new_and_changed_requests_are_run_again(spark, bars, tmp_path, caplog):
     def requests(**fractions):
         rows = [(name, "momentum", "long_only", "mom_63d", pct, 5, *[None] * 4) for name, pct in fractions.items()]

@@ -11,9 +11,9 @@ from quantloom.runtime import checkpointed
 from quantloom.sources import schemas
 from quantloom.sources.keyed_table import KeyedTable
 from quantloom.sources.price_store import read_prices, replace_histories
-from quantloom.streaming import deliveries, quality, standings
+from quantloom.streaming import deliveries, orders, quality, standings
 from quantloom.streaming.landing import catch_up, read_landing, replay
-from tests.helpers import assert_same_table, sql_result
+from tests.helpers import assert_same_table, day, rows_of, sql_result, table_of
 
 NEWEST_BATCH_FIRST = "row_id - 10000 * batch_id"
 
@@ -82,3 +82,16 @@ def test_a_repeated_trigger_books_no_day_twice(spark, awkward_dir, tmp_path, mon
     resume()
     final = standings.standings_table(spark, output).read().drop("peak")
     assert_same_table(final.toArrow(), sql_result(streams_sql.STREAM_PORTFOLIO_LEDGER, awkward_dir))
+
+
+def test_a_late_signal_stops_the_orders_rather_than_corrupting_them(spark, tmp_path):
+    def land(offset):
+        table_of(spark, schemas.SIGNAL_SCORES, [("A", day(offset), -2.0)]).write.mode("append").parquet(landing)
+        scores = read_landing(spark, landing, schemas.SIGNAL_SCORES)
+        catch_up(spark, orders.emit_orders(scores, standard.SCORE_RULES, output, checkpoint))
+
+    landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "orders", "checkpoint"))
+    land(5)
+    with pytest.raises(StreamingQueryException, match="for 2018-01-03 arrived after its row for 2018-01-06"):
+        land(2)
+    assert rows_of(orders.read_orders(spark, output)) == [("A", day(5), "enter_long", -2.0, day(5))]
