@@ -12,6 +12,7 @@ from quantloom.functions.windows import by_date, so_far
 from quantloom.operators import indicators
 from quantloom.operators.cross_section import has_heavy_group, with_percent_ranks
 from quantloom.operators.indicators import Indicator, with_indicators
+from quantloom.runtime import lookup_table, task_count
 from quantloom.sources.schemas import BAR_COLUMNS, FEATURE_COLUMNS, PRICE_COLUMNS
 
 STANDARD_INDICATORS = (
@@ -69,8 +70,9 @@ def refreshed_years(
     stored: DataFrame, bars: DataFrame, stale: DataFrame, years: Sequence[int], price: str = "close"
 ) -> DataFrame:
     """The rows of :func:`all_features` in ``years``, rolling only the ``stale`` tickers again."""
-    tickers = stale.select("ticker").distinct()
-    rolled = _rolling_features(bars.join(tickers, "ticker", "left_semi"), price)
+    tickers = lookup_table(stale.select("ticker").distinct())
+    changed = bars.join(tickers, "ticker", "left_semi").repartition(task_count(bars.sparkSession), "ticker")
+    rolled = _rolling_features(changed, price)
     kept = stored.join(tickers, "ticker", "left_anti").select(rolled.columns)
     return _ranked_for_storage(rolled.union(kept).where(F.col("year").isin(list(years))), bars)
 

@@ -82,19 +82,15 @@ def volatility(*windows: int) -> Indicator:
     low = f"rint((_log_ret * {base} - {high}) * {base})"
     terms = {"h": high, "l": low, "hh": f"{high} * {high}", "hl": f"{high} * {low}", "ll": f"{low} * {low}"}
     totals = {f"_vol_{name}": f"sum(coalesce({term}, 0D)) {so_far()}" for name, term in terms.items()}
-    totals["_vol_n"] = f"count(_log_ret) {so_far()}"
-
-    def deviation(n: int) -> str:
-        count = f"_vol_n_{n}"
+    totals["_vol_n"] = f"double(count(_log_ret) {so_far()})"
+    columns = {}
+    for n in windows:
+        count, spread = f"_vol_n_{n}", f"_vol_spread_{n}"
         hh, hl, ll = (f"({count} * _vol_{a}{b}_{n} - _vol_{a}_{n} * _vol_{b}_{n})" for a, b in ("hh", "hl", "ll"))
-        spread = f"greatest(({hh} * {base} + 2 * {hl}) * {base} + {ll}, 0D)"
-        return f"sqrt(try_divide({spread}, {count} * ({count} - 1)) * {TRADING_DAYS}) / ({base} * {base})"
-
-    return Indicator(
-        totals=totals,
-        spans={f"{total}_{n}": growth_of(total, n) for n in windows for total in totals},
-        columns={f"vol_{n}d": deviation(n) for n in windows},
-    )
+        variance = f"try_divide(greatest({spread}, 0D), {count} * ({count} - 1))"
+        columns[spread] = f"({hh} * {base} + 2 * {hl}) * {base} + {ll}"
+        columns[f"vol_{n}d"] = f"sqrt({variance} * {TRADING_DAYS}) / ({base} * {base})"
+    return Indicator(totals, {f"{total}_{n}": growth_of(total, n) for n in windows for total in totals}, columns)
 
 
 def moving_averages(*windows: int) -> Indicator:
@@ -106,7 +102,7 @@ def moving_averages(*windows: int) -> Indicator:
         means[f"_sma_{n}"] = f"try_divide({total}, {growth_of('_sma_count', n)})"
         columns[f"sma_{n}d"] = f"_sma_{n}"
         columns[f"sma_{n}d_ratio"] = f"try_divide(_price, _sma_{n})"
-    return Indicator(totals={**parts, "_sma_count": f"count(_price) {so_far()}"}, spans=means, columns=columns)
+    return Indicator({**parts, "_sma_count": f"double(count(_price) {so_far()})"}, means, columns)
 
 
 def momentum(*lookbacks: int) -> Indicator:
@@ -117,7 +113,10 @@ def momentum(*lookbacks: int) -> Indicator:
         return f"IF({growth_of('_mom_count', n)} > 0, {growth_of('_mom_sum', n)}, NULL)"
 
     return Indicator(
-        totals={"_mom_sum": f"coalesce(sum(_log_ret) {earlier}, 0D)", "_mom_count": f"count(_log_ret) {earlier}"},
+        totals={
+            "_mom_sum": f"coalesce(sum(_log_ret) {earlier}, 0D)",
+            "_mom_count": f"double(count(_log_ret) {earlier})",
+        },
         spans={f"_mom_{n}": trend(n) for n in lookbacks},
         columns={f"mom_{n}d": f"_mom_{n}" for n in lookbacks},
     )
@@ -141,21 +140,20 @@ def bollinger(window: int = 20, n_std: float = 2.0) -> Indicator:
     ``bb_pct`` is 0 on the lower band and 1 on the upper, is not clipped, and is null on flat prices.
 
     Prices have no fixed scale, so running sums of their squares cannot be exact. The window is instead pooled
-    from the moments of a few short stretches, measured from the current price so that nothing large cancels.
+    from the moments of a few short stretches, measured from the latest one so that nothing large cancels.
     """
     stretch = max((n for n in range(1, window + 1) if window % n == 0 and n * n <= window), default=window)
     frame, lags = last_bars(stretch), range(0, window, stretch)
-    origin = "coalesce(_price, _band_mean, 0D)"
-    # The mean of equal prices must be that very price, which a sum divided by a count need not give.
-    mean = "IF(_band_var = 0, coalesce(_price, _band_mean), _band_mean)"
-    spans = {}
-    for k in lags:
-        spans[f"_band_n{k}"] = f"lag(_band_n, {k}, 0) {by_date()}"
-        spans[f"_band_gap{k}"] = f"coalesce(lag({mean}, {k}) {by_date()} - {origin}, 0D)"
-        spans[f"_band_var{k}"] = f"coalesce(lag(_band_var, {k}) {by_date()}, 0D)"
-
-    def pooled(term: str) -> str:
-        return f"try_divide({' + '.join(f'_band_n{k} * ({term.format(k=k)})' for k in lags)}, _band_count)"
+    moments = {
+        "n": "double(_band_n)",
+        # The mean of equal prices must be that very price, which a sum divided by a count need not give.
+        "mean": "coalesce(IF(_band_var = 0, _price, NULL), _band_mean, 0D)",
+        "var": "coalesce(_band_var, 0D)",
+    }
+    gaps = {k: f"(_band_mean{k} - _band_mean0)" for k in lags}
+
+    def pooled(terms: dict[int, str]) -> str:
+        return f"({' + '.join(f'_band_n{k} * ({term})' for k, term in terms.items())}) / greatest(_band_count, 1)"
 
     return Indicator(
         totals={
@@ -163,16 +161,16 @@ def bollinger(window: int = 20, n_std: float = 2.0) -> Indicator:
             "_band_mean": f"avg(_price) {frame}",
             "_band_var": f"var_pop(_price) {frame}",
         },
-        spans=spans,
+        spans={f"_band_{name}{k}": f"lag({moments[name]}, {k}, 0) {by_date()}" for name in moments for k in lags},
         columns={
             "_band_count": " + ".join(f"_band_n{k}" for k in lags),
-            "_band_shift": pooled("_band_gap{k}"),
-            "_band_square": pooled("_band_var{k} + _band_gap{k} * _band_gap{k}"),
-            "_band_spread": "greatest(_band_square - _band_shift * _band_shift, 0D)",
-            "_band_reach": f"{double(n_std)} * sqrt(try_divide(_band_spread * _band_count, _band_count - 1))",
-            "bb_upper": f"{origin} + _band_shift + _band_reach",
-            "bb_lower": f"{origin} + _band_shift - _band_reach",
-            "bb_pct": f"(1 + try_divide(_price - {origin} - _band_shift, _band_reach)) / 2",
+            "_band_shift": pooled(gaps),
+            "_band_square": pooled({k: f"_band_var{k} + {gap} * {gap}" for k, gap in gaps.items()}),
+            "_band_spread": "greatest(_band_square - _band_shift * _band_shift, 0D) * _band_count",
+            "_band_reach": f"IF(_band_count > 1, {double(n_std)} * sqrt(_band_spread / (_band_count - 1)), NULL)",
+            "bb_upper": "_band_mean0 + _band_shift + _band_reach",
+            "bb_lower": "_band_mean0 + _band_shift - _band_reach",
+            "bb_pct": "(1 + try_divide(_price - _band_mean0 - _band_shift, _band_reach)) / 2",
         },
     )
 

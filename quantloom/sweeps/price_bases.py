@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quantloom.functions.scalars import double, exprs
+from quantloom.functions.scalars import double
 from quantloom.operators.audit import OUTLIER_RETURN
 from quantloom.operators.features import features
 from quantloom.operators.ledger import STARTING_CAPITAL
@@ -35,10 +36,9 @@ def compare_price_bases(
     signals = features(copies, "basis", "simple_ret", strategy.signal, price="price")
     grid = {basis: replace(strategy, lookback_col=f"on_{basis}") for basis in bases}
     with cached(signals.selectExpr("ticker", "date", "basis", "simple_ret", *own_signals)) as panel:
-        outliers = panel.groupBy("basis").agg(
-            *exprs(f"count_if(abs(simple_ret) > {double(OUTLIER_RETURN)}) AS n_outliers")
-        )
-        scores = results(sweep(panel, grid)).selectExpr(
-            "config_id AS basis", "sharpe", "cagr", "max_dd", f"{double(capital)} * final_equity AS final_value"
-        )
-        return checkpointed(outliers.join(scores, "basis"))
+        count = F.expr(f"count_if(abs(simple_ret) > {double(OUTLIER_RETURN)}) AS n_outliers")
+        outliers = checkpointed(panel.groupBy("basis").agg(count))
+        scores = checkpointed(results(sweep(panel, grid)).withColumnRenamed("config_id", "basis"))
+    return outliers.join(scores, "basis").selectExpr(
+        *outliers.columns, "sharpe", "cagr", "max_dd", f"{double(capital)} * final_equity AS final_value"
+    )

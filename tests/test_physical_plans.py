@@ -7,7 +7,7 @@ import pytest
 from quantloom.operators.features import all_features, features
 from quantloom.plans import standard
 from quantloom.plans.catalog import QUERIES
-from quantloom.runtime import checkpointed
+from quantloom.runtime import checkpointed, default_settings
 from quantloom.sources import feature_store
 from quantloom.sweeps.engine import sweep
 from quantloom.sweeps.grid import LOOKBACKS, extended_grid
@@ -33,6 +33,13 @@ def test_all_twenty_features_take_two_shuffles_and_no_python(spark, awkward_dir,
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_the_generated_feature_code_is_small_enough_to_be_compiled(spark, awkward_dir, capsys):
+    """The JVM only interprets a method of over 8,000 bytes, which doubles the cost of the whole stage."""
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        all_features(standard.bars(spark, awkward_dir)).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_feature_reads_only_the_columns_it_needs(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["rolling_volatility"](spark, awkward_dir))
     assert "ReadSchema: struct<ticker:string,date:date,close:double>" in plan
