@@ -61,7 +61,7 @@ def _as_words(rows: DataFrame) -> DataFrame:
 
 
 def _unseen_counts(words: DataFrame, seen: DataFrame) -> DataFrame:
-    """The counters of each word, less the rows seen before. Only their range of the older words is read."""
+    """The counters of each word, less the rows seen before. Older words outside their range are not shuffled."""
     lowest, highest = (words.agg(bound("word")).scalar() for bound in (F.min, F.max))
     known = seen.where(F.col("word").between(lowest, highest)).groupBy("word").agg(*exprs("bit_or(n_rows) AS known"))
     return words.join(known, "word", "left").selectExpr(

@@ -36,16 +36,6 @@ def daily(curves: DataFrame, *keys: str) -> DataFrame:
     return curves.selectExpr(*keys, days)
 
 
-def repriced(curves: DataFrame, cost_bps: str, borrow_bps: str | None = None, tax_rate: str | None = None) -> DataFrame:
-    """Set ``net_ret`` from SQL expressions for the trading cost, the yearly fee on shorts and the tax rate."""
-    net = f"gross - turnover[day] * {cost_bps} / {BASIS_POINTS}"
-    if borrow_bps is not None:
-        net = f"{net} - borrowed[day] * {borrow_bps} / {BASIS_POINTS} / {TRADING_DAYS}"
-    if tax_rate is not None:
-        net = f"({net}) * (1 - {tax_rate})"
-    return curves.withColumn("net_ret", F.expr(f"transform(gross_ret, (gross, day) -> {net})"))
-
-
 def scored(curves: DataFrame) -> DataFrame:
     """Add the five metrics and ``final_equity`` of ``net_ret``, as :func:`~quantloom.operators.metrics.performance`."""
     summarize = F.arrow_udf(_summaries, doubles(*_SUMMARY))
@@ -71,7 +61,7 @@ def deflated(best_curves: DataFrame, trials: int) -> DataFrame:
 
 
 def borrow_cost(scored_curves: DataFrame, borrow_bps: float = 50.0) -> DataFrame:
-    """Per ``config_id``, the ``total_fee`` on its shorts at ``borrow_bps`` a year, and the Sharpe ratio either side."""
+    """Per curve, the ``total_fee`` on its shorts at ``borrow_bps`` a year, and its Sharpe ratio before and after."""
     before = scored_curves.selectExpr(
         "config_id",
         "sharpe AS sharpe_before",
@@ -89,8 +79,11 @@ def borrow_cost(scored_curves: DataFrame, borrow_bps: float = 50.0) -> DataFrame
 def under_regimes(curves: DataFrame, config_ids: list[str], regimes: DataFrame) -> DataFrame:
     """The metrics of each of ``config_ids`` under each cost ``regime``; a missing cost does not apply."""
     scenarios = regimes.withColumn("config_id", F.explode(F.lit(config_ids)))
-    rates = (missing_to_zero(name) for name in ("cost_bps", "borrow_bps", "tax_rate"))
-    return scored(repriced(curves.join(scenarios, "config_id"), *rates)).select("config_id", "regime", *METRICS)
+    cost, fee, tax = (missing_to_zero(name) for name in ("cost_bps", "borrow_bps", "tax_rate"))
+    charges = f"turnover[day] * {cost} / {BASIS_POINTS} + borrowed[day] * {fee} / {BASIS_POINTS} / {TRADING_DAYS}"
+    net_ret = F.expr(f"transform(gross_ret, (gross, day) -> (gross - ({charges})) * (1 - {tax}))")
+    repriced = curves.join(scenarios, "config_id").withColumn("net_ret", net_ret)
+    return scored(repriced).select("config_id", "regime", *METRICS)
 
 
 def breakeven_costs(curves: DataFrame) -> DataFrame:

@@ -56,6 +56,19 @@ def test_windows_forget_huge_prices_completely(compute):
         assert result["vol_20d"][stop - 1] == pytest.approx(deviation * 252**0.5, abs=1e-10)
 
 
+@pytest.mark.parametrize("window", [1, 7, 9])
+def test_bands_of_any_window_skip_missing_prices(compute, window):
+    chance = random.Random(4)
+    closes = [None if 12 <= bar < 17 or bar == 25 else chance.uniform(90, 110) for bar in range(35)]
+    upper = compute(closes, indicators.bollinger(window, n_std=1.5))["bb_upper"]
+    for stop, band in enumerate(upper, start=1):
+        known = [close for close in closes[:stop][-window:] if close is not None]
+        if len(known) < 2:
+            assert band is None
+        else:
+            assert band == pytest.approx(statistics.fmean(known) + 1.5 * statistics.stdev(known), rel=1e-10)
+
+
 def test_a_mean_of_zero_has_no_ratio(compute):
     result = compute([7755.25, 0.37, 5.18, -5.18], indicators.moving_averages(2))
     assert (result["sma_2d"][-1], result["sma_2d_ratio"][-1]) == (0.0, None)
