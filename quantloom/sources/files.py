@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -51,6 +52,14 @@ def move_if_present(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+@contextmanager
+def new_file(spark: SparkSession, path: str) -> Iterator[BinaryIO]:
+    """A stream that takes bytes for a file that must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        yield stream
+
+
 def make_temporary(spark: SparkSession, folder: str) -> str:
     """Create ``folder``, which must be new, and have it removed when the application ends."""
     system, location = _locate(spark, folder)
