@@ -83,7 +83,12 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     which is what lets adaptive execution split a hot key on the other side.
     """
     table = checkpointed(frame)
-    return F.broadcast(table) if table.count() <= rows_per_task(frame.sparkSession) // 4 else table.hint("merge")
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a narrow, materialized table has few enough rows to be sent to every executor."""
+    return table.count() <= rows_per_task(table.sparkSession) // 4
 
 
 def rows_per_task(spark: SparkSession) -> int:
