@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantloom.llm.frames import salted_join
+from quantloom.operators.joins import salted_join
 from quantloom.runtime import checkpointed, lookup_table, rows_per_task, task_count
 
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end, other in (("high", "low"), ("low", "high")):
             of_end = parents.toDF(end, f"above_{end}")
             if count > rows_per_task(spark):
-                links = salted_join(links, of_end, end, F.col(other), "left")
+                links = salted_join(links, of_end, [end], other, "left")
             else:
                 links = links.join(of_end, end, "left")
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantloom.llm.expressions import let, long_array, numbers
-from quantloom.llm.frames import document_key, fresh_name, salted_join
+from quantloom.llm.frames import document_key
+from quantloom.operators.joins import fresh_name, lookup_join, salted_join
 from quantloom.runtime import checkpointed, lookup_table
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -130,7 +131,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col:
     originals = checkpointed(originals.join(items.select("wording", "item_id"), "wording"))
     shared = F.size(F.array_intersect(_numbered(F.col("shingles")), "original"))
     return (
-        salted_join(candidates, originals, "wording", F.col("document"))
+        salted_join(candidates, originals, ["wording"], "document")
         .withColumn("similarity", let(shared, lambda count: count / (2 * F.size("original") - count)))
         .where(F.col("similarity") >= matching.threshold)
     )
@@ -163,7 +164,7 @@ def _within_radius(windows: DataFrame, wordings: DataFrame, matching: Matching)
     difference = F.expr("fingerprint ^ target")
     close_blocks = F.transform(blocks_of(difference), lambda block: F.bit_count(block) <= slack)
     return (
-        salted_join(probes, lookup_table(index), "bucket", F.col("document"))
+        lookup_join(probes, index, ["bucket"], "document")
         .withColumn("differing_bits", F.bit_count(difference))
         .where(F.col("differing_bits") <= matching.radius)
         .where(F.array_position(close_blocks, True) == F.col("block") + 1)

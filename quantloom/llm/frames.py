@@ -1,19 +1,11 @@
-"""DataFrame helpers: names that cannot clash, identities of rows, stored results, and joins on hot keys."""
+"""DataFrame helpers: identities of documents, and stored results."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantloom.runtime import checkpointed, rows_per_task, scratch_folder
-
-
-def fresh_name(hint: str, *frames: DataFrame) -> str:
-    """A name for a working column that none of ``frames`` uses."""
-    taken = {name.lower() for frame in frames for name in frame.columns}
-    while hint in taken:
-        hint += "_"
-    return hint
+from quantloom.runtime import scratch_folder
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
@@ -27,25 +19,3 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     folder = f"{scratch_folder(spark, label)}/table"
     frame.write.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one ``key`` may be very common, to a ``table`` in which none is.
-
-    A key with more rows than a task should hold is dealt out by the hash of ``spread``, and only its rows of
-    ``table`` are copied. There is at most one such key per task's worth of rows, so their list can be broadcast.
-    ``rows`` is read twice, the first time for its keys alone.
-    """
-    limit = rows_per_task(rows.sparkSession)
-    shares, salt = fresh_name("shares", rows, table), fresh_name("salt", rows, table)
-    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / limit).alias(shares))
-    crowded = checkpointed(counted.where(F.col(shares) > 1))
-    if crowded.count() == 0:
-        return rows.join(table, key, how)
-
-    share_count = F.coalesce(shares, F.lit(1))
-    dealt = rows.join(F.broadcast(crowded), key, "left").withColumn(salt, F.pmod(F.xxhash64(spread), share_count))
-    copied = table.join(F.broadcast(crowded), key, "left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), share_count - 1))
-    )
-    return dealt.drop(shares).join(copied.drop(shares), [key, salt], how).drop(salt)

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantloom.llm import batches
-from quantloom.llm.frames import salted_join, stored
+from quantloom.llm.frames import stored
 from quantloom.llm.hidden_markov import SYMBOL, HiddenMarkov, baum_welch_step, unpacked
+from quantloom.operators.joins import salted_join
 
 _COUNTED_AT_ONCE = 16 << 20
 
@@ -120,7 +121,7 @@ class LanguageModel:
         scored = coded.select("row", "id", n_tokens.alias("n_tokens"), F.size("rare").alias("rare"), sums.alias("sums"))
 
         uses = coded.select("row", F.explode("rare").alias("word"))
-        known = salted_join(uses, lexicon.rare_counts(), "word", F.col("row"))
+        known = salted_join(uses, lexicon.rare_counts(), ["word"], "row")
         known = known.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
         rare_logs = F.coalesce("logs", F.lit(0.0))
         all_shares = math.log10(lexicon.total + lexicon.distinct + 1)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from quantloom.llm.batches import map_texts
 from quantloom.llm.components import connected_components, spanning_links
-from quantloom.llm.frames import document_key, fresh_name, salted_join
+from quantloom.llm.frames import document_key
+from quantloom.operators.joins import fresh_name, salted_join
 from quantloom.runtime import checkpointed, lookup_table, task_count
 
 _TILE = ["shard", "ones", "part"]
@@ -168,5 +169,5 @@ def _with_leaders(docs: DataFrame, method: SimHash, id_col: str, text_col: str)
         distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     )
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    led = salted_join(rooted, checkpointed(leaders), "root", F.col("fingerprint")).select("fingerprint", "leader")
-    return salted_join(rows, led, "fingerprint", F.col("key"))
+    led = salted_join(rooted, checkpointed(leaders), ["root"], "fingerprint").select("fingerprint", "leader")
+    return salted_join(rows, led, ["fingerprint"], "key")

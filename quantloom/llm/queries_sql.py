@@ -18,3 +18,12 @@ FROM parsed p LEFT JOIN LATERAL (
     ORDER BY length(r.host || r.path) DESC, length(r.host) DESC LIMIT 1
 ) best ON true
 """
+
+# The search is approximate, so this is what its recall is measured against.
+EXACT_NEIGHBOURS = """
+SELECT query.vec_id AS query_id, other.vec_id,
+       list_distance(query.embedding::DOUBLE[], other.embedding::DOUBLE[]) AS score
+FROM embeddings query JOIN embeddings other ON query.vec_id <> other.vec_id
+WHERE query.vec_id % 100 = 0
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score, other.vec_id) <= 10
+"""

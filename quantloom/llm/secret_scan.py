@@ -7,6 +7,7 @@ or a revert costs no scan, and a changed rule reruns that rule alone. The ledger
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 import uuid
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantloom.llm.expressions import let
-from quantloom.llm.frames import fresh_name, salted_join
+from quantloom.operators.joins import fresh_name, salted_join
 from quantloom.runtime import checkpointed
 from quantloom.sources import files
 from quantloom.sources.tables import empty_table
@@ -89,7 +90,7 @@ def scan(
         .agg(ordered["finding"].alias(found))
     )
     addressed = versions.withColumn(blob, _address(versions[text_col]))
-    joined = salted_join(addressed, checkpointed(per_blob), blob, versions[path_col], "left")
+    joined = salted_join(addressed, checkpointed(per_blob), [blob], versions[path_col], "left")
     return joined.withColumn(output, F.coalesce(found, F.array())).drop(blob, found)
 
 
@@ -185,7 +186,8 @@ def _without_secrets(text: Column, findings: Column, placeholder: str) -> Column
     # Four bytes to each code point make a substring cost its own length, instead of its distance from the start.
     def clean_parts(wide: Column) -> Column:
         def between(end: Column, start: Column) -> Column:
-            return F.when(end <= start, F.decode(F.substring(wide, 4 * end + 1, 4 * (start - end)), "UTF-32"))
+            part = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * end + 1, 4 * (start - end)))
+            return F.when(end <= start, F.decode(part, "UTF-32"))
 
         return F.zip_with(ends, starts, between)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quantloom.llm import batches
 from quantloom.llm.expressions import let, long_array
-from quantloom.llm.frames import fresh_name
+from quantloom.operators.joins import fresh_name
 from quantloom.runtime import checkpointed, scratch_folder, task_count
 from quantloom.sources import files
 
