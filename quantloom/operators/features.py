@@ -54,14 +54,17 @@ def stale_histories(stored: DataFrame, bars: DataFrame, price: str = "close") ->
     """The ``ticker`` and ``year`` pairs whose stored features were not computed from this ``price`` of these ``bars``.
 
     A digest covers the whole history up to its row, so a restated bar makes all later years stale, while a
-    new bar leaves earlier years alone. Each year is judged by its own rows, so the answer is right even if
-    an earlier refresh stopped between two years.
+    new bar leaves earlier years alone. Each year is judged by its own last digest and its own number of rows, so
+    a year that has lost some of its files is stale too.
     """
-    then = stored.groupBy("ticker", "year").agg(*exprs("max_by(history_digest, date) AS stored"))
+    then = stored.groupBy("ticker", "year").agg(
+        *exprs("struct(max_by(history_digest, date) AS digest, count(*) AS n_rows) AS stored")
+    )
+    digest = "bit_xor(own) OVER (PARTITION BY ticker ORDER BY year)"
     now = (
         bars.groupBy("ticker", F.year("date").alias("year"))
-        .agg(*exprs(f"bit_xor({_bar_hash(price)}) AS own"))
-        .selectExpr("ticker", "year", "bit_xor(own) OVER (PARTITION BY ticker ORDER BY year) AS wanted")
+        .agg(*exprs(f"bit_xor({_bar_hash(price)}) AS own", "count(*) AS n_rows"))
+        .selectExpr("ticker", "year", f"struct({digest} AS digest, n_rows) AS wanted")
     )
     return then.join(now, ["ticker", "year"], "full").where("NOT (stored <=> wanted)").select("ticker", "year")
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantloom.sources import schemas
-from quantloom.sources.files import parquet_writer
+from quantloom.sources import partitions, schemas
 from quantloom.sources.tables import read_or_empty
 
 # Each stored row also carries a digest of the bars it was computed from, by which a refresh finds stale rows.
@@ -19,26 +18,24 @@ def read_features(
     spark: SparkSession, store: str, years: Iterable[int] | None = None, features: Sequence[str] | None = None
 ) -> DataFrame:
     """Stored rows, for all or some years and features. No data file of another year is opened."""
-    rows = spark.read.schema(schemas.FEATURES).parquet(store)
+    rows = partitions.with_unfinished(spark.read.schema(schemas.FEATURES).parquet(store), store, "year")
     if years is not None:
         rows = rows.where(F.col("year").isin(list(years)))
     return rows if features is None else rows.select("ticker", "date", "year", *features)
 
 
-def read_with_digests(spark: SparkSession, store: str) -> DataFrame:
+def open_for_refresh(spark: SparkSession, store: str) -> DataFrame:
+    """For the store's writer: finish a swap that was stopped, and return all rows with their digests."""
+    partitions.finish(spark, store, "year")
     return read_or_empty(spark, store, _STORED)
 
 
 def replace_store(rows: DataFrame, store: str) -> None:
-    _by_year(rows, "static").parquet(store)
+    """Make ``rows`` the whole store. Until all of them are written, the old rows stay."""
+    old_years = open_for_refresh(rows.sparkSession, store).select("year").distinct().collect()
+    replace_years(rows, store, [row.year for row in old_years])
 
 
 def replace_years(rows: DataFrame, store: str, emptied_years: Iterable[int] = ()) -> None:
-    """Swap in the years that ``rows`` cover, each as a whole, and leave ``emptied_years`` without rows."""
-    _by_year(rows, "dynamic").parquet(store)
-    for year in emptied_years:
-        rows.drop("year").limit(0).write.mode("overwrite").parquet(f"{store}/year={year}")
-
-
-def _by_year(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    return parquet_writer(rows).option("partitionOverwriteMode", overwrite_mode).partitionBy("year")
+    """Swap in the years that ``rows`` cover and leave other ``emptied_years`` without rows: all of it, or nothing."""
+    partitions.replace(rows, store, "year", emptied_years)
