@@ -3,56 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quantloom.functions.scalars import exprs
-from quantloom.operators.deliveries import first_per_day, usable_rows
+from quantloom.operators.deliveries import DELIVERY, first_per_day, usable_rows
 from quantloom.runtime import lookup_table
-from quantloom.sources import files, schemas
-from quantloom.sources.price_store import read_prices, replace_histories
+from quantloom.sources import schemas
+from quantloom.sources.keyed_table import KeyedTable
+from quantloom.sources.price_store import open_histories, replace_histories
 
 # Streamed bars remember the delivery and the row they came from; bars of batch loads have nulls there.
 SOURCED_BARS = f"{schemas.BARS}, batch_id bigint, row_id bigint"
 
-# Up to this many tickers are named in a filter, so that no other folder of the store is read.
-_NAMED_TICKERS = 200
-
 
 def upsert_prices(landed: DataFrame, store: str, checkpoint: str) -> DataStreamWriter:
     """Keep each ticker's newest usable delivery in the price store, whatever order the rows arrive in.
 
-    The store itself is the state: a trigger rewrites only the tickers for which it brings rows of the stored
-    delivery or of a newer one. As the result is merged from the folders it replaces, it is journaled first.
+    A small table inside the store says which delivery each ticker holds. A newer one replaces the ticker's folder
+    unread, an older one is dropped, and only more rows of the same one make a trigger open a folder. The table is
+    updated last, so a trigger that is repeated after a stop comes to the same rows.
     """
 
-    def upsert(rows: DataFrame, trigger: int) -> None:
-        spark = rows.sparkSession
-        journal = f"{checkpoint}/journal/{trigger}-"
-        unfinished = files.complete_folders(spark, journal)
-        if unfinished:
-            replace_histories(spark.read.schema(SOURCED_BARS).parquet(unfinished[0]), store)
-            return
-        merged = _merge(usable_rows(rows), read_prices(spark, store, SOURCED_BARS, missing_ok=True))
-        with files.journaled(merged, journal) as histories:
-            replace_histories(histories, store)
+    def upsert(rows: DataFrame, _trigger: int) -> None:
+        spark, arrived = rows.sparkSession, usable_rows(rows)
+        held = KeyedTable(spark, f"{store}/_deliveries", "ticker string, held bigint", ("ticker",))
+        accepted = lookup_table(
+            arrived.groupBy("ticker")
+            .agg(*exprs("max(batch_id) AS batch_id"))
+            .join(held.read(), "ticker", "left")
+            .where("held IS NULL OR batch_id >= held")
+        )
+        continued = accepted.where("batch_id = held").select("ticker").toArrow()["ticker"].to_pylist()
+        merged = first_per_day(arrived.unionByName(open_histories(spark, store, continued, SOURCED_BARS)))
+        replace_histories(merged.join(accepted, DELIVERY, "left_semi"), store)
+        held.upsert(accepted.selectExpr("ticker", "batch_id AS held"))
 
     return landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
-
-
-def _merge(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new histories of the tickers whose newest arrival is at least as new as what is stored."""
-    newest = lookup_table(arrived.groupBy("ticker").agg(*exprs("max(batch_id) AS newest")))
-    touched = [row.ticker for row in newest.take(_NAMED_TICKERS + 1)]
-    if len(touched) <= _NAMED_TICKERS:
-        stored = stored.where(F.col("ticker").isin(touched))
-    rivals = stored.where("batch_id IS NOT NULL").join(newest, "ticker", "left_semi")
-    # At most two deliveries of a ticker reach the window: the stored one and the newest arrival.
-    return (
-        first_per_day(arrived.unionByName(rivals))
-        .join(newest, "ticker")
-        .where("batch_id >= newest")
-        .selectExpr("*", "max(batch_id) OVER (PARTITION BY ticker) AS held")
-        .where("held = newest")
-        .drop("held", "newest")
-    )

@@ -3,24 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quantloom.functions.scalars import exprs, is_number, missing_to_zero
-from quantloom.operators.deliveries import DELIVERY
+from quantloom.runtime import cached
 from quantloom.sources.keyed_table import KeyedTable
-from quantloom.sources.reports import write_table
-from quantloom.sources.tables import read_or_empty
 
 _PRICED = is_number("close")
-
-# The rows that each counter counts.
-_COUNTERS = {
-    "n_rows": "true",
-    "n_missing_close": f"NOT {_PRICED}",
-    "n_no_volume": f"{_PRICED} AND {missing_to_zero('volume')} = 0",
-}
-_SEEN = "word bigint, n_rows bigint, trigger bigint"
 _QUALITY = (
     "batch_id bigint, ticker string, n_rows bigint, n_missing_close bigint, n_no_volume bigint, "
     "first_date date, last_date date"
@@ -34,56 +23,25 @@ def quality_table(spark: SparkSession, output: str) -> KeyedTable:
 def monitor_quality(landed: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Keep every delivery's rows, gaps and date range in :func:`quality_table`, counting a resent row once.
 
-    A row may be resent at any time, so all ids must be remembered, and one state entry per row would cost far
-    more than the counting. Ids are positions and mostly adjacent, so they are kept as bits, 64 to a *word*.
+    A row may be resent at any time, so there is no watermark and no id ever expires from the state. Start the
+    stream with :func:`~quantloom.streaming.landing.catch_up`, which keeps that state in RocksDB.
     """
-
-    def count(rows: DataFrame, trigger: int) -> None:
-        spark, seen_folder = rows.sparkSession, f"{checkpoint}/seen"
-        words = write_table(_as_words(rows), f"{seen_folder}/trigger={trigger}")
-        seen = read_or_empty(spark, seen_folder, _SEEN).where(f"trigger < {trigger}")
-        table = quality_table(spark, output)
-        table.upsert(_add_counts(table.read(before=trigger), _unseen_counts(words, seen)), trigger)
-
-    return landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count)
-
-
-def _as_words(rows: DataFrame) -> DataFrame:
-    """Per delivery and word, one bit mask per counter, and the date range."""
-    bit = "shiftleft(1L, int(row_id & 63))"
-    return rows.groupBy("batch_id", "ticker", *exprs("shiftright(row_id, 6) AS word")).agg(
-        *exprs(
-            *(f"bit_or(IF({condition}, {bit}, 0L)) AS {name}" for name, condition in _COUNTERS.items()),
-            f"min(date(bar_ts)) FILTER (WHERE {_PRICED}) AS first_date",
-            f"max(date(bar_ts)) FILTER (WHERE {_PRICED}) AS last_date",
-        )
-    )
-
-
-def _unseen_counts(words: DataFrame, seen: DataFrame) -> DataFrame:
-    """The counters of each word, less the rows seen before. Older words outside their range are not shuffled."""
-    lowest, highest = (words.agg(bound("word")).scalar() for bound in (F.min, F.max))
-    known = seen.where(F.col("word").between(lowest, highest)).groupBy("word").agg(*exprs("bit_or(n_rows) AS known"))
-    return words.join(known, "word", "left").selectExpr(
-        "batch_id",
-        "ticker",
-        *(f"bit_count({name} & ~coalesce(known, 0L)) AS {name}" for name in _COUNTERS),
-        "first_date",
-        "last_date",
-    )
-
-
-def _add_counts(before: DataFrame, additions: DataFrame) -> DataFrame:
-    """The new counts of the deliveries that have additions."""
-    return (
-        before.join(additions.select(DELIVERY), DELIVERY, "left_semi")
-        .unionByName(additions)
+    counts = (
+        landed.dropDuplicates(["row_id"])
         .groupBy("batch_id", "ticker")
         .agg(
             *exprs(
-                *(f"sum({name}) AS {name}" for name in _COUNTERS),
-                "min(first_date) AS first_date",
-                "max(last_date) AS last_date",
+                "count(*) AS n_rows",
+                f"count_if(NOT {_PRICED}) AS n_missing_close",
+                f"count_if({_PRICED} AND {missing_to_zero('volume')} = 0) AS n_no_volume",
+                f"min(IF({_PRICED}, date(bar_ts), NULL)) AS first_date",
+                f"max(IF({_PRICED}, date(bar_ts), NULL)) AS last_date",
             )
         )
     )
+
+    def save(changed: DataFrame, trigger: int) -> None:
+        with cached(changed):
+            quality_table(changed.sparkSession, output).upsert(changed, trigger)
+
+    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(save)

@@ -1,19 +1,22 @@
 """Streams under bad conditions: rows out of order, and stops between a write and its commit."""
 
+import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quantloom.operators.deliveries import REQUIRED_VENDOR_COLUMNS
 from quantloom.operators.ledger import priced_weights
 from quantloom.plans import standard, streams_sql
 from quantloom.runtime import checkpointed
 from quantloom.sources import schemas
 from quantloom.sources.keyed_table import KeyedTable
-from quantloom.sources.price_store import read_prices, replace_histories
+from quantloom.sources.price_store import read_prices
 from quantloom.streaming import deliveries, orders, quality, standings
 from quantloom.streaming.landing import catch_up, read_landing, replay
-from tests.helpers import assert_same_table, day, rows_of, sql_result, table_of
+from tests.helpers import assert_same_table, day, rows_of, snapshot, sql_result, table_of
+from tests.test_stopped_swaps import stopping_in_the_swap
 
 NEWEST_BATCH_FIRST = "row_id - 10000 * batch_id"
 
@@ -31,11 +34,8 @@ def test_an_older_delivery_never_overwrites_a_newer_one(spark, awkward_dir, tmp_
     assert_store_is_current(spark, store, awkward_dir)
 
 
-def test_a_stop_while_swapping_folders_loses_no_row_of_earlier_triggers(spark, awkward_dir, tmp_path, monkeypatch):
-    def stop_half_way(histories, folder):
-        replace_histories(histories.limit(1), folder)
-        raise InterruptedError
-
+@pytest.mark.parametrize("removed", ["half", "all"])
+def test_a_stop_while_swapping_loses_no_row_of_earlier_triggers(spark, awkward_dir, tmp_path, monkeypatch, removed):
     def land(rows):
         rows.write.mode("append").parquet(landing)
         catch_up(spark, deliveries.upsert_prices(read_landing(spark, landing, rows.schema), store, checkpoint))
@@ -43,13 +43,39 @@ def test_a_stop_while_swapping_folders_loses_no_row_of_earlier_triggers(spark, a
     landing, store, checkpoint = (str(tmp_path / name) for name in ("landing", "store", "checkpoint"))
     landed = standard.landed(spark, awkward_dir)
     land(landed.where("row_id < 1000"))
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(deliveries, "replace_histories", stop_half_way)
+    with stopping_in_the_swap(monkeypatch, removed), pytest.raises(StreamingQueryException):
         land(landed.where("row_id >= 1000"))
     land(landed.where("row_id < 10"))
     assert_store_is_current(spark, store, awkward_dir)
 
 
+def test_a_trigger_opens_only_the_folders_whose_delivery_it_continues(spark, tmp_path):
+    def land(batch_id, offset, tickers):
+        noon, names = datetime.datetime(2020, 1, 1 + offset, 12), ",".join(REQUIRED_VENDOR_COLUMNS)
+        rows = [(offset, batch_id, noon, ticker, names, noon, *[1.0] * 6) for ticker in tickers]
+        table_of(spark, schemas.VENDOR_BARS, rows).write.mode("append").parquet(landing)
+
+    def run():
+        stream = read_landing(spark, landing, spark.read.parquet(landing).schema)
+        catch_up(spark, deliveries.upsert_prices(stream, str(store), str(tmp_path / "checkpoint")))
+
+    landing, store = str(tmp_path / "landing"), tmp_path / "store"
+    continued = [*(f"{number:03d}" for number in range(210)), "", "A/B {x,y} [*] 100%=é"]
+    land(5, 0, [*continued, "UNTOUCHED", "OVERTAKEN", "KEPT"])
+    run()
+    # Corrupted on purpose, so that opening one would fail the test.
+    for part in store.glob("ticker=[UOK]*/part-*"):
+        part.write_text("not Parquet")
+    untouched = snapshot(store / "ticker=UNTOUCHED") | snapshot(store / "ticker=KEPT")
+
+    for batch_id, tickers in ((5, continued), (6, ["OVERTAKEN"]), (4, ["KEPT"])):
+        land(batch_id, 1, tickers)
+    run()
+    assert untouched.items() <= snapshot(store).items()
+    bars = read_prices(spark, str(store)).where("ticker NOT IN ('UNTOUCHED', 'KEPT')")
+    assert dict(bars.groupBy("ticker").count().collect()) == dict.fromkeys(continued, 2) | {"OVERTAKEN": 1}
+
+
 def test_rows_resent_after_a_restart_are_counted_once(spark, awkward_dir, tmp_path):
     landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "quality", "checkpoint"))
     landed = standard.landed(spark, awkward_dir)
