@@ -13,7 +13,8 @@ from quantloom.sources.keyed_table import KeyedTable
 from quantloom.sources.schemas import doubles
 from quantloom.sweeps.curves import SCORES, results
 from quantloom.sweeps.engine import sweep
-from quantloom.sweeps.requests import grid_of, validated
+from quantloom.sweeps.grid import LOOKBACKS
+from quantloom.sweeps.requests import REVERTING_SIGNALS, grid_of, validated
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +27,12 @@ def answer_requests(
     """Backtest submitted configurations on a panel of features, upsert them by ``config_id``, and return all.
 
     An invalid request gets an ``error`` in place of metrics. Requests are taken ``batch_size`` at a time and
-    each batch is committed, so a restart takes up only those that are new, changed or unfinished.
+    each batch is committed, so a restart takes up only those that are new, changed or unfinished. An answer is
+    stored with a digest of the panel, so all requests are answered again once the prices have changed.
     """
     table = KeyedTable(panel.sparkSession, output, _ANSWERS, ("config_id",))
-    terms = F.to_json(F.struct(*submitted.columns, F.lit(float(cost_bps)).alias("cost_bps")))
+    setting = F.lit(float(cost_bps)).alias("cost_bps"), F.lit(_digest(panel)).alias("panel")
+    terms = F.to_json(F.struct(*submitted.columns, *setting))
     requests = validated(submitted).withColumns({"terms": terms, "valid": F.isnull("error")})
     while True:
         pending = requests.join(table.read(), ["config_id", "terms"], "left_anti")
@@ -41,3 +44,11 @@ def answer_requests(
             log.info("Answered %d requests", len(rows))
         if len(rows) < batch_size:
             return table.read().drop("terms")
+
+
+def _digest(panel: DataFrame) -> int | None:
+    """A hash of all that a request can read from ``panel``, whatever the order of its rows."""
+    # Hashing skips nulls, so their places are hashed too.
+    names = [name for name in ("simple_ret", *LOOKBACKS, *REVERTING_SIGNALS) if name in panel.columns]
+    values = ", ".join(f"{name}, {name} IS NULL" for name in ("ticker", "date", *names))
+    return panel.selectExpr(f"bit_xor(xxhash64({values}))").first()[0]

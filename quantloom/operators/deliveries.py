@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quantloom.functions.scalars import exprs, is_number, missing_to_zero, nan_to_null
+from quantloom.functions.scalars import double, exprs, is_number, missing_to_zero, nan_to_null
 from quantloom.runtime import lookup_table
 from quantloom.sources.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
@@ -173,14 +173,15 @@ def restatements(landed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def approximate_profile(landed: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def approximate_profile(landed: DataFrame, standard_error: float = 0.01) -> DataFrame:
     """Per year, the landed rows and HyperLogLog estimates of distinct tickers and bars.
 
-    The standard error is about ``1 / sqrt(2 ** sketch_bits)``, and only the sketches are shuffled.
+    Only the sketches are shuffled. An estimate follows from its sketch's registers alone, so neither resent rows
+    nor the partitioning can change it.
     """
 
     def distinct(*columns: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(columns)}), {sketch_bits}))"
+        return f"approx_count_distinct(xxhash64({', '.join(columns)}), {double(standard_error)})"
 
     return landed.groupBy(*exprs("year(bar_ts) AS year")).agg(
         *exprs(

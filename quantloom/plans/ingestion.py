@@ -35,9 +35,9 @@ def batch_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tidy_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable delivery in the types of the price store; the rejected ones are logged."""
+    """Every usable delivery in the types of the price store; the rejected ones are saved and logged."""
     landed = standard.landed(spark, data_dir)
-    report_rejections(landed)
+    report_rejections(deliveries.rejected_deliveries(landed), scratch_folder(spark, "rejections"))
     return deliveries.tidy(landed)
 
 

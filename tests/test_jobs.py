@@ -13,6 +13,7 @@ from quantloom.jobs.macro import build_macro
 from quantloom.jobs.prices import LoadReport, load_prices, report_rejections
 from quantloom.jobs.requests import answer_requests
 from quantloom.jobs.universe import UniverseReport, build_universe
+from quantloom.operators import deliveries
 from quantloom.operators.features import all_features, features, stale_histories
 from quantloom.plans import standard
 from quantloom.runtime import checkpointed
@@ -74,8 +75,33 @@ def test_a_load_skips_what_is_stored_and_a_forced_one_replaces_only_what_it_was_
     assert {path.parent.name for path in snapshot(store).keys() ^ loaded.keys()} == {"ticker=NEW"}
 
 
-def test_rejected_deliveries_are_counted_by_reason(spark, awkward_dir):
-    assert report_rejections(read_table(spark, awkward_dir, "vendor_bars")) == {"missing_column": 4, "no_close": 4}
+def test_rejected_deliveries_are_saved_and_counted_by_reason(spark, awkward_dir, tmp_path):
+    rejected = deliveries.rejected_deliveries(read_table(spark, awkward_dir, "vendor_bars"))
+    assert report_rejections(rejected, str(tmp_path)) == {"missing_column": 4, "no_close": 4}
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(rejected)
+
+
+def test_a_load_that_falls_back_to_an_older_delivery_says_which_it_rejected(spark, tmp_path):
+    noon, names = datetime.datetime(2020, 1, 1, 12), ",".join(deliveries.REQUIRED_VENDOR_COLUMNS)
+    sent = [(1, "A", names, 1.0), (2, "A", "Date,Close", 1.0), (3, "A", names, None), (3, "UNASKED", names, None)]
+    rows = [(row_id, batch, noon, *header, noon, *[price] * 6) for row_id, (batch, *header, price) in enumerate(sent)]
+    spark.createDataFrame(rows, schemas.VENDOR_BARS).write.parquet(str(tmp_path / "landed"))
+    (tmp_path / "tickers").write_text("A\n")
+    assert load_prices(spark, *(str(tmp_path / name) for name in ("tickers", "landed", "prices", "failures"))).succeeded
+    saved = spark.read.parquet(str(tmp_path / "failures.rejected")).drop("n_rows")
+    assert rows_of(saved) == [("A", 2, "missing_column", 1), ("A", 3, "no_close", 1)]
+
+
+def test_rows_landed_twice_change_neither_estimate_of_the_delivery_profile(spark, tmp_path):
+    stamp = "timestamp_ntz '2020-01-01 00:00:00' + make_dt_interval(int(id % 300))"
+    rows = spark.range(60_000).selectExpr("string(id div 300) AS ticker", f"{stamp} AS bar_ts")
+    profiles = []
+    for files in (1, 7):
+        rows.repartition(files).write.mode("append").parquet(str(tmp_path))
+        profiles.append(deliveries.approximate_profile(spark.read.parquet(str(tmp_path))).first())
+    once, twice = profiles
+    assert (once.n_rows, twice.n_rows) == (60_000, 120_000)
+    assert once[2:] == twice[2:] == pytest.approx((200, 60_000), rel=0.05)
 
 
 def test_the_audit_reports_its_lists_in_order(spark, awkward_dir, bars):
@@ -136,6 +162,18 @@ def test_only_new_and_changed_requests_are_run_again(spark, bars, tmp_path, capl
     assert sharpes == [("a", a.sharpe), ("b", b.sharpe), ("c", pytest.approx(a.sharpe))]
 
 
+def test_requests_are_answered_again_once_a_close_is_restated(spark, bars, tmp_path):
+    def sharpe(prices):
+        request = table_of(spark, schemas.SWEEP_CONFIGS, [("a", "momentum", "long_only", "mom_63d", 1, 5, *[None] * 4)])
+        panel = checkpointed(features(prices, "simple_ret", "mom_63d"))
+        return answer_requests(panel, request, str(tmp_path)).first().sharpe
+
+    first, answered = sharpe(bars), snapshot(tmp_path)
+    assert sharpe(bars.repartition(3)) == first and snapshot(tmp_path) == answered
+    restated = F.expr("IF(ticker = 'E' AND year(date) = 2014 AND month(date) = 12, close * 2, close)")
+    assert sharpe(bars.withColumn("close", restated)) != pytest.approx(first)
+
+
 def test_a_stopped_research_run_resumes_at_its_unfinished_stage(spark, awkward_dir, bars, tmp_path, monkeypatch):
     def stop_half_way(spark, price_store, output):
         feature_store.replace_store(all_features(bars.where("ticker = 'E'")), output)
