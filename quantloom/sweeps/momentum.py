@@ -5,8 +5,7 @@ over tickers. So the panel is shuffled once, whatever the size of the grid, into
 shard of tickers. A task prices all configurations on its tile with matrix products, and Spark adds up the
 shards and chains the blocks.
 
-While a block fits a task it is a single tile, which finds its own cut-offs. Beyond that, blocks are sharded,
-and Spark ranks the rebalance dates and sends each tile the cut-offs it needs.
+Tiles rank nothing. Spark ranks each rebalance date once, and sends every tile the cut-offs it needs.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from quantloom.functions.scalars import denoised, exprs, is_number, missing_to_zero
 from quantloom.operators.cross_section import is_heavy
@@ -70,36 +69,32 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
     schedules = list(schedules_of(calendar, runs, signals))
     tiling = _Tiling.of(spark, calendar, schedules)
     routes = broadcast_daily(spark.createDataFrame(_routes(calendar, schedules, tiling)))
-    shards = int(tiling.shards.max())
-
-    def price(key: tuple[pa.Scalar], *tables: pa.Table) -> pa.Table:
-        return price_tile(schedules, cost_bps, *tiling.block_and_shard(key[0].as_py()), *tables)
-
-    tiles = (
-        panel.join(routes, "date")
-        .selectExpr(
-            "first_tile + int(pmod(xxhash64(ticker), shards)) AS tile",
-            "ticker",
-            "day",
-            f"{missing_to_zero('simple_ret')} AS ret",
-            *(f"IF(is_book_day, {denoised(name)}, NULL) AS signal_{number}" for number, name in enumerate(signals)),
-        )
-        .repartitionById(tiling.tasks, "tile")
-        .groupBy("tile")
+
+    def price(key: tuple[pa.Scalar], bars: pa.Table, cuts: pa.Table) -> pa.Table:
+        return price_tile(schedules, cost_bps, *tiling.block_and_shard(key[0].as_py()), bars, cuts)
+
+    def by_tile(rows: DataFrame, tile: str, *columns: str) -> GroupedData:
+        routed = rows.join(routes, "date").selectExpr(f"{tile} AS tile", *columns)
+        return routed.repartitionById(tiling.tasks, "tile").groupBy("tile")
+
+    tiles = by_tile(
+        panel,
+        "first_tile + int(pmod(xxhash64(ticker), shards))",
+        "ticker",
+        "day",
+        f"{missing_to_zero('simple_ret')} AS ret",
+        *(f"IF(is_book_day, {denoised(name)}, NULL) AS signal_{number}" for number, name in enumerate(signals)),
+    )
+    tile_cuts = by_tile(
+        _book_cutoffs(panel, routes, calendar, schedules, signals),
+        "explode(sequence(first_tile, first_tile + shards - 1))",
+        "signal",
+        "day AS book_day",
+        "top_pct",
+        *CUTOFFS,
     )
-    if shards > 1:
-        every_tile = "explode(sequence(first_tile, first_tile + shards - 1)) AS tile"
-        tile_cuts = (
-            _book_cutoffs(panel, calendar, schedules, signals)
-            .join(routes, "date")
-            .selectExpr(every_tile, "signal", "day AS book_day", "top_pct", *CUTOFFS)
-            .repartitionById(tiling.tasks, "tile")
-            .groupBy("tile")
-        )
-        ledgers = tiles.cogroup(tile_cuts).applyInArrow(lambda key, bars, cuts: price(key, bars, cuts), TILE_LEDGERS)
-    else:
-        ledgers = tiles.applyInArrow(lambda key, bars: price(key, bars), TILE_LEDGERS)
-    return _assemble(ledgers, shards, task_count(spark, len(runs) * len(calendar)))
+    ledgers = tiles.cogroup(tile_cuts).applyInArrow(price, TILE_LEDGERS)
+    return _assemble(ledgers, int(tiling.shards.max()), task_count(spark, len(runs) * len(calendar)))
 
 
 def _book_days(schedules: Sequence[Schedule]) -> np.ndarray:
@@ -107,13 +102,12 @@ def _book_days(schedules: Sequence[Schedule]) -> np.ndarray:
 
 
 def _book_cutoffs(
-    panel: DataFrame, calendar: Calendar, schedules: Sequence[Schedule], signals: Sequence[str]
+    panel: DataFrame, routes: DataFrame, calendar: Calendar, schedules: Sequence[Schedule], signals: Sequence[str]
 ) -> DataFrame:
     """Cut-offs per signal number, date and fraction. A date is ranked once, however many schedules use it."""
     spark, days = panel.sparkSession, _book_days(schedules)
-    dates = spark.createDataFrame(pa.table({"date": calendar.dates_of(days)}))
     scores = (
-        panel.join(broadcast_daily(dates), "date", "left_semi")
+        panel.join(routes.where("is_book_day"), "date", "left_semi")
         .selectExpr("date", f"posexplode(array({', '.join(map(denoised, signals))})) AS (signal, score)")
         .where(is_number("score"))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -112,9 +111,9 @@ class _Ledgers:
 
 
 def price_tile(
-    schedules: Sequence[Schedule], cost_bps: float, block: int, shard: int, bars: pa.Table, cuts: pa.Table | None = None
+    schedules: Sequence[Schedule], cost_bps: float, block: int, shard: int, bars: pa.Table, cuts: pa.Table
 ) -> pa.Table:
-    """The :data:`TILE_LEDGERS` rows of one tile. Unless it holds all tickers, it must be given the cut-offs."""
+    """The :data:`TILE_LEDGERS` rows of one tile, from its bars and the cut-offs of its book days."""
     days = np.arange(block * BLOCK_DAYS, min((block + 1) * BLOCK_DAYS, len(schedules[0].is_invested)))
     ledgers = [_Ledgers(schedule, days) for schedule in schedules]
 
@@ -123,11 +122,8 @@ def price_tile(
     fractions = np.unique(np.concatenate([schedule.picks.fractions for schedule in schedules]))
     signals = [name for name in bars.column_names if name.startswith("signal_")]
     limits = np.full((len(signals), len(slots), len(fractions), len(CUTOFFS)), np.nan)
-    if cuts is None:
-        _find_cutoffs(bars.select(signals), slots.searchsorted(bars["day"]), fractions, limits)
-    else:
-        cells = cuts["signal"], slots.searchsorted(cuts["book_day"]), fractions.searchsorted(cuts["top_pct"])
-        limits[cells] = np.column_stack([cuts[name] for name in CUTOFFS])
+    cells = cuts["signal"].to_numpy(), slots.searchsorted(cuts["book_day"]), fractions.searchsorted(cuts["top_pct"])
+    limits[cells] = np.column_stack([cuts[name] for name in CUTOFFS])
 
     def cutoffs_of(picks: Picks, book_days: int | np.ndarray) -> np.ndarray:
         return limits[picks.signal, slots.searchsorted(book_days)].take(fractions.searchsorted(picks.fractions), -2)
@@ -149,38 +145,18 @@ def price_tile(
     return rows
 
 
-def _find_cutoffs(signals: pa.Table, slot_of_row: np.ndarray, fractions: np.ndarray, limits: np.ndarray) -> None:
-    """Fill ``limits`` by the rule of :func:`quantloom.operators.momentum.cutoffs`."""
-    exact = [Fraction(repr(fraction)).as_integer_ratio() for fraction in fractions.tolist()]
-    for column, signal_limits in zip(signals.columns, limits):
-        scores = column.to_numpy()
-        scored = np.flatnonzero(~np.isnan(scores))
-        for slot, rows in _groups(slot_of_row[scored]):
-            ranked, size = np.sort(scores[scored[rows]]), len(rows)
-            depth = np.array([numerator * (size - 1) // denominator for numerator, denominator in exact])
-            long_from, short_to = ranked[-1 - depth], ranked[depth]
-            n_long, n_short = size - ranked.searchsorted(long_from), ranked.searchsorted(short_to, "right")
-            signal_limits[slot] = np.column_stack([np.full_like(depth, size), long_from, n_long, short_to, n_short])
-
-
 def _matrices(bars: pa.Table, slots: np.ndarray, columns: Sequence[str]) -> Iterator[np.ndarray]:
     """``columns`` by slots by tickers, for a bounded number of tickers at a time; NaN where there is no bar."""
     tickers = pc.dictionary_encode(bars["ticker"].combine_chunks()).indices.to_numpy()
     batch, position = np.divmod(tickers, TICKERS_PER_MATRIX)
     slot = slots.searchsorted(bars["day"])
     values = np.stack([bars[name].to_numpy() for name in columns])
-    for _, rows in _groups(batch):
+    for rows in np.split(np.argsort(batch, kind="stable"), np.bincount(batch).cumsum())[:-1]:
         matrices = np.full((len(columns), len(slots), position[rows].max() + 1), np.nan)
         matrices[:, slot[rows], position[rows]] = values[:, rows]
         yield matrices
 
 
-def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each small whole number in ``labels``, with the positions at which it occurs."""
-    positions = np.split(np.argsort(labels, kind="stable"), np.bincount(labels).cumsum()[:-1])
-    return ((label, rows) for label, rows in enumerate(positions) if len(rows))
-
-
 def _weights(scores: np.ndarray, cutoffs: np.ndarray, shorts: Sequence[bool]) -> np.ndarray:
     """One book as runs by tickers. NaN cut-offs, as for "no book", select nobody."""
     _, long_from, n_long, short_to, n_short = cutoffs.T[:, :, None]

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from quantloom.operators.momentum import SIDES, Momentum
+from quantloom.operators.momentum import CUTOFFS, SIDES, Momentum
 from quantloom.sweeps import tiles
 from quantloom.sweeps.calendar import Calendar
 
@@ -49,17 +49,29 @@ def daily_weights(scores: np.ndarray, strategy: Momentum) -> np.ndarray:
     return weights
 
 
+def cutoffs_by_hand(scores: np.ndarray, top_pct: float) -> pa.Table:
+    rows = []
+    for day in np.flatnonzero(~np.isnan(scores).all(axis=1)):
+        known = np.sort(scores[day][~np.isnan(scores[day])])
+        depth = math.floor(Fraction(str(top_pct)) * (len(known) - 1))
+        long_from, short_to = known[-1 - depth], known[depth]
+        rows.append((0, day, top_pct, len(known), long_from, sum(known >= long_from), short_to, sum(known <= short_to)))
+    signal, *others = np.array(rows).reshape(-1, 3 + len(CUTOFFS)).T
+    return pa.table([signal.astype(int), *others], ["signal", "book_day", "top_pct", *CUTOFFS])
+
+
 def priced_in_tiles(scores: np.ndarray, returns: np.ndarray, strategy: Momentum) -> dict[str, list]:
     days = np.arange(len(scores))
     calendar = Calendar(days, np.full_like(days, scores.shape[1]), {"score": (~np.isnan(scores)).sum(axis=1)})
     (schedule,) = tiles.schedules_of(calendar, {0: strategy}, ["score"])
     day, ticker = np.indices(scores.shape).reshape(2, -1)
     bars = pa.table({"ticker": ticker, "day": day, "ret": returns.ravel(), "signal_0": scores.ravel()})
-    blocks = []
+    cuts, blocks = cutoffs_by_hand(scores, strategy.top_pct), []
     with patch.object(tiles, "BLOCK_DAYS", BLOCK_DAYS):
         for block, start in enumerate(days[::BLOCK_DAYS]):
-            needed = (day // BLOCK_DAYS == block) | (day == schedule.latest_book(start - 1))
-            blocks.append(tiles.price_tile([schedule], 5.0, block, 0, bars.filter(needed)))
+            needed = [*range(start, start + BLOCK_DAYS), schedule.latest_book(start - 1)]
+            tile = bars.filter(np.isin(day, needed)), cuts.filter(np.isin(cuts["book_day"], needed))
+            blocks.append(tiles.price_tile([schedule], 5.0, block, 0, *tile))
     return pa.concat_tables(blocks).to_pydict()
 
 
