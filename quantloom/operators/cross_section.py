@@ -44,7 +44,7 @@ def standings(rows: DataFrame, keys: Sequence[str], value: str, split: bool | No
     """
     values = rows.selectExpr(*keys, f"{value} AS value")
     if has_heavy_group(rows, keys) if split is None else split:
-        return _standings_by_range(values, keys)
+        return _standings_by_range(values, keys).drop("nulls")
     group = f"PARTITION BY {', '.join(keys)} ORDER BY value"
     return values.selectExpr(
         "*",
@@ -57,39 +57,65 @@ def standings(rows: DataFrame, keys: Sequence[str], value: str, split: bool | No
 def _standings_by_range(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count within ranges of distinct values, then add what lies in a group's lower ranges.
 
-    Ties collapse before the first shuffle. The ranges come from a sample, so the checkpoint is what keeps
-    them the same for both readers and after the loss of an executor.
+    Ties collapse before the first shuffle, whose output also serves the sample, so ``values`` is computed once.
     """
-    ranges = checkpointed(
-        values.groupBy(*keys, "value")
-        .agg(*exprs("count(*) AS ties"))
-        .repartitionByRange(*keys, "value")
-        .selectExpr("*", "spark_partition_id() AS range_no")
-    )
     group = f"PARTITION BY {', '.join(keys)}"
+    ranges = _in_ranges(values.groupBy(*keys, "value").agg(*exprs("count(*) AS ties")), *keys, "value")
     offsets = (
         ranges.groupBy(*keys, "range_no")
-        .agg(*exprs("sum(ties) AS held"))
-        .selectExpr(
-            *keys,
-            "range_no",
-            f"sum(held) OVER ({group} ORDER BY range_no) - held AS earlier",
-            f"sum(held) OVER ({group}) AS size",
-        )
+        .agg(*exprs("sum(ties) AS held", "sum(IF(value IS NULL, ties, 0)) AS nulls"))
+        .selectExpr(*keys, "range_no", *_range_offsets(group), f"sum(nulls) OVER ({group}) AS nulls")
     )
     return (
         ranges.selectExpr("*", f"sum(ties) OVER ({group}, range_no ORDER BY value ROWS UNBOUNDED PRECEDING) AS local")
         .join(offsets, [*keys, "range_no"])
-        .selectExpr(*keys, "value", "earlier + local - ties AS below", "earlier + local AS upto", "size")
+        .selectExpr(*keys, "value", "earlier + local - ties AS below", "earlier + local AS upto", "size", "nulls")
     )
 
 
+def _ranks_by_range(values: DataFrame, keys: Sequence[str], tiebreak: Sequence[str]) -> DataFrame:
+    """``values`` with each row's percent ``rank``. Here even equal values are dealt over several ranges.
+
+    A range's lowest value may thus continue from earlier ranges, and what it has there does not count as below it.
+    """
+    group = f"PARTITION BY {', '.join(keys)}"
+    ranges = _in_ranges(values, *keys, "value", *tiebreak)
+    counted = ranges.selectExpr("*", f"bigint(rank() OVER ({group}, range_no ORDER BY value)) - 1 AS local")
+    previous = f"OVER ({group} ORDER BY range_no)"
+    offsets = (
+        ranges.groupBy(*keys, "range_no", "value")
+        .count()
+        .groupBy(*keys, "range_no")
+        .agg(*exprs("sum(count) AS held", "min(struct(value)) AS lowest", "max(struct(value, count)) AS top"))
+        .selectExpr("*", f"sum(top.count) OVER ({group}, top.value ORDER BY range_no) AS run")
+        .selectExpr(
+            *keys,
+            "range_no",
+            *_range_offsets(group),
+            f"IF(lag(top.value) {previous} = lowest.value, lag(run) {previous}, 0) AS continued",
+        )
+    )
+    below = "earlier + IF(local = 0, -continued, local)"
+    ranked = counted.join(offsets, [*keys, "range_no"])
+    return ranked.selectExpr(*values.columns, f"({below}) / greatest(size - 1, 1) AS rank")
+
+
+def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Ranges come from a sample, so a checkpoint keeps them the same for all readers and after a lost executor."""
+    return checkpointed(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_no"))
+
+
+def _range_offsets(group: str) -> tuple[str, str]:
+    return f"sum(held) OVER ({group} ORDER BY range_no) - held AS earlier", f"sum(held) OVER ({group}) AS size"
+
+
 def with_percent_ranks(
     rows: DataFrame, ranks: Mapping[str, str], keys: Sequence[str] = ("date",), split: bool | None = None
 ) -> DataFrame:
     """Add a column per entry of ``ranks``: the share of the group's other rows with a lower value.
 
-    Rows with a null value count as the lowest, but have no rank themselves.
+    A group has one row per ``ticker``. Rows with a null value count as the lowest, but have no rank themselves.
+    When groups are split, ``rows`` is computed once, only its ranked values are sorted, and it is joined once.
     """
     if not (has_heavy_group(rows, keys) if split is None else split):
         group = f"PARTITION BY {', '.join(keys)}"
@@ -100,27 +126,29 @@ def with_percent_ranks(
                 for name, value in ranks.items()
             ),
         )
-    ranked = rows
-    for name, value in ranks.items():
-        lookup = standings(rows, keys, value, split=True).selectExpr(
-            *keys, "value AS _ranked", f"below / greatest(size - 1, 1) AS {name}"
-        )
-        ranked = ranked.withColumn("_ranked", F.expr(value)).join(lookup, [*keys, "_ranked"], "left")
-    return ranked.select(*rows.columns, *ranks)
+    rows = checkpointed(rows)
+    values = rows.selectExpr(*keys, "ticker", f"posexplode(array({', '.join(ranks.values())})) AS (ranking, value)")
+    side_by_side = (
+        _ranks_by_range(values, [*keys, "ranking"], ["ticker"])
+        .where("value IS NOT NULL")
+        .groupBy(*keys, "ticker")
+        .agg(*exprs(*(f"max(rank) FILTER (WHERE ranking = {number}) AS {name}" for number, name in enumerate(ranks))))
+    )
+    return rows.join(side_by_side, [*keys, "ticker"], "left").select(*rows.columns, *ranks)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, split: bool | None = None) -> DataFrame:
     """Per group: ``n_rows``, and ``n_values``, the exact ``median`` and the ``maximum`` of its non-null values."""
-    totals = ("count(*) AS n_rows", f"count({value}) AS n_values", f"max({value}) AS maximum")
     if not (has_heavy_group(rows, keys) if split is None else split):
+        totals = "count(*) AS n_rows", f"count({value}) AS n_values", f"max({value}) AS maximum"
         return rows.groupBy(*keys).agg(*exprs(*totals, f"median({value}) AS median"))
-    middles = (
-        standings(rows.where(f"{value} IS NOT NULL"), keys, value, split=True)
-        .where("2 * below <= size AND size <= 2 * upto")
+    middle = "FILTER (WHERE size + nulls BETWEEN 2 * below AND 2 * upto)"
+    totals = "max(size) AS n_rows", "max(size - nulls) AS n_values", "max(value) AS maximum"
+    return (
+        _standings_by_range(rows.selectExpr(*keys, f"{value} AS value"), keys)
         .groupBy(*keys)
-        .agg(*exprs("(min(value) + max(value)) / 2 AS median"))
+        .agg(*exprs(*totals, f"(min(value) {middle} + max(value) {middle}) / 2 AS median"))
     )
-    return rows.groupBy(*keys).agg(*exprs(*totals)).join(middles, list(keys), "left")
 
 
 def with_zscore(panel: DataFrame, value: str, scope: Scope = "pooled", name: str = "z") -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from quantloom.functions.scalars import double, exprs, unit_bin
 from quantloom.operators.cross_section import medians
+from quantloom.operators.joins import lookup_join
 from quantloom.operators.metrics import moments
 from quantloom.operators.reporting import beside
-from quantloom.runtime import broadcast_daily, lookup_table
+from quantloom.runtime import broadcast_daily, checkpointed
 
 
 def coverage_by_year(bars: DataFrame) -> DataFrame:
@@ -29,17 +30,14 @@ def coverage_by_year(bars: DataFrame) -> DataFrame:
 
 def sector_dollar_volume(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Per sector, the value traded on an average one of its dates. Unlisted tickers have a null sector."""
-    return (
-        bars.join(lookup_table(universe), "ticker", "left")
-        .groupBy("sector")
-        .agg(
-            *exprs(
-                "count(DISTINCT ticker) AS n_tickers",
-                "count(DISTINCT date) AS n_dates",
-                "sum(close * volume) / count(DISTINCT date) AS avg_dollar_volume",
-            )
-        )
+    traded = checkpointed(bars.select("ticker").distinct().join(universe, "ticker", "left"))
+    daily = (
+        lookup_join(bars, traded, ["ticker"], "date")
+        .groupBy("sector", "date")
+        .agg(*exprs("sum(close * volume) AS dollar_volume"))
     )
+    totals = "count(ticker) AS n_tickers", "count(date) AS n_dates", "avg(dollar_volume) AS avg_dollar_volume"
+    return daily.unionByName(traded, allowMissingColumns=True).groupBy("sector").agg(*exprs(*totals))
 
 
 def return_moments(features: DataFrame) -> DataFrame:

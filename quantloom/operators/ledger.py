@@ -8,15 +8,18 @@ portfolio spreads over the cluster like many small ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quantloom.functions.ratios import BASIS_POINTS
 from quantloom.functions.scalars import double, exprs, missing_to_zero, nan_to_null
 from quantloom.functions.windows import by_date
+from quantloom.operators.joins import lookup_join
 from quantloom.operators.metrics import performance, with_equity
 from quantloom.operators.reporting import beside
-from quantloom.runtime import lookup_table, task_count
+from quantloom.runtime import broadcast_daily, checkpointed, concurrently, task_count
 
 DEFAULT_COST_BPS = 5.0
 STARTING_CAPITAL = 1_000_000.0
@@ -32,8 +35,9 @@ def first_submissions(submitted: DataFrame, keys: Sequence[str] = PORTFOLIO) ->
 
 def with_is_priced(weights: DataFrame, market: DataFrame) -> DataFrame:
     """Flag the weights whose ticker has any row in ``market``; a backtest ignores the others."""
-    priced = lookup_table(market.selectExpr("ticker", "true AS is_priced").distinct())
-    return weights.join(priced, "ticker", "left").selectExpr(*weights.columns, "is_priced IS NOT NULL AS is_priced")
+    priced = market.selectExpr("ticker", "true AS is_priced").distinct()
+    flagged = lookup_join(weights, priced, ["ticker"], F.struct(*weights.columns), "left")
+    return flagged.selectExpr(*weights.columns, "is_priced IS NOT NULL AS is_priced")
 
 
 def priced_weights(weights: DataFrame, market: DataFrame) -> DataFrame:
@@ -70,15 +74,19 @@ def moves(weights: DataFrame, calendar: DataFrame, keys: Sequence[str] = PORTFOL
 
     Each weight is booked on its own date and on the calendar's next, which makes exits visible although they
     have no row. The calendar may be one per portfolio or a single one; nothing is traded on its first date.
+    ``weights`` may be read twice, so it should be stored or checkpointed.
     """
     bookings = (
         "struct(date, 0D AS held, weight, is_first), "
         "struct(next_date AS date, weight AS held, 0D AS weight, false AS is_first)"
     )
+    known = weights.selectExpr(*keys, "date", "ticker", f"{missing_to_zero('weight')} AS weight")
+    if keys and set(keys) <= set(calendar.columns):
+        dated = lookup_join(known, calendar, [*keys, "date"], "ticker", "left")
+    else:
+        dated = known.join(broadcast_daily(calendar), "date", "left")
     return (
-        weights.selectExpr(*keys, "date", "ticker", f"{missing_to_zero('weight')} AS weight")
-        .join(calendar, [name for name in (*keys, "date") if name in calendar.columns], "left")
-        .selectExpr(*keys, "ticker", f"inline(array({bookings}))")
+        dated.selectExpr(*keys, "ticker", f"inline(array({bookings}))")
         .where("date IS NOT NULL")
         .groupBy(*keys, "ticker", "date")
         .agg(
@@ -100,7 +108,7 @@ def marked(position_moves: DataFrame, market: DataFrame) -> DataFrame:
 
 def portfolio_moves(weights: DataFrame, market: DataFrame, keys: Sequence[str] = PORTFOLIO) -> DataFrame:
     """The marked moves behind :func:`backtest`."""
-    return marked(moves(priced_weights(weights, market), union_calendar(weights, market, keys), keys), market)
+    return _moves_and_outline(weights, market, keys)[0]
 
 
 def daily_totals(marked_moves: DataFrame, keys: Sequence[str] = PORTFOLIO) -> DataFrame:
@@ -130,8 +138,8 @@ def backtest(
     ``weights`` has one row per portfolio, date and ticker, and ``market`` a ``simple_ret`` per ticker and date.
     Every date of the portfolio or the market gets a row; the first has no return and an equity of 1.
     """
-    totals = daily_totals(portfolio_moves(weights, market, keys), keys)
-    return with_equity(with_costs(with_idle_dates(totals, market, keys), cost_bps), keys)
+    marked_moves, outline = _moves_and_outline(weights, market, keys)
+    return with_equity(with_costs(with_idle_dates(daily_totals(marked_moves, keys), outline, keys), cost_bps), keys)
 
 
 def equal_weight_benchmark(market: DataFrame) -> DataFrame:
@@ -155,6 +163,7 @@ def average_turnover(weights: DataFrame, keys: Sequence[str] = PORTFOLIO) -> Dat
 
     The first entry and the last exit are free, so this is not the mean of a ledger's turnover.
     """
+    weights = checkpointed(weights.select(*keys, "date", "ticker", "weight"))
     return (
         moves(weights, own_calendar(weights, keys), keys)
         .groupBy(*keys)
@@ -184,16 +193,26 @@ def sector_attribution(
     marked_moves: DataFrame, universe: DataFrame, keys: Sequence[str] = PORTFOLIO, cost_bps: float = DEFAULT_COST_BPS
 ) -> DataFrame:
     """Each portfolio's summed ``gross_ret``, ``turnover`` and ``cost`` by sector; unlisted tickers have none."""
+    held = marked_moves.where("held != 0 OR weight != 0").groupBy(*keys, "ticker")
+    by_ticker = checkpointed(held.agg(*exprs("sum(earned) AS earned", "sum(traded) AS traded")))
     totals = (
-        marked_moves.where("held != 0 OR weight != 0")
-        .groupBy(*keys, "ticker")
-        .agg(*exprs("sum(earned) AS earned", "sum(traded) AS traded"))
-        .join(lookup_table(universe), "ticker", "left")
+        lookup_join(by_ticker, universe, ["ticker"], F.struct(*keys), "left")
         .groupBy(*keys, "sector")
         .agg(*exprs("sum(earned) AS gross_ret", "sum(traded) AS turnover"))
     )
     return with_costs(totals, cost_bps).drop("net_ret")
 
 
+def _moves_and_outline(weights: DataFrame, market: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The marked moves, and the market's distinct tickers and distinct dates, each beside a null.
+
+    The weights are computed once, and the market once for that outline and once for its returns.
+    """
+    outline = market.selectExpr("stack(2, ticker, NULL, NULL, date) AS (ticker, date)").distinct()
+    weights, outline = concurrently(market.sparkSession, *(partial(checkpointed, each) for each in (weights, outline)))
+    calendar = union_calendar(weights, outline, keys)
+    return marked(moves(priced_weights(weights, outline), calendar, keys), market), outline
+
+
 def _dates_of(market: DataFrame) -> DataFrame:
     return market.select("date").distinct().selectExpr("sort_array(collect_list(date)) AS dates")

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from quantloom.operators.features import all_features, features
+from quantloom.operators import cross_section
+from quantloom.operators.features import RANKED_FEATURES, all_features, features, with_ranks
 from quantloom.plans import standard
 from quantloom.plans.catalog import QUERIES
 from quantloom.runtime import checkpointed, default_settings
 from quantloom.sources import feature_store
 from quantloom.sweeps.engine import sweep
 from quantloom.sweeps.grid import LOOKBACKS, extended_grid
+from tests.helpers import rows_of
 
 
 @pytest.fixture
@@ -23,6 +25,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans(spark, plan_of, monkeypatch):
+    """The plans of all that the test has checkpointed, followed by that of the given frame."""
+    frames, frame_type = [], type(spark.range(0))
+
+    def checkpoint(frame, original=frame_type.checkpoint):
+        frames.append(frame.select("*"))
+        return original(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint)
+    return lambda last: [plan_of(frame) for frame in (*frames, last)]
+
+
 def count(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -56,9 +71,53 @@ def test_every_join_has_keys(spark, awkward_dir, plan_of, name):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_a_momentum_sweep_shuffles_the_panel_once_and_its_ledgers_once(spark, awkward_dir, plan_of):
+def test_a_momentum_sweep_has_four_shuffles_whatever_its_grid(spark, awkward_dir, plan_of):
+    """The panel into tiles, the signals of rebalance dates by date, their cut-offs into tiles, and the ledgers."""
     panel = checkpointed(features(standard.bars(spark, awkward_dir), "simple_ret", *LOOKBACKS))
-    assert count("Exchange", plan_of(sweep(panel, extended_grid()))) == 2
+    for grid in (extended_grid(), {"one": standard.LONG_SHORT_MOMENTUM}):
+        assert count("Exchange", plan_of(sweep(panel, grid))) == 4
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_heavy_dates_roll_their_features_once_and_join_the_wide_rows_once(spark, awkward_dir, all_plans):
+    rolled = features(standard.bars(spark, awkward_dir), *RANKED_FEATURES, "rsi_14")
+    ranked = with_ranks(rolled, split=True)
+    plans = all_plans(ranked)
+    assert sum(count("Scan parquet", plan) for plan in plans) == 1
+    assert len(re.findall(r"\) Exchange\nInput .*rsi_14", plans[-1])) == 1
+
+
+@pytest.mark.parametrize("value", ["double(NULL)", "1D"])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_date_of_equal_values_is_ranked_by_several_tasks(spark, monkeypatch, value):
+    def noting(frame):
+        made.append(checkpointed(frame))
+        return made[-1]
+
+    made = []
+    monkeypatch.setattr(cross_section, "checkpointed", noting)
+    level = spark.range(2000).selectExpr("string(id) AS ticker", "DATE '2020-01-01' AS date", f"{value} AS score")
+    ranked = cross_section.with_percent_ranks(level, {"rank": "score"}).selectExpr("*", "spark_partition_id() AS task")
+    assert rows_of(ranked.groupBy("rank").count()) == [(0.0 if value == "1D" else None, 2000)]
+    for frame, place in ((made[-1], "range_no"), (ranked, "task")):
+        assert max(size for _, size in frame.groupBy(place).count().collect()) < 1000
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_heavy_medians_compute_their_input_once(spark, awkward_dir, all_plans):
+    plans = all_plans(QUERIES["trade_participation"](spark, awkward_dir))
+    assert any("rangepartitioning" in plan for plan in plans)
+    assert sum("_adv#" in plan.replace("n_without_adv#", "") for plan in plans) == 1
+
+
+def test_a_portfolio_backtest_scans_the_weights_once_and_the_bars_twice(spark, awkward_dir, all_plans):
+    plans = "".join(all_plans(QUERIES["portfolio_backtest"](spark, awkward_dir)))
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", plans)
+    assert sorted(scanned) == ["daily_bars", "daily_bars", "target_weights"]
+
+
+def test_sector_volumes_copy_no_bar(spark, awkward_dir, all_plans):
+    assert not any(count("Expand", plan) for plan in all_plans(QUERIES["sector_dollar_volume"](spark, awkward_dir)))
 
 
 def test_reading_some_years_opens_no_file_of_the_others(spark, awkward_dir, tmp_path):

@@ -17,7 +17,14 @@ STATEMENTS = {
 END_TO_END = ("bar_reload", "feature_store_build", "portfolio_backtest", "baseline_sweep", "walk_forward_years")
 
 # These plan their work differently once the data outgrows a task.
-SIZE_DEPENDENT = ("wilder_rsi", "mean_reversion_trades", "side_sweep", "cost_sensitivity", "trade_participation")
+SIZE_DEPENDENT = (
+    "wilder_rsi",
+    "mean_reversion_trades",
+    "side_sweep",
+    "cost_sensitivity",
+    "trade_participation",
+    "portfolio_backtest",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
