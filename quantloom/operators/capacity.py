@@ -6,11 +6,12 @@ A trade's *participation* is its value as a share of the ticker's average daily
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +20,18 @@ from quantloom.functions.scalars import INFINITY, double, exprs
 from quantloom.operators.cross_section import medians
 from quantloom.operators.ledger import marked, moves, own_calendar
 from quantloom.operators.metrics import performance
-from quantloom.runtime import broadcast_daily, checkpointed
+from quantloom.runtime import broadcast_daily, checkpointed, concurrently
 
 FUND_SIZES = (1e6, 1e7, 1e8, 1e9)
 
 # Trades are pooled in bins about 1% wide; the range of a double bounds their number.
 _BINS_PER_DOUBLING = 64
+# A compounding fund refines its pools until they are exact, so coarser ones will do.
+_WALK_BINS_PER_DOUBLING = 8
+_FUND_PATH = (
+    "aum double, date date, earned double, turnover double, opening double, cost double, capital double, "
+    "is_settled boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -57,8 +64,7 @@ DEFAULT_IMPACT = Impact()
 
 def strategy_moves(weights: DataFrame, market: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The marked moves of weights that were derived from ``market``, and so keep to its dates and tickers."""
-    calendar = broadcast_daily(own_calendar(market))
-    return marked(moves(weights, calendar, keys), market).select(*keys, "date", "earned", "traded", "adv")
+    return marked(moves(weights, own_calendar(market), keys), market).select(*keys, "date", "earned", "traded", "adv")
 
 
 def with_every_date(marked_moves: DataFrame, market: DataFrame) -> DataFrame:
@@ -108,52 +114,58 @@ def compounding_fund(
     Each day's cost depends on the capital that all earlier days left, so the days must be walked in order,
     and there are too many trades to walk them in one task. But trades that are all below the cap, or all at
     it, can be pooled without error. So they are pooled by the fund size at which they reach the cap, and the
-    walk notes whether its capital ever fell inside a pool. If it did, the next pass pools more finely around
-    that path. Each pass settles at least the earliest such date, and two usually settle all.
+    walk notes whether its capital ever fell inside a pool. The dates before that are settled, and the next pass
+    resumes there with pools that are finest around the path found. Each pass settles at least one more date, and
+    two or three usually settle all.
     """
-    sized = at_sizes(days, sizes).selectExpr("aum", "date", "earned", "traded", f"{impact.saturation} AS saturation")
-    guided = sized.withColumn("opening", F.lit(0.0))
-    while True:
-        pools = guided.groupBy(
-            "aum",
-            "date",
-            *exprs(
-                "signum(saturation - opening) AS side",
-                f"floor({_BINS_PER_DOUBLING} * log2(abs(saturation - opening))) AS distance",
-            ),
-        ).agg(
-            *exprs(
-                "sum(earned) AS earned",
-                "sum(traded) AS traded",
-                f"coalesce(sum(traded / saturation), {INFINITY}) AS slope",
-                "min(saturation) AS lowest",
-                "max(saturation) AS highest",
-            )
-        )
-        path = checkpointed(
-            pools.groupBy("aum").applyInPandas(
-                lambda fund: _walk_fund(fund, impact),
-                "aum double, date date, opening double, cost double, capital double, is_exact boolean",
+    trades = days.where("traded > 0").selectExpr("date", "traded", f"{impact.saturation} AS saturation")
+    totals = days.groupBy("date").agg(*exprs("sum(earned) AS earned", "sum(traded) AS turnover"))
+    trades, totals = concurrently(days.sparkSession, *(partial(checkpointed, each) for each in (trades, totals)))
+
+    settled, pending = [], at_sizes(totals, sizes).withColumn("opening", F.col("aum"))
+    while not settled or not pending.isEmpty():
+        dated = pending.join(_pools(trades, pending), ["aum", "date"], "left")
+        in_order = dated.repartition(len(sizes), "aum").sortWithinPartitions("aum", "date")
+        path = checkpointed(in_order.mapInArrow(partial(_walk_funds, impact), _FUND_PATH))
+        settled.append(path.where("is_settled").select("aum", "date", "cost", "capital"))
+        pending = path.where("NOT is_settled").select(pending.columns)
+    return reduce(DataFrame.union, settled)
+
+
+def _pools(trades: DataFrame, guesses: DataFrame) -> DataFrame:
+    """Per fund and date of ``guesses``, its trades pooled by how far their saturation lies from the ``opening``."""
+    gap = "saturation - opening"
+    return (
+        trades.join(broadcast_daily(guesses.select("aum", "date", "opening")), "date")
+        .groupBy("aum", "date", *exprs(f"signum({gap})", f"floor({_WALK_BINS_PER_DOUBLING} * log2(abs({gap})))"))
+        .agg(
+            F.expr(
+                f"array(sum(traded), coalesce(sum(traded / saturation), {INFINITY}), "
+                "coalesce(min(saturation), 0D), coalesce(max(saturation), 0D)) AS pool"
             )
         )
-        if path.where("NOT is_exact").isEmpty():
-            return path.select("aum", "date", "cost", "capital")
-        guided = sized.join(broadcast_daily(path.select("aum", "date", "opening")), ["aum", "date"])
-
-
-def _walk_fund(pools: pd.DataFrame, impact: Impact) -> pd.DataFrame:
-    earned, traded, slope, lowest, highest = pools[["earned", "traded", "slope", "lowest", "highest"]].to_numpy().T
-    aum = capital = pools["aum"].iloc[0]
-    days = []
-    for date, rows in sorted(pools.groupby("date").indices.items()):
-        opening, cost = capital, 0.0
-        if opening > 0:
-            impacted = np.minimum(traded[rows], opening * slope[rows]).sum()
-            cost = impact.base_rate * traded[rows].sum() + impact.capped_rate * impacted
-            capital = max(opening * (1 + earned[rows].sum() - cost), 0.0)
-        inside_a_pool = ((lowest[rows] < opening) & (opening < highest[rows])).any()
-        days.append((aum, date, opening, cost, capital, not inside_a_pool))
-    return pd.DataFrame(days, columns=["aum", "date", "opening", "cost", "capital", "is_exact"])
+        .groupBy("aum", "date")
+        .agg(*exprs("flatten(collect_list(pool)) AS pools"))
+    )
+
+
+def _walk_funds(impact: Impact, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry each fund's capital through its dates, from the ``opening`` of the first."""
+    fund = None
+    for batch in batches:
+        days = batch.drop_columns("pools").to_pylist()
+        for day, pools in zip(days, batch["pools"].fill_null([])):
+            if day["aum"] != fund:
+                fund, capital, is_settled = day["aum"], day["opening"], True
+            traded, slope, lowest, highest = pools.values.to_numpy().reshape(-1, 4).T
+            opening, cost = capital, 0.0
+            if opening > 0:
+                impacted = np.minimum(traded, opening * slope).sum().item()
+                cost = impact.base_rate * day["turnover"] + impact.capped_rate * impacted
+                capital = max(opening * (1 + day["earned"] - cost), 0.0)
+            is_settled = is_settled and not ((lowest < opening) & (opening < highest)).any()
+            day.update(opening=opening, cost=cost, capital=capital, is_settled=is_settled)
+        yield pa.RecordBatch.from_pylist(days)
 
 
 def capacity_ceiling(
