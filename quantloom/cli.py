@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from quantloom.functions.ratios import TRADING_DAYS
 from quantloom.jobs import audit, features, macro, prices, research, sweeps, universe, validation
 from quantloom.jobs.requests import answer_requests
 from quantloom.operators import frictions, ledger, walk_forward
@@ -47,9 +48,12 @@ def sweep(
     momentum: Axes = BASELINE_MOMENTUM_AXES,
     mean_reversion: Axes = BASELINE_REVERSION_AXES,
     cost_bps: float = DEFAULT_COST_BPS,
+    risk_free: float = 0.0,
+    periods: int = TRADING_DAYS,
 ) -> None:
     """Backtest a grid on the feature store. Axes are JSON objects of lists; {} leaves a strategy out."""
-    sweeps.baseline_sweep(read_features(spark, features), output, momentum, mean_reversion, cost_bps)
+    panel = read_features(spark, features)
+    sweeps.baseline_sweep(panel, output, momentum, mean_reversion, cost_bps, risk_free, periods)
 
 
 def requests(spark: SparkSession, features: str, configs: str, output: str, cost_bps: float = DEFAULT_COST_BPS) -> None:
@@ -73,6 +77,12 @@ def validate(
     write_results(frictions.friction_ladder(chained), f"{output}/frictions", "layer")
 
 
+def check_claims(spark: SparkSession, returns: str, output: str, sharpe: list[float], trials: int = 0) -> None:
+    """Save how credible some annual Sharpe ratios are on each trial's record. Trials default to its study's size."""
+    records = spark.read.schema(schemas.TRIAL_RETURNS).parquet(returns)
+    write_table(validation.check_sharpe_claims(records, sharpe, trials or None), output)
+
+
 def capacity(
     spark: SparkSession, features: str, output: str, side: str, lookback_col: str, top_pct: float, rebalance_days: int
 ) -> None:
@@ -136,6 +146,7 @@ COMMANDS: dict[str, Callable] = {
     "sweep": sweep,
     "requests": requests,
     "validate": validate,
+    "check-claims": check_claims,
     "capacity": capacity,
     "research": research.run_research,
     "query": query,
@@ -150,6 +161,7 @@ _OPTION_KINDS = {
     "str": {},
     "int": {"type": int},
     "float": {"type": float},
+    "list[float]": {"type": float, "nargs": "+"},
     "bool": {"action": "store_true"},
     "datetime.date": {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Axes": {"type": json.loads, "metavar": "JSON"},

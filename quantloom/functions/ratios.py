@@ -5,7 +5,7 @@ NaN means that a ratio is undefined and infinity that the series bore no risk; n
 
 from __future__ import annotations
 
-from quantloom.functions.scalars import INFINITY, NAN, double, normal_cdf, normal_quantile
+from quantloom.functions.scalars import INFINITY, NAN, double, normal_quantile
 
 TRADING_DAYS = 252
 BASIS_POINTS = 10_000
@@ -52,21 +52,17 @@ def best_by_luck(trials: str) -> str:
     )
 
 
-def deflated_probability(
-    count: str, mean: str, deviation: str, skewness: str, kurtosis: str, hurdle: str, periods: int = TRADING_DAYS
-) -> str:
-    """The probability that the true annual Sharpe ratio exceeds ``hurdle``, given skew and fat tails.
+def ratio_variance(ratio: str, count: str, deviation: str, skewness: str, kurtosis: str) -> str:
+    """``count - 1`` times the variance of a measured Sharpe ``ratio`` per period, given skew and fat tails.
 
     ``skewness`` and ``kurtosis`` are Spark's population forms; they are rescaled to the sample deviation.
-    Fewer than ten returns, or constant ones, give NaN.
+    Fewer than ten returns, constant ones, and a variance that is not positive give NaN.
     """
-    ratio = f"try_divide({mean}, {deviation})"
     shrink = f"try_divide({count} - 1, {count})"
     skew = f"{skewness} * pow({shrink}, 1.5D)"
     excess = f"(({kurtosis} + 3) * pow({shrink}, 2) - 3)"
     variance = f"(1 - {skew} * {ratio} + {excess} / 4 * pow({ratio}, 2))"
-    z = f"({ratio} - {hurdle} / sqrt({periods})) * sqrt(try_divide({count} - 1, {variance}))"
-    return f"IF({count} >= 10 AND {deviation} >= {_NO_VARIANCE} AND {variance} > 0, {normal_cdf(z)}, {NAN})"
+    return f"IF({count} >= 10 AND {deviation} >= {_NO_VARIANCE} AND {variance} > 0, {variance}, {NAN})"
 
 
 def zero_if_negligible(probability: str) -> str:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 NAN = "double('NaN')"
 INFINITY = "double('Infinity')"
 
-# Ships with Spark, which has no error function of its own.
-_ERROR_FUNCTIONS = "org.apache.commons.math3.special.Erf"
+# With this step, the trapezoid rule for the normal distribution's tail is exact to double precision.
+_STEP, _NODES = math.sqrt(0.5), 12
 
 
 def exprs(*texts: str) -> list[Column]:
@@ -59,14 +59,25 @@ def stripped(text: str) -> str:
 
 
 def normal_cdf(z: str) -> str:
-    """The standard normal distribution function; NaN for a missing argument."""
-    return f"({_error_function('erfc', f'-({z}) / sqrt(2D)')} / 2)"
+    """The standard normal distribution function of the column ``z``, which the formula names many times."""
+    near_zero = f"0.5D + {z} * (1 - {z} * {z} / 6 + pow({z}, 4) / 40) / sqrt(2 * pi())"
+    far = f"IF({z} < 0, 0D, 1D) - signum({z}) * {_upper_tail(f'abs({z})')}"
+    return f"CASE WHEN abs({z}) < 0.01D THEN {near_zero} WHEN abs({z}) = {INFINITY} THEN double({z} > 0) ELSE {far} END"
 
 
 def normal_quantile(probability: str) -> str:
-    """The inverse of :func:`normal_cdf`; infinite at 0 and 1."""
-    return f"({_error_function('erfInv', f'2D * ({probability}) - 1')} * sqrt(2D))"
-
-
-def _error_function(name: str, argument: str) -> str:
-    return f"double(java_method('{_ERROR_FUNCTIONS}', '{name}', coalesce({argument}, {NAN})))"
+    """The inverse of :func:`normal_cdf`; infinite at 0 and 1. Newton's method makes it too slow for large tables."""
+    tail = f"least({probability}, 1 - ({probability}))"
+    beyond = f"(1 - {normal_cdf('x')})"
+    step = f"aggregate(array(IF(x < 1, {beyond}, {_upper_tail('x')})), 0D, (_, q) -> ln(q / {tail}) * q)"
+    root = f"aggregate(sequence(1, 8), sqrt(-2 * ln({tail})), (x, _) -> x + {step} * sqrt(2 * pi()) * exp(x * x / 2))"
+    return f"(signum({probability} - 0.5D) * IF({tail} = 0, {INFINITY}, {root}))"
+
+
+def _upper_tail(x: str) -> str:
+    """The mass above a positive ``x``, by the trapezoid rule and its pole correction (Chiarella and Reichel, 1968)."""
+    squares = [(node * _STEP) ** 2 for node in range(1, _NODES + 1)]
+    terms = " + ".join(f"{double(math.exp(-square / 2))} / ({x} * {x} + {double(square)})" for square in squares)
+    pole = double(2 * math.pi / _STEP)
+    total = f"{double(_STEP / math.pi)} * exp(-{x} * {x} / 2) * (0.5D * pow({x}, -1) + {x} * ({terms}))"
+    return f"({total} - IF({x} < {pole}, pow(expm1({pole} * {x}), -1), 0D))"

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from quantloom.operators import capacity, walk_forward
-from quantloom.operators.ledger import DEFAULT_COST_BPS, equal_weight_benchmark
+from quantloom.functions.scalars import double
+from quantloom.operators import capacity, metrics, regimes, walk_forward
+from quantloom.operators.ledger import DEFAULT_COST_BPS, STARTING_CAPITAL, backtest, equal_weight_benchmark
 from quantloom.operators.momentum import Momentum, momentum_weights
 from quantloom.operators.walk_forward import TEST_YEARS
-from quantloom.runtime import checkpointed
+from quantloom.runtime import broadcast_daily, checkpointed
 from quantloom.sources.reports import write_results
 from quantloom.sweeps import curves
 from quantloom.sweeps.engine import sweep
@@ -19,6 +20,8 @@ from quantloom.sweeps.grid import EXTENDED_MOMENTUM_AXES, Grid, grid_table
 
 log = logging.getLogger(__name__)
 
+TRIAL = ("study_id", "trial")
+
 
 def out_of_sample(
     panel: DataFrame, grid: Grid, test_years: Sequence[int] = TEST_YEARS, cost_bps: float = DEFAULT_COST_BPS
@@ -42,6 +45,38 @@ def save_test_years(chained: DataFrame, grid: Grid, output: str) -> DataFrame:
     return write_results(years, output, "oos_year")
 
 
+def regime_switching(
+    panel: DataFrame,
+    macro_days: DataFrame,
+    grid: Mapping[str, Momentum],
+    test_years: Sequence[int] = TEST_YEARS,
+    stress_level: float = regimes.STRESS_LEVEL,
+    cost_bps: float = DEFAULT_COST_BPS,
+) -> DataFrame:
+    """The checkpointed daily ledger of holding, in each regime, the configuration that did best in it before.
+
+    Unlike :func:`out_of_sample`, this trades one portfolio, so every change of winner pays for its trades.
+    """
+    ledgers = curves.daily(sweep(panel, grid, cost_bps), "config_id")
+    by_date = checkpointed(regimes.market_regimes(panel, macro_days, stress_level))
+    choices = checkpointed(regimes.regime_winners(ledgers, by_date, test_years))
+    weights = regimes.switched_weights(panel, choices, grid_table(panel.sparkSession, grid))
+    days = backtest(weights, panel, (), cost_bps).join(broadcast_daily(choices), "date")
+    capital = f"{double(STARTING_CAPITAL)} * equity AS capital"
+    return checkpointed(days.selectExpr(*choices.columns, "gross_ret", "turnover", "net_ret", capital))
+
+
+def check_sharpe_claims(returns: DataFrame, claims: Sequence[float], trials: int | None = None) -> DataFrame:
+    """How credible each claimed annual Sharpe ratio is on each trial's record, and how long a record it needs.
+
+    ``returns`` has ``study_id``, ``trial``, ``date`` and ``ret``, and repeated rows count once. Claims are deflated
+    for ``trials`` attempts, or by default for the number of trials in the study.
+    """
+    records = metrics.moments(returns.select(*TRIAL, "date", "ret").distinct(), TRIAL, "ret")
+    checked = metrics.check_claims(records, "study_id", claims, trials)
+    return checked.select(*TRIAL, "claimed_sharpe", "n", "n_trials", "dsr_prob", "days_needed")
+
+
 def trading_days(market: DataFrame, strategy: Momentum) -> DataFrame:
     """What the strategy earns and trades on every date of ``market``, checkpointed for the capacity operators.
 

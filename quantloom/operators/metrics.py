@@ -6,15 +6,18 @@ Null and NaN returns are left out, but a series that has nothing else still gets
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantloom.functions import ratios
 from quantloom.functions.ratios import TRADING_DAYS
-from quantloom.functions.scalars import NAN, double, exprs, nan_to_null
+from quantloom.functions.scalars import INFINITY, NAN, double, exprs, nan_to_null, normal_cdf
 from quantloom.functions.windows import so_far
-from quantloom.runtime import checkpointed, lookup_table
+from quantloom.operators.joins import lookup_join
+from quantloom.operators.reporting import beside
+from quantloom.runtime import checkpointed
 
 METRICS = ("sharpe", "sortino", "max_dd", "calmar", "cagr")
 
@@ -93,24 +96,78 @@ def moments(returns: DataFrame, keys: Sequence[str], column: str = "net_ret") ->
     )
 
 
-def with_deflated_sharpe(series_moments: DataFrame, trials: int | str, periods: int = TRADING_DAYS) -> DataFrame:
+def with_deflated_sharpe(
+    series_moments: DataFrame, trials: int | str, periods: int = TRADING_DAYS, sharpe: float | str | None = None
+) -> DataFrame:
     """Add ``dsr_prob`` to :func:`moments`: the chance that a series beats the best of ``trials`` worthless ones.
 
-    ``trials`` is a number or the name of a column. A single trial has nothing to beat and scores 1.
+    ``trials`` is a number or the name of a column. A single trial has nothing to beat and scores 1. The annual
+    ``sharpe`` ratio to deflate is a number, the name of a column, or by default that of the series itself.
     """
-    probability = ratios.deflated_probability("n", "mean", "deviation", "skewness", "kurtosis", "_hurdle", periods)
-    return (
-        series_moments.selectExpr("*", f"IF({trials} >= 1, {ratios.best_by_luck(str(trials))}, {NAN}) AS _hurdle")
-        .selectExpr("*", f"{probability} AS _probability")
-        .selectExpr(*series_moments.columns, f"{ratios.zero_if_negligible('_probability')} AS dsr_prob")
-    )
+    return _deflated(_with_hurdle(series_moments, trials), sharpe, periods).select(*series_moments.columns, "dsr_prob")
 
 
-def deflate_within(series_moments: DataFrame, study: str) -> DataFrame:
+def deflate_within(series_moments: DataFrame, study: str, periods: int = TRADING_DAYS) -> DataFrame:
     """Add ``n_trials``, the number of series that share a ``study``, and the ``dsr_prob`` of being one of so many."""
+    deflated = _deflated(_with_study_hurdle(series_moments, study), None, periods)
+    return deflated.select(*series_moments.columns, "n_trials", "dsr_prob")
+
+
+def check_claims(
+    series_moments: DataFrame,
+    study: str,
+    claims: Sequence[float],
+    trials: int | None = None,
+    confidence: float = 0.95,
+    periods: int = TRADING_DAYS,
+) -> DataFrame:
+    """Each row of :func:`moments` once per ``claimed_sharpe``, with the ``dsr_prob`` of that claim on its record.
+
+    ``n_trials`` is ``trials``, or the number of series in the ``study``. ``days_needed`` is the length of record
+    at which the claim would reach ``confidence``: infinite if luck alone would yield as much.
+    """
+    if trials is None:
+        hurdled = _with_study_hurdle(series_moments, study)
+    else:
+        hurdled = _with_hurdle(series_moments.selectExpr("*", f"{trials:d}L AS n_trials"), trials)
+    claimed = hurdled.withColumn("claimed_sharpe", F.explode(F.lit(sorted(set(map(float, claims))))))
+    needed = f"1 + _variance * pow({double(NormalDist().inv_cdf(confidence))} / _lead, 2)"
+    return _deflated(claimed, "claimed_sharpe", periods).selectExpr(
+        *series_moments.columns,
+        "claimed_sharpe",
+        "n_trials",
+        "dsr_prob",
+        f"CASE WHEN isnan(dsr_prob) THEN {NAN} WHEN _lead > 0 THEN {needed} ELSE {INFINITY} END AS days_needed",
+    )
+
+
+def _with_hurdle(rows: DataFrame, trials: int | str) -> DataFrame:
+    """Add ``_hurdle``, the annual Sharpe ratio that luck gives the best of ``trials``. A number is solved once."""
+    hurdle = f"IF({trials} >= 1, {ratios.best_by_luck(f'greatest({trials}, 1)')}, {NAN}) AS _hurdle"
+    if isinstance(trials, str):
+        return rows.selectExpr("*", hurdle)
+    return beside(rows, rows.sparkSession.range(1, numPartitions=1).selectExpr(hurdle))
+
+
+def _with_study_hurdle(series_moments: DataFrame, study: str) -> DataFrame:
     series = checkpointed(series_moments)
-    sizes = lookup_table(series.groupBy(study).agg(*exprs("count(*) AS n_trials")))
-    return with_deflated_sharpe(series.join(sizes, study), "n_trials")
+    studies = _with_hurdle(series.groupBy(study).agg(*exprs("count(*) AS n_trials")), "n_trials")
+    return lookup_join(series, studies, [study], F.struct(*series.columns))
+
+
+def _deflated(hurdled: DataFrame, sharpe: float | str | None, periods: int) -> DataFrame:
+    """Add the ratio's ``_lead`` per period over the hurdle, its ``_variance``, and ``dsr_prob``."""
+    if sharpe is None:
+        ratio = "try_divide(mean, deviation)"
+    else:
+        ratio = f"({sharpe if isinstance(sharpe, str) else double(sharpe)} / sqrt({periods}))"
+    variance = ratios.ratio_variance(ratio, "n", "deviation", "skewness", "kurtosis")
+    return (
+        hurdled.selectExpr("*", f"{ratio} - _hurdle / sqrt({periods}) AS _lead", f"{variance} AS _variance")
+        .selectExpr("*", f"coalesce(_lead * sqrt((n - 1) / _variance), {NAN}) AS _z")
+        .selectExpr("*", f"{normal_cdf('_z')} AS _probability")
+        .selectExpr("*", f"{ratios.zero_if_negligible('_probability')} AS dsr_prob")
+    )
 
 
 def _summarize_equity(curves: DataFrame, keys: Sequence[str], observed: str, *more: str) -> DataFrame:

@@ -92,28 +92,40 @@ def quantile_book(signals: DataFrame, strategy: Momentum, split: bool | None = N
     column = strategy.signal
     valid = valid_signals(signals, column)
     cuts = cutoffs(valid, ["date"], column, [strategy.top_pct], split).where(f"n_names >= {strategy.min_names}")
-    long = f"{column} >= long_from"
-    short = f"{column} <= short_to" if strategy.shorts else "false"
-    return (
-        valid.join(broadcast_daily(cuts), "date")
-        .where(f"{long} OR {short}")
-        .selectExpr("date", "ticker", f"IF({long}, 1 / n_long, 0D) - IF({short}, 1 / n_short, 0D) AS weight")
-    )
+    candidates = valid.join(broadcast_daily(cuts), "date")
+    return with_side_weights(candidates, column, str(strategy.shorts)).select("date", "ticker", "weight")
+
+
+def with_side_weights(candidates: DataFrame, value: str, shorts: str) -> DataFrame:
+    """Of rows joined to their :func:`cutoffs`, those on a side, with their ``weight``. ``shorts`` is a condition."""
+    long, short = f"{value} >= long_from", f"({shorts} AND {value} <= short_to)"
+    weight = f"IF({long}, 1 / n_long, 0D) - IF({short}, 1 / n_short, 0D) AS weight"
+    return candidates.where(f"{long} OR {short}").selectExpr("*", weight)
 
 
 def rebalance_calendar(signals: DataFrame, strategy: Momentum) -> DataFrame:
-    """Per date with a signal: ``n_names``, ``is_rebalance`` and the ``book_date`` of the book held, if any.
+    """Per date with a signal: ``n_names``, ``is_rebalance`` and the ``book_date`` of the book held, if any."""
+    counts = valid_signals(signals, strategy.signal).groupBy("date").agg(*exprs("count(*) AS n_names"))
+    return with_book_dates(counts, strategy.rebalance_days, strategy.min_names)
+
+
+def with_book_dates(counts: DataFrame, every: int | str, min_names: int | str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_rebalance`` and ``book_date`` to signal dates with their ``n_names``. Parameters may be columns.
 
     A rebalance date with too few names holds nothing, and the older book is back on the next signal date.
     """
-    enough = f"n_names >= {strategy.min_names}"
-    latest_book = f"max(IF(is_rebalance AND {enough}, date, NULL)) {so_far(())}"
+    enough = f"n_names >= {min_names}"
+    latest_book = f"max(IF(is_rebalance AND {enough}, date, NULL)) {so_far(keys)}"
+    numbered = counts.selectExpr("*", f"(row_number() {by_date(keys)} - 1) % {every} = 0 AS is_rebalance")
+    return numbered.selectExpr("*", f"IF({enough} OR NOT is_rebalance, {latest_book}, NULL) AS book_date")
+
+
+def held_daily(books: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows of ``books`` on each date of a :func:`rebalance_calendar` that holds them."""
     return (
-        valid_signals(signals, strategy.signal)
-        .groupBy("date")
-        .agg(*exprs("count(*) AS n_names"))
-        .selectExpr("*", f"(row_number() {by_date(())} - 1) % {strategy.rebalance_days} = 0 AS is_rebalance")
-        .selectExpr("*", f"IF({enough} OR NOT is_rebalance, {latest_book}, NULL) AS book_date")
+        books.withColumnRenamed("date", "book_date")
+        .join(broadcast_daily(calendar), "book_date")
+        .select("date", "ticker", "weight", "book_date")
     )
 
 
@@ -128,11 +140,7 @@ def rebalanced_holdings(signals: DataFrame, strategy: Momentum) -> DataFrame:
     largest, total = book_dates.selectExpr("max(n_names)", "sum(n_names)").first()
     snapshots = signals.join(broadcast_daily(book_dates), "date", "left_semi")
     books = checkpointed(quantile_book(snapshots, strategy, is_heavy(signals.sparkSession, largest or 0, total or 0)))
-    return (
-        books.withColumnRenamed("date", "book_date")
-        .join(broadcast_daily(calendar), "book_date")
-        .select("date", "ticker", "weight", "book_date")
-    )
+    return held_daily(books, calendar)
 
 
 def momentum_weights(features: DataFrame, strategy: Momentum) -> DataFrame:

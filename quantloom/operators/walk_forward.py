@@ -24,16 +24,39 @@ TEST_YEARS = range(2014, 2026)
 
 def select_winners(ledgers: DataFrame, test_years: Sequence[int]) -> DataFrame:
     """Per test year that the ledgers reach, the configuration with the best Sharpe ratio on all earlier dates."""
-    earlier = "FILTER (WHERE year < oos_year)"
-    training = ratios.sharpe(f"avg(net_ret) {earlier}", f"stddev_samp(net_ret) {earlier}")
-    return (
-        ledgers.selectExpr("config_id", "net_ret", "year(date) AS year")
+    return best_trained(training_ratios(ledgers, test_years).where("is_reached"))
+
+
+def training_ratios(ledgers: DataFrame, test_years: Sequence[int], keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``oos_year``, configuration and ``keys``: ``sharpe`` over the ``train_days`` of all earlier years.
+
+    The days are summarized once by year, and only those summaries are pooled for each test year. A year
+    ``is_reached`` if it has days of its own.
+    """
+    group, earlier = [*keys, "config_id", "oos_year"], "FILTER (WHERE year < oos_year)"
+    yearly = (
+        ledgers.groupBy(*keys, "config_id", *exprs("year(date) AS year"))
+        .agg(*exprs("count(*) AS n", "avg(net_ret) AS mean", "var_pop(net_ret) AS variance"))
         .selectExpr("*", f"explode(array({', '.join(map(str, test_years))})) AS oos_year")
-        .where("year <= oos_year")
-        .groupBy("oos_year", "config_id")
-        .agg(*exprs(f"{training} AS sharpe", f"count(*) {earlier} AS train_days", "max(year) AS last_year"))
-        .where(f"last_year = oos_year AND {is_number('sharpe')}")
-        .groupBy("oos_year")
+    )
+    pooled = yearly.groupBy(group).agg(
+        *exprs(
+            f"collect_list(struct(n, mean, variance)) {earlier} AS years",
+            f"sum(n) {earlier} AS train_days",
+            f"sum(n * mean) {earlier} / sum(n) {earlier} AS mean",
+            "bool_or(year = oos_year) AS is_reached",
+        )
+    )
+    squares = "aggregate(years, 0D, (total, own) -> total + own.n * (own.variance + pow(own.mean - mean, 2)))"
+    measured = pooled.selectExpr("*", f"sqrt(try_divide({squares}, train_days - 1)) AS deviation")
+    return measured.selectExpr(*group, f"{ratios.sharpe('mean', 'deviation')} AS sharpe", "train_days", "is_reached")
+
+
+def best_trained(trained: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The winner of each test year and ``keys`` among :func:`training_ratios`. NaN is no candidate."""
+    return (
+        trained.where(is_number("sharpe"))
+        .groupBy(*keys, "oos_year")
         .agg(
             *exprs(
                 f"min_by(config_id, {MERIT}) AS winner_id",

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.operators import ledger
 from quantloom.operators.metrics import METRICS, with_equity
+from quantloom.operators.risk_controls import RiskControls, risk_controlled_weights, with_exposure
 from quantloom.plans import standard
 from quantloom.plans.standard import BAND_REVERSION, LONG_SHORT_MOMENTUM
+from quantloom.runtime import checkpointed
 from quantloom.sources.tables import read_table
 from quantloom.sweeps import curves
 from quantloom.sweeps.engine import sweep_prices
@@ -67,6 +69,14 @@ def mean_reversion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ledger_of(BAND_REVERSION, standard.bars(spark, data_dir))
 
 
+def risk_controlled_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily ledger of momentum that is neutral in every sector, sized by inverse volatility and capped at 5%."""
+    names = "simple_ret", LONG_SHORT_MOMENTUM.signal, RiskControls.volatility
+    with standard.cached_features(spark, data_dir, *names) as panel:
+        weights = checkpointed(risk_controlled_weights(panel, standard.universe(spark, data_dir), LONG_SHORT_MOMENTUM))
+        return checkpointed(with_exposure(ledger.backtest(weights, panel, keys=()), weights))
+
+
 def single_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From prices to metrics after costs, for one momentum and one mean-reversion configuration."""
     grid = {strategy.name: strategy for strategy in (LONG_SHORT_MOMENTUM, BAND_REVERSION)}

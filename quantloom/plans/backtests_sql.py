@@ -1,9 +1,15 @@
 """The backtest queries stated in plain DuckDB SQL, which the tests hold the Spark plans against."""
 
-from quantloom.plans.features_sql import DAILY_RETURNS, strategy_features
+from quantloom.plans.features_sql import DAILY_RETURNS, ROLLING_VOLATILITY, strategy_features
 from quantloom.plans.ingestion_sql import UNIVERSE_BUILD, number
 from quantloom.plans.performance_sql import NAN, metrics_of
-from quantloom.plans.signals_sql import BAND_CONFIG, LONG_SHORT_CONFIG, momentum_weights_of, reversion_weights_of
+from quantloom.plans.signals_sql import (
+    BAND_CONFIG,
+    LONG_SHORT_CONFIG,
+    momentum_weights_of,
+    reversion_weights_of,
+    schedule_of,
+)
 
 DEDUPE_PANEL = f"""
 SELECT portfolio_id, date, ticker, coalesce({number("weight")}, 0) AS weight, count(*) OVER repeats - 1 AS n_repeats
@@ -46,7 +52,7 @@ FROM (
 ) JOIN days USING ({key}, step)"""
 
 
-def _ledger(weights: str, dates: str, key: str, market: str) -> str:
+def ledger_of(weights: str, dates: str, key: str, market: str) -> str:
     return f"""
 SELECT *, product(1 + net_ret) OVER (PARTITION BY {key} ORDER BY date ROWS UNBOUNDED PRECEDING) AS equity
 FROM (
@@ -68,7 +74,7 @@ FROM ({_moves(weights, f"SELECT DISTINCT {key}, date FROM ({weights})", key)}) G
 PORTFOLIO_MOVES = _moves(_PRICED_WEIGHTS, _PORTFOLIO_DATES, "portfolio_id")
 
 PORTFOLIO_BACKTEST = f"""
-SELECT * EXCLUDE (borrowed) FROM ({_ledger(_PRICED_WEIGHTS, _PORTFOLIO_DATES, "portfolio_id", DAILY_RETURNS)})
+SELECT * EXCLUDE (borrowed) FROM ({ledger_of(_PRICED_WEIGHTS, _PORTFOLIO_DATES, "portfolio_id", DAILY_RETURNS)})
 """
 
 AVERAGE_TURNOVER = _average_turnover(DEDUPE_PANEL, "portfolio_id")
@@ -110,7 +116,7 @@ configs AS MATERIALIZED ({configs}),
 weights AS MATERIALIZED ({weights}),
 config_dates AS MATERIALIZED ({_every_date("configs", "config_id", "FROM panel")}),
 moves AS ({_moves("FROM weights", "FROM config_dates", "config_id")}),
-ledgers AS ({_ledger("FROM weights", "FROM config_dates", "config_id", "FROM panel")}),
+ledgers AS ({ledger_of("FROM weights", "FROM config_dates", "config_id", "FROM panel")}),
 results AS (
     SELECT * REPLACE (coalesce(turnover, {NAN}) AS turnover, coalesce(n_position_rows, 0) AS n_position_rows),
            NULL::VARCHAR AS error
@@ -131,3 +137,32 @@ SINGLE_BACKTEST_REPORT = f"""
 {backtested(LONG_SHORT_CONFIG, BAND_CONFIG)}
 SELECT config_id AS strategy, n AS n_days, sharpe, sortino, max_dd, calmar, cagr, turnover, final_equity FROM results
 """
+
+RISK_CONTROLLED_BACKTEST = f"""
+WITH signals AS MATERIALIZED (
+    SELECT 'mom_126d' AS signal, ticker, date, round(mom_126d, 8) AS x FROM ({strategy_features()}) WHERE NOT isnan(x)
+),
+schedule AS MATERIALIZED ({schedule_of(LONG_SHORT_CONFIG, "FROM signals")}),
+placed AS (
+    SELECT book_date, sector, ticker, vol_60d, (count(*) OVER peers - 1) // 10 + 1 AS k,
+           rank() OVER (peers ORDER BY x DESC) AS from_top, rank() OVER (peers ORDER BY x) AS from_bottom
+    FROM schedule JOIN signals USING (date) JOIN ({ROLLING_VOLATILITY}) USING (ticker, date)
+    LEFT JOIN ({UNIVERSE_BUILD}) USING (ticker)
+    WHERE date = book_date AND vol_60d > 1e-6 WINDOW peers AS (PARTITION BY book_date, sector)
+),
+shares AS (
+    SELECT *, side / vol_60d / sum(1 / vol_60d) OVER (PARTITION BY book_date, sector, side) AS share
+    FROM (SELECT *, (from_top <= k)::INT - (from_bottom <= k)::INT AS side FROM placed) WHERE side <> 0
+    QUALIFY count(DISTINCT side) OVER (PARTITION BY book_date, sector) = 2
+),
+uncapped AS (SELECT *, share / count(DISTINCT [sector]) OVER (PARTITION BY book_date) AS wanted FROM shares),
+books AS (
+    SELECT book_date, ticker, wanted * least(1, 0.05 / max(abs(wanted)) OVER (PARTITION BY book_date, sector)) AS weight
+    FROM uncapped
+),
+holdings AS MATERIALIZED (SELECT 1 AS fund, date, ticker, weight FROM schedule JOIN books USING (book_date))
+SELECT date, coalesce(n_names, 0) AS n_names, coalesce(gross_exposure, 0) AS gross_exposure,
+       gross_ret, turnover, cost, net_ret, equity
+FROM ({ledger_of("FROM holdings", "SELECT DISTINCT 1 AS fund, date FROM daily_bars", "fund", DAILY_RETURNS)})
+LEFT JOIN (SELECT date, count(*) AS n_names, sum(abs(weight)) AS gross_exposure FROM holdings GROUP BY 1) USING (date)
+"""

@@ -3,7 +3,7 @@
 from quantloom.plans.backtests_sql import PORTFOLIO_MOVES, backtested
 from quantloom.plans.features_sql import HISTORY, strategy_features
 from quantloom.plans.ingestion_sql import number
-from quantloom.plans.performance_sql import SHARPE_OF_RET, metrics_of
+from quantloom.plans.performance_sql import metrics_of, sharpe_of
 from quantloom.plans.signals_sql import LONG_ONLY_CONFIG
 from quantloom.plans.sweeps_sql import BY_MERIT, WITH_BASELINE, WITH_EXTENDED
 
@@ -22,7 +22,7 @@ COST_SENSITIVITY = f"""
 BORROW_COST = f"""
 {WITH_EXTENDED},
 best AS (SELECT config_id, sharpe FROM results WHERE side = 'long_short' AND NOT isnan(sharpe) {BY_MERIT} LIMIT 1)
-SELECT config_id, sum(fee) AS total_fee, any_value(sharpe) AS sharpe_before, {SHARPE_OF_RET} AS sharpe_after
+SELECT config_id, sum(fee) AS total_fee, any_value(sharpe) AS sharpe_before, {sharpe_of()} AS sharpe_after
 FROM (SELECT *, borrowed * 50 / 10000 / 252 AS fee, net_ret - fee AS ret FROM best JOIN ledgers USING (config_id))
 GROUP BY config_id
 """

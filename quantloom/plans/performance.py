@@ -5,42 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.functions.scalars import is_number
+from quantloom.jobs.validation import TRIAL, check_sharpe_claims
 from quantloom.operators import metrics
 from quantloom.sources.tables import read_table
 
-_TRIAL = ("study_id", "trial")
-
 
 def sharpe_sortino(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's annualized Sharpe and Sortino ratios."""
-    scores = metrics.performance(_returns(spark, data_dir), _TRIAL, "ret")
-    return scores.select(*_TRIAL, "n", "sharpe", "sortino")
+    scores = metrics.performance(_returns(spark, data_dir), TRIAL, "ret")
+    return scores.select(*TRIAL, "n", "sharpe", "sortino")
 
 
 def growth_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's deepest drawdown, compound yearly growth and the ratio of the two."""
-    scores = metrics.performance(_returns(spark, data_dir), _TRIAL, "ret")
-    return scores.select(*_TRIAL, "n", "max_dd", "cagr", "calmar")
+    scores = metrics.performance(_returns(spark, data_dir), TRIAL, "ret")
+    return scores.select(*TRIAL, "n", "max_dd", "cagr", "calmar")
 
 
 def equity_drawdown_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's equity by date, and how far it stands below its peak."""
     returns = _returns(spark, data_dir).where(is_number("ret"))
-    return metrics.with_drawdown(metrics.with_equity(returns, _TRIAL, "ret"), _TRIAL).drop("ret")
+    return metrics.with_drawdown(metrics.with_equity(returns, TRIAL, "ret"), TRIAL).drop("ret")
 
 
 def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial scored afresh in every calendar year, to see whether its performance lasts."""
     returns = _returns(spark, data_dir).where(is_number("ret")).selectExpr("*", "year(date) AS year")
-    return metrics.performance(returns, (*_TRIAL, "year"), "ret").selectExpr(
-        *_TRIAL, "year", "n", "final_equity - 1 AS total_ret", "sharpe", "cagr", "max_dd"
+    return metrics.performance(returns, (*TRIAL, "year"), "ret").selectExpr(
+        *TRIAL, "year", "n", "final_equity - 1 AS total_ret", "sharpe", "cagr", "max_dd"
     )
 
 
 def deflated_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each trial beats the best that luck would yield among the trials of its study."""
-    trials = metrics.moments(_returns(spark, data_dir), _TRIAL, "ret")
-    return metrics.deflate_within(trials, "study_id").select(*_TRIAL, "n", "n_trials", "dsr_prob")
+    trials = metrics.moments(_returns(spark, data_dir), TRIAL, "ret")
+    return metrics.deflate_within(trials, "study_id").select(*TRIAL, "n", "n_trials", "dsr_prob")
+
+
+def sharpe_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How credible Sharpe ratios of 0.5, 1, 2 and 3 would be on each trial's record, and the days each needs."""
+    return check_sharpe_claims(read_table(spark, data_dir, "trial_returns"), (0.5, 1, 2, 3))
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from quantloom.plans.ingestion_sql import number
 NAN = "'NaN'::DOUBLE"
 _INFINITY = "'Infinity'::DOUBLE"
 
-SHARPE_OF_RET = f"""
-CASE WHEN count(ret) = 0 THEN {NAN}
-     WHEN count(ret) = 1 OR stddev_samp(ret) < 1e-12 * greatest(abs(avg(ret)), 1)
-         THEN if(avg(ret) = 0, {NAN}, {_INFINITY})
-     ELSE avg(ret) / stddev_samp(ret) * sqrt(252) END"""
+
+def sharpe_of(ret: str = "ret", periods: str = "252") -> str:
+    return f"""
+CASE WHEN count({ret}) = 0 THEN {NAN}
+     WHEN count({ret}) = 1 OR stddev_samp({ret}) < 1e-12 * greatest(abs(avg({ret})), 1)
+         THEN if(avg({ret}) = 0, {NAN}, {_INFINITY})
+     ELSE avg({ret}) / stddev_samp({ret}) * sqrt({periods}) END"""
 
 
 def _curves(returns: str, keys: str) -> str:
@@ -19,15 +21,16 @@ SELECT *, max(equity) {series} AS peak, if(peak = 0, {NAN}, equity / peak - 1) A
 FROM (SELECT *, product(1 + ret) {series} AS equity FROM ({returns}))"""
 
 
-def metrics_of(returns: str, keys: str) -> str:
+def metrics_of(returns: str, keys: str, excess: str = "ret", periods: str = "252") -> str:
     """All metrics per ``keys`` of rows with a ``date`` and a ``ret``."""
     return f"""
-SELECT {keys}, count(ret) AS n, {SHARPE_OF_RET} AS sharpe,
-       CASE WHEN min(ret) < 0 THEN avg(ret) / sqrt(avg(ret * ret) FILTER (ret < 0)) * sqrt(252)
-            WHEN avg(ret) > 0 THEN {_INFINITY} ELSE {NAN} END AS sortino,
+SELECT {keys}, count(ret) AS n, {sharpe_of(excess, periods)} AS sharpe,
+       CASE WHEN min({excess}) < 0
+                THEN avg({excess}) / sqrt(avg({excess} * {excess}) FILTER ({excess} < 0)) * sqrt({periods})
+            WHEN avg({excess}) > 0 THEN {_INFINITY} ELSE {NAN} END AS sortino,
        if(n = 0 OR bool_or(peak = 0), {NAN}, min(drawdown)) AS max_dd,
        arg_min(equity, date) AS first_equity, arg_max(equity, date) AS final_equity, min(equity) AS min_equity,
-       if(n < 2 OR first_equity <= 0, {NAN}, (final_equity / first_equity) ^ (252 / (n - 1)) - 1) AS cagr,
+       if(n < 2 OR first_equity <= 0, {NAN}, (final_equity / first_equity) ^ ({periods} / (n - 1)) - 1) AS cagr,
        if(max_dd = 0, {NAN}, cagr / abs(max_dd)) AS calmar
 FROM ({_curves(returns, keys)}) GROUP BY {keys}"""
 

@@ -20,7 +20,7 @@ POOLED_ZSCORE = f"SELECT ticker, date, z FROM ({_standardized(_SCORES, 'signal')
 DAILY_ZSCORE = f"SELECT ticker, date, z FROM ({_standardized(_SCORES, 'signal, date')})"
 
 
-def _schedule(configs: str, signals: str) -> str:
+def schedule_of(configs: str, signals: str) -> str:
     return f"""
 SELECT *, CASE WHEN n_names >= 10 OR NOT is_rebalance THEN
               max(date) FILTER (is_rebalance AND n_names >= 10) OVER (PARTITION BY config_id ORDER BY date)
@@ -34,7 +34,7 @@ FROM (
 
 def _holdings(configs: str, signals: str) -> str:
     return f"""
-WITH schedule AS MATERIALIZED ({_schedule(configs, signals)}),
+WITH schedule AS MATERIALIZED ({schedule_of(configs, signals)}),
 placed AS (
     SELECT *, rank() OVER (PARTITION BY signal, date ORDER BY x DESC) AS from_top,
            rank() OVER (PARTITION BY signal, date ORDER BY x) AS from_bottom
@@ -78,7 +78,7 @@ LONG_ONLY_CONFIG = momentum_config("mom_126d", 0.05, 63, "long_only")
 QUANTILE_BOOK = f"SELECT date, ticker, weight FROM ({_holdings(momentum_config('score', 0.1, 1), _SCORES)})"
 
 REBALANCE_CALENDAR = f"""
-SELECT date, n_names, is_rebalance, book_date FROM ({_schedule(momentum_config("score", 0.1, 5), _SCORES)})
+SELECT date, n_names, is_rebalance, book_date FROM ({schedule_of(momentum_config("score", 0.1, 5), _SCORES)})
 """
 
 REBALANCED_HOLDINGS = f"SELECT * EXCLUDE (config_id) FROM ({_holdings(momentum_config('score', 0.1, 5), _SCORES)})"

@@ -8,6 +8,7 @@ from quantloom.jobs import sweeps as jobs
 from quantloom.jobs.requests import answer_requests
 from quantloom.operators import selection
 from quantloom.operators.ledger import market_metrics
+from quantloom.operators.macro import mean_cash_rate
 from quantloom.operators.mean_reversion import MeanReversion
 from quantloom.operators.metrics import METRICS
 from quantloom.operators.momentum import Momentum
@@ -15,7 +16,7 @@ from quantloom.plans import standard
 from quantloom.runtime import checkpointed, scratch_folder
 from quantloom.sources.tables import read_table
 from quantloom.sweeps import curves
-from quantloom.sweeps.engine import signal_panel, sweep
+from quantloom.sweeps.engine import signal_panel, sweep, sweep_prices
 from quantloom.sweeps.grid import (
     BASELINE_REVERSION_AXES,
     EXTENDED_MOMENTUM_AXES,
@@ -101,6 +102,14 @@ def dominant_configs(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpointed(dominant.select("config_id", "side", "sharpe", "max_dd", "bench_sharpe", "bench_max_dd"))
 
 
+def excess_return_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every baseline configuration judged against cash, on its daily, weekly and monthly returns."""
+    bars = standard.bars(spark, data_dir)
+    risk_free = mean_cash_rate(bars, standard.macro_days(spark, data_dir))
+    report = curves.against_cash(sweep_prices(bars, baseline_grid()), risk_free)
+    return report.select("config_id", "frequency", "n_periods", "rf", "sharpe", "sortino", "cagr", "max_dd", "calmar")
+
+
 def _results(bars: DataFrame, grid: Grid) -> DataFrame:
     with signal_panel(bars, grid) as panel:
         return checkpointed(curves.results(sweep(panel, grid)))

@@ -3,6 +3,7 @@
 from itertools import product
 
 from quantloom.plans.backtests_sql import EQUAL_WEIGHT_BENCHMARK, backtested
+from quantloom.plans.ingestion_sql import MACRO_INGEST
 from quantloom.plans.performance_sql import metrics_of
 
 _SIDES = ("long_short", "long_only")
@@ -126,3 +127,17 @@ SELECT config_id, side, r.sharpe, r.max_dd, m.sharpe AS bench_sharpe, m.max_dd A
 FROM results AS r JOIN ({_MARKET}) AS m ON r.sharpe > m.sharpe AND r.max_dd > m.max_dd
 WHERE NOT isnan(r.sharpe) AND NOT isnan(r.max_dd)
 """
+
+EXCESS_RETURN_REPORT = f"""
+{WITH_BASELINE},
+cash AS (SELECT coalesce(avg(fedfunds), 0) / 100 FROM ({MACRO_INGEST}) SEMI JOIN daily_bars USING (date)),
+period_returns AS (
+    SELECT config_id, frequency, ann, date_trunc(unit, date) AS date, product(1 + net_ret) - 1 AS ret
+    FROM (SELECT *, unnest(['daily', 'weekly', 'monthly']) AS frequency, unnest(['day', 'week', 'month']) AS unit,
+                 unnest([252, 52, 12]) AS ann FROM ledgers)
+    GROUP BY config_id, frequency, ann, date_trunc(unit, date)
+),
+beside_cash AS (SELECT *, (FROM cash) AS rf FROM period_returns)
+SELECT config_id, frequency, n AS n_periods, rf, sharpe, sortino, cagr, max_dd, calmar
+FROM ({metrics_of("FROM beside_cash", "config_id, frequency, ann, rf", "(ret - rf / ann)", "ann")})
+"""

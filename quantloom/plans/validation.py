@@ -1,11 +1,11 @@
-"""Walk-forward validation of the 180 momentum configurations over the years 2014 to 2025."""
+"""Out-of-sample tests of the 180 momentum configurations; walk-forward ones cover the years 2014 to 2025."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quantloom.jobs.validation import out_of_sample, save_test_years
-from quantloom.operators import frictions, walk_forward
+from quantloom.jobs.validation import out_of_sample, regime_switching, save_test_years
+from quantloom.operators import frictions, overfitting, walk_forward
 from quantloom.plans import standard
 from quantloom.runtime import scratch_folder
 from quantloom.sources.reports import write_results
@@ -40,6 +40,18 @@ def friction_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_results(frictions.friction_ladder(_chained(spark, data_dir)), scratch_folder(spark, "ladder"), "layer")
 
 
+def overfitting_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the winner on half the history lands in the worse half of all configurations on the rest."""
+    return overfitting.overfitting_probability(sweep_prices(standard.bars(spark, data_dir), extended_grid()))
+
+
+def regime_switching_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One portfolio that holds the past winner of calm or of stressed markets, and pays for each switch."""
+    grid = extended_grid()
+    with signal_panel(standard.bars(spark, data_dir), grid) as panel:
+        return regime_switching(panel, standard.macro_days(spark, data_dir), grid)
+
+
 def _chained(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = extended_grid()
     with signal_panel(standard.bars(spark, data_dir), grid) as panel:

@@ -1,14 +1,15 @@
 """The walk-forward queries stated in plain DuckDB SQL, which the tests hold the Spark plans against."""
 
-from quantloom.plans.backtests_sql import EQUAL_WEIGHT_BENCHMARK
-from quantloom.plans.performance_sql import SHARPE_OF_RET, metrics_of
+from quantloom.plans.backtests_sql import EQUAL_WEIGHT_BENCHMARK, ledger_of
+from quantloom.plans.ingestion_sql import MACRO_INGEST
+from quantloom.plans.performance_sql import metrics_of, sharpe_of
 from quantloom.plans.sweeps_sql import BY_MERIT, WITH_EXTENDED
 
 _WITH_WINNERS = f"""
 {WITH_EXTENDED},
 test_years AS (SELECT DISTINCT year(date)::INT AS oos_year FROM daily_bars WHERE year(date) BETWEEN 2014 AND 2025),
 training AS (
-    SELECT oos_year, config_id, {SHARPE_OF_RET} AS sharpe, count(*) AS train_days
+    SELECT oos_year, config_id, {sharpe_of()} AS sharpe, count(*) AS train_days
     FROM (SELECT config_id, date, net_ret AS ret FROM ledgers) JOIN test_years ON year(date) < oos_year
     GROUP BY oos_year, config_id
 ),
@@ -52,3 +53,30 @@ SELECT layer, sharpe, cagr, max_dd, 1e6 * final_equity AS final_value,
        final_equity / nullif(max(final_equity) FILTER (layer = 'L0') OVER (), 0) - 1 AS haircut
 FROM ({metrics_of(_LAYERS, "layer")})
 """
+
+_SWITCHED = ledger_of("FROM switched", "SELECT 1 AS fund, date FROM regimes", "fund", "FROM panel")
+
+REGIME_SWITCHING_BACKTEST = f"""
+{WITH_EXTENDED},
+regimes AS MATERIALIZED (
+    SELECT *, lag(regime) OVER (ORDER BY date) AS regime_before
+    FROM (SELECT date, if(vixcls > 20, 'stressed', 'calm') AS regime
+          FROM (SELECT DISTINCT date FROM daily_bars) LEFT JOIN ({MACRO_INGEST}) USING (date))
+),
+training AS (
+    SELECT oos_year, regime_before AS trained_on, config_id, {sharpe_of("net_ret")} AS sharpe
+    FROM ledgers JOIN regimes USING (date) JOIN range(2014, 2026) AS years(oos_year) ON year(date) < oos_year
+    GROUP BY oos_year, regime_before, config_id
+),
+choices AS MATERIALIZED (
+    SELECT date, regime, config_id
+    FROM regimes LEFT JOIN (
+        FROM training WHERE NOT isnan(sharpe)
+        QUALIFY row_number() OVER (PARTITION BY oos_year, trained_on {BY_MERIT}) = 1
+    ) ON oos_year = year(date) AND trained_on = regime
+    WHERE year(date) BETWEEN 2014 AND 2025
+),
+switched AS (SELECT 1 AS fund, date, ticker, weight FROM choices JOIN weights USING (date, config_id))
+SELECT date, regime, config_id AS winner_id, gross_ret, turnover, net_ret, 1e6 * equity AS capital
+FROM choices JOIN ({_SWITCHED}) USING (date)
+"""

@@ -12,6 +12,7 @@ without sorting forty million days. :func:`daily` gives the long form. The colum
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from quantloom.sources.schemas import doubles
 from quantloom.sweeps.partials import DAILY_COLUMNS
 
 SCORES = (*METRICS, "turnover")
+# The calendar unit that returns are compounded over, and how many of them make a year.
+FREQUENCIES = {"daily": (None, TRADING_DAYS), "weekly": ("week", 52), "monthly": ("month", 12)}
 
 _SUMMARY = ("mean", "deviation", "downside", "first_equity", "final_equity", "max_dd")
 
@@ -36,21 +39,51 @@ def daily(curves: DataFrame, *keys: str) -> DataFrame:
     return curves.selectExpr(*keys, days)
 
 
-def scored(curves: DataFrame) -> DataFrame:
-    """Add the five metrics and ``final_equity`` of ``net_ret``, as :func:`~quantloom.operators.metrics.performance`."""
-    summarize = F.arrow_udf(_summaries, doubles(*_SUMMARY))
-    summary = curves.withColumn("summary", summarize("net_ret")).selectExpr("*", "summary.*", "size(net_ret) AS n")
-    return with_ratios(summary).select(*curves.columns, *METRICS, "final_equity")
+def scored(curves: DataFrame, risk_free: float = 0.0, periods: int = TRADING_DAYS) -> DataFrame:
+    """Add the five metrics and ``final_equity`` of ``net_ret``, as :func:`~quantloom.operators.metrics.performance`.
 
+    ``risk_free`` is a yearly rate, and ``periods`` the number of returns in a year.
+    """
+
+    def summarize(net_ret: pa.Array) -> pa.Array:
+        rows = np.array([_summary(returns, risk_free / periods) for returns in _vectors(net_ret)])
+        return pa.StructArray.from_arrays(list(rows.reshape(-1, len(_SUMMARY)).T), _SUMMARY)
+
+    summarized = curves.withColumn("summary", F.arrow_udf(summarize, doubles(*_SUMMARY))("net_ret"))
+    summary = summarized.selectExpr("*", "summary.*", "size(net_ret) AS n")
+    return with_ratios(summary, periods).select(*curves.columns, *METRICS, "final_equity")
 
-def results(curves: DataFrame) -> DataFrame:
+
+def results(curves: DataFrame, risk_free: float = 0.0, periods: int = TRADING_DAYS) -> DataFrame:
     """Each configuration with its metrics in place of its daily values; ``turnover`` is now the mean."""
-    return scored(curves).drop("dates", *DAILY_COLUMNS).withColumnRenamed("mean_turnover", "turnover")
+    metrics = scored(curves, risk_free, periods).drop("dates", *DAILY_COLUMNS)
+    return metrics.withColumnRenamed("mean_turnover", "turnover")
 
 
-def best(curves: DataFrame, count: int = 1) -> DataFrame:
+def best(curves: DataFrame, count: int = 1, risk_free: float = 0.0, periods: int = TRADING_DAYS) -> DataFrame:
     """The ``count`` :func:`scored` curves with the highest Sharpe ratios, with their ``place``."""
-    return best_configs(scored(curves), count)
+    return best_configs(scored(curves, risk_free, periods), count)
+
+
+def compounded(curves: DataFrame, unit: str) -> DataFrame:
+    """``config_id`` and ``net_ret`` with one return per 'week', 'month', 'quarter' or 'year' that has a date."""
+    return (
+        daily(curves, "config_id")
+        .groupBy("config_id", F.trunc("date", unit).alias("period"))
+        .agg((F.product(1 + F.col("net_ret")) - 1).alias("net_ret"))
+        .groupBy("config_id")
+        .agg(F.expr("sort_array(collect_list(struct(period, net_ret))).net_ret AS net_ret"))
+    )
+
+
+def against_cash(curves: DataFrame, risk_free: float) -> DataFrame:
+    """Per ``config_id`` and ``frequency``, the metrics of its ``n_periods`` returns over the yearly rate ``rf``."""
+    reports = []
+    for frequency, (unit, periods) in FREQUENCIES.items():
+        returns = compounded(curves, unit) if unit else curves.select("config_id", "net_ret")
+        labels = f"'{frequency}' AS frequency", "bigint(size(net_ret)) AS n_periods", f"{double(risk_free)} AS rf"
+        reports.append(scored(returns, risk_free, periods).selectExpr("config_id", *labels, *METRICS))
+    return reduce(DataFrame.union, reports)
 
 
 def deflated(best_curves: DataFrame, trials: int) -> DataFrame:
@@ -99,14 +132,10 @@ def _vectors(column: pa.Array) -> Iterator[np.ndarray]:
     return (curve.values.to_numpy() for curve in column)
 
 
-def _summaries(net_ret: pa.Array) -> pa.Array:
-    rows = np.array([_summary(returns) for returns in _vectors(net_ret)]).reshape(-1, len(_SUMMARY))
-    return pa.StructArray.from_arrays(list(rows.T), _SUMMARY)
-
-
-def _summary(returns: np.ndarray) -> tuple[float, ...]:
-    mean, losses = returns.mean(), np.minimum(returns, 0.0)
-    deviation = np.sqrt(np.square(returns - mean).sum() / max(len(returns) - 1, 1))
+def _summary(returns: np.ndarray, cash_return: float) -> tuple[float, ...]:
+    excess = returns - cash_return
+    mean, losses = excess.mean(), np.minimum(excess, 0.0)
+    deviation = np.sqrt(np.square(excess - mean).sum() / max(len(returns) - 1, 1))
     downside = np.sqrt(losses @ losses / max(np.count_nonzero(losses), 1))
     with np.errstate(all="ignore"):
         equity = np.cumprod(1 + returns)

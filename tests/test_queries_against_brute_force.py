@@ -24,11 +24,12 @@ def sql(awkward_dir):
     return lambda statement: sql_result(statement, awkward_dir).to_pandas()
 
 
-def deflated(returns: pd.Series, trials: int) -> float:
+def deflated(returns: pd.Series, trials: int, claim: float | None = None) -> float:
     returns, normal = returns.dropna(), NormalDist()
     if len(returns) < 10 or returns.std() < 1e-12:
         return NAN
-    standardized, ratio = (returns - returns.mean()) / returns.std(), returns.mean() / returns.std()
+    standardized = (returns - returns.mean()) / returns.std()
+    ratio = returns.mean() / returns.std() if claim is None else claim / 252**0.5
     variance = 1 - ratio * standardized.pow(3).mean() + ratio**2 * (standardized.pow(4).mean() - 3) / 4
     if variance <= 0 or trials == 1:
         return 1.0 if variance > 0 else NAN
@@ -66,6 +67,37 @@ def test_deflated_sharpe(run, sql):
         assert result.loc[study, trial].tolist() == pytest.approx(expected, nan_ok=True)
 
 
+def test_sharpe_claim_check(run, sql):
+    returns = sql("SELECT DISTINCT * FROM trial_returns")
+    trials, records = returns.groupby("study_id")["trial"].nunique(), returns.groupby(["study_id", "trial"])["ret"]
+    result = run("sharpe_claim_check")
+    assert len(result) == 4 * trials.sum() and np.isfinite(result["days_needed"]).sum() > 4
+    for study, trial, claim, n, n_trials, probability, needed in result.itertuples(index=False):
+        record = records.get_group((study, trial))
+        expected = record.count(), trials[study], deflated(record, trials[study], claim)
+        assert (n, n_trials, probability) == pytest.approx(expected, nan_ok=True)
+        if 0.5 < probability < 1:
+            shortfall = NormalDist().inv_cdf(0.95) / NormalDist().inv_cdf(probability)
+            assert needed == pytest.approx(1 + (n - 1) * shortfall**2)
+        else:
+            assert needed == pytest.approx(math.inf if probability <= 0.5 else probability, nan_ok=True)
+
+
+def test_overfitting_probability(run, sql):
+    returns = sql(f"{sweeps_sql.WITH_EXTENDED} FROM ledgers").pivot(index="date", columns="config_id", values="net_ret")
+    splits = run("overfitting_probability").sort_values("split_id")
+    blocks = 16 * np.arange(len(returns)) // len(returns)
+    assert splits["split_id"].tolist() == [split for split in range(1 << 16) if split.bit_count() == 8]
+    assert set(splits["overfit_prob"]) == {(splits["test_rank"] <= 0.5).mean()}
+    for split_id, *reported, _ in splits[::37].itertuples(index=False):
+        halves = (returns[split_id >> blocks & 1 == side] for side in (1, 0))
+        candidates = pd.concat([half.mean() / half.std() * 252**0.5 for half in halves], axis=1).dropna()
+        train, test = candidates[0], candidates[1]
+        winner = train.round(8).idxmax()
+        rank = test.round(8).rank()[winner] / (len(test) + 1)
+        assert reported == pytest.approx([len(test), winner, train[winner], test[winner], rank])
+
+
 def test_top_configs_deflated(run, sql):
     assert_best_five(run("top_configs_deflated"), sql(f"{sweeps_sql.WITH_BASELINE} FROM ledgers"))
 
