@@ -66,8 +66,8 @@ def find_contamination(
     ``differing_bits`` of the best window, the earliest among equals. Clean documents have no row.
 
     Case and punctuation are ignored. An item shorter than a shingle must occur whole. Null texts and texts without
-    words match nothing, nor does a document with fewer words than the item. Repeated rows count once, and a null
-    id is carried along. If either table is empty, so is the result.
+    words match nothing. A document shorter than an item is one window, whose missing words match nothing. Repeated
+    rows count once, and a null id is carried along. If either table is empty, so is the result.
     """
     best = F.min(F.struct(-F.col("similarity"), "first_word", "n_words", "differing_bits", "similarity"))
     return (
@@ -197,7 +197,8 @@ def _windows(words: Column, sizes: list[int], may_hold: Callable[[Column], Colum
             return F.array_compact(F.zip_with(places, keys, lambda place, key: F.when(may_hold(key), place)))
 
         def of_size(known: Column, size: Column, needed: Column) -> Column:
-            starts = let(passing(known, size), lambda hits: _starts(hits, needed, size - width, F.size(words) - size))
+            latest = F.greatest(F.size(words) - size, F.lit(0))
+            starts = let(passing(known, size), lambda hits: _starts(hits, needed, size - width, latest))
             return F.when(F.size(known) >= needed, F.transform(starts, lambda start: _window(words, start, size)))
 
         def of_all_sizes(known: Column) -> Column:

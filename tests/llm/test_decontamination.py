@@ -23,7 +23,7 @@ ITEMS = "item_id long, text string"
 
 
 def shingles_of(words: list[str]) -> Counter:
-    return Counter(" ".join(words[start : start + 5]) for start in range(max(1, len(words) - 4)))
+    return Counter(" ".join(words[start : start + 5]).strip() for start in range(max(1, len(words) - 4)))
 
 
 def fingerprint_of(shingles: Counter) -> int:
@@ -39,6 +39,7 @@ def trying_every_window(docs, items, matching: Matching) -> list[tuple]:
         original = shingles_of(wanted)
         for doc_id, text in docs:
             words, matches = re.findall(r"\w+", text.lower()), []
+            words += [""] * (len(wanted) - len(words))
             for start in range(len(words) - len(wanted) + 1):
                 window = shingles_of(words[start : start + len(wanted)])
                 similarity = (window & original).total() / (window | original).total()
@@ -64,7 +65,7 @@ def planted():
             quote[place : place + chance.randint(0, 1)] = ["edited"] * chance.randint(0, 1)
         parts = prose(chance, chance.choice([0, 1, 20])), " ".join(quote).upper(), prose(chance, chance.choice([0, 9]))
         docs.append((doc_id, "\n".join(parts)))
-    return docs, list(enumerate(items))
+    return [*docs, (120, items[7].split(maxsplit=2)[-1])], list(enumerate(items))
 
 
 @pytest.mark.parametrize(
