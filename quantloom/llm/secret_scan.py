@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quantloom.llm.expressions import let
 from quantloom.operators.joins import fresh_name, salted_join
-from quantloom.runtime import checkpointed
+from quantloom.runtime import checkpointed, fits_broadcast
 from quantloom.sources import files
 from quantloom.sources.tables import empty_table
 
@@ -120,8 +120,13 @@ def update_ledger(
     if not rules:
         raise ValueError("A scan needs at least one rule.")
     spark, text = versions.sparkSession, versions[text_col]
-    blobs = versions.select(_address(text).alias("blob"), text.alias("text")).dropDuplicates(["blob"])
+    blobs = versions.select(_address(text).alias("blob"), text.alias("text"))
     seen = read_ledger(spark, ledger).groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+    if seen.inputFiles():
+        # Where little is new, the known texts are dropped as they are read, before any shuffle.
+        done = seen.where(F.size(F.array_except(F.lit([rule.version for rule in rules]), "seen")) == 0)
+        due = checkpointed(blobs.select("blob").distinct().join(done, "blob", "left_anti"))
+        blobs = blobs.join(F.broadcast(due), "blob", "left_semi") if fits_broadcast(due) else blobs
 
     def unless_seen(rule: Rule) -> Column:
         result = F.struct(F.lit(rule.version).alias("rule_version"), _matches(F.col("text"), rule).alias("matches"))
@@ -129,7 +134,8 @@ def update_ledger(
 
     scans = F.array_compact(F.array(*map(unless_seen, dict.fromkeys(rules))))
     matches = (
-        blobs.join(seen, "blob", "left")
+        blobs.dropDuplicates(["blob"])
+        .join(seen, "blob", "left")
         .select("blob", F.inline(scans))
         .select("blob", "rule_version", F.posexplode_outer("matches").alias("place", "match"))
     )
