@@ -20,7 +20,7 @@ from quantloom.operators.ledger import DEFAULT_COST_BPS
 from quantloom.operators.mean_reversion import Rules
 from quantloom.operators.momentum import Momentum
 from quantloom.plans.catalog import QUERIES
-from quantloom.runtime import cached, checkpointed
+from quantloom.runtime import cached, checkpointed, session
 from quantloom.sources import schemas
 from quantloom.sources.feature_store import read_features
 from quantloom.sources.reports import write_results, write_table
@@ -172,10 +172,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("quantloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        spark = SparkSession.builder.appName("quantloom").config("spark.ui.enabled", "false").getOrCreate()
-    COMMANDS[options.pop("command")](spark, **options)
+    COMMANDS[options.pop("command")](session(), **options)
 
 
 def _parser() -> argparse.ArgumentParser:

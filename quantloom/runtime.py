@@ -24,6 +24,12 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 T = TypeVar("T")
 
 
+def session() -> SparkSession:
+    """The running session, or a new one as ``spark-submit`` configured it."""
+    builder = SparkSession.builder.appName("quantloom").config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
