@@ -16,9 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from quantloom.llm.batches import SLICE_BYTES, list_sizes, list_sums, map_arrays, offsets, readable, runs
+from quantloom.llm.batches import SLICE_BYTES, list_sizes, list_sums, offsets, readable, runs
 from quantloom.llm.byte_pairs import ID_BYTES, Encoder, Vocabulary
+from quantloom.operators.joins import lookup_join
 
 # These take, in this order, the ids that follow the vocabulary.
 CONTROL_STRINGS = ("<|endoftext|>", "<|im_start|>", "<|im_end|>")
@@ -26,6 +29,8 @@ CONTROL_STRINGS = ("<|endoftext|>", "<|im_start|>", "<|im_end|>")
 _CONTROL_TAIL = r"(?=\\*(?:{}))".format("|".join(re.escape(control[1:]) for control in CONTROL_STRINGS))
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_CONTROL_TAIL}"), re.compile(rf"<\\{_CONTROL_TAIL}")
 _SEGMENTS_PER_TURN, _TEXT_SEGMENT = 6, 3
+_TURN = pa.struct({"role": pa.string(), "text": pa.string()})
+_CONTENT = pa.struct({"formatted_text": pa.string(), "turns": pa.list_(_TURN), "loss_text": pa.string()})
 
 
 def escape(text: str) -> str:
@@ -44,41 +49,47 @@ def format_conversations(
     train_on_end: bool = False,
     turns_per_part: int = 256,
 ) -> DataFrame:
-    """From ``conv_id, turn, role, text`` to ``conv_id, part, token_ids, loss_mask``.
+    """From ``conv_id, turn, role, text`` to ``conv_id, part, is_whole, token_ids, loss_mask``.
 
     The mask covers the texts of ``trained_roles``, and their end markers too if ``train_on_end``. A row holds at
-    most ``turns_per_part`` turns. A longer conversation is formatted by several tasks, and is the concatenation of
-    its rows in order of ``part``.
+    most ``turns_per_part`` turns. A conversation that it does not hold whole is formatted by several tasks, and is
+    the concatenation of its rows in order of ``part``.
 
     A null role or text is empty. Null turn numbers come last, ties are ordered by role and then text, and repeated
     rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("conversation"),
         "turn",
         F.expr(f"coalesce(turn div {turns_per_part:d}, {np.iinfo(np.int64).max})").alias("block"),
         readable(F.col("role")).alias("role"),
         readable(F.col("text")).alias("text"),
     )
-    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    is_split = (F.min("block") < F.max("block")) | (F.count("*") > turns_per_part)
+    split = rows.groupBy("conversation").agg(is_split.alias("is_split")).where("is_split")
+    in_order = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text")
     parts = (
-        rows.withColumn("place", F.row_number().over(in_order) - 1)
-        .groupBy("conv_id", "block", F.expr(f"place div {turns_per_part:d}").alias("overflow"))
+        lookup_join(rows, split, ["conversation"], "block", "left")
+        .withColumn("place", F.row_number().over(in_order) - 1)
+        .groupBy("conversation", "block", "is_split", F.expr(f"place div {turns_per_part:d}").alias("overflow"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+        .selectExpr("conversation.conv_id", "struct(block, overflow) AS part", "is_split IS NULL AS is_whole", "turns")
     )
     encoder = Encoder(vocabulary)
 
-    def assemble(batch: pa.Array) -> Iterator[pa.Array]:
-        sizes = list_sums(pc.binary_length(batch.flatten().field("text")).to_numpy(), list_sizes(batch))
-        return (_assemble(batch[run], encoder, trained_roles, train_on_end) for run in runs(sizes, SLICE_BYTES))
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text_sizes = pc.binary_length(batch["turns"].flatten().field("text")).to_numpy()
+            for run in runs(list_sums(text_sizes, list_sizes(batch["turns"])), SLICE_BYTES):
+                ids, mask = _assemble(batch["turns"][run], encoder, trained_roles, train_on_end)
+                yield batch[run].drop_columns("turns").append_column("token_ids", ids).append_column("loss_mask", mask)
 
-    tokens = map_arrays(assemble, "struct<token_ids: array<int>, loss_mask: array<boolean>>", F.col("turns"))
-    part = F.struct("block", "overflow").alias("part")
-    return parts.select("conv_id", part, tokens.alias("tokens")).select("conv_id", "part", "tokens.*")
+    encoded = StructType.fromDDL("token_ids array<int>, loss_mask array<boolean>")
+    return parts.mapInArrow(assemble, StructType([*parts.drop("turns").schema, *encoded]))
 
 
 def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """What the ids and the mask of each ``conv_id, part`` say, for audits.
+    """The rows of :func:`format_conversations` with what their ids and masks say in place of these, for audits.
 
     ``formatted_text`` is all ids decoded. ``turns`` (roles and texts) and ``loss_text`` (all that is under the
     mask) are unescaped.
@@ -99,17 +110,20 @@ def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             "loss_text": "".join(unescape(spell(ids[start:end])) for start, end in masked),
         }
 
-    def read_all(batch: pa.Array) -> Iterator[pa.Array]:
-        for run in runs(list_sizes(batch.field("token_ids")), SLICE_BYTES):
-            pairs = zip(*batch[run].flatten())
-            yield pa.array([read(np.asarray(ids.values), np.asarray(mask.values)) for ids, mask in pairs])
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch[run] for run in runs(list_sizes(batch["token_ids"]), SLICE_BYTES)):
+                pairs = zip(some["token_ids"], some["loss_mask"])
+                rows = [read(np.asarray(ids.values), np.asarray(mask.values)) for ids, mask in pairs]
+                yield pa.record_batch([*some.select(kept).columns, *pa.array(rows, _CONTENT).flatten()], schema.names)
 
-    fields = "struct<formatted_text: string, turns: array<struct<role: string, text: string>>, loss_text: string>"
-    content = map_arrays(read_all, fields, F.struct("token_ids", "loss_mask"))
-    return formatted.select("conv_id", "part", content.alias("content")).select("conv_id", "part", "content.*")
+    kept = formatted.drop("token_ids", "loss_mask").columns
+    schema = StructType([*formatted.select(kept).schema, *from_arrow_type(_CONTENT)])
+    return formatted.mapInArrow(read_all, schema)
 
 
-def _assemble(parts: pa.Array, encoder: Encoder, trained_roles: Collection[str], train_on_end: bool) -> pa.Array:
+def _assemble(parts: pa.Array, encoder: Encoder, trained_roles: Collection[str], train_on_end: bool) -> list[pa.Array]:
+    """The ids of lists of turns, and their masks: the running sum of +1 where training starts and -1 where it ends."""
     roles, texts = (parts.flatten().field(name).to_pylist() for name in ("role", "text"))
     start, end = (struct.pack("<i", marker) for marker in _marker_ids(encoder.vocabulary))
     newline, segments = encoder.encode("\n"), []
@@ -124,8 +138,7 @@ def _assemble(parts: pa.Array, encoder: Encoder, trained_roles: Collection[str],
 
     rows = bounds[offsets(list_sizes(parts)) * _SEGMENTS_PER_TURN]
     columns = np.frombuffer(b"".join(segments), "<i4"), np.cumsum(steps, dtype=np.int8) > 0
-    lists = [pa.ListArray.from_arrays(rows, values) for values in columns]
-    return pa.StructArray.from_arrays(lists, ["token_ids", "loss_mask"])
+    return [pa.ListArray.from_arrays(rows, values) for values in columns]
 
 
 def _marker_ids(vocabulary: Vocabulary) -> list[int]:
