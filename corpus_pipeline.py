@@ -6,6 +6,8 @@ result is written as Parquet and read again, so a lost executor costs at most a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from quantloom.llm import byte_pairs, secret_scan
 from quantloom.llm.decontamination import drop_contaminated
 from quantloom.llm.frames import stored
 from quantloom.llm.near_duplicates import SimHash, drop_near_duplicates
-from quantloom.llm.queries import DECISION_THRESHOLD, quality_model, read_table
-from quantloom.runtime import scratch_folder
+from quantloom.llm.queries import DECISION_THRESHOLD, quality_model, read_table, secret_ledger
+from quantloom.runtime import session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """All documents, with secrets replaced by a placeholder. ``n_chars`` changes by as much as the text does."""
     length = F.coalesce(F.length("text"), F.lit(0))
     without_text = docs.withColumn("n_chars", F.col("n_chars") - length)
-    redacted = secret_scan.redact(without_text, scratch_folder(spark, "secret-ledger"))
+    redacted = secret_scan.redact(without_text, secret_ledger(spark))
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents, labels and benchmark items")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(session(), options.data_dir).write.parquet(options.output)

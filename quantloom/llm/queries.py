@@ -22,7 +22,7 @@ from quantloom.sources.tables import table_path
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<double>",
@@ -35,6 +35,7 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+LEDGER_SETTING = "spark.quantloom.secretLedger"
 DECISION_THRESHOLD = 0.7
 # The fold that each model leaves out, and the number of folds.
 TOXICITY_HOLD_OUT, QUALITY_HOLD_OUT, LANGUAGE_HOLD_OUT = (1, 3), (2, 4), (2, 7)
@@ -50,6 +51,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality(read_table(spark, data_dir, "documents"), labels)
 
 
+def secret_ledger(spark: SparkSession) -> str:
+    """The ledger that the session names, which makes scans incremental from run to run, or else a new one."""
+    return spark.conf.get(LEDGER_SETTING, None) or scratch_folder(spark, "secret-ledger")
+
+
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as token ids, with a loss mask over what the assistant says."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"), byte_pairs.load_vocabulary())
@@ -70,14 +76,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
-    scanned = secret_scan.scan(read_table(spark, data_dir, "documents"), scratch_folder(spark, "secret-ledger"))
+    scanned = secret_scan.scan(read_table(spark, data_dir, "documents"), secret_ledger(spark))
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+    def listed(findings: Column, start: str = "start") -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found[start], found["end"]))
         return F.array_join(spans, ",")
 
     return scanned.select(
@@ -85,6 +91,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
+        listed(F.col("findings"), "match_start").alias("whole_matches"),
     )
 
 

@@ -23,7 +23,7 @@ from quantloom.runtime import checkpointed, fits_broadcast
 from quantloom.sources import files
 from quantloom.sources.tables import empty_table
 
-LEDGER_SCHEMA = "blob binary, rule_version string, start long, secret_start long, end long"
+LEDGER_SCHEMA = "blob binary, rule_version string, start long, end long, match_start long"
 
 
 @dataclass(frozen=True)
@@ -73,15 +73,16 @@ def scan(
 ) -> DataFrame:
     """Bring the ledger in the folder ``ledger`` up to date, and return every row of ``versions`` with its findings.
 
-    Findings are ``kind, start, secret_start, end`` in code points, the end exclusive, ordered by start and then as
-    the rules are listed. A null, empty or clean text has an empty list. Paths may be null or repeated.
+    A finding has its ``kind``, the ``start`` and exclusive ``end`` of the secret in code points, and ``match_start``
+    for what gave it away, such as a variable's name. They are ordered by start and then as the rules are listed. A
+    null, empty or clean text has an empty list. Paths may be null or repeated, and repeated rows stay repeated.
     """
     update_ledger(versions, ledger, rules, text_col)
     blob, found = fresh_name("blob", versions), fresh_name("found", versions)
     place = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version")).cast("int")
     kind = F.element_at(F.lit([rule.kind for rule in rules]), place).alias("kind")
     ordered = F.sort_array(
-        F.collect_set(F.struct("start", place, F.struct(kind, "start", "secret_start", "end").alias("finding")))
+        F.collect_set(F.struct("start", place, F.struct(kind, "start", "end", "match_start").alias("finding")))
     )
     per_blob = (
         read_ledger(versions.sparkSession, ledger)
@@ -144,9 +145,9 @@ def update_ledger(
     entries = matches.withColumn("end", F.when(match["counts"], end)).select(
         "blob",
         "rule_version",
-        (F.col("end") - match["length"]).alias("start"),
-        (F.col("end") - match["secret_length"]).alias("secret_start"),
+        (F.col("end") - match["secret_length"]).alias("start"),
         "end",
+        (F.col("end") - match["length"]).alias("match_start"),
     )
     folder = f"{ledger}/scan-{uuid.uuid4().hex}"
     files.parquet_writer(entries, "errorifexists").parquet(folder)
@@ -186,7 +187,7 @@ def _matches(text: Column, rule: Rule) -> Column:
 
 def _without_secrets(text: Column, findings: Column, placeholder: str) -> Column:
     """With starts and ends sorted separately, the text between the nth end and the next start is clean."""
-    starts = F.array_append(F.sort_array(findings["secret_start"]), F.length(text).cast("long"))
+    starts = F.array_append(F.sort_array(findings["start"]), F.length(text).cast("long"))
     ends = F.array_prepend(F.sort_array(findings["end"]), F.lit(0).cast("long"))
 
     # Four bytes to each code point make a substring cost its own length, instead of its distance from the start.
