@@ -1,208 +1,183 @@
-"""Approximate nearest neighbours by Euclidean distance, from forests of random-projection trees.
+"""Approximate nearest neighbours by Euclidean distance, from a forest of random-projection trees.
 
-Every row is dealt to one shard of bounded size, and each shard grows a forest. A query walks all trees of a forest
-through one priority queue, always into the cell that seems nearest, and the rows of the leaves it reaches are
-ranked exactly. How far it walks is measured per shard: far enough to reach the wanted recall against brute force.
+All trees share their upper levels, the *trunk*, so that a vector is stored once. The trunk is fitted on a bounded
+sample and cuts the space into cells. Spark deals every row to its cell, where the trees go their own ways; a cell
+that is too full is split into parts, all of which are searched.
+
+A query is sent only to the cells nearest to it. In each it walks all trees through one priority queue, and the rows
+of the leaves it reaches are ranked exactly. How many cells and leaves it visits is measured against brute force
+while the index is built: few where the data is clustered, and most where it has no structure.
 """
 
 from __future__ import annotations
 
-import heapq
 import io
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from quantloom.llm import batches
 from quantloom.llm.frames import stored
-from quantloom.runtime import task_count
+from quantloom.llm.projection_trees import Forest
+from quantloom.runtime import lookup_table, task_count
 
+_CELL = ["dimensions", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each shard measures its search depth on ``probes`` of its own rows. The other sizes count vector components."""
+    """The two recalls multiply. The last three sizes count vector components, and so bound memory."""
 
     trees: int = 24
     leaf_size: int = 64
-    recall: float = 0.97
-    probes: int = 48
-    probe_neighbours: int = 10
-    shard_values: int = 1 << 19
-    query_block_values: int = 1 << 18
+    cell_recall: float = 0.99
+    leaf_recall: float = 0.97
     seed: int = 0
+    sample_values: int = 1 << 21
+    part_values: int = 1 << 19
+    query_block_values: int = 1 << 18
 
 
-@dataclass
-class Forest:
-    """Balanced trees over the distinct vectors of one shard. The nodes of a tree's level share one direction.
-
-    Node ``n`` has the children ``2n`` and ``2n + 1``. A tree's row of ``members`` lists its leaves side by side,
-    and the ids of vector ``v`` are ``ids[id_bounds[v] : id_bounds[v + 1]]``, ascending.
-    """
-
-    vectors: np.ndarray
-    ids: np.ndarray
-    id_bounds: np.ndarray
-    directions: np.ndarray
-    thresholds: np.ndarray
-    members: np.ndarray
-    leaves_to_visit: int = 0
-
-    @classmethod
-    def grow(cls, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings) -> Forest:
-        vectors, owners = np.unique(vectors, axis=0, return_inverse=True)
-        owners, ids = np.unique(np.column_stack([owners.ravel(), ids]), axis=0).T
-        count, random = len(vectors), np.random.default_rng(settings.seed)
-        depth = max(0, math.ceil(math.log2(count / max(settings.leaf_size, 2))))
-
-        # Differences of random rows point along the directions in which the data varies.
-        first = random.integers(count, size=(settings.trees, depth))
-        directions = vectors[first] - vectors[(first + random.integers(1, max(count, 2), first.shape)) % count]
-        directions /= np.abs(directions).max(axis=2, keepdims=True)
-        directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-
-        thresholds = np.zeros((settings.trees, 1 << depth))
-        members = np.tile(np.arange(count, dtype=np.int32), (settings.trees, 1))
-        for tree, order in enumerate(members):
-            for level, heights in enumerate(directions[tree] @ vectors.T):
-                cuts = np.arange((2 << level) + 1) * count >> (level + 1)
-                order[:] = order[np.lexsort([heights[order], np.repeat(np.arange(1 << level), np.diff(cuts[::2]))])]
-                middles = cuts[1::2]
-                thresholds[tree, 1 << level : 2 << level] = (heights[order[middles - 1]] + heights[order[middles]]) / 2
-
-        forest = cls(vectors, ids, np.searchsorted(owners, np.arange(count + 1)), directions, thresholds, members)
-        probes = vectors[random.permutation(count)[: settings.probes]]
-        needed = np.concatenate([forest._leaves_until_found(probe, settings.probe_neighbours + 1) for probe in probes])
-        forest.leaves_to_visit = max(settings.trees, math.ceil(np.quantile(needed, settings.recall)))
-        return forest
-
-    def nearest(self, query: np.ndarray, k: int, own_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the ``k`` nearest rows found, ties to the smaller id."""
-        reached, leaves = np.zeros(len(self.vectors), bool), self._leaves(query)
-        reached[np.concatenate(list(islice(leaves, int(self.leaves_to_visit))))] = True
-        while np.count_nonzero(reached) < min(k + 1, len(reached)):
-            reached[next(leaves)] = True
-
-        candidates = np.flatnonzero(reached)
-        distances = _distances(self.vectors[candidates], query)
-        best: dict[int, float] = {}
-        for candidate in np.argsort(distances):
-            if len(best) >= k and distances[candidate] > max(best.values()):
-                break
-            start, end = self.id_bounds[candidates[candidate] : candidates[candidate] + 2]
-            for found in self.ids[start:end][: k + 1].tolist():
-                if found != own_id:
-                    best.setdefault(found, distances[candidate])
-        return np.array(list(best), np.int64), np.array(list(best.values()))
-
-    def _leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the sum of the squared margins that the query must cross to reach them."""
-        heights, first_leaf, count = (self.directions @ query).tolist(), self.thresholds.shape[1], len(self.vectors)
-        queue = [(0.0, tree, 1) for tree in range(len(self.members))]
-        while queue:
-            crossed, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
-                margin = heights[tree][node.bit_length() - 1] - self.thresholds.item(tree, node)
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
-            leaf = node - first_leaf
-            yield self.members[tree, leaf * count // first_leaf : (leaf + 1) * count // first_leaf]
-
-    def _leaves_until_found(self, probe: np.ndarray, k: int) -> np.ndarray:
-        """For each of the ``k`` truly nearest vectors, how many leaves a search visits until it has it."""
-        missing, visits = np.zeros(len(self.vectors), bool), []
-        missing[np.argsort(_distances(self.vectors, probe))[:k]] = True
-        for visited, leaf in enumerate(self._leaves(probe), start=1):
-            visits += [visited] * np.count_nonzero(missing[leaf])
-            missing[leaf] = False
-            if len(visits) == min(k, len(missing)):
-                break
-        return np.array(visits)
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """The trunk, and a stored table of ``dimensions, cell, part, forest`` that holds every usable row."""
+
+    settings: ForestSettings
+    trunk: Forest
+    parts: DataFrame
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        exclude_own_id: bool = True,
+        id_col: str = "vec_id",
+        vector_col: str = "embedding",
+    ) -> DataFrame:
+        """``query_id, rank, vec_id, score``: the ``k`` nearest rows found, or all if there are fewer.
+
+        The score is the exact distance in double precision, and ties go to the smaller id. Unusable queries get no
+        rows. An id that occurs several times, among the queries or in the index, counts once, at its nearest.
+        """
+        trunk = self.trunk
+
+        def nearest_cells(vectors: np.ndarray) -> np.ndarray:
+            return np.array([[cell for _, cell in islice(trunk.leaves(one), trunk.leaves_to_visit)] for one in vectors])
+
+        def search_part(block: pa.Table, part: pa.Table) -> pa.Table:
+            if not len(block) or not len(part):
+                return _FOUND.empty_table()
+            arrays = dict(np.load(io.BytesIO(part["forest"][0].as_py())))
+            copies, found = np.split(arrays.pop("ids"), arrays.pop("id_cuts")), []
+            forest = Forest(**arrays)
+            for query_id, query in zip(block["id"].to_pylist(), _matrix(block["vector"].combine_chunks())):
+                best = _best_ids(*forest.candidates(query, k + 1), copies, k, query_id if exclude_own_id else None)
+                found += ({"query_id": query_id, "vec_id": other, "score": score} for other, score in best.items())
+            return pa.Table.from_pylist(found, _FOUND)
+
+        probes = _in_cells(_usable(queries, id_col, vector_col), trunk, nearest_cells)
+        probes, blocks = _in_pieces(probes, "block", self.settings.query_block_values)
+        parts = lookup_table(self.parts.groupBy(_CELL).agg((F.max("part") + 1).alias("pieces")))
+        meetings = _for_each(probes, "part", parts).cogroup(_for_each(self.parts, "block", blocks))
+        nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return (
+            meetings.applyInArrow(search_part, "query_id long, vec_id long, score double")
+            .groupBy("query_id", "vec_id")
+            .agg(F.min("score").alias("score"))
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+        )
 
 
 def build_index(
     rows: DataFrame, settings: ForestSettings = ForestSettings(), id_col: str = "vec_id", vector_col: str = "embedding"
-) -> DataFrame:
-    """A stored table of forests, ``dimensions, shard, forest``, that holds every usable row.
+) -> NeighbourIndex:
+    """Index every usable row.
 
     A row is unusable if its id or vector is null, or if the vector is empty, zero, or has a component that is null
-    or not finite. Vectors of different lengths are indexed apart and are never neighbours.
+    or not finite. Vectors of different lengths are never neighbours; all but the most common length share a cell.
     """
     usable = _usable(rows, id_col, vector_col)
-    shards = max(1, math.ceil((usable.agg(F.sum("dimensions")).first()[0] or 0) / settings.shard_values))
+    trunk = _fit_trunk(usable, settings)
 
-    def grow(key: tuple, shard: pa.Table) -> pa.Table:
+    def grow(key: tuple, part: pa.Table) -> pa.Table:
+        vectors, owners = np.unique(_matrix(part["vector"].combine_chunks()), axis=0, return_inverse=True)
+        owners, ids = np.unique(np.column_stack([owners.ravel(), part["id"]]), axis=0).T
+        forest = Forest.grow(vectors, settings.trees, settings.leaf_size, settings.leaf_recall, settings.seed)
         packed = io.BytesIO()
-        np.savez(packed, **vars(Forest.grow(shard["id"].to_numpy(), _matrix(shard), settings)))
-        return pa.table({"dimensions": [key[0]], "shard": [key[1]], "forest": [packed.getvalue()]})
-
-    dealt = usable.distinct().withColumn("shard", F.pmod(F.xxhash64("id", "vector"), shards))
-    by_shard = dealt.repartition(task_count(rows.sparkSession), "dimensions", "shard").groupBy("dimensions", "shard")
-    return stored(by_shard.applyInArrow(grow, "dimensions int, shard long, forest binary"), "forests")
-
-
-def search(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    exclude_own_id: bool = True,
-    settings: ForestSettings = ForestSettings(),
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` nearest rows found, or all if there are fewer.
-
-    The score is the exact distance in double precision, and ties go to the smaller id. Unusable queries get no
-    rows. An id that occurs several times, among the queries or in the index, counts once, at its nearest.
-    """
-    usable = _usable(queries, id_col, vector_col).distinct()
-    blocks = max(1, math.ceil((usable.agg(F.sum("dimensions")).first()[0] or 0) / settings.query_block_values))
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        results = [_FOUND.empty_table()]
-        if len(block) and len(shard):
-            forest = Forest(**np.load(io.BytesIO(shard["forest"][0].as_py())))
-            for query_id, query in zip(block["id"].to_pylist(), _matrix(block)):
-                ids, distances = forest.nearest(query, k, query_id if exclude_own_id else None)
-                results.append(pa.table([np.full(len(ids), query_id), ids, distances], schema=_FOUND))
-        return pa.concat_tables(results).combine_chunks()
-
-    def grouped(frame: DataFrame, copied_to: str, last: int):
-        copies = frame.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.lit(last).cast("long"))))
-        keys = "dimensions", "shard", "block"
-        return copies.repartition(task_count(index.sparkSession), *keys).groupBy(*keys)
-
-    in_blocks = usable.withColumn("block", F.pmod(F.xxhash64("id", "vector"), blocks))
-    meetings = grouped(in_blocks, "shard", last_shard).cogroup(grouped(index, "block", blocks - 1))
-    found = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id")
-        .agg(F.min("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+        np.savez(packed, ids=ids, id_cuts=np.flatnonzero(np.diff(owners)) + 1, **vars(forest))
+        return pa.table([[value] for value in (*key, packed.getvalue())], [*_CELL, "part", "forest"])
+
+    dealt, _ = _in_pieces(_in_cells(usable, trunk, trunk.home_leaves), "part", settings.part_values)
+    by_part = dealt.repartition(task_count(rows.sparkSession), *_CELL, "part").groupBy(*_CELL, "part")
+    forests = by_part.applyInArrow(grow, "dimensions int, cell int, part long, forest binary")
+    return NeighbourIndex(settings, trunk, stored(forests, "forests"))
+
+
+def _fit_trunk(usable: DataFrame, settings: ForestSettings) -> Forest:
+    """One tree, on a sample of the most common length, whose leaves are each expected to fill most of a part."""
+    dimensions, count = usable.groupBy("dimensions").count().orderBy(F.desc("count"), "dimensions").first() or (1, 0)
+    wanted, draw = max(1, settings.sample_values // dimensions), F.pmod(F.xxhash64("id", "vector"), max(count, 1))
+    sample = usable.where((F.col("dimensions") == dimensions) & (draw < wanted)).select("vector").toArrow()
+    vectors = np.unique(_matrix(sample[0].combine_chunks()), axis=0) if len(sample) else np.ones((1, dimensions))
+    cells = max(1.0, 1.25 * count * dimensions / settings.part_values)
+    trunk = Forest.grow(vectors, 1, max(len(vectors) / cells, settings.leaf_size), settings.cell_recall, settings.seed)
+    return replace(trunk, vectors=vectors[:0], members=trunk.members[:, :0])
+
+
+def _in_cells(rows: DataFrame, trunk: Forest, cells_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each row once for every ``cell`` that ``cells_of`` gives it."""
+
+    def route(vectors: pa.Array) -> Iterator[pa.Array]:
+        fitting, cells = batches.list_sizes(vectors) == trunk.vectors.shape[1], [[0]] * len(vectors)
+        if fitting.any():
+            routes = cells_of(_matrix(vectors.filter(fitting))).reshape(fitting.sum(), -1)
+            for row, own in zip(np.flatnonzero(fitting).tolist(), routes.tolist()):
+                cells[row] = own
+        yield pa.array(cells, pa.list_(pa.int32()))
+
+    return rows.withColumn("cell", F.explode(batches.map_arrays(route, "array<int>", F.col("vector"))))
+
+
+def _in_pieces(rows: DataFrame, name: str, most_values: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the number ``name`` of their piece within their cell, and how many ``pieces`` each cell has."""
+    counts = lookup_table(rows.groupBy(_CELL).agg(F.ceil(F.sum("dimensions") / most_values).alias("pieces")))
+    numbered = rows.join(counts, _CELL).withColumn(name, F.pmod(F.hash("id", "vector"), F.col("pieces")))
+    return numbered.drop("pieces"), counts
+
+
+def _for_each(rows: DataFrame, name: str, counts: DataFrame) -> GroupedData:
+    """``rows``, copied for each of the other side's pieces of their cell and grouped to meet it."""
+    copies = rows.join(counts, _CELL).withColumn(name, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    keys = *_CELL, "part", "block"
+    return copies.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _best_ids(vectors: np.ndarray, distances: np.ndarray, copies: list, k: int, own_id: int | None) -> dict[int, float]:
+    """From vectors in order of distance to at least ``k`` of their ids, with all that tie with the last."""
+    best: dict[int, float] = {}
+    for vector, distance in zip(vectors, distances):
+        if len(best) >= k and distance > max(best.values()):
+            break
+        for other in copies[vector][: k + 1].tolist():
+            if other != own_id:
+                best.setdefault(other, distance)
+    return best
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     typed = rows.select(rows[id_col].cast("long").alias("id"), rows[vector_col].cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
-    return typed.where(usable).withColumn("dimensions", F.size("vector"))
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return stored(typed.where(usable).distinct().withColumn("dimensions", F.size("vector")), "vectors")
 
 
-def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    differences = vectors - query
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -110,7 +110,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other rows of every hundredth embedding."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+    return neighbours.build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@ import math
 import numpy as np
 import pytest
 
-from quantloom.llm.neighbours import Forest, ForestSettings, build_index, search
+from quantloom.llm.neighbours import ForestSettings, build_index
+from quantloom.llm.projection_trees import Forest
 from tests.helpers import NAN, rows_of, table_of
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
-MANY_SHARDS = ForestSettings(leaf_size=16, shard_values=40_000, query_block_values=600)
+MANY_CELLS = ForestSettings(leaf_size=16, sample_values=64_000, part_values=8000, query_block_values=600)
 
 
 def points(kind: str, count: int) -> np.ndarray:
@@ -21,7 +22,9 @@ def points(kind: str, count: int) -> np.ndarray:
 def test_recall_against_brute_force(spark, kind):
     vectors = points(kind, 5000)
     rows = table_of(spark, VECTORS, enumerate(vectors.tolist()))
-    found = rows_of(search(build_index(rows, MANY_SHARDS), rows.where("vec_id % 100 = 0"), settings=MANY_SHARDS))
+    index = build_index(rows, MANY_CELLS)
+    assert index.parts.count() >= 32 and (index.trunk.leaves_to_visit <= 8) == (kind == "clustered")
+    found = rows_of(index.search(rows.where("vec_id % 100 = 0")))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 5000, 100) for rank in range(1, 11)]
 
     hits = 0
@@ -33,16 +36,22 @@ def test_recall_against_brute_force(spark, kind):
 
 
 def test_a_forest_holds_every_row_but_searches_few_of_clustered_ones():
-    forest = Forest.grow(np.arange(8000), points("clustered", 8000), ForestSettings())
+    forest = Forest.grow(points("clustered", 8000), trees=24, leaf_size=64, recall=0.97, seed=0)
     assert (np.sort(forest.members, axis=1) == np.arange(8000)).all()
-    assert forest.leaves_to_visit * ForestSettings().leaf_size < 8000 / 4
+    assert len(forest.candidates(forest.vectors[0], 10)[0]) < 8000 / 10
+
+
+def test_every_row_is_indexed_and_finds_itself(spark):
+    rows = table_of(spark, VECTORS, enumerate(points("clustered", 3000).tolist()))
+    found = build_index(rows, MANY_CELLS).search(rows, k=1, exclude_own_id=False)
+    assert rows_of(found) == [(number, 1, number, 0.0) for number in range(3000)]
 
 
 def test_among_thousands_of_copies_the_smallest_ids_win(spark):
     vectors = points("uniform", 3000)
     vectors[::3] = vectors[0]
     rows = table_of(spark, VECTORS, enumerate(vectors.tolist()))
-    found = search(build_index(rows, MANY_SHARDS), rows.where("vec_id = 6"), k=4)
+    found = build_index(rows, MANY_CELLS).search(rows.where("vec_id = 6"), k=4)
     assert rows_of(found) == [(6, 1, 0, 0.0), (6, 2, 3, 0.0), (6, 3, 9, 0.0), (6, 4, 12, 0.0)]
 
 
@@ -51,6 +60,6 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, -math.inf]], start=10)
     rows = with_clashing_columns(table_of(spark, VECTORS, [*usable, *unusable, (None, [1.0, 0.1])]))
     index = build_index(rows)
-    assert rows_of(search(index, rows.where("vec_id NOT IN (1, 2)"))) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
-    assert rows_of(search(index, rows.where("vec_id = 3"), exclude_own_id=False)) == [(3, 1, 3, 0.0)]
-    assert search(index, rows.limit(0)).collect() == search(build_index(rows.limit(0)), rows).collect() == []
+    assert rows_of(index.search(rows.where("vec_id NOT IN (1, 2)"))) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
+    assert rows_of(index.search(rows.where("vec_id = 3"), exclude_own_id=False)) == [(3, 1, 3, 0.0)]
+    assert index.search(rows.limit(0)).collect() == build_index(rows.limit(0)).search(rows).collect() == []
