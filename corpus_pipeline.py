@@ -44,8 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids in place of its text, and whether they decode to it. A null text has no tokens."""
-    vocabulary = byte_pairs.load_vocabulary()
-    return byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary).select(
+    return byte_pairs.round_trip(docs, byte_pairs.load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",

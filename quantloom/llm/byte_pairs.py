@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quantloom.llm.batches import SLICE_BYTES, list_sizes, map_arrays, map_texts, offsets, readable, runs
+from quantloom.operators.joins import fresh_name
 
 # Contractions, words, numbers, punctuation and white space: the pieces that no token of the rank files spans.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,16 +168,36 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     spellings = pa.array(vocabulary.tokens, pa.binary())
 
     def spell(lists: pa.Array) -> Iterator[pa.Array]:
-        sizes = list_sizes(lists.fill_null([]))
-        for run in runs(sizes, SLICE_BYTES):
-            ids = lists[run].flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-            tokens = spellings.take(pc.if_else(known, ids, None))
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets(sizes[run]), tokens, mask=lists[run].is_null()), b"")
+        return (_spelled(lists[run], spellings) for run in runs(list_sizes(lists.fill_null([])), SLICE_BYTES))
 
     return docs.withColumn(output, map_arrays(spell, "binary", docs[ids_col]))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one Python process, which halves the memory that the two take.
+
+    If ``packed``, the ``token_ids`` of a text are one binary value of little-endian 32-bit integers.
+    """
+    encoder, spellings, both = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.binary()), fresh_name("both", docs)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encodings = [encoder.encode(text) for text in texts.to_pylist()]
+        lists = _id_lists(encodings)
+        ids = pa.array(encodings, pa.binary()) if packed else lists
+        return pa.StructArray.from_arrays([ids, _spelled(lists, spellings)], ["token_ids", "decoded"])
+
+    fields = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+    results = docs.withColumn(both, map_texts(there_and_back, fields, docs[text_col]))
+    return results.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
+
+
+def _spelled(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids, bounds = lists.flatten(), offsets(list_sizes(lists.fill_null([])))
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+    tokens = spellings.take(pc.if_else(known, ids, None))
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=lists.is_null()), b"")
+
+
 def _id_lists(packed: list[bytes]) -> pa.Array:
     bounds = offsets([len(ids) // ID_BYTES for ids in packed])
     return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))

@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.llm import byte_pairs, chat, language_model, neighbours, secret_scan, url_filter
-from quantloom.llm.batches import map_arrays
 from quantloom.llm.decontamination import find_contamination
 from quantloom.llm.examples import in_fold
 from quantloom.llm.near_duplicates import near_duplicate_groups
@@ -128,12 +122,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = byte_pairs.load_vocabulary()
-    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_pairs.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return byte_pairs.round_trip(docs, byte_pairs.load_vocabulary(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        map_arrays(_id_digests, "string", F.col("token_ids")).alias("ids_sha256"),
+        (F.length("token_ids") / byte_pairs.ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -141,7 +134,3 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decisions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
-
-
-def _id_digests(lists: pa.Array) -> Iterator[pa.Array]:
-    yield pa.array([hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists])

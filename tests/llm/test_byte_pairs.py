@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from quantloom.llm import byte_pairs
 from quantloom.llm.byte_pairs import Encoder, PrefixTable, Vocabulary
 from tests.helpers import rows_of, table_of
-from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, plan_of, with_clashing_columns
 
 BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -70,15 +70,20 @@ def test_a_vocabulary_that_merging_cannot_reach_is_refused():
         Vocabulary(BYTES[1:])
 
 
-def test_odd_rows_make_the_round_trip(spark, vocabulary):
+def in_two_steps(docs, vocabulary):
+    return byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize(("round_trip", "processes"), [(in_two_steps, 2), (byte_pairs.round_trip, 1)])
+def test_odd_rows_make_the_round_trip(spark, vocabulary, round_trip, processes):
     rows, expected = [*ODD_ROWS, (1, "<|endoftext|>")], merging_by_rank(vocabulary)
-    encoded = byte_pairs.encode(with_clashing_columns(documents(spark, rows)), vocabulary)
-    decoded = byte_pairs.decode(encoded, vocabulary).checkpoint()
+    assert plan_of(round_trip(documents(spark, rows), vocabulary)).count("ArrowEvalPython") == processes
+    decoded = round_trip(with_clashing_columns(documents(spark, rows)), vocabulary).checkpoint()
     assert decoded.count() == len(rows)
     for row in decoded.collect():
         assert (row.token_ids, row.decoded) == (expected(row.text or ""), (row.text or "").encode())
     assert_clashing_columns_survive(decoded)
-    assert byte_pairs.decode(byte_pairs.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
+    assert round_trip(documents(spark, []), vocabulary).collect() == []
 
 
 def test_stored_ids_follow_their_edited_texts(spark, vocabulary):
