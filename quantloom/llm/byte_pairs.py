@@ -124,7 +124,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.splitter.findall(text)))
+        # A task has one thread, and releasing the interpreter's lock at every match would cost half as much again.
+        return b"".join(map(self.__getitem__, self.splitter.findall(text, concurrent=False)))
 
     def reencode(self, old_ids: Sequence[int], text: str) -> bytes:
         """The ids of ``text``. The pieces it shares with the start and the end of an older version keep theirs."""
