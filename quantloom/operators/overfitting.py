@@ -44,43 +44,43 @@ def overfitting_probability(curves: DataFrame, blocks: int = 16) -> DataFrame:
 
 
 def _split_ratios(curves: DataFrame, blocks: int) -> DataFrame:
-    """Both Sharpe ratios of every configuration and split, pooled from the moments of its blocks."""
-    moments = {"n": "count", "mean": "avg", "variance": "var_pop"}
-    by_block = (
-        f"coalesce({function}(net_ret) FILTER (WHERE block = {block}), 0D) AS {name}_{block}"
-        for block in range(blocks)
-        for name, function in moments.items()
-    )
-    halves = {"train": 1, "test": 0}
+    """Both Sharpe ratios of every configuration and split.
+
+    The moments of all subsets of the early blocks and of the late blocks are pooled beforehand, so that either half
+    of a split is one more merge.
+    """
+    half, nothing = blocks // 2, "named_struct('n', 0D, 'mean', 0D, 'squares', 0D)"
 
-    def pooled(half: str, term: str) -> str:
-        chosen = (f"IF(getbit(split_id, {b}) = {halves[half]}, {term.format(b=b)}, 0D)" for b in range(blocks))
-        return f"({' + '.join(chosen)})"
+    def subsets(first: int) -> str:
+        chosen = f"filter(parts, part -> getbit(shiftleft(subset, {first}), part.block) = 1).moments"
+        pooled = f"aggregate({chosen}, {nothing}, (a, b) -> {_merged('a', 'b')})"
+        return f"transform(sequence(0, {2**half - 1}), subset -> {pooled})"
 
-    def mean(half: str) -> str:
-        return f"try_divide({pooled(half, 'n_{b} * mean_{b}')}, {half}_n)"
+    def moments_of(split: str) -> str:
+        return _merged(f"early[{split} % {2**half}]", f"late[shiftright({split}, {half})]")
 
-    def deviation(half: str) -> str:
-        gap = f"(mean_{{b}} - {half}_mean)"
-        return f"sqrt(try_divide({pooled(half, f'n_{{b}} * (variance_{{b}} + {gap} * {gap})')}, {half}_n - 1))"
+    def sharpe_of(side: str) -> str:
+        return f"{ratios.sharpe(f'{side}.mean', f'sqrt(try_divide({side}.squares, {side}.n - 1))')} AS {side}_sharpe"
 
+    own_moments = "struct(double(count(*)) AS n, avg(net_ret) AS mean, var_pop(net_ret) * count(*) AS squares)"
     return (
         curves.selectExpr("config_id", "size(net_ret) AS days", "posexplode(net_ret) AS (day, net_ret)")
-        .selectExpr("config_id", "net_ret", f"{blocks}L * day div days AS block")
+        .groupBy("config_id", *exprs(f"int({blocks}L * day div days) AS block"))
+        .agg(*exprs(f"{own_moments} AS moments"))
         .groupBy("config_id")
-        .agg(*exprs(*by_block))
-        .repartition(task_count(curves.sparkSession))
+        .agg(*exprs("sort_array(collect_list(struct(block, moments))) AS parts"))
+        .selectExpr("config_id", f"{subsets(0)} AS early", f"{subsets(half)} AS late")
+        .repartition(task_count(curves.sparkSession), "config_id")
         .selectExpr("*", f"explode(sequence(0, {2**blocks - 1})) AS split_id")
-        .where(f"bit_count(split_id) = {blocks // 2}")
-        .selectExpr("*", *(f"{pooled(half, 'n_{b}')} AS {half}_n" for half in halves))
-        .selectExpr("*", *(f"{mean(half)} AS {half}_mean" for half in halves))
-        .selectExpr("*", *(f"{deviation(half)} AS {half}_deviation" for half in halves))
-        .selectExpr("*", *(f"{ratios.sharpe(f'{half}_mean', f'{half}_deviation')} AS {half}_sharpe" for half in halves))
-        .selectExpr(
-            "split_id",
-            "config_id",
-            "train_sharpe",
-            "test_sharpe",
-            f"{is_finite('train_sharpe')} AND {is_finite('test_sharpe')} AS is_candidate",
-        )
+        .where(f"bit_count(split_id) = {half}")
+        .selectExpr("*", f"{moments_of('split_id')} AS train", f"{moments_of(f'({2**blocks - 1} - split_id)')} AS test")
+        .selectExpr("split_id", "config_id", sharpe_of("train"), sharpe_of("test"))
+        .selectExpr("*", f"{is_finite('train_sharpe')} AND {is_finite('test_sharpe')} AS is_candidate")
     )
+
+
+def _merged(a: str, b: str) -> str:
+    """The count, mean and sum of squared deviations of two samples together."""
+    gap, share = f"({b}.mean - {a}.mean)", f"({b}.n / greatest({a}.n + {b}.n, 1D))"
+    squares = f"{a}.squares + {b}.squares + {gap} * {gap} * {a}.n * {share}"
+    return f"named_struct('n', {a}.n + {b}.n, 'mean', {a}.mean + {gap} * {share}, 'squares', {squares})"
