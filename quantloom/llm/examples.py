@@ -33,8 +33,8 @@ def training_sample(
 
     Labels other than 0 and 1 and rows without an id are ignored. A text counts once for each label it has.
     """
-    marked = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).dropna().distinct()
-    draw = F.xxhash64("id")
+    marked = labels.select(labels[id_col].alias("id"), labels[label_col].try_cast("int").alias("label"))
+    marked, draw = marked.dropna().distinct(), F.xxhash64("id")
     negative, positive = (marked.where(F.col("label") == label).orderBy(draw).limit(bound.rows) for label in (0, 1))
     drawn = checkpointed(
         docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -36,37 +36,36 @@ class HiddenMarkov:
 
     def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The exact probability of each of the sequences that lie end to end in ``symbols``, however long."""
-        places, steps = _by_time(sizes)
+        places, bounds = _by_time(sizes)
         scales = np.empty(len(symbols))
-        scales[places] = np.concatenate([scale for _, scale in self._forward(symbols[places], steps)])
+        for step, _, scale in self._forward(symbols[places], bounds):
+            scales[places[step]] = scale
         return batches.list_sums(np.log10(scales), sizes)
 
     def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """How often each start, transition and emission is expected in the sequences, as the rows of one matrix."""
-        places, steps = _by_time(sizes)
+        places, bounds = _by_time(sizes)
         symbols = symbols[places].astype(np.intp)
-        forward = list(self._forward(symbols, steps))
         posterior = np.empty((len(self.start), len(symbols)))
         pairs, ahead = np.zeros_like(self.transitions), np.empty((0, len(self.start)))
-        for step in reversed(steps):
-            alpha, scale = forward.pop()
+        for step, alpha, scale in reversed(list(self._forward(symbols, bounds))):
             beta = np.ones_like(alpha)
             np.matmul(ahead, self.transitions.T, out=beta[: len(ahead)])
             pairs += alpha[: len(ahead)].T @ ahead
             posterior[:, step] = (alpha * beta).T
             ahead = beta * self.emissions.take(symbols[step], axis=0) * (1 / scale)[:, None]
         emitted = np.column_stack([np.bincount(symbols, weights, len(self.emissions)) for weights in posterior])
-        return np.vstack([posterior[:, steps[0]].sum(axis=1), pairs * self.transitions, emitted])
+        return np.vstack([posterior[:, : bounds[1]].sum(axis=1), pairs * self.transitions, emitted])
 
-    def _forward(self, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """At each time, the forward probabilities of all running sequences scaled to sum to 1, and those scales."""
+    def _forward(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each time, its stretch of ``symbols``, their forward probabilities scaled to sum to 1, and the scales."""
         prior, ones = self.start[None, :], np.ones(len(self.start))
-        for step in steps:
+        for step in starmap(slice, pairwise(bounds)):
             alpha = self.emissions.take(symbols[step], axis=0)
             alpha *= prior[: len(alpha)]
             scale = alpha @ ones
             alpha *= (1 / scale)[:, None]
-            yield alpha, scale
+            yield step, alpha, scale
             prior = alpha @ self.transitions
 
 
@@ -106,13 +105,12 @@ def unpacked(sequences: pa.Array, budget: int) -> Iterator[tuple[np.ndarray, np.
         yield data.view(SYMBOL), np.diff(bounds) // SYMBOL.itemsize
 
 
-def _by_time(sizes: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """An order of all symbols by time and then from the longest sequence down, and the stretch of each time in it."""
+def _by_time(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of all symbols by time and then from the longest sequence down, and where each time starts in it."""
     starts = batches.offsets(sizes)[np.argsort(-sizes, kind="stable")]
     running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
     bounds, times = batches.offsets(running), batches.owners(running)
-    places = starts[np.arange(len(times)) - bounds[times]] + times
-    return places, [slice(*step) for step in pairwise(bounds.tolist())]
+    return starts[np.arange(len(times)) - bounds[times]] + times, bounds
 
 
 def _spans(sizes: np.ndarray) -> np.ndarray:
