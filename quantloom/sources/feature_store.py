@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantloom.sources import partitions, schemas
+from quantloom.sources import files, partitions, schemas
 from quantloom.sources.tables import read_or_empty
 
 # Each stored row also carries a digest of the bars it was computed from, by which a refresh finds stale rows.
@@ -32,8 +32,12 @@ def open_for_refresh(spark: SparkSession, store: str) -> DataFrame:
 
 def replace_store(rows: DataFrame, store: str) -> None:
     """Make ``rows`` the whole store. Until all of them are written, the old rows stay."""
-    old_years = open_for_refresh(rows.sparkSession, store).select("year").distinct().collect()
-    replace_years(rows, store, [row.year for row in old_years])
+    if files.exists(rows.sparkSession, store):
+        old_years = open_for_refresh(rows.sparkSession, store).select("year").distinct().collect()
+        replace_years(rows, store, [row.year for row in old_years])
+    else:
+        # There is nothing to lose, and a rebuild or a refresh completes whatever a stop leaves.
+        files.parquet_writer(rows, "errorifexists").partitionBy("year").parquet(store)
 
 
 def replace_years(rows: DataFrame, store: str, emptied_years: Iterable[int] = ()) -> None:

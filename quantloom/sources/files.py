@@ -79,8 +79,10 @@ def journaled(rows: DataFrame, prefix: str) -> Iterator[DataFrame]:
     spark, folder = rows.sparkSession, f"{prefix}{uuid.uuid4().hex}"
     parquet_writer(rows, "errorifexists").parquet(folder)
     yield spark.read.schema(rows.schema).parquet(folder)
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+    # The marker goes first, so that a half removed journal is never taken for a whole one.
+    for made in (f"{folder}/{COMMIT_MARKER}", folder):
+        system, location = _locate(spark, made)
+        system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

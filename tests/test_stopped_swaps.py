@@ -11,7 +11,7 @@ from quantloom.jobs.prices import load_prices
 from quantloom.operators import deliveries
 from quantloom.operators.features import all_features
 from quantloom.plans import standard
-from quantloom.sources import feature_store, partitions
+from quantloom.sources import feature_store, files, partitions
 from quantloom.sources.price_store import read_prices, replace_histories
 from quantloom.sources.schemas import BAR_COLUMNS, BARS
 from quantloom.sources.tables import table_path
@@ -83,6 +83,19 @@ def test_a_later_write_finishes_a_stopped_one_and_is_not_undone_by_its_journal(s
     assert not any("_journal" in file for file in closes.inputFiles())
 
 
+def test_a_journal_whose_removal_was_stopped_no_longer_counts(spark, bars, tmp_path, monkeypatch):
+    def stop_at_the_folder(session, path, locate=files._locate):
+        if Path(path).name.startswith("swap-"):
+            min(Path(path).glob("part-*")).unlink()
+            raise InterruptedError
+        return locate(session, path)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "_locate", stop_at_the_folder)
+        replace_histories(bars.repartition(3), str(tmp_path))
+    assert read_prices(spark, str(tmp_path)).count() == bars.count()
+
+
 @pytest.mark.parametrize("removed", ["half", "all"])
 def test_a_stopped_refresh_loses_no_row(bars, restated, tmp_path, monkeypatch, removed):
     store, shortened = tmp_path / "features", restated.where("year(date) < 2015")
