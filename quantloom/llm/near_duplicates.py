@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +102,7 @@ def fingerprint_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
     Each pair of tiles gives a spanning forest instead of its pairs, so dense groups stay linear in size.
     """
     value = F.col("fingerprint")
-    masks = _shard_masks(fingerprints.count(), method)
+    masks = shard_masks(fingerprints.count(), method)
     shards = F.array(*(F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in masks))
     placed = fingerprints.select(value, F.explode(shards).alias("shard"), F.bit_count(value).alias("ones"))
 
@@ -135,16 +135,27 @@ def fingerprint_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
     return pairs.select("tile", "visitor").mapInArrow(compare, "a long, b long")
 
 
-def _shard_masks(count: int, method: SimHash) -> list[int]:
-    """Bit masks of which two close fingerprints must agree under at least one.
+def shard_masks(count: int, method: SimHash = SimHash()) -> list[int]:
+    """Bit masks for ``count`` fingerprints, of which two within the radius must agree under at least one.
 
-    Population counts alone rule out only half of all pairs. But ``radius`` differing bits cannot touch all of
-    ``radius + 1`` disjoint masks, so tiles need only meet within a shard of equal masked bits. The masks widen with
-    the corpus, which keeps shards at their size and the work linear until all 64 bits are used.
+    Population counts alone rule out only half of all pairs. But ``radius`` differing bits leave ``kept`` of any
+    ``radius + kept`` disjoint fields untouched. So each choice of ``kept`` fields is a mask, and tiles need only
+    meet within a shard of equal masked bits. The fields widen with the corpus, and once they fill all 64 bits more
+    of them make up a mask. At radius 3, four masks keep shards at their size for two billion fingerprints, and ten
+    masks for five hundred billion.
     """
-    stride = 64 // (method.radius + 1)
-    width = min(stride, math.ceil(math.log2(max(1, count / method.shard_size))))
-    masks = {((1 << width) - 1) << (stride * field) for field in range(method.radius + 1)}
+    wanted_bits = math.log2(max(1, count / method.shard_size))
+
+    def field_width(kept: int) -> int:
+        return min(64 // (method.radius + kept), math.ceil(wanted_bits / kept))
+
+    def comparisons(kept: int) -> int:
+        return math.comb(method.radius + kept, kept) * max(count >> kept * field_width(kept), method.shard_size)
+
+    kept = min(range(1, 65 - method.radius), key=comparisons)
+    stride = 64 // (method.radius + kept)
+    fields = [((1 << field_width(kept)) - 1) << stride * field for field in range(method.radius + kept)]
+    masks = set(map(sum, combinations(fields, kept)))
     return np.array(sorted(masks), np.uint64).view(np.int64).tolist()
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from quantloom.llm import near_duplicates
 from quantloom.llm.components import connected_components
 from quantloom.llm.near_duplicates import SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.helpers import table_of
@@ -73,10 +74,7 @@ def test_exactly_one_row_of_each_group_stays(spark, drifting_copies):
     assert_clashing_columns_survive(kept)
 
 
-@pytest.mark.parametrize(
-    "method", [SimHash(), SimHash(tile_size=7), SimHash(tile_size=5, shard_size=40), SimHash(radius=6, shard_size=1)]
-)
-def test_tiles_and_shards_lose_no_link(spark, method):
+def assert_no_link_is_lost(spark, method: SimHash) -> None:
     chance, values = random.Random(2), {0, 1, 2**64 - 1, 2**63 - 1}
     for _ in range(60):
         bits = chance.getrandbits(64)
@@ -88,6 +86,27 @@ def test_tiles_and_shards_lose_no_link(spark, method):
     assert roots_of(links) == roots_of(pair for pair in combinations(values, 2) if distance(*pair) <= method.radius)
 
 
+@pytest.mark.parametrize(
+    "method", [SimHash(), SimHash(tile_size=7), SimHash(tile_size=5, shard_size=40), SimHash(radius=6, shard_size=1)]
+)
+def test_tiles_and_shards_lose_no_link(spark, method):
+    assert_no_link_is_lost(spark, method)
+
+
+def test_the_shards_of_a_huge_corpus_lose_no_link(spark, monkeypatch):
+    masks = near_duplicates.shard_masks(10**11)
+    monkeypatch.setattr(near_duplicates, "shard_masks", lambda count, method: masks)
+    assert_no_link_is_lost(spark, SimHash())
+
+
+@pytest.mark.parametrize(("count", "copies"), [(0, 1), (10**6, 4), (2 * 10**9, 4), (5 * 10**11, 10), (10**13, 20)])
+def test_shards_keep_their_size_and_any_three_flips_spare_a_mask(count, copies):
+    masks = near_duplicates.shard_masks(count)
+    assert len(masks) == copies and all(count >> distance(mask, 0) <= SimHash.shard_size for mask in masks)
+    flips = (sum(1 << bit for bit in bits) for bits in combinations(range(64), 3))
+    assert all(any(not flipped & mask for mask in masks) for flipped in flips)
+
+
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     values = [sum(1 << bit for bit in bits) for count in range(3) for bits in combinations(range(60), count)]
     assert fingerprint_links(table_of(spark, "fingerprint long", zip(values))).count() < 3 * len(values)
