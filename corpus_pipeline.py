@@ -7,16 +7,20 @@ result is written as Parquet and read again, so a lost executor costs at most a
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.llm import byte_pairs, secret_scan
 from quantloom.llm.decontamination import drop_contaminated
-from quantloom.llm.frames import stored
+from quantloom.llm.frames import files_digest, resumed
 from quantloom.llm.near_duplicates import SimHash, drop_near_duplicates
 from quantloom.llm.queries import DECISION_THRESHOLD, quality_model, read_table, secret_ledger
-from quantloom.runtime import session
+from quantloom.runtime import scratch_folder, session
+from quantloom.sources.tables import table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +69,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the data folder."""
+    return _run_in(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def run_restartable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """:func:`run` with the result of each stage kept below ``work_dir``, so that a restart skips those that are done.
+
+    If an input file has changed since, all stages run again. After changing a stage itself, take a new folder.
+    """
+    inputs = [table_path(sf_dir, name) for name in INPUT_TABLES]
+    return _run_in(spark, sf_dir, f"{work_dir}/{files_digest(spark, inputs)}")
+
+
+def _run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = resumed(spark, f"{folder}/{name}-", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -75,5 +92,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data-dir", required=True, help="the folder of documents, labels and benchmark items")
     parser.add_argument("--output", required=True, help="a new folder for the token ids, as Parquet")
+    parser.add_argument("--work-dir", help="a lasting folder for the stages' results, from which a restart goes on")
     options = parser.parse_args()
-    run(session(), options.data_dir).write.parquet(options.output)
+    pipeline = partial(run_restartable, work_dir=options.work_dir) if options.work_dir else run
+    pipeline(session(), options.data_dir).write.parquet(options.output)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.runtime import scratch_folder
+from quantloom.sources import files
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
@@ -19,3 +23,21 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     folder = f"{scratch_folder(spark, label)}/table"
     frame.write.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def resumed(spark: SparkSession, prefix: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run committed under ``prefix``, or else what ``compute`` gives, written there.
+
+    Every attempt writes a folder of its own, so whatever a stopped one left is neither read nor overwritten.
+    """
+    folder = min(files.complete_folders(spark, prefix), default=None)
+    if folder is None:
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        files.parquet_writer(compute(), "errorifexists").parquet(folder, compression="zstd")
+    return spark.read.parquet(folder)
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A name that changes whenever a file below ``paths`` is added, removed or rewritten. No content is read."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]

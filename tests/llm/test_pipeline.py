@@ -73,3 +73,20 @@ def test_odd_rows_are_tokenized(spark, data_dir):
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     empty_dir = write_tables(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert read_table(spark, empty_dir, "documents").isEmpty() and corpus_pipeline.run(spark, empty_dir).isEmpty()
+
+
+def test_a_restart_skips_finished_stages_until_an_input_changes(spark, tmp_path, monkeypatch):
+    def ids_after(**conditions: str) -> list[int]:
+        stages = [(name, lambda spark, docs, folder, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run_restartable(spark, folder, work_dir).collect())
+
+    rows = [(number, "text", None, None, 4) for number in range(4)]
+    folder = write_tables(spark, tmp_path / "data", documents=rows, labels=[], benchmark=[])
+    work_dir, failing = str(tmp_path / "work"), "boolean(string(raise_error('stopped on purpose')))"
+    with pytest.raises(Exception, match="stopped on purpose"):
+        ids_after(first="doc_id > 0", second=failing)
+    assert ids_after(first=failing, second="doc_id < 3") == [1, 2]
+
+    table_of(spark, TABLES["benchmark"], [(1, "new")]).write.parquet(table_path(folder, "benchmark"), "append")
+    assert ids_after(first="true", second="true") == [0, 1, 2, 3]
