@@ -86,5 +86,6 @@ def single_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_of(strategy: Strategy, bars: DataFrame) -> DataFrame:
-    days = curves.daily(sweep_prices(bars, {strategy.name: strategy})).drop("net_ret")
-    return with_equity(ledger.with_costs(days), ())
+    # One curve is one row, so its days need no shuffle to be compounded in order.
+    curve = sweep_prices(bars, {strategy.name: strategy}).coalesce(1)
+    return with_equity(ledger.with_costs(curves.daily(curve).drop("net_ret")), ())

@@ -43,6 +43,11 @@ class Calendar:
     def dates_of(self, days: np.ndarray) -> pa.Array:
         return pa.array(self.dates[days], pa.date32())
 
+    def is_on(self, days: np.ndarray) -> str:
+        """The condition that ``date`` is one of ``days``, in a form that reaches the scan of a stored panel."""
+        dates = ", ".join(f"DATE '{date}'" for date in self.dates[days].astype("datetime64[D]"))
+        return f"date IN ({dates})" if dates else "false"
+
     def as_column(self) -> Column:
         """All dates as one array literal."""
         return F.split(F.lit(",".join(self.dates.astype("datetime64[D]").astype(str))), ",").try_cast("array<date>")

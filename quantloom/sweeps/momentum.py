@@ -86,7 +86,7 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
         *(f"IF(is_book_day, {denoised(name)}, NULL) AS signal_{number}" for number, name in enumerate(signals)),
     )
     tile_cuts = by_tile(
-        _book_cutoffs(panel, routes, calendar, schedules, signals),
+        _book_cutoffs(panel, calendar, schedules, signals),
         "explode(sequence(first_tile, first_tile + shards - 1))",
         "signal",
         "day AS book_day",
@@ -94,7 +94,7 @@ def momentum_curves(panel: DataFrame, calendar: Calendar, runs: Mapping[int, Mom
         *CUTOFFS,
     )
     ledgers = tiles.cogroup(tile_cuts).applyInArrow(price, TILE_LEDGERS)
-    return _assemble(ledgers, int(tiling.shards.max()), task_count(spark, len(runs) * len(calendar)))
+    return _assemble(ledgers, int(tiling.shards.max()), min(len(runs), task_count(spark, len(runs) * len(calendar))))
 
 
 def _book_days(schedules: Sequence[Schedule]) -> np.ndarray:
@@ -102,12 +102,12 @@ def _book_days(schedules: Sequence[Schedule]) -> np.ndarray:
 
 
 def _book_cutoffs(
-    panel: DataFrame, routes: DataFrame, calendar: Calendar, schedules: Sequence[Schedule], signals: Sequence[str]
+    panel: DataFrame, calendar: Calendar, schedules: Sequence[Schedule], signals: Sequence[str]
 ) -> DataFrame:
     """Cut-offs per signal number, date and fraction. A date is ranked once, however many schedules use it."""
     spark, days = panel.sparkSession, _book_days(schedules)
     scores = (
-        panel.join(routes.where("is_book_day"), "date", "left_semi")
+        panel.where(calendar.is_on(days))
         .selectExpr("date", f"posexplode(array({', '.join(map(denoised, signals))})) AS (signal, score)")
         .where(is_number("score"))
     )
