@@ -21,8 +21,14 @@ def fresh_name(hint: str, *frames: DataFrame) -> str:
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join a narrow ``table``, computed once: by broadcast if its count allows, and else by :func:`salted_join`."""
-    table = checkpointed(table)
+    """:func:`counted_join` with a ``table`` that is computed once for it."""
+    return counted_join(rows, checkpointed(table), keys, spread, how)
+
+
+def counted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join a narrow, materialized ``table``: by broadcast if its count allows, and else by :func:`salted_join`."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread, how)

@@ -8,7 +8,6 @@ portfolio spreads over the cluster like many small ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from quantloom.functions.ratios import BASIS_POINTS
 from quantloom.functions.scalars import double, exprs, missing_to_zero, nan_to_null
 from quantloom.functions.windows import by_date
-from quantloom.operators.joins import lookup_join
+from quantloom.operators.joins import counted_join, lookup_join
 from quantloom.operators.metrics import performance, with_equity
 from quantloom.operators.reporting import beside
 from quantloom.runtime import broadcast_daily, checkpointed, concurrently, task_count
@@ -74,7 +73,7 @@ def moves(weights: DataFrame, calendar: DataFrame, keys: Sequence[str] = PORTFOL
 
     Each weight is booked on its own date and on the calendar's next, which makes exits visible although they
     have no row. The calendar may be one per portfolio or a single one; nothing is traded on its first date.
-    ``weights`` may be read twice, so it should be stored or checkpointed.
+    ``weights`` and a calendar per portfolio may be read twice, so they should be stored or checkpointed.
     """
     bookings = (
         "struct(date, 0D AS held, weight, is_first), "
@@ -82,7 +81,7 @@ def moves(weights: DataFrame, calendar: DataFrame, keys: Sequence[str] = PORTFOL
     )
     known = weights.selectExpr(*keys, "date", "ticker", f"{missing_to_zero('weight')} AS weight")
     if keys and set(keys) <= set(calendar.columns):
-        dated = lookup_join(known, calendar, [*keys, "date"], "ticker", "left")
+        dated = counted_join(known, calendar, [*keys, "date"], "ticker", "left")
     else:
         dated = known.join(broadcast_daily(calendar), "date", "left")
     return (
@@ -165,7 +164,7 @@ def average_turnover(weights: DataFrame, keys: Sequence[str] = PORTFOLIO) -> Dat
     """
     weights = checkpointed(weights.select(*keys, "date", "ticker", "weight"))
     return (
-        moves(weights, own_calendar(weights, keys), keys)
+        moves(weights, checkpointed(own_calendar(weights, keys)), keys)
         .groupBy(*keys)
         .agg(*exprs("count(DISTINCT date) AS n_dates", "try_divide(sum(traded), count(DISTINCT date)) AS turnover"))
     )
@@ -208,10 +207,13 @@ def _moves_and_outline(weights: DataFrame, market: DataFrame, keys: Sequence[str
 
     The weights are computed once, and the market once for that outline and once for its returns.
     """
+    spark = market.sparkSession
     outline = market.selectExpr("stack(2, ticker, NULL, NULL, date) AS (ticker, date)").distinct()
-    weights, outline = concurrently(market.sparkSession, *(partial(checkpointed, each) for each in (weights, outline)))
-    calendar = union_calendar(weights, outline, keys)
-    return marked(moves(priced_weights(weights, outline), calendar, keys), market), outline
+    weights, outline = concurrently(spark, lambda: checkpointed(weights), lambda: checkpointed(outline))
+    priced, calendar = concurrently(
+        spark, lambda: priced_weights(weights, outline), lambda: checkpointed(union_calendar(weights, outline, keys))
+    )
+    return marked(moves(priced, calendar, keys), market), outline
 
 
 def _dates_of(market: DataFrame) -> DataFrame:

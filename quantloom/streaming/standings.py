@@ -70,7 +70,7 @@ def _daily_totals(
     if since is not None:
         weights, is_due = weights.where(F.col("date") >= since), F.col("date") > since
         dates = dates.union(market.sparkSession.range(1, numPartitions=1).select(F.lit(since)))
-    moves = ledger.marked(ledger.moves(weights, ledger.union_calendar(weights, dates)), market)
+    moves = ledger.marked(ledger.moves(weights, checkpointed(ledger.union_calendar(weights, dates))), market)
     standing_by = roster.select(*PORTFOLIO, F.lit(until).alias("date"), *exprs("0D AS earned", "0D AS traded"))
     totals = ledger.daily_totals(moves.select(standing_by.columns).union(standing_by)).where(is_due)
     return ledger.with_idle_dates(totals, market)
