@@ -68,6 +68,11 @@ def list_sizes(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 
 
+def matrix(lists: pa.Array) -> np.ndarray:
+    """One or more equally long lists of numbers, as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``strings`` end to end, and the :func:`offsets` of the strings in them."""
     bounds = offsets(pc.binary_length(strings).to_numpy())

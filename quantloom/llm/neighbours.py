@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, from a forest of random-projection trees.
 
-All trees share their upper levels, the *trunk*, so that a vector is stored once. The trunk is fitted on a bounded
-sample and cuts the space into cells. Spark deals every row to its cell, where the trees go their own ways; a cell
-that is too full is split into parts, all of which are searched.
+All trees share their upper levels, the *trunk*, so that a vector is stored once. The trunk cuts the space into
+cells, whose number grows with the table. Spark deals every row to its cell, where the trees go their own ways; a
+cell that is too full is split into parts, all of which are searched.
 
 A query is sent only to the cells nearest to it. In each it walks all trees through one priority queue, and the rows
 of the leaves it reaches are ranked exactly. How many cells and leaves it visits is measured against brute force
@@ -14,7 +14,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quantloom.llm import batches
 from quantloom.llm.frames import stored
 from quantloom.llm.projection_trees import Forest
+from quantloom.llm.trunk import grow_trunk
 from quantloom.runtime import lookup_table, task_count
 
 _CELL = ["dimensions", "cell"]
@@ -33,13 +34,17 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The two recalls multiply. The last three sizes count vector components, and so bound memory."""
+    """The two recalls multiply. The last three sizes count vector components, and so bound memory.
+
+    The trunk goes to every task and takes eight bytes a cell, so ``max_cells`` bounds it at 8 MB.
+    """
 
     trees: int = 24
     leaf_size: int = 64
     cell_recall: float = 0.99
     leaf_recall: float = 0.97
     seed: int = 0
+    max_cells: int = 1 << 20
     sample_values: int = 1 << 21
     part_values: int = 1 << 19
     query_block_values: int = 1 << 18
@@ -77,7 +82,7 @@ class NeighbourIndex:
             arrays = dict(np.load(io.BytesIO(part["forest"][0].as_py())))
             copies, found = np.split(arrays.pop("ids"), arrays.pop("id_cuts")), []
             forest = Forest(**arrays)
-            for query_id, query in zip(block["id"].to_pylist(), _matrix(block["vector"].combine_chunks())):
+            for query_id, query in zip(block["id"].to_pylist(), batches.matrix(block["vector"].combine_chunks())):
                 best = _best_ids(*forest.candidates(query, k + 1), copies, k, query_id if exclude_own_id else None)
                 found += ({"query_id": query_id, "vec_id": other, "score": score} for other, score in best.items())
             return pa.Table.from_pylist(found, _FOUND)
@@ -108,7 +113,7 @@ def build_index(
     trunk = _fit_trunk(usable, settings)
 
     def grow(key: tuple, part: pa.Table) -> pa.Table:
-        vectors, owners = np.unique(_matrix(part["vector"].combine_chunks()), axis=0, return_inverse=True)
+        vectors, owners = np.unique(batches.matrix(part["vector"].combine_chunks()), axis=0, return_inverse=True)
         owners, ids = np.unique(np.column_stack([owners.ravel(), part["id"]]), axis=0).T
         forest = Forest.grow(vectors, settings.trees, settings.leaf_size, settings.leaf_recall, settings.seed)
         packed = io.BytesIO()
@@ -122,14 +127,11 @@ def build_index(
 
 
 def _fit_trunk(usable: DataFrame, settings: ForestSettings) -> Forest:
-    """One tree, on a sample of the most common length, whose leaves are each expected to fill most of a part."""
+    """One tree over the vectors of the most common length, whose leaves are each expected to fill most of a part."""
     dimensions, count = usable.groupBy("dimensions").count().orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    wanted, draw = max(1, settings.sample_values // dimensions), F.pmod(F.xxhash64("id", "vector"), max(count, 1))
-    sample = usable.where((F.col("dimensions") == dimensions) & (draw < wanted)).select("vector").toArrow()
-    vectors = np.unique(_matrix(sample[0].combine_chunks()), axis=0) if len(sample) else np.ones((1, dimensions))
-    cells = max(1.0, 1.25 * count * dimensions / settings.part_values)
-    trunk = Forest.grow(vectors, 1, max(len(vectors) / cells, settings.leaf_size), settings.cell_recall, settings.seed)
-    return replace(trunk, vectors=vectors[:0], members=trunk.members[:, :0])
+    cells = min(max(1.0, 1.25 * count * dimensions / settings.part_values), settings.max_cells)
+    common, sample_rows = usable.where(F.col("dimensions") == dimensions), max(1, settings.sample_values // dimensions)
+    return grow_trunk(common, count, cells, sample_rows, settings.leaf_size, settings.cell_recall, settings.seed)
 
 
 def _in_cells(rows: DataFrame, trunk: Forest, cells_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -138,7 +140,7 @@ def _in_cells(rows: DataFrame, trunk: Forest, cells_of: Callable[[np.ndarray], n
     def route(vectors: pa.Array) -> Iterator[pa.Array]:
         fitting, cells = batches.list_sizes(vectors) == trunk.vectors.shape[1], [[0]] * len(vectors)
         if fitting.any():
-            routes = cells_of(_matrix(vectors.filter(fitting))).reshape(fitting.sum(), -1)
+            routes = cells_of(batches.matrix(vectors.filter(fitting))).reshape(fitting.sum(), -1)
             for row, own in zip(np.flatnonzero(fitting).tolist(), routes.tolist()):
                 cells[row] = own
         yield pa.array(cells, pa.list_(pa.int32()))
@@ -177,7 +179,3 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     return stored(typed.where(usable).distinct().withColumn("dimensions", F.size("vector")), "vectors")
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 
 # A forest measures its recall on so many of its own vectors, and on so many neighbours of each.
-_PROBES, _PROBE_NEIGHBOURS = 64, 10
+PROBES, PROBE_NEIGHBOURS = 64, 10
 
 
 @dataclass
@@ -32,12 +32,7 @@ class Forest:
         """A forest that knows how many leaves a search must visit to find the share ``recall`` of true neighbours."""
         count, random = len(vectors), np.random.default_rng(seed)
         depth = max(0, math.ceil(math.log2(count / max(leaf_size, 2))))
-
-        # Differences of random rows point along the directions in which the data varies.
-        first = random.integers(count, size=(trees, depth))
-        directions = vectors[first] - vectors[(first + random.integers(1, max(count, 2), first.shape)) % count]
-        directions /= np.abs(directions).max(axis=2, keepdims=True)
-        directions /= np.linalg.norm(directions, axis=2, keepdims=True)
+        directions = random_directions(vectors, (trees, depth), random)
 
         thresholds, members = np.zeros((trees, 1 << depth)), np.tile(np.arange(count, dtype=np.int32), (trees, 1))
         for tree, order in enumerate(members):
@@ -48,13 +43,17 @@ class Forest:
                 thresholds[tree, 1 << level : 2 << level] = (heights[order[middles - 1]] + heights[order[middles]]) / 2
 
         forest = cls(vectors, directions, thresholds, members)
-        needed = [visits for probe in random.permutation(count)[:_PROBES] for visits in forest._visits_needed(probe)]
+        needed = [visits for probe in random.permutation(count)[:PROBES] for visits in forest._visits_needed(probe)]
         forest.leaves_to_visit = max(trees, math.ceil(np.quantile(needed or [1], recall)))
         return forest
 
+    @property
+    def leaf_count(self) -> int:
+        return self.thresholds.shape[-1]
+
     def leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
         """All trees' leaves from one priority queue, by the sum of the squared margins crossed to reach them."""
-        heights, first_leaf = (self.directions @ query).tolist(), self.thresholds.shape[1]
+        heights, first_leaf = (self.directions @ query).tolist(), self.leaf_count
         queue = [(0.0, tree, 1) for tree in range(len(self.thresholds))]
         while queue:
             crossed, tree, node = heapq.heappop(queue)
@@ -69,7 +68,7 @@ class Forest:
         nodes = np.ones(len(vectors), np.int64)
         for heights in self.directions[tree] @ vectors.T:
             nodes = 2 * nodes + (heights > self.thresholds[tree, nodes])
-        return nodes - self.thresholds.shape[1]
+        return nodes - self.leaf_count
 
     def candidates(self, query: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
         """The vectors in the leaves that a search visits, nearest first, and their exact distances."""
@@ -78,17 +77,17 @@ class Forest:
         while np.count_nonzero(reached) < min(at_least, len(reached)):
             reached[next(leaves)] = True
         found = np.flatnonzero(reached)
-        distances = _distances(self.vectors[found], query)
-        order = np.argsort(distances)
-        return found[order], distances[order]
+        apart = distances(self.vectors[found], query)
+        order = np.argsort(apart)
+        return found[order], apart[order]
 
     def _members_of(self, place: tuple[int, int]) -> np.ndarray:
-        (tree, leaf), count, leaves = place, len(self.vectors), self.thresholds.shape[1]
+        (tree, leaf), count, leaves = place, len(self.vectors), self.leaf_count
         return self.members[tree, leaf * count // leaves : (leaf + 1) * count // leaves]
 
     def _visits_needed(self, probe: int) -> list[int]:
         """For each true neighbour of one of the forest's vectors, how many leaves a search visits until it has it."""
-        neighbours = np.argsort(_distances(self.vectors, self.vectors[probe]))[1 : _PROBE_NEIGHBOURS + 1]
+        neighbours = np.argsort(distances(self.vectors, self.vectors[probe]))[1 : PROBE_NEIGHBOURS + 1]
         missing, visits = np.isin(np.arange(len(self.vectors)), neighbours), []
         for visited, members in enumerate(map(self._members_of, self.leaves(self.vectors[probe])), start=1):
             visits += [visited] * np.count_nonzero(missing[members])
@@ -98,6 +97,15 @@ class Forest:
         return visits
 
 
-def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def random_directions(vectors: np.ndarray, shape: tuple[int, ...], random: np.random.Generator) -> np.ndarray:
+    """Unit vectors between random pairs of the distinct ``vectors``, which point to where the data varies."""
+    count = len(vectors)
+    first = random.integers(count, size=shape)
+    directions = vectors[first] - vectors[(first + random.integers(1, max(count, 2), shape)) % count]
+    directions /= np.abs(directions).max(axis=-1, keepdims=True)
+    return directions / np.linalg.norm(directions, axis=-1, keepdims=True)
+
+
+def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     differences = vectors - query
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
 MANY_CELLS = ForestSettings(leaf_size=16, sample_values=64_000, part_values=8000, query_block_values=600)
+# About sixty vectors, which can tell four cells apart.
+SMALL_SAMPLE = replace(MANY_CELLS, sample_values=2000)
 
 
 def points(kind: str, count: int) -> np.ndarray:
@@ -19,10 +22,11 @@ def points(kind: str, count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("kind", ["uniform", "clustered"])
-def test_recall_against_brute_force(spark, kind):
+@pytest.mark.parametrize("settings", [MANY_CELLS, SMALL_SAMPLE])
+def test_recall_against_brute_force(spark, kind, settings):
     vectors = points(kind, 5000)
     rows = table_of(spark, VECTORS, enumerate(vectors.tolist()))
-    index = build_index(rows, MANY_CELLS)
+    index = build_index(rows, settings)
     assert index.parts.count() >= 32 and (index.trunk.leaves_to_visit <= 8) == (kind == "clustered")
     found = rows_of(index.search(rows.where("vec_id % 100 = 0")))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 5000, 100) for rank in range(1, 11)]
@@ -35,6 +39,14 @@ def test_recall_against_brute_force(spark, kind):
     assert hits / len(found) >= 0.95
 
 
+@pytest.mark.parametrize(("count", "max_cells", "cells"), [(3000, 1000, 16), (12_000, 1000, 64), (12_000, 16, 16)])
+def test_cells_grow_with_the_table_up_to_their_bound_and_fill_evenly(spark, count, max_cells, cells):
+    vectors = points("uniform", count)
+    rows = table_of(spark, VECTORS, enumerate(vectors.tolist()))
+    sizes = np.bincount(build_index(rows, replace(SMALL_SAMPLE, max_cells=max_cells)).trunk.home_leaves(vectors))
+    assert len(sizes) == cells and 0 < sizes.min() and sizes.max() < 3 * count / cells
+
+
 def test_a_forest_holds_every_row_but_searches_few_of_clustered_ones():
     forest = Forest.grow(points("clustered", 8000), trees=24, leaf_size=64, recall=0.97, seed=0)
     assert (np.sort(forest.members, axis=1) == np.arange(8000)).all()
@@ -47,11 +59,12 @@ def test_every_row_is_indexed_and_finds_itself(spark):
     assert rows_of(found) == [(number, 1, number, 0.0) for number in range(3000)]
 
 
-def test_among_thousands_of_copies_the_smallest_ids_win(spark):
+@pytest.mark.parametrize("settings", [MANY_CELLS, SMALL_SAMPLE])
+def test_among_thousands_of_copies_the_smallest_ids_win(spark, settings):
     vectors = points("uniform", 3000)
     vectors[::3] = vectors[0]
     rows = table_of(spark, VECTORS, enumerate(vectors.tolist()))
-    found = build_index(rows, MANY_CELLS).search(rows.where("vec_id = 6"), k=4)
+    found = build_index(rows, settings).search(rows.where("vec_id = 6"), k=4)
     assert rows_of(found) == [(6, 1, 0, 0.0), (6, 2, 3, 0.0), (6, 3, 9, 0.0), (6, 4, 12, 0.0)]
 
 
