@@ -42,6 +42,9 @@ def salted_join(
     A key with more rows than a task should hold is dealt out by the hash of ``spread``, and only its rows of
     ``table`` are copied. There is at most one such key per task's worth of rows, so their list can be broadcast.
     ``rows`` is read twice, the first time for its keys alone.
+
+    Each partition starts dealing at another share, so rows that are equal in every column spread as well. Unlike
+    a random salt, this sends a row to the same place when the task of a lost executor is run again.
     """
     keys, limit = list(keys), rows_per_task(rows.sparkSession)
     shares, salt = fresh_name("shares", rows, table), fresh_name("salt", rows, table)
@@ -52,6 +55,7 @@ def salted_join(
 
     share_count = F.coalesce(shares, F.lit(1))
     every_share = F.explode(F.sequence(F.lit(0), share_count - 1))
-    dealt = rows.join(F.broadcast(crowded), keys, "left").withColumn(salt, F.pmod(F.xxhash64(spread), share_count))
+    drawn = rows.withColumn(salt, F.hash(spread).cast("long") + F.spark_partition_id())
+    dealt = drawn.join(F.broadcast(crowded), keys, "left").withColumn(salt, F.pmod(salt, share_count))
     copied = table.join(F.broadcast(crowded), keys, "left").withColumn(salt, every_share)
     return dealt.drop(shares).join(copied.drop(shares), [*keys, salt], how).drop(salt)

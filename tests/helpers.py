@@ -69,6 +69,16 @@ def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
+def largest_task(frame: DataFrame) -> int:
+    """The most rows of ``frame`` that one task produces."""
+    return frame.selectExpr("spark_partition_id() AS task").groupBy("task").count().selectExpr("max(count)").first()[0]
+
+
+def lose_shuffle_files(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output, as it does when it loses the executors that hold it."""
+    spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+
+
 def day(offset: int) -> datetime.date:
     """Days counted from Monday, 1 January 2018."""
     return datetime.date(2018, 1, 1) + datetime.timedelta(offset)

@@ -1,8 +1,11 @@
+from itertools import groupby
+from operator import itemgetter
+
 import pytest
 from pyspark.sql import functions as F
 
 from quantloom.operators.joins import lookup_join, salted_join
-from tests.helpers import assert_same_table
+from tests.helpers import assert_same_table, largest_task, lose_shuffle_files
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -13,10 +16,6 @@ def rows(spark):
     return spark.range(18_000).selectExpr("IF(id % 3 = 0, nullif(id % 500, 7), 0) AS key", "id", "'mine' AS salt")
 
 
-def largest_task(frame) -> int:
-    return frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, rows, how):
     table = spark.range(600).selectExpr("id % 400 AS key", "id AS value")
@@ -29,6 +28,21 @@ def test_a_hot_key_spreads_over_the_tasks_when_the_table_is_too_large_to_broadca
     assert largest_task(lookup_join(rows, table, ["key"], "id")) < 8_000
 
 
+def test_rows_that_are_equal_in_every_column_spread_too(spark):
+    copies = spark.range(0, 12_000, numPartitions=24).selectExpr("bigint(id < 0) AS key")
+    joined = lookup_join(copies, spark.range(500).withColumnRenamed("id", "key"), ["key"], "key")
+    assert joined.count() == 12_000 and largest_task(joined) < 6_000
+
+
+def test_no_row_is_lost_or_doubled_if_the_shuffles_are_lost_halfway(spark, rows):
+    table, seen = spark.range(500).withColumnRenamed("id", "key"), []
+    joined = salted_join(rows.repartition(5), table, ["key"], "key", "left")
+    for task, own_rows in groupby(joined.select(F.spark_partition_id(), "id").toLocalIterator(), itemgetter(0)):
+        seen += [(row.id, task) for row in own_rows]
+        lose_shuffle_files(spark)
+    assert sorted(number for number, _ in seen) == list(range(18_000)) and len({task for _, task in seen}) == 4
+
+
 def test_a_small_table_is_broadcast_and_the_rows_stay_where_they_are(spark, rows, capsys):
     lookup_join(rows, spark.range(9).withColumnRenamed("id", "key"), ["key"], "id").explain()
     plan = capsys.readouterr().out
