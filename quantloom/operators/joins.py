@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantloom.runtime import checkpointed, fits_broadcast, rows_per_task
 
+_KEY_SLOTS = 1 << 15
+
 
 def fresh_name(hint: str, *frames: DataFrame) -> str:
     """A name for a working column that none of ``frames`` uses."""
@@ -37,25 +40,41 @@ def counted_join(
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which no task gets much more than its share of one key.
+    """An inner, left, semi or anti join in which no task gets much more than its share of one key, null included.
 
-    A key with more rows than a task should hold is dealt out by the hash of ``spread``, and only its rows of
-    ``table`` are copied. There is at most one such key per task's worth of rows, so their list can be broadcast.
-    ``rows`` is read twice, the first time for its keys alone.
+    Keys are counted in a fixed number of slots, by their hash, so that counting shuffles next to nothing however
+    many of them there are. The rows of a crowded slot are dealt out by the hash of ``spread``, and only that slot's
+    rows of ``table`` are copied. ``rows`` is read twice, the first time for its keys alone.
 
     Each partition starts dealing at another share, so rows that are equal in every column spread as well. Unlike
     a random salt, this sends a row to the same place when the task of a lost executor is run again.
     """
-    keys, limit = list(keys), rows_per_task(rows.sparkSession)
-    shares, salt = fresh_name("shares", rows, table), fresh_name("salt", rows, table)
-    counted = rows.groupBy(keys).agg(F.ceil(F.count("*") / limit).alias(shares))
-    crowded = checkpointed(counted.where(F.col(shares) > 1).repartition(1))
-    if crowded.isEmpty():
+    keys = list(keys)
+    slot, shares, salt = (fresh_name(hint, rows, table) for hint in ("slot", "shares", "salt"))
+    # Equal numbers of different types have different hashes.
+    common_types = rows.select(keys).union(table.select(keys)).schema
+    slot_of_key = F.pmod(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common_types)), _KEY_SLOTS)
+    crowded = _crowded_slots(rows, slot_of_key)
+    if not len(crowded):
         return rows.join(table, keys, how)
 
+    share_counts = F.broadcast(rows.sparkSession.createDataFrame(crowded.rename_columns([slot, shares])))
     share_count = F.coalesce(shares, F.lit(1))
-    every_share = F.explode(F.sequence(F.lit(0), share_count - 1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        sized = side.withColumn(slot, slot_of_key).join(share_counts, slot, "left")
+        return sized.withColumn(salt, value).drop(slot, shares)
+
     drawn = rows.withColumn(salt, F.hash(spread).cast("long") + F.spark_partition_id())
-    dealt = drawn.join(F.broadcast(crowded), keys, "left").withColumn(salt, F.pmod(salt, share_count))
-    copied = table.join(F.broadcast(crowded), keys, "left").withColumn(salt, every_share)
-    return dealt.drop(shares).join(copied.drop(shares), [*keys, salt], how).drop(salt)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), share_count - 1)))
+    return salted(drawn, F.pmod(salt, share_count)).join(copied, [*keys, salt], how).drop(salt)
+
+
+def _crowded_slots(rows: DataFrame, slot_of_key: Column) -> pa.Table:
+    """The slots with more rows than a task should hold, and the number of shares into which each is split.
+
+    A share is at least twice the average slot, so that a table which is merely large has no crowded ones.
+    """
+    slots, sizes = (column.to_numpy() for column in rows.groupBy(slot_of_key.alias("slot")).count().toArrow().columns)
+    share_size = max(rows_per_task(rows.sparkSession), 2 * sizes.sum() // _KEY_SLOTS)
+    return pa.table({"slot": slots, "shares": -(-sizes // share_size)}).filter(sizes > share_size)

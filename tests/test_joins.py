@@ -4,6 +4,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from quantloom.operators import joins
 from quantloom.operators.joins import lookup_join, salted_join
 from tests.helpers import assert_same_table, largest_task, lose_shuffle_files
 
@@ -34,6 +35,28 @@ def test_rows_that_are_equal_in_every_column_spread_too(spark):
     assert joined.count() == 12_000 and largest_task(joined) < 6_000
 
 
+def test_null_keys_spread_too(spark):
+    unkeyed = spark.range(12_000).selectExpr("IF(id < 100, id, NULL) AS key", "id")
+    joined = salted_join(unkeyed, spark.range(500).withColumnRenamed("id", "key"), ["key"], "id", "left")
+    assert joined.count() == 12_000 and largest_task(joined) < 6_000
+
+
+def test_a_hot_key_meets_its_equal_of_another_type(spark, rows):
+    joined = salted_join(rows, spark.range(1).selectExpr("int(id) AS key"), ["key"], "id")
+    assert joined.count() == rows.where("key = 0").count()
+
+
+def test_a_table_that_is_merely_large_is_not_salted(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "_KEY_SLOTS", 8)
+    keys = spark.range(20_000).withColumnRenamed("id", "key")
+    salted_join(keys, keys, ["key"], "key").explain()
+    assert "salt" not in capsys.readouterr().out
+
+
+def test_no_rows_give_no_rows(spark, rows):
+    assert salted_join(rows.where("id < 0"), rows.select("key").distinct(), ["key"], "id").isEmpty()
+
+
 def test_no_row_is_lost_or_doubled_if_the_shuffles_are_lost_halfway(spark, rows):
     table, seen = spark.range(500).withColumnRenamed("id", "key"), []
     joined = salted_join(rows.repartition(5), table, ["key"], "key", "left")
