@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from quantloom.llm.expressions import let, long_array, numbers
 from quantloom.llm.frames import document_key
 from quantloom.operators.joins import fresh_name, lookup_join, salted_join
-from quantloom.runtime import checkpointed, lookup_table
+from quantloom.runtime import checkpointed
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -89,7 +89,7 @@ def drop_contaminated(
     key = fresh_name("document", docs)
     found = _matches(docs, benchmark, matching, id_col, text_col).select(F.col("document").alias(key)).distinct()
     keyed = docs.withColumn(key, document_key(docs[id_col], docs[text_col]))
-    return keyed.join(lookup_table(found), key, "left_anti").drop(key)
+    return lookup_join(keyed, found, [key], key, "left_anti").drop(key)
 
 
 def simhash(shingles: Column, most: int) -> Column:

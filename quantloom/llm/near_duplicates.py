@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from quantloom.llm.batches import map_texts
 from quantloom.llm.components import connected_components, spanning_links
 from quantloom.llm.frames import document_key
-from quantloom.operators.joins import fresh_name, salted_join
-from quantloom.runtime import checkpointed, lookup_table, task_count
+from quantloom.operators.joins import counted_join, fresh_name, salted_join
+from quantloom.runtime import checkpointed, task_count
 
 _TILE = ["shard", "ones", "part"]
 _ROWS_IN_CACHE = 32
@@ -90,8 +90,12 @@ def drop_near_duplicates(
     exceptions = checkpointed(fates.where(~F.col("leads") | (F.col("copies") > 1)))
 
     keyed = docs.withColumn(key, document_key(docs[id_col], docs[text_col]))
-    sole = keyed.join(lookup_table(exceptions.select(key)), key, "left_anti").drop(key)
-    repeated = keyed.join(lookup_table(exceptions.where("leads").select(key)), key, "left_semi")
+    sole = counted_join(keyed, exceptions.select(key), [key], key, "left_anti").drop(key)
+    repeated_leaders = exceptions.where("leads").select(key)
+    if repeated_leaders.isEmpty():
+        return sole
+
+    repeated = counted_join(keyed, repeated_leaders, [key], key, "left_semi")
     one_copy = repeated.groupBy(key).agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row"))
     return sole.union(one_copy.select("row.*").drop(key))
 
@@ -107,19 +111,19 @@ def fingerprint_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
     placed = fingerprints.select(value, F.explode(shards).alias("shard"), F.bit_count(value).alias("ones"))
 
     classes = placed.groupBy("shard", "ones").agg(F.ceil(F.count("*") / method.tile_size).alias("parts"))
-    oversized, parts = lookup_table(classes.where("parts > 1")), F.coalesce("parts", F.lit(1))
+    oversized, parts = checkpointed(classes.where("parts > 1")), F.coalesce("parts", F.lit(1))
     tiles = checkpointed(
-        placed.join(oversized, ["shard", "ones"], "left")
+        counted_join(placed, oversized, ["shard", "ones"], value, "left")
         .groupBy("shard", "ones", F.pmod(F.xxhash64(value), parts).alias("part"))
         .agg(F.collect_list(value).alias("tile"))
     )
 
     # A tile visits those with up to `radius` more ones, and the later parts of its own class.
-    visits = (
-        tiles.select("*", F.explode(F.sequence(F.lit(0), F.lit(method.radius))).alias("gap"))
-        .withColumns({"ones": F.col("ones") + F.col("gap"), "part": F.expr("if(gap = 0, part, 0)")})
-        .join(oversized, ["shard", "ones"], "left")
-        .select("shard", "ones", F.explode(F.sequence("part", parts - 1)).alias("part"), F.col("tile").alias("visitor"))
+    gaps = F.explode(F.sequence(F.lit(0), F.lit(method.radius)))
+    visitors = tiles.withColumn("gap", gaps).withColumn("ones", F.col("ones") + F.col("gap"))
+    visited = F.explode(F.sequence(F.expr("if(gap = 0, part, 0)"), parts - 1))
+    visits = counted_join(visitors, oversized, ["shard", "ones"], "part", "left").select(
+        "shard", "ones", visited.alias("part"), F.col("tile").alias("visitor")
     )
     tasks = task_count(fingerprints.sparkSession)
     pairs = tiles.repartition(tasks, *_TILE).join(visits.repartition(tasks, *_TILE).hint("merge"), _TILE)

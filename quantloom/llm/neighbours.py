@@ -26,7 +26,8 @@ from quantloom.llm import batches
 from quantloom.llm.frames import stored
 from quantloom.llm.projection_trees import Forest
 from quantloom.llm.trunk import grow_trunk
-from quantloom.runtime import lookup_table, task_count
+from quantloom.operators.joins import counted_join
+from quantloom.runtime import checkpointed, task_count
 
 _CELL = ["dimensions", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -89,8 +90,8 @@ class NeighbourIndex:
 
         probes = _in_cells(_usable(queries, id_col, vector_col), trunk, nearest_cells)
         probes, blocks = _in_pieces(probes, "block", self.settings.query_block_values)
-        parts = lookup_table(self.parts.groupBy(_CELL).agg((F.max("part") + 1).alias("pieces")))
-        meetings = _for_each(probes, "part", parts).cogroup(_for_each(self.parts, "block", blocks))
+        parts = checkpointed(self.parts.groupBy(_CELL).agg((F.max("part") + 1).alias("pieces")))
+        meetings = _for_each(probes, "part", parts, "id").cogroup(_for_each(self.parts, "block", blocks, "part"))
         nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return (
             meetings.applyInArrow(search_part, "query_id long, vec_id long, score double")
@@ -150,14 +151,15 @@ def _in_cells(rows: DataFrame, trunk: Forest, cells_of: Callable[[np.ndarray], n
 
 def _in_pieces(rows: DataFrame, name: str, most_values: int) -> tuple[DataFrame, DataFrame]:
     """``rows`` with the number ``name`` of their piece within their cell, and how many ``pieces`` each cell has."""
-    counts = lookup_table(rows.groupBy(_CELL).agg(F.ceil(F.sum("dimensions") / most_values).alias("pieces")))
-    numbered = rows.join(counts, _CELL).withColumn(name, F.pmod(F.hash("id", "vector"), F.col("pieces")))
+    counts = checkpointed(rows.groupBy(_CELL).agg(F.ceil(F.sum("dimensions") / most_values).alias("pieces")))
+    numbered = counted_join(rows, counts, _CELL, "id").withColumn(name, F.pmod(F.hash("id", "vector"), F.col("pieces")))
     return numbered.drop("pieces"), counts
 
 
-def _for_each(rows: DataFrame, name: str, counts: DataFrame) -> GroupedData:
+def _for_each(rows: DataFrame, name: str, counts: DataFrame, spread: str) -> GroupedData:
     """``rows``, copied for each of the other side's pieces of their cell and grouped to meet it."""
-    copies = rows.join(counts, _CELL).withColumn(name, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    copies = counted_join(rows, counts, _CELL, spread).withColumn(name, every_piece)
     keys = *_CELL, "part", "block"
     return copies.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 

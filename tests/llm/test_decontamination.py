@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from quantloom.llm.decontamination import Matching, drop_contaminated, find_contamination, simhash
-from tests.helpers import rows_of, table_of
+from tests.helpers import largest_task, rows_of, table_of
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -113,6 +113,14 @@ def test_an_item_that_most_documents_quote_is_found_in_all(spark):
     assert rows_of(found.select("doc_id")) == [(number,) for number in range(2000) if number % 4]
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_clean_row_repeated_thousands_of_times_spreads_over_the_tasks(spark):
+    item = prose(random.Random(1), 12)
+    docs = documents(spark, [*((number, item) for number in range(200)), *[(None, "clean")] * 9000]).repartition(15)
+    kept = drop_contaminated(docs, table_of(spark, ITEMS, [(0, item)]))
+    assert rows_of(kept.groupBy("text").count()) == [("clean", 9000)] and largest_task(kept) < 5000
+
+
 def test_an_empty_side_gives_no_match(spark):
     for docs, items in (([], [(1, "an item")]), ([(1, "a text")], [])):
         assert find_contamination(documents(spark, docs), table_of(spark, ITEMS, items)).collect() == []

@@ -10,7 +10,7 @@ from quantloom.llm import near_duplicates
 from quantloom.llm.components import connected_components
 from quantloom.llm.near_duplicates import SimHash, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.helpers import table_of
-from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, plan_of, prose, with_clashing_columns
 
 
 def signed(bits: int) -> int:
@@ -129,5 +129,23 @@ def test_a_group_of_copies_that_holds_most_rows(spark):
     assert leaders == {number: 1 if number % 3 else number for number in range(2400)}
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_row_repeated_thousands_of_times_is_salted_and_stays_once(spark):
+    pairs = [(number, f"text number {number // 2}") for number in range(400)]
+    kept = drop_near_duplicates(documents(spark, [*pairs, *[(None, "the same words")] * 3000]))
+    assert "salt" in plan_of(kept)
+    assert Counter(map(tuple, kept.collect())) == Counter([*pairs[::2], (None, "the same words")])
+
+
+def test_without_repeated_rows_the_texts_are_read_once_more(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")]))
+    assert "Union" not in plan_of(kept) and sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_no_link_is_lost_when_the_full_classes_are_too_many_to_broadcast(spark):
+    assert_no_link_is_lost(spark, SimHash(tile_size=1, shard_size=40))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
