@@ -14,12 +14,15 @@ QUERIES = (
     queries.toxicity_scores,
     queries.language_model_scores,
     queries.simhash_groups,
+    queries.jaccard_groups,
+    queries.source_divergences,
     queries.benchmark_contamination,
     queries.secret_findings,
     queries.url_verdicts,
     queries.nearest_neighbours,
     queries.token_round_trip,
     queries.formatted_conversations,
+    queries.repaired_conversations,
 )
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.llm import byte_pairs, chat, language_model, neighbours, secret_scan, url_filter
+from quantloom.llm.conversation_repair import repair_conversations
 from quantloom.llm.decontamination import find_contamination
+from quantloom.llm.divergence import source_divergence
 from quantloom.llm.examples import in_fold
+from quantloom.llm.jaccard_join import Jaccard, similarity_groups
 from quantloom.llm.near_duplicates import near_duplicate_groups
 from quantloom.llm.quality import QualityModel, fit_quality
 from quantloom.llm.toxicity import fit_toxicity
@@ -55,6 +58,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, data_dir, "conversations"), byte_pairs.load_vocabulary())
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its faults counted, and its turns mended so that user and assistant alternate."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether its label was kept from the model."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), *TOXICITY_HOLD_OUT)
@@ -120,6 +128,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links to those whose four-word shingles are 0.85 similar, and the smallest id they lead to."""
+    return similarity_groups(read_table(spark, data_dir, "documents"), Jaccard(shingle_words=4, threshold=0.85))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the fifty terms that it overuses most."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     docs = read_table(spark, data_dir, "documents")
