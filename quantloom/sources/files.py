@@ -76,10 +76,18 @@ def journaled(rows: DataFrame, prefix: str) -> Iterator[DataFrame]:
 
     After a failure, :func:`complete_folders` finds the rows under the same ``prefix``.
     """
-    spark, folder = rows.sparkSession, f"{prefix}{uuid.uuid4().hex}"
-    parquet_writer(rows, "errorifexists").parquet(folder)
-    yield spark.read.schema(rows.schema).parquet(folder)
-    # The marker goes first, so that a half removed journal is never taken for a whole one.
+    spark = rows.sparkSession
+    with own_folder(spark, prefix) as folder:
+        parquet_writer(rows, "errorifexists").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """The path of a new folder for a block to write, which is removed again if the block succeeds."""
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    yield folder
+    # The marker goes first, so that a half removed folder is never taken for a whole one.
     for made in (f"{folder}/{COMMIT_MARKER}", folder):
         system, location = _locate(spark, made)
         system.delete(location, True)
