@@ -24,22 +24,37 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. A null text is judged as an empty one."""
+    """The documents whose whole text the quality classifier accepts. A null text is judged as an empty one.
+
+    Repeated rows share their fate. Any other columns are kept, whatever their names, and an empty table stays empty.
+    """
     return docs.where(quality_model(spark, sf_dir).score(docs["text"]) >= DECISION_THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates, that with the smallest id. All texts without words are one group."""
+    """One row of each group of near duplicates, that with the smallest id. Texts of any length count whole.
+
+    Null texts and those without words are one group, a null id comes last, and of repeated rows one stays. Any other
+    columns are kept, whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, radius=3))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item, which includes those with a null or empty text."""
+    """The documents that contain no benchmark item anywhere, which includes those with a null or empty text.
+
+    Each row is judged by its own text, whatever its id, so repeated rows share their fate. Any other columns are kept,
+    whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced by a placeholder. ``n_chars`` changes by as much as the text does."""
+    """All documents, with secrets replaced by a placeholder. ``n_chars`` changes by as much as the text does.
+
+    Texts of any length are scanned whole. Null texts and counts stay null, and repeated rows stay repeated. Any other
+    columns are kept, whatever their names, and an empty table stays empty.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     without_text = docs.withColumn("n_chars", F.col("n_chars") - length)
     redacted = secret_scan.redact(without_text, secret_ledger(spark))
@@ -47,7 +62,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids in place of its text, and whether they decode to it. A null text has no tokens."""
+    """Each document's token ids in place of its whole text, and whether they decode to it.
+
+    A null or empty text has no tokens, and repeated rows stay repeated. Columns other than the id, language and source
+    are left out, whatever their names, and an empty table stays empty.
+    """
     return byte_pairs.round_trip(docs, byte_pairs.load_vocabulary()).select(
         "doc_id",
         "lang",
