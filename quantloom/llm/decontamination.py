@@ -7,7 +7,8 @@
    the threshold. This is computed on the shingles themselves, not on hashes.
 
 A window cannot pass the last step unless most of its shingles occur in items of its size. A bit set of bounded size
-tells which windows those may be, so the others need no fingerprint. It errs only towards more work.
+tells which shingles may. Where they crowd together, a document gives short overlapping *passages*, and only these are
+searched size by size: each distinct one once, with its windows as offsets. The bit set errs only towards more work.
 """
 
 from __future__ import annotations
@@ -16,41 +17,51 @@ import functools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quantloom.llm.bit_filter import MAX_BITS, bit_filter
 from quantloom.llm.expressions import let, long_array, numbers
 from quantloom.llm.frames import document_key
 from quantloom.operators.joins import fresh_name, lookup_join, salted_join
-from quantloom.runtime import checkpointed
+from quantloom.runtime import checkpointed, task_count
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-_BITS_PER_SHINGLE = 256
+_BITS_PER_HASH = 128
+_SHORTEST_STRIDE = 32
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a window matches an item. ``blocks`` and ``max_filter_bits`` shape the work, never the result.
 
-    At a similarity of 0.8, fingerprints are 10 bits apart on average, and within 17 in over 99 cases of 100.
+    A changed word spoils two pairs of words, so at 0.75 an item of 15 words survives one change, and one of 29 two.
+    At that similarity, fingerprints are 11 bits apart on average, and within 17 in 98 cases of 100.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
+    shingle_words: int = 2
+    threshold: float = 0.75
     radius: int = 17
     blocks: int = 6
-    max_filter_bits: int = 1 << 25
+    max_filter_bits: int = MAX_BITS
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or self.radius < 0 or not 2 <= self.blocks <= 64:
             raise ValueError("Matching needs a threshold in (0, 1], a radius of 0 or more, and 2 to 64 blocks.")
 
-    def shared_needed(self, shingles: int) -> int:
-        """The fewest shingles that two texts of so many must share to reach the threshold."""
-        return max(1, math.ceil(2 * shingles * self.threshold / (1 + self.threshold) - 1e-9))
+    def width(self, words: int) -> int:
+        """The number of words in a shingle of an item of so many."""
+        return min(words, self.shingle_words)
+
+    def shingles(self, words: int) -> int:
+        return words - self.width(words) + 1
+
+    def shared_needed(self, words: int) -> int:
+        """The fewest shingles that two texts of so many words must share to reach the threshold."""
+        return max(1, math.ceil(2 * self.shingles(words) * self.threshold / (1 + self.threshold) - 1e-9))
 
 
 def find_contamination(
@@ -66,16 +77,12 @@ def find_contamination(
     ``differing_bits`` of the best window, the earliest among equals. Clean documents have no row.
 
     Case and punctuation are ignored. An item shorter than a shingle must occur whole. Null texts and texts without
-    words match nothing. A document shorter than an item is one window, whose missing words match nothing. Repeated
-    rows count once, and a null id is carried along. If either table is empty, so is the result.
+    words match nothing. A document shorter than an item is one window, whose missing words match nothing. A long one
+    takes memory in proportion to its length, however repetitive. Repeated rows count once, a null id is carried along,
+    and other columns are ignored. If either table is empty, so is the result.
     """
-    best = F.min(F.struct(-F.col("similarity"), "first_word", "n_words", "differing_bits", "similarity"))
-    return (
-        _matches(docs, benchmark, matching, id_col, text_col)
-        .groupBy(F.col("document.id").alias(id_col), "item_id")
-        .agg(best.alias("best"))
-        .select(id_col, "item_id", "best.similarity", "best.first_word", "best.n_words", "best.differing_bits")
-    )
+    matches = _matches(docs, benchmark, matching, id_col, text_col).withColumn("document", F.col("document.id"))
+    return _best_windows(matches, "document", "item_id").withColumnRenamed("document", id_col)
 
 
 def drop_contaminated(
@@ -112,29 +119,109 @@ def simhash(shingles: Column, most: int) -> Column:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col: str, text_col: str) -> DataFrame:
-    """Every window of a ``document`` that matches an item."""
+    """For each distinct passage of a ``document`` and each item that it holds, the best window."""
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
     items = checkpointed(items.withColumns({"n_words": F.size("words"), "wording": F.md5(F.array_join("words", " "))}))
     sizes = sorted(row.n_words for row in items.where("n_words > 0").select("n_words").distinct().collect()) or [1]
+    bands = [list(band) for _, band in groupby(sizes, lambda size: (matching.width(size), size.bit_length()))]
+
+    distinct = items.where("n_words > 0").dropDuplicates(["wording"])
+    shingled = distinct.withColumn("shingles", _shingles(F.col("words"), matching.shingle_words)).drop("words")
+    wordings = checkpointed(shingled.withColumn("fingerprint", simhash(F.col("shingles"), sizes[-1])))
+    uses = wordings.select("n_words", F.explode("shingles").alias("shingle"))
+    keys = uses.select(F.explode(F.array(F.xxhash64("shingle"), F.xxhash64("shingle", "n_words"))))
+    may_hold = bit_filter(keys, _BITS_PER_HASH, matching.max_filter_bits)
+
+    promising = let(_words(docs[text_col]), lambda words: _passages(words, bands, may_hold, matching))
+    excerpts = docs.select(document_key(docs[id_col], docs[text_col]).alias("document"), F.inline(promising))
+    excerpts = checkpointed(excerpts.withColumn("passage", F.unhex(F.md5(F.to_json("content")))))
+    passages = excerpts.dropDuplicates(["passage"]).select("passage", "content.*")
+    passages = checkpointed(passages.repartition(task_count(docs.sparkSession), "passage"))
+
+    windows = checkpointed(_windows(passages, bands, may_hold, matching))
+    found = _verified(_within_radius(windows, wordings, matching), passages, wordings, matching)
+    named = lookup_join(checkpointed(found), items.select("wording", "item_id"), ["wording"], "passage")
+    places = excerpts.groupBy("document", "passage").agg(F.min("offset").alias("offset"))
+    return lookup_join(places, named, ["passage"], "document").withColumn("first_word", F.expr("offset + first_word"))
+
+
+def _passages(
+    words: Column, bands: list[list[int]], may_hold: Callable[[Column], Column], matching: Matching
+) -> Column:
+    """The ``offset`` and ``content`` of the passages of a document in which a match may start, by band of item sizes.
+
+    A matching window has so many hits and so few misses that some ``run`` of its hits has at most ``gaps`` misses in
+    between. That is one test for a whole band.
+    """
 
-    def signed(passages: DataFrame) -> DataFrame:
-        shingled = passages.withColumn("shingles", _shingles(F.col("words"), matching.shingle_words)).drop("words")
-        return checkpointed(shingled.withColumn("fingerprint", simhash(F.col("shingles"), sizes[-1])))
+    def of_band(hits: Column, number: int) -> Column:
+        sizes = bands[number]
+        width, longest, stride = matching.width(sizes[0]), sizes[-1], _stride(sizes)
+        run, needs = matching.shared_needed(sizes[0]), map(matching.shared_needed, sizes)
+        gaps = max((matching.shingles(size) - need) // (need // run) for size, need in zip(sizes, needs))
 
-    wordings = signed(items.where("n_words > 0").drop("item_id").dropDuplicates(["wording"]))
-    may_hold = _shingle_filter(wordings, matching.max_filter_bits)
-    promising = let(_words(docs[text_col]), lambda words: _windows(words, sizes, may_hold, matching))
-    windows = signed(docs.select(document_key(docs[id_col], docs[text_col]).alias("document"), F.inline(promising)))
+        def offsets_around(hit: Column) -> Column:
+            return F.array(*(start - start % stride for start in (F.greatest(hit - longest + 1, F.lit(0)), hit)))
 
-    candidates = checkpointed(_within_radius(windows, wordings, matching))
-    originals = wordings.select("wording", _numbered(F.col("shingles")).alias("original"))
-    originals = checkpointed(originals.join(items.select("wording", "item_id"), "wording"))
-    shared = F.size(F.array_intersect(_numbered(F.col("shingles")), "original"))
-    return (
-        salted_join(candidates, originals, ["wording"], "document")
+        def passage(offset: Column) -> Column:
+            length = F.least(F.size(words) - offset, F.lit(stride + longest - 1))
+            # Inside a lambda, `slice` would copy the whole document for every passage.
+            places = F.sequence(offset, offset + F.greatest(length, F.lit(longest)) - width)
+            shingles = F.transform(places, lambda place: _shingle_at(words, place, width))
+            content = {"band": F.lit(number), "is_first": offset == 0, "length": length, "shingles": shingles}
+            fields = (value.alias(name) for name, value in content.items())
+            return F.struct(offset.alias("offset"), F.struct(*fields).alias("content"))
+
+        crowded = F.filter(hits, lambda hit, place: F.get(hits, place + run - 1) - hit < run + gaps)
+        return F.transform(F.array_distinct(F.flatten(F.transform(crowded, offsets_around))), passage)
+
+    def of_width(width: int, own_bands: list[int]) -> Column:
+        places = numbers(F.lit(0), F.size(words) - width)
+        keys = F.transform(places, lambda place: F.xxhash64(_shingle_at(words, place, width)))
+        return let(_hits(keys, may_hold), lambda hits: F.concat(*(of_band(hits, number) for number in own_bands)))
+
+    by_width = groupby(range(len(bands)), lambda number: matching.width(bands[number][0]))
+    return F.concat(*(of_width(width, list(own_bands)) for width, own_bands in by_width))
+
+
+def _windows(
+    passages: DataFrame, bands: list[list[int]], may_hold: Callable[[Column], Column], matching: Matching
+) -> DataFrame:
+    """The fingerprints of the windows that have enough shingles of items of their size to reach the threshold."""
+
+    def per_size(measure: Callable[[int], int]) -> Column:
+        return F.array(*(long_array(map(measure, sizes)).cast("array<int>") for sizes in bands))[F.col("band")]
+
+    measures = {"n_words": int, "n_shingles": matching.shingles, "needed": matching.shared_needed}
+    sized = passages.select("*", F.inline(F.arrays_zip(*(per_size(of).alias(name) for name, of in measures.items()))))
+    fitting = F.expr("IF(is_first, greatest(length - n_words, 0), length - n_words)")
+    latest = F.least(fitting, F.lit(list(map(_stride, bands)))[F.col("band")] - 1)
+    keys = F.transform("shingles", lambda shingle: F.xxhash64(shingle, "n_words"))
+    starts = let(_hits(keys, may_hold), lambda hits: _starts(hits, F.col("needed"), F.col("n_shingles") - 1, latest))
+    fingerprint = simhash(F.expr("slice(shingles, first_word + 1, n_shingles)"), bands[-1][-1])
+    windows = sized.withColumn("first_word", F.explode(starts))
+    return windows.select("passage", "first_word", "n_words", fingerprint.alias("fingerprint"))
+
+
+def _verified(candidates: DataFrame, passages: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    """Per passage and wording, the best of the ``candidates`` that are similar enough. Shingles are joined once."""
+    offsets = F.collect_list(F.struct("first_word", "differing_bits")).alias("windows")
+    pairs = checkpointed(candidates.groupBy("passage", "wording").agg(offsets))
+    originals = wordings.select("wording", "n_words", _numbered(F.col("shingles")).alias("original"))
+    shared = F.size(F.array_intersect(_numbered(F.expr("slice(shingles, first_word + 1, size(original))")), "original"))
+    compared = (
+        salted_join(pairs, checkpointed(originals), ["wording"], "passage")
+        .join(passages, "passage")
+        .select("*", F.inline("windows"))
         .withColumn("similarity", let(shared, lambda count: count / (2 * F.size("original") - count)))
-        .where(F.col("similarity") >= matching.threshold)
     )
+    return _best_windows(compared, "passage", "wording").where(F.col("similarity") >= matching.threshold)
+
+
+def _best_windows(windows: DataFrame, *keys: str) -> DataFrame:
+    measures = ("similarity", "first_word", "n_words", "differing_bits")
+    best = F.min(F.struct(-F.col("similarity"), *measures)).alias("best")
+    return windows.groupBy(*keys).agg(best).select(*keys, *(f"best.{name}" for name in measures))
 
 
 def _within_radius(windows: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
@@ -164,53 +251,21 @@ def _within_radius(windows: DataFrame, wordings: DataFrame, matching: Matching)
     difference = F.expr("fingerprint ^ target")
     close_blocks = F.transform(blocks_of(difference), lambda block: F.bit_count(block) <= slack)
     return (
-        lookup_join(probes, index, ["bucket"], "document")
+        lookup_join(probes, index, ["bucket"], "passage")
         .withColumn("differing_bits", F.bit_count(difference))
         .where(F.col("differing_bits") <= matching.radius)
         .where(F.array_position(close_blocks, True) == F.col("block") + 1)
-        .select("document", "first_word", "n_words", "shingles", "wording", "differing_bits")
+        .select("passage", "first_word", "wording", "differing_bits")
     )
 
 
-def _shingle_filter(wordings: DataFrame, max_bits: int) -> Callable[[Column], Column]:
-    """A test that passes ``xxhash64(shingle)`` and ``xxhash64(shingle, n_words)`` for all shingles of all items."""
-    shingles = wordings.select(F.col("n_words").cast("long"), F.explode("shingles").alias("shingle"))
-    cells = max(1, min(shingles.count() * _BITS_PER_SHINGLE, max_bits) // 64)
-
-    def cell_of(key: Column) -> Column:
-        return F.pmod(F.shiftright(key, 6), cells).cast("int")
-
-    keys = shingles.select(F.explode(F.array(F.xxhash64("shingle"), F.xxhash64("shingle", "n_words"))).alias("key"))
-    filled = dict(keys.groupBy(cell_of(F.col("key"))).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).collect())
-    bit_set = long_array(filled.get(cell, 0) for cell in range(cells))
-    return lambda key: F.bit_get(F.get(bit_set, cell_of(key)), key.bitwiseAND(63).cast("int")) == 1
-
-
-def _windows(words: Column, sizes: list[int], may_hold: Callable[[Column], Column], matching: Matching) -> Column:
-    """The windows of the given sizes that have enough shingles in the filter to reach the threshold."""
+def _stride(sizes: list[int]) -> int:
+    """How many starts of windows a passage of a band covers."""
+    return max(sizes[-1], _SHORTEST_STRIDE)
 
-    def of_width(width: int, own_sizes: list[int]) -> Column:
-        needs = [matching.shared_needed(size - width + 1) for size in own_sizes]
 
-        def passing(places: Column, *size: Column) -> Column:
-            keys = F.transform(places, lambda place: F.xxhash64(_shingle_at(words, place, width), *size))
-            return F.array_compact(F.zip_with(places, keys, lambda place, key: F.when(may_hold(key), place)))
-
-        def of_size(known: Column, size: Column, needed: Column) -> Column:
-            latest = F.greatest(F.size(words) - size, F.lit(0))
-            starts = let(passing(known, size), lambda hits: _starts(hits, needed, size - width, latest))
-            return F.when(F.size(known) >= needed, F.transform(starts, lambda start: _window(words, start, size)))
-
-        def of_all_sizes(known: Column) -> Column:
-            found = F.zip_with(long_array(own_sizes), long_array(needs), lambda size, need: of_size(known, size, need))
-            return F.flatten(F.array_compact(found))
-
-        return let(passing(numbers(F.lit(0), F.size(words) - width)), of_all_sizes)
-
-    by_width: dict[int, list[int]] = {}
-    for size in sizes:
-        by_width.setdefault(min(size, matching.shingle_words), []).append(size)
-    return F.concat(*(of_width(width, own_sizes) for width, own_sizes in by_width.items()))
+def _hits(keys: Column, may_hold: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform(keys, lambda key, place: F.when(may_hold(key), place)))
 
 
 def _starts(hits: Column, needed: Column, reach: Column, latest: Column) -> Column:
@@ -225,13 +280,6 @@ def _starts(hits: Column, needed: Column, reach: Column, latest: Column) -> Colu
     return F.flatten(F.array_compact(F.transform(hits, with_first_hit)))
 
 
-def _window(words: Column, start: Column, size: Column) -> Column:
-    start, size = start.cast("int"), size.cast("int")
-    # Inside a lambda, `slice` would copy the whole document for every window.
-    content = F.transform(F.sequence(start, start + size - 1), lambda place: F.get(words, place))
-    return F.struct(start.alias("first_word"), size.alias("n_words"), content.alias("words"))
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 

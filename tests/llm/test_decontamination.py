@@ -22,8 +22,8 @@ from tests.llm.corpus import (
 ITEMS = "item_id long, text string"
 
 
-def shingles_of(words: list[str]) -> Counter:
-    return Counter(" ".join(words[start : start + 5]).strip() for start in range(max(1, len(words) - 4)))
+def shingles_of(words: list[str], width: int) -> Counter:
+    return Counter(" ".join(words[start : start + width]).strip() for start in range(max(1, len(words) - width + 1)))
 
 
 def fingerprint_of(shingles: Counter) -> int:
@@ -36,12 +36,12 @@ def trying_every_window(docs, items, matching: Matching) -> list[tuple]:
     found = []
     for item_id, item in items:
         wanted = re.findall(r"\w+", item.lower())
-        original = shingles_of(wanted)
+        original = shingles_of(wanted, matching.shingle_words)
         for doc_id, text in docs:
             words, matches = re.findall(r"\w+", text.lower()), []
             words += [""] * (len(wanted) - len(words))
             for start in range(len(words) - len(wanted) + 1):
-                window = shingles_of(words[start : start + len(wanted)])
+                window = shingles_of(words[start : start + len(wanted)], matching.shingle_words)
                 similarity = (window & original).total() / (window | original).total()
                 if similarity >= matching.threshold:
                     distance = (fingerprint_of(window) ^ fingerprint_of(original)).bit_count()
@@ -70,7 +70,7 @@ def planted():
 
 @pytest.mark.parametrize(
     "matching",
-    [Matching(), Matching(threshold=0.5, radius=11, blocks=4, max_filter_bits=512), Matching(radius=3, blocks=4)],
+    [Matching(), Matching(5, 0.5, radius=11, blocks=4, max_filter_bits=512), Matching(5, 0.8, radius=3, blocks=4)],
 )
 def test_matches_equal_trying_every_window(spark, planted, matching, checkpointed_plans):
     docs, items = planted
@@ -85,6 +85,23 @@ def test_the_default_radius_loses_no_similar_window(planted):
     assert trying_every_window(*planted, Matching()) == trying_every_window(*planted, Matching(radius=64))
 
 
+def test_a_quote_with_a_changed_word_is_found_wherever_it_starts(spark):
+    chance = random.Random(9)
+    items, docs = [prose(chance, 15 + number % 45).split() for number in range(135)], []
+    for number, item in enumerate(items):
+        changed = chance.randrange(len(item))
+        quote = " ".join([*item[:changed], "edited", *item[changed + 1 :]])
+        docs += [(number, f"{prose(chance, number)} {quote} {prose(chance, 30)}"), (-1 - number, prose(chance, 300))]
+    found = find_contamination(documents(spark, docs), table_of(spark, ITEMS, enumerate(map(" ".join, items))))
+    assert [row[:2] for row in rows_of(found)] == [(number, number) for number in range(len(items))]
+
+
+def test_a_long_repetitive_text_is_searched_as_a_few_distinct_passages(spark):
+    items = [(1, "what is the sum of " + "0 " * 100)]
+    found = find_contamination(documents(spark, [(7, "0 " * 200_000)]), table_of(spark, ITEMS, items))
+    assert rows_of(found) == trying_every_window([(7, "0 " * 200)], items, Matching()) != []
+
+
 @pytest.mark.parametrize("size", [2, 127, 128, 40_000])
 def test_packed_counters_vote_like_plain_ones(spark, size):
     lists = [["same"] * size, [str(number % 50) for number in range(size)]]
