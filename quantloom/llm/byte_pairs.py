@@ -11,26 +11,29 @@ import base64
 import functools
 import os
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantloom.llm.batches import SLICE_BYTES, list_sizes, map_arrays, map_texts, offsets, readable, runs
+from quantloom.llm.batches import SLICE_BYTES, list_sizes, map_arrays, map_texts, offsets, readable, runs, string_bytes
+from quantloom.llm.splitting import PinnedPattern, pinned
 from quantloom.operators.joins import fresh_name
 
 # Contractions, words, numbers, punctuation and white space: the pieces that no token of the rank files spans.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Where that pattern always splits, whatever stands further away: before white space, and after a word.
+SEAM_PATTERN = r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 ID_BYTES = 4
 
 _NO_TOKEN = -1
 _REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED = 64
+_LONGEST_CHARACTER = 4
 
 
 class Vocabulary:
@@ -111,11 +114,65 @@ class PrefixTable:
 class Encoder(dict):
     """Maps pieces of text to their ids, packed as little-endian 32-bit integers, and remembers a bounded number."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.splitter = vocabulary, regex.compile(vocabulary.pattern)
+    def __init__(self, vocabulary: Vocabulary, splitter: PinnedPattern, seams: PinnedPattern):
+        self.vocabulary, self.splitter, self.seams = vocabulary, splitter, seams
+        self.spellings = pa.array(vocabulary.tokens, pa.binary())
+        self.open_piece, self.open_table = b"", PrefixTable(vocabulary)
 
     def __missing__(self, piece: str) -> bytes:
-        tokens = PrefixTable(self.vocabulary, piece.encode()).tokens()
+        return self._remembered(piece, PrefixTable(self.vocabulary, piece.encode()))
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self._pieces(text)))
+
+    def append(self, ids: Sequence[int], suffix: str) -> bytes:
+        """The ids of the text that ``ids`` spell followed by ``suffix``. Nothing before the last seam is decoded."""
+        ids = np.asarray(ids, "<i4")
+
+        def is_seam(token: int) -> bool:
+            before = self._spelled(ids[max(token - _LONGEST_CHARACTER, 0) : token])
+            return self._is_seam(before + self._spelled(ids[token : token + _LONGEST_CHARACTER]), len(before))
+
+        kept = next(filter(is_seam, range(len(ids) - 1, 0, -1)), 0)
+        return ids[:kept].tobytes() + self._continued(self._spelled(ids[kept:]).decode() + suffix)
+
+    def reencode(self, old_ids: Sequence[int], text: str) -> bytes:
+        """The ids of ``text``, of which only the stretch between the seams around its changes is split and encoded."""
+        ids, new = np.asarray(old_ids, "<i4"), np.frombuffer(text.encode(), np.uint8)
+        old, starts = string_bytes(self.spellings.take(ids))
+        head, growth = _shared_length(old, new), len(new) - len(old)
+        tail = _shared_length(old[head:][::-1], new[head:][::-1])
+
+        def nearest_seam(tokens: range, shift: int, edge: int) -> int:
+            in_old = (token for token in tokens if self._is_seam(old, starts[token]))
+            return next((token for token in in_old if self._is_seam(new, starts[token] + shift)), edge)
+
+        first = nearest_seam(range(np.searchsorted(starts, head, "right") - 1, 0, -1), 0, 0)
+        last = nearest_seam(range(np.searchsorted(starts, len(old) - tail), len(ids)), growth, len(ids))
+        changed = bytes(new[starts[first] : starts[last] + growth]).decode()
+        return ids[:first].tobytes() + self._continued(changed) + ids[last:].tobytes()
+
+    def _continued(self, text: str) -> bytes:
+        """:meth:`encode` with one table, which each new piece takes over as far as it starts like the one before.
+
+        So a piece that grows by appends, or is edited near its end, costs only its new bytes.
+        """
+
+        def through_table(piece: str) -> bytes:
+            data = piece.encode()
+            shared = _shared_length(np.frombuffer(self.open_piece, np.uint8), np.frombuffer(data, np.uint8))
+            self.open_piece = data
+            self.open_table.truncate(shared)
+            self.open_table.append(data[shared:])
+            return self._remembered(piece, self.open_table)
+
+        return b"".join(self.get(piece) or through_table(piece) for piece in self._pieces(text))
+
+    def _pieces(self, text: str) -> list[str]:
+        return self.splitter.for_text(text).findall(text)
+
+    def _remembered(self, piece: str, table: PrefixTable) -> bytes:
+        tokens = table.tokens()
         ids = struct.pack(f"<{len(tokens)}i", *tokens)
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
@@ -123,25 +180,30 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        # A task has one thread, and releasing the interpreter's lock at every match would cost half as much again.
-        return b"".join(map(self.__getitem__, self.splitter.findall(text, concurrent=False)))
+    def _spelled(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.vocabulary.tokens.__getitem__, ids.tolist()))
 
-    def reencode(self, old_ids: Sequence[int], text: str) -> bytes:
-        """The ids of ``text``. The pieces it shares with the start and the end of an older version keep theirs."""
-        spellings = [self.vocabulary.tokens[token] for token in old_ids]
-        old, new = self.splitter.findall(b"".join(spellings).decode()), self.splitter.findall(text)
-        head = _shared_length(old, new)
-        tail = _shared_length(old[head:][::-1], new[head:][::-1])
-        kept_bytes = [len("".join(old[:end]).encode()) for end in (head, len(old) - tail)]
-        first, last = np.searchsorted(offsets([len(spelling) for spelling in spellings]), kept_bytes)
-        kept, changed = np.array(old_ids, "<i4"), map(self.__getitem__, new[head : len(new) - tail])
-        return b"".join([kept[:first].tobytes(), *changed, kept[last:].tobytes()])
+    def _is_seam(self, data: bytes | np.ndarray, place: int) -> bool:
+        if not 0 < place < len(data) or data[place] & 0xC0 == 0x80:
+            return False
+        sides = data[max(place - _LONGEST_CHARACTER, 0) : place], data[place : place + _LONGEST_CHARACTER]
+        before, after = (bytes(side).decode(errors="ignore") for side in sides)
+        return bool(self.seams.full.match(before + after, len(before)))
+
+
+def new_encoder(vocabulary: Vocabulary) -> Encoder:
+    """An encoder that can be sent to tasks. The seams of another split pattern are unknown, so edits split it all."""
+    seams = SEAM_PATTERN if vocabulary.pattern == SPLIT_PATTERN else "(?!)"
+    return Encoder(vocabulary, pinned(vocabulary.pattern), pinned(seams))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", output: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each text. A null or empty text has none; no string is a special token."""
-    encoder = Encoder(vocabulary)
+    """``docs`` with the token ids of each whole text. A null or empty text has none; no string is a special token.
+
+    Each row is encoded by itself, so repeated rows stay repeated and an empty table stays empty. All columns but one
+    named ``output`` are kept.
+    """
+    encoder = new_encoder(vocabulary)
 
     def encode_all(texts: pa.Array) -> pa.Array:
         return _id_lists([encoder.encode(text) for text in texts.to_pylist()])
@@ -154,14 +216,15 @@ def reencode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", id
 
     ``ids_col`` holds what :func:`encode` gave for the earlier text, or null. The result equals a fresh encoding.
     """
-    encoder = Encoder(vocabulary)
+    return docs.withColumn(ids_col, _updated(new_encoder(vocabulary).reencode, docs[ids_col], docs[text_col]))
 
-    def update(rows: pa.Array) -> Iterator[pa.Array]:
-        for run in runs(pc.binary_length(rows.field("text")).to_numpy(), SLICE_BYTES):
-            yield _id_lists([encoder.reencode(row["ids"] or [], row["text"]) for row in rows[run].to_pylist()])
 
-    versions = F.struct(docs[ids_col].alias("ids"), readable(docs[text_col]).alias("text"))
-    return docs.withColumn(ids_col, map_arrays(update, "array<int>", versions))
+def append(docs: DataFrame, vocabulary: Vocabulary, suffix_col: str, ids_col: str = "token_ids") -> DataFrame:
+    """Extend stored ids by a text, exactly as if both texts had been encoded as one. The earlier text is not needed.
+
+    Null ids and a null suffix are empty ones.
+    """
+    return docs.withColumn(ids_col, _updated(new_encoder(vocabulary).append, docs[ids_col], docs[suffix_col]))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -179,19 +242,29 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
 
     If ``packed``, the ``token_ids`` of a text are one binary value of little-endian 32-bit integers.
     """
-    encoder, spellings, both = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.binary()), fresh_name("both", docs)
+    encoder, both = new_encoder(vocabulary), fresh_name("both", docs)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         encodings = [encoder.encode(text) for text in texts.to_pylist()]
         lists = _id_lists(encodings)
         ids = pa.array(encodings, pa.binary()) if packed else lists
-        return pa.StructArray.from_arrays([ids, _spelled(lists, spellings)], ["token_ids", "decoded"])
+        return pa.StructArray.from_arrays([ids, _spelled(lists, encoder.spellings)], ["token_ids", "decoded"])
 
     fields = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
     results = docs.withColumn(both, map_texts(there_and_back, fields, docs[text_col]))
     return results.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 
+def _updated(update: Callable[[np.ndarray, str], bytes], ids: Column, text: Column) -> Column:
+    def update_all(rows: pa.Array) -> Iterator[pa.Array]:
+        lists, texts = rows.field("ids").fill_null([]), rows.field("text")
+        for run in runs(pc.binary_length(texts).to_numpy() + list_sizes(lists), SLICE_BYTES):
+            old_ids = (own.values.to_numpy() for own in lists[run])
+            yield _id_lists(list(map(update, old_ids, texts[run].to_pylist())))
+
+    return map_arrays(update_all, "array<int>", F.struct(ids.alias("ids"), readable(text).alias("text")))
+
+
 def _spelled(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     ids, bounds = lists.flatten(), offsets(list_sizes(lists.fill_null([])))
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
@@ -204,5 +277,6 @@ def _id_lists(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))
 
 
-def _shared_length(old: list[str], new: list[str]) -> int:
-    return next((place for place, (a, b) in enumerate(zip(old, new)) if a != b), min(len(old), len(new)))
+def _shared_length(old: np.ndarray, new: np.ndarray) -> int:
+    shorter = min(len(old), len(new))
+    return int(np.append(old[:shorter] != new[:shorter], True).argmax())

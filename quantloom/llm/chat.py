@@ -10,27 +10,30 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Collection, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
 
-from quantloom.llm.batches import SLICE_BYTES, list_sizes, list_sums, offsets, readable, runs
-from quantloom.llm.byte_pairs import ID_BYTES, Encoder, Vocabulary
-from quantloom.operators.joins import lookup_join
+from quantloom.llm.batches import SLICE_BYTES, list_sizes, list_sums, map_arrays, offsets, runs, string_bytes
+from quantloom.llm.byte_pairs import ID_BYTES, Encoder, Vocabulary, new_encoder
+from quantloom.llm.conversations import PartSize, conversation_parts, per_conversation
+from quantloom.operators.joins import fresh_name
 
 # These take, in this order, the ids that follow the vocabulary.
 CONTROL_STRINGS = ("<|endoftext|>", "<|im_start|>", "<|im_end|>")
+TRAINED_ROLES = ("assistant",)
 
 _CONTROL_TAIL = r"(?=\\*(?:{}))".format("|".join(re.escape(control[1:]) for control in CONTROL_STRINGS))
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_CONTROL_TAIL}"), re.compile(rf"<\\{_CONTROL_TAIL}")
 _SEGMENTS_PER_TURN, _TEXT_SEGMENT = 6, 3
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 _CONTENT = pa.struct({"formatted_text": pa.string(), "turns": pa.list_(_TURN), "loss_text": pa.string()})
+_CONTENT_TYPE = from_arrow_type(_CONTENT).simpleString()
 
 
 def escape(text: str) -> str:
@@ -45,47 +48,24 @@ def unescape(text: str) -> str:
 def format_conversations(
     turns: DataFrame,
     vocabulary: Vocabulary,
-    trained_roles: Collection[str] = ("assistant",),
+    trained_roles: Collection[str] = TRAINED_ROLES,
     train_on_end: bool = False,
-    turns_per_part: int = 256,
+    size: PartSize = PartSize(),
 ) -> DataFrame:
     """From ``conv_id, turn, role, text`` to ``conv_id, part, is_whole, token_ids, loss_mask``.
 
-    The mask covers the texts of ``trained_roles``, and their end markers too if ``train_on_end``. A row holds at
-    most ``turns_per_part`` turns. A conversation that it does not hold whole is formatted by several tasks, and is
-    the concatenation of its rows in order of ``part``.
+    The mask covers the texts of ``trained_roles``, and their end markers too if ``train_on_end``. A row holds no more
+    turns and bytes than ``size`` allows, and a text of any length whole. A conversation that it does not hold whole is
+    formatted by several tasks, and is the concatenation of its rows in order of ``part``.
 
     A null role or text is empty. Null turn numbers come last, ties are ordered by role and then text, and repeated
-    rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty
+    table gives an empty result.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        F.expr(f"coalesce(turn div {turns_per_part:d}, {np.iinfo(np.int64).max})").alias("block"),
-        readable(F.col("role")).alias("role"),
-        readable(F.col("text")).alias("text"),
-    )
-    is_split = (F.min("block") < F.max("block")) | (F.count("*") > turns_per_part)
-    split = rows.groupBy("conversation").agg(is_split.alias("is_split")).where("is_split")
-    in_order = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text")
-    parts = (
-        lookup_join(rows, split, ["conversation"], "block", "left")
-        .withColumn("place", F.row_number().over(in_order) - 1)
-        .groupBy("conversation", "block", "is_split", F.expr(f"place div {turns_per_part:d}").alias("overflow"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-        .selectExpr("conversation.conv_id", "struct(block, overflow) AS part", "is_split IS NULL AS is_whole", "turns")
-    )
-    encoder = Encoder(vocabulary)
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text_sizes = pc.binary_length(batch["turns"].flatten().field("text")).to_numpy()
-            for run in runs(list_sums(text_sizes, list_sizes(batch["turns"])), SLICE_BYTES):
-                ids, mask = _assemble(batch["turns"][run], encoder, trained_roles, train_on_end)
-                yield batch[run].drop_columns("turns").append_column("token_ids", ids).append_column("loss_mask", mask)
-
-    encoded = StructType.fromDDL("token_ids array<int>, loss_mask array<boolean>")
-    return parts.mapInArrow(assemble, StructType([*parts.drop("turns").schema, *encoded]))
+    assemble = partial(_assemble_all, new_encoder(vocabulary), trained_roles, train_on_end)
+    encoded = map_arrays(assemble, "struct<token_ids: array<int>, loss_mask: array<boolean>>", F.col("turns"))
+    parts = conversation_parts(turns, size).withColumn("turns", encoded)
+    return parts.select("conv_id", "part", "is_whole", "turns.*")
 
 
 def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -94,32 +74,70 @@ def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``formatted_text`` is all ids decoded. ``turns`` (roles and texts) and ``loss_text`` (all that is under the
     mask) are unescaped.
     """
-    spellings = [*vocabulary.tokens, *(control.encode() for control in CONTROL_STRINGS)]
-    start_id, end_id = _marker_ids(vocabulary)
+    content = fresh_name("content", formatted)
+    read = map_arrays(partial(_read_all, vocabulary), _CONTENT_TYPE, F.struct("token_ids", "loss_mask"))
+    fields = {name: F.col(content)[name] for name in _CONTENT.names}
+    return formatted.withColumn(content, read).withColumns(fields).drop(content, "token_ids", "loss_mask")
+
 
-    def spell(ids: np.ndarray) -> str:
-        return b"".join(map(spellings.__getitem__, ids.tolist())).decode()
+def transcript_digests(turns: DataFrame, vocabulary: Vocabulary, size: PartSize = PartSize()) -> DataFrame:
+    """Format conversations, read them back, and give for each what is needed to check that nothing was lost or forged.
+
+    ``n_turns`` and ``turns_sha256`` cover each turn's role and text on lines of their own, ``loss_chars`` and
+    ``loss_sha256`` the text under the mask, and ``formatted_chars`` all that the ids spell. Both steps run in one
+    Python process. Odd rows are treated as by :func:`format_conversations`.
+    """
+    encoder = new_encoder(vocabulary)
+
+    def there_and_back(parts: pa.Array) -> Iterator[pa.Array]:
+        for encoded in _assemble_all(encoder, TRAINED_ROLES, False, parts):
+            yield from _read_all(vocabulary, encoded)
+
+    read = map_arrays(there_and_back, _CONTENT_TYPE, F.col("turns"))
+    parts = conversation_parts(turns, size).withColumn("read", read)
+    lines = F.transform("read.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    measures = {
+        "n_turns": F.size("read.turns"),
+        "turns_sha256": F.array_join(lines, ""),
+        "loss_chars": F.length("read.loss_text"),
+        "loss_sha256": F.col("read.loss_text"),
+        "formatted_chars": F.length("read.formatted_text"),
+    }
+    summed, digested = ("n_turns", "loss_chars", "formatted_chars"), ("turns_sha256", "loss_sha256")
+    return per_conversation(parts.withColumns(measures), summed, digested).select("conv_id", *measures)
+
+
+def _read_all(vocabulary: Vocabulary, encoded: pa.Array) -> Iterator[pa.Array]:
+    spellings = pa.array([*vocabulary.tokens, *(control.encode() for control in CONTROL_STRINGS)], pa.binary())
+    start_id, end_id = _marker_ids(vocabulary)
 
     def read(ids: np.ndarray, mask: np.ndarray) -> dict:
+        data, starts = string_bytes(spellings.take(ids))
+
+        def spell(start: int, end: int) -> str:
+            return str(data[starts[start] : starts[end]], "utf-8")
+
         spans = zip(np.flatnonzero(ids == start_id) + 1, np.flatnonzero(ids == end_id), strict=True)
-        turns = [spell(ids[start:end]).split("\n", 1) for start, end in spans]
+        turns = [spell(*span).split("\n", 1) for span in spans]
         masked = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
         return {
-            "formatted_text": spell(ids),
+            "formatted_text": spell(0, len(ids)),
             "turns": [{"role": _unescape_role(role), "text": unescape(text)} for role, text in turns],
-            "loss_text": "".join(unescape(spell(ids[start:end])) for start, end in masked),
+            "loss_text": "".join(unescape(spell(*span)) for span in masked.tolist()),
         }
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in (batch[run] for run in runs(list_sizes(batch["token_ids"]), SLICE_BYTES)):
-                pairs = zip(some["token_ids"], some["loss_mask"])
-                rows = [read(np.asarray(ids.values), np.asarray(mask.values)) for ids, mask in pairs]
-                yield pa.record_batch([*some.select(kept).columns, *pa.array(rows, _CONTENT).flatten()], schema.names)
+    for run in runs(list_sizes(encoded.field("token_ids")), SLICE_BYTES):
+        pairs = zip(*encoded[run].flatten())
+        yield pa.array([read(np.asarray(ids.values), np.asarray(mask.values)) for ids, mask in pairs], _CONTENT)
+
 
-    kept = formatted.drop("token_ids", "loss_mask").columns
-    schema = StructType([*formatted.select(kept).schema, *from_arrow_type(_CONTENT)])
-    return formatted.mapInArrow(read_all, schema)
+def _assemble_all(
+    encoder: Encoder, trained_roles: Collection[str], train_on_end: bool, parts: pa.Array
+) -> Iterator[pa.Array]:
+    text_sizes = pc.binary_length(parts.flatten().field("text")).to_numpy()
+    for run in runs(list_sums(text_sizes, list_sizes(parts)), SLICE_BYTES):
+        columns = _assemble(parts[run], encoder, trained_roles, train_on_end)
+        yield pa.StructArray.from_arrays(columns, ["token_ids", "loss_mask"])
 
 
 def _assemble(parts: pa.Array, encoder: Encoder, trained_roles: Collection[str], train_on_end: bool) -> list[pa.Array]:

@@ -1,4 +1,6 @@
 import os
+import sys
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quantloom.llm import byte_pairs
-from quantloom.llm.byte_pairs import Encoder, PrefixTable, Vocabulary
+from quantloom.llm.byte_pairs import PrefixTable, Vocabulary, new_encoder
 from tests.helpers import rows_of, table_of
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, plan_of, with_clashing_columns
 
@@ -28,7 +30,7 @@ def unpacked(ids: bytes) -> list[int]:
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def both_encoders(request, vocabulary):
     loaded = byte_pairs.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
-    return Encoder(loaded), merging_by_rank(loaded)
+    return new_encoder(loaded), merging_by_rank(loaded)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -45,6 +47,33 @@ def test_reencoding_around_an_edit_equals_encoding_afresh(both_encoders, head, o
     assert unpacked(encoder.reencode(expected(head + old + tail), head + new + tail)) == expected(head + new + tail)
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(head=texts, suffix=texts)
+def test_appending_to_ids_equals_encoding_afresh(both_encoders, head, suffix):
+    encoder, expected = both_encoders
+    assert unpacked(encoder.append(expected(head), suffix)) == expected(head + suffix)
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary):
+    """How the contraction and the line breaks are encoded depends on the class of the character beside them."""
+    encoder, expected = new_encoder(vocabulary), merging_by_rank(vocabulary)
+    for some in batched(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]), 256):
+        text = "".join(f"{character}'s\n\n{character}1 " for character in some)
+        assert unpacked(encoder.encode(text)) == expected(text)
+
+
+def test_an_append_splits_only_the_end_and_continues_its_table(vocabulary, monkeypatch):
+    def recording(method, seen):
+        return lambda self, data: seen.append(data) or method(self, data)
+
+    encoder, text, split, tabled = new_encoder(vocabulary), "word " * 5000 + "ab" * 500, [], []
+    ids = unpacked(encoder.append([], text))
+    monkeypatch.setattr(byte_pairs.Encoder, "_pieces", recording(byte_pairs.Encoder._pieces, split))
+    monkeypatch.setattr(PrefixTable, "append", recording(PrefixTable.append, tabled))
+    assert unpacked(encoder.append(ids, "le")) == merging_by_rank(vocabulary)(text + "le")
+    assert (split, tabled) == ([" " + "ab" * 500 + "le"], [b"le"])
+
+
 def test_one_table_holds_the_encoding_of_every_prefix_through_appends_and_edits(vocabulary):
     as_one_piece = merging_by_rank(vocabulary, "(?s).+")
     text, table = "aaaaaaainternationalisation=========thethethe", PrefixTable(vocabulary)
@@ -57,7 +86,7 @@ def test_one_table_holds_the_encoding_of_every_prefix_through_appends_and_edits(
 
 
 def test_only_the_pieces_at_an_edit_are_encoded_again(vocabulary):
-    old_ids, encoder = merging_by_rank(vocabulary)("one two three four"), Encoder(vocabulary)
+    old_ids, encoder = merging_by_rank(vocabulary)("one two three four"), new_encoder(vocabulary)
     encoder.reencode(old_ids, "one twenty three four")
     assert list(encoder) == [" twenty"]
 
@@ -93,6 +122,14 @@ def test_stored_ids_follow_their_edited_texts(spark, vocabulary):
     assert rows_of(updated, "id") == [(number, text, expected(text or "")) for number, text, _ in rows]
 
 
+def test_stored_ids_are_extended_without_their_texts(spark, vocabulary):
+    expected = merging_by_rank(vocabulary)
+    rows = [(1, "lds!", expected("Hello wor")), (2, "new", None), (3, None, expected("kept"))]
+    stored = table_of(spark, "id int, more string, token_ids array<int>", rows)
+    extended = rows_of(byte_pairs.append(stored, vocabulary, "more"), "id")
+    assert [row[-1] for row in extended] == list(map(expected, ["Hello worlds!", "new", "kept"]))
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark, vocabulary):
     lists = table_of(spark, "id int, token_ids array<int>", enumerate([[64], [], None, [64, None], [-1], [50256]]))
     assert [row[-1] for row in rows_of(byte_pairs.decode(lists, vocabulary), "id")] == [b"a", b"", *[None] * 4]

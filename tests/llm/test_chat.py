@@ -1,10 +1,15 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
+import random
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quantloom.llm import chat
-from tests.helpers import table_of
+from quantloom.llm.conversations import PartSize, conversation_parts
+from tests.helpers import largest_task, table_of
 from tests.llm.corpus import ODD_TEXTS, plan_of, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -45,21 +50,53 @@ def test_content_cannot_forge_a_turn(spark, vocabulary):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark, vocabulary):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, -300, None, None)]
-    unnamed, *parts = read(spark, vocabulary, [*rows, rows[1], (None, 0, "assistant", "")])
+    unnamed, *parts = read(spark, vocabulary, [*rows, rows[1], (None, 0, "assistant", "")], size=PartSize(2))
     assert (unnamed.conv_id, unnamed.formatted_text) == (None, "<|im_start|>assistant\n<|im_end|>\n")
     assert unnamed.is_whole and not any(part.is_whole for part in parts)
     assert [turn.text for part in parts for turn in part.turns] == ["", "a", "b", "b", "last"]
+    assert [turn.text for turn in read(spark, vocabulary, rows)[0].turns] == ["", "a", "b", "last"]
     assert read(spark, vocabulary, []) == []
 
 
 def test_a_long_conversation_comes_in_bounded_parts_that_join_up(spark, vocabulary):
     rows = [(7, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)] + [(7, 99, "assistant", "z")] * 7
-    parts = read(spark, vocabulary, rows, turns_per_part=3)
-    assert [len(part.turns) for part in parts] == [3, 3, 1, 3, 3, 1]
+    parts = read(spark, vocabulary, rows, size=PartSize(turns=3))
+    assert [len(part.turns) for part in parts] == [3, 3, 3, 3, 2]
     assert "".join(part.loss_text for part in parts) == "".join(row[3] or "" for row in rows)
 
 
+def test_many_very_long_turns_are_cut_by_their_bytes(spark):
+    turns = table_of(spark, TURNS, [(1, turn, "user", "z" * 300_000) for turn in range(14)])
+    parts = conversation_parts(turns).orderBy("part").select("turns.turn").collect()
+    assert [part.turn for part in parts] == [[0, 1, 2, 3], [4, 5, 6], [7, 8, 9, 10], [11, 12, 13]]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize(("number", "text"), [("NULL", "string(id)"), ("5", "'same'")])
+def test_turns_with_null_or_equal_numbers_spread_over_the_tasks(spark, number, text):
+    turns = spark.range(0, 6000, 1, 12).selectExpr("1", f"bigint({number})", "'user'", text)
+    parts = conversation_parts(turns.toDF("conv_id", "turn", "role", "text"), PartSize(turns=50)).checkpoint()
+    assert parts.selectExpr("sum(size(turns))", "max(size(turns))").first() == (6000, 50)
+    sorting_tasks = parts.selectExpr("shiftright(part.block, 33)").distinct()
+    assert sorting_tasks.count() == 4 and largest_task(parts) < parts.count() / 2
+
+
 def test_the_turns_are_shuffled_once_and_encoded_once(spark, vocabulary):
-    formatted = chat.format_conversations(table_of(spark, TURNS, [(1, 0, "user", "Hello")] * 9), vocabulary)
-    plan = plan_of(chat.read_back(formatted, vocabulary))
-    assert (plan.count("Exchange hashpartitioning"), plan.count("assemble(")) == (1, 1)
+    turns = table_of(spark, TURNS, [(1, 0, "user", "Hello")] * 9)
+    for formatted in (chat.format_conversations(turns, vocabulary), chat.transcript_digests(turns, vocabulary)):
+        plan = plan_of(formatted)
+        assert (plan.count("Exchange hashpartitioning"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
+def test_the_digests_read_back_equal_those_of_the_rows(spark, vocabulary):
+    texts, rows, expected = [*ODD_TEXTS[:-1], FORGERY], [], []
+    for conv_id, size in enumerate([1, 2, 9, 700]):
+        said = [(["user", "assistant"][turn % 2], texts[(conv_id + turn) % len(texts)]) for turn in range(size)]
+        rows += [(conv_id, turn, *content) for turn, content in enumerate(said)]
+        transcript = "".join(f"{role}\n{text or ''}\n" for role, text in said)
+        loss = "".join(text or "" for _, text in said[1::2])
+        digests = [hashlib.sha256(content.encode()).hexdigest() for content in (transcript, loss)]
+        formatted_chars = len(chat.escape(transcript)) + size * len("<|im_start|><|im_end|>")
+        expected.append((conv_id, size, digests[0], len(loss), digests[1], formatted_chars))
+    random.Random(0).shuffle(rows)
+    assert sorted(chat.transcript_digests(table_of(spark, TURNS, rows), vocabulary).collect()) == expected
