@@ -46,7 +46,11 @@ class QualityModel:
     intercept: float = 0.0
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1. A null or empty text is scored as one empty word."""
+        """The probability of label 1, from the whole text however long. A null or empty text is one empty word.
+
+        Nothing but the text counts, so repeated rows score alike, other columns stay as they are, and an empty table
+        stays empty.
+        """
 
         def of_texts(texts: pa.Array) -> pa.Array:
             return pa.array(sigmoid(self.slope * self.margins(*indicators(texts, self.settings)) + self.intercept))

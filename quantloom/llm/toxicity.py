@@ -22,13 +22,17 @@ from quantloom.llm.examples import SampleBound, sigmoid, training_sample
 
 @dataclass(frozen=True)
 class SubwordSettings:
-    """Every bag also holds ``padding`` zero vectors, so that one odd word cannot decide a very short text."""
+    """Every bag also holds ``padding`` zero vectors, so that one odd word cannot decide a very short text.
+
+    Training goes ``epochs`` times through the whole sample, and on through a small one until it has made ``min_steps``.
+    """
 
     buckets: int = 1 << 19
     dimensions: int = 4
     gram_lengths: tuple[int, ...] = (3, 4, 5, 6)
     padding: int = 1000
-    steps: int = 200
+    epochs: int = 3
+    min_steps: int = 200
     step_bytes: int = 1 << 19
     learning_rate: float = 2.5
     full_evidence: float = 40.0
@@ -75,7 +79,11 @@ class ToxicityModel:
     biases: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1. A null or empty text is scored as one empty word."""
+        """The probability of label 1, from the whole text however long. A null or empty text is one empty word.
+
+        Nothing but the text counts, so repeated rows score alike, other columns stay as they are, and an empty table
+        stays empty.
+        """
 
         def of_texts(texts: pa.Array) -> pa.Array:
             return pa.array(self.predict(SubwordBags(texts, self.settings)), pa.float64())
@@ -115,7 +123,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: SubwordSettings = Subwo
     minibatches = [(SubwordBags(texts[run], settings), labels[run]) for run in runs]
     parameters, paces = (model.embeddings, model.weights, model.biases), (_evidence(minibatches, settings), 1, 1)
     squares, sides = [np.zeros_like(values) for values in parameters], np.array([-1, 1], np.float32)
-    for bags, truth in islice(cycle(minibatches), settings.steps):
+    for bags, truth in islice(cycle(minibatches), max(settings.epochs * len(minibatches), settings.min_steps)):
         errors = (model.predict(bags) - truth) * len(minibatches) / len(labels)
         per_bucket = bags.spread(errors).astype(np.float32)
         gradients = (

@@ -44,6 +44,9 @@ class RuleIndex:
         The host runs from the first ``://`` to a ``/``, ``?`` or ``#`` and has A-Z in lower case; the path runs on
         to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. A rule fits its host and all
         subdomains if the path starts with its own. Of equally long rules, that with the longer host wins.
+
+        Each row is judged by itself, whatever the length of its URL, so repeated rows stay repeated and an empty table
+        stays empty. Columns that have the name of a result are replaced, and all others kept.
         """
         url, found = batches.readable(pages[url_col]), fresh_name("found", pages)
         host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))

@@ -1,6 +1,7 @@
 """The insults and the junk here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -144,3 +145,65 @@ def test_coordinate_descent_finds_the_widest_margin():
     assert model.ratios[features] == pytest.approx([-np.log(2), np.log(2)])
     assert [*model.weights[features], model.bias] == pytest.approx([1, 1, 0], abs=1e-5)
     assert model.margins(features, sizes) == pytest.approx([-1, 1], abs=1e-5)
+
+
+def test_subword_training_and_scoring_equal_plain_loops_over_spelled_out_subwords():
+    def subwords(word: str) -> list[str]:
+        return [f"<{word}>", *(f"<{word}>"[start : start + 3] for start in range(len(word)))]
+
+    def bag(text: str) -> np.ndarray:
+        grams = Counter(gram for word in text.split() for gram in subwords(word))
+        return np.array([grams[gram] for gram in known]) / (grams.total() + settings.padding)
+
+    def softmax(text: str) -> np.ndarray:
+        powers = np.exp(weights @ embeddings @ bag(text) + biases)
+        return powers / powers.sum()
+
+    texts, labels = ["ta grunt grunt", "ta ri mon", "mon grunts el", "el ku ta ta"], np.array([1, 0, 1, 0])
+    # Every text is a step of its own, and there are more of them than the least number of steps.
+    settings = toxicity.SubwordSettings(1 << 16, 3, (3,), 2, epochs=5, min_steps=1, step_bytes=1, full_evidence=2)
+    known = sorted({gram for text in texts for word in text.split() for gram in subwords(word)})
+    seen = np.full((2, len(known)), 1e-9)
+    for text, label in zip(texts, labels):
+        for gram in (gram for word in set(text.split()) for gram in subwords(word)):
+            seen[label, known.index(gram)] += 1
+    evidence = 2 * (seen * np.log(seen * seen.sum() / np.outer(seen.sum(axis=1), seen.sum(axis=0)))).sum(axis=0)
+
+    embeddings, biases = np.zeros((3, len(known))), np.zeros(2)
+    weights = np.random.default_rng(0).standard_normal((2, 3), np.float32).astype(float)
+    paces, squares = [np.minimum(evidence / 2, 1) ** 4, 1, 1], [0, 0, 0]
+    for text, label in list(zip(texts, labels)) * settings.epochs:
+        errors = softmax(text) - np.eye(2)[label]
+        gradients = np.outer(errors @ weights, bag(text)), np.outer(errors, embeddings @ bag(text)), errors
+        squares = [square + gradient**2 for square, gradient in zip(squares, gradients)]
+        for values, pace, gradient, square in zip((embeddings, weights, biases), paces, gradients, squares):
+            values -= settings.learning_rate * pace * gradient / (np.sqrt(square) + 1e-4)
+
+    model, probes = toxicity.train(pa.array(texts), labels, settings), [*texts, "grrunt", "ri ku", "unheard"]
+    scores = model.predict(toxicity.SubwordBags(pa.array(probes), settings))
+    assert scores == pytest.approx([softmax(text)[1] for text in probes], abs=1e-4) and scores[4] > 0.5 > scores[5]
+
+
+def test_margins_equal_those_of_a_plain_solver_on_spelled_out_n_grams():
+    def grams_of(text: str) -> set[str]:
+        return {" ".join(text.split()[start : start + size]) for size in (1, 2) for start in range(len(text.split()))}
+
+    def vector(text: str) -> np.ndarray:
+        values = ratios * [gram in grams_of(text) for gram in known]
+        return np.append(values / np.linalg.norm(values), 1)
+
+    chance, labels = random.Random(5), np.arange(24) % 2
+    texts = [" ".join(chance.choices(["abcde", "cdefg"][number % 2], k=4)) for number in range(30)]
+    settings = quality.MarginSettings(shape_grams=0, tolerance=1e-6, max_epochs=5000)
+    known = sorted(set().union(*map(grams_of, texts)))
+    counts = np.array([[sum(gram in grams_of(text) for text in texts[own:24:2]) for gram in known] for own in (0, 1)])
+    shares = (counts + 1) / (counts.sum(axis=1, keepdims=True) + 2**settings.hash_bits)
+    ratios = np.log(shares[1] / shares[0])
+
+    signed, multipliers = np.array(list(map(vector, texts[:24]))) * (2 * labels - 1)[:, None], np.zeros(24)
+    for _ in range(50_000):
+        multipliers = np.clip(multipliers + (1 - signed @ (multipliers @ signed)) / 48, 0, settings.penalty)
+
+    model = quality.train(pa.array(texts[:24]), labels, settings)
+    margins = model.margins(*quality.indicators(pa.array(texts), settings))
+    assert margins == pytest.approx([vector(text) @ (multipliers @ signed) for text in texts], abs=1e-3)

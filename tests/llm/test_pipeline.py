@@ -55,11 +55,13 @@ def test_each_stage_takes_effect(spark, data_dir, texts, vocabulary):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, data_dir, texts, stage):
-    rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in [*ODD_ROWS, (1, texts[204])]]
+    repeated = [(1, texts[204])] * 2
+    rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in [*ODD_ROWS, *repeated]]
     docs = with_clashing_columns(table_of(spark, TABLES["documents"], rows))
     kept = stage(spark, docs, data_dir).checkpoint()
     assert kept.dtypes == docs.dtypes and kept.where("n_chars != length(text)").isEmpty()
     assert_clashing_columns_survive(kept)
+    assert kept.where("doc_id = 1").count() == (1 if stage is corpus_pipeline.keep_one_of_each else 2)
 
 
 @pytest.mark.usefixtures("vocabulary")
