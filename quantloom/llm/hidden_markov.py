@@ -1,133 +1,102 @@
-"""Hidden Markov chains over a table of symbol sequences: exact likelihoods, and Baum-Welch as a Spark aggregation."""
+"""Exact likelihoods and expected counts of a hidden Markov chain, for the sequences that one task holds."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from quantloom.llm import batches
 
-SYMBOL = np.dtype("<u2")
-
-_TRAINING_SPAN = 1024
 _SYMBOLS_AT_ONCE = 1 << 19
-_COUNT_BLOCKS = 64
-_PSEUDO_COUNT = 0.1
+_STEPS_AT_ONCE = 1 << 15
+
+
+class Expected(NamedTuple):
+    """How often each start, transition and emission is expected in some sequences, and how likely these are."""
+
+    start: np.ndarray
+    transitions: np.ndarray
+    emissions: np.ndarray
+    log10_likelihood: float
 
 
 @dataclass(frozen=True)
 class HiddenMarkov:
-    """``start[state]``, ``transitions[state, next]`` and ``emissions[symbol, state]``, none of which is ever 0."""
+    """``start[state]``, ``transitions[state, next]`` and ``emissions[symbol, state]``, none of which is ever 0.
+
+    Its methods take sequences as their ``symbols`` laid end to end and their ``sizes``, which are at least 1.
+    """
 
     start: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
 
-    @classmethod
-    def initial(cls, symbol_counts: np.ndarray, states: int, seed: int) -> HiddenMarkov:
-        """States that last long and differ at random. They part within a few steps, where even ones need dozens."""
-        emissions = symbol_counts[:, None] * np.random.default_rng(seed).lognormal(0, 1, (len(symbol_counts), states))
-        return cls(np.full(states, 1 / states), 0.99 * np.eye(states) + 0.01 / states, emissions / emissions.sum(0))
-
     def log10_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The exact probability of each of the sequences that lie end to end in ``symbols``, however long."""
-        places, bounds = _by_time(sizes)
+        """The exact probability of each sequence, however long."""
         scales = np.empty(len(symbols))
-        for step, _, scale in self._forward(symbols[places], bounds):
-            scales[places[step]] = scale
-        return batches.list_sums(np.log10(scales), sizes)
-
-    def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """How often each start, transition and emission is expected in the sequences, as the rows of one matrix."""
-        places, bounds = _by_time(sizes)
-        symbols = symbols[places].astype(np.intp)
-        posterior = np.empty((len(self.start), len(symbols)))
-        pairs, ahead = np.zeros_like(self.transitions), np.empty((0, len(self.start)))
-        for step, alpha, scale in reversed(list(self._forward(symbols, bounds))):
-            beta = np.ones_like(alpha)
-            np.matmul(ahead, self.transitions.T, out=beta[: len(ahead)])
-            pairs += alpha[: len(ahead)].T @ ahead
-            posterior[:, step] = (alpha * beta).T
-            ahead = beta * self.emissions.take(symbols[step], axis=0) * (1 / scale)[:, None]
-        emitted = np.column_stack([np.bincount(symbols, weights, len(self.emissions)) for weights in posterior])
-        return np.vstack([posterior[:, : bounds[1]].sum(axis=1), pairs * self.transitions, emitted])
-
-    def _forward(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for places, bounds in _by_time(sizes):
+            for step, _, scale in self._forward(symbols[places], bounds, self.start[None, :]):
+                scales[places[step]] = scale
+        return batches.list_sums(np.log10(scales, out=scales), sizes)
+
+    def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray, span: int = _STEPS_AT_ONCE) -> Expected:
+        """The counts of a forward and a backward pass over each whole sequence.
+
+        Forward probabilities are held for ``span`` steps at a time. Those at the edges of the spans are found first,
+        and the backward pass then goes through the spans from the last, so the result does not depend on ``span``.
+        """
+        states, log10_likelihood = len(self.start), 0.0
+        starts, pairs, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((states, len(self.emissions)))
+        for places, bounds in _by_time(sizes):
+            ordered, priors = symbols[places].astype(np.intp), [self.start[None, :]]
+            spans = [bounds[first : first + span + 1] for first in range(0, len(bounds) - 1, span)]
+            for edges in spans[:-1]:
+                _, alpha, _ = deque(self._forward(ordered, edges, priors[-1]), maxlen=1)[0]
+                priors.append(alpha @ self.transitions)
+
+            ahead = np.empty((0, states))
+            for edges, prior in zip(spans[::-1], priors[::-1]):
+                own = ordered[edges[0] : edges[-1]]
+                posterior, scales = np.empty((states, len(own))), np.empty(len(own))
+                for step, alpha, scale in reversed(list(self._forward(own, edges - edges[0], prior))):
+                    beta = np.ones(alpha.shape)
+                    np.matmul(ahead, self.transitions.T, out=beta[: len(ahead)])
+                    pairs += alpha[: len(ahead)].T @ ahead
+                    posterior[:, step], scales[step] = (alpha * beta).T, scale
+                    ahead = beta * self.emissions.take(own[step], axis=0) / scale[:, None]
+                for totals, shares in zip(emitted, posterior):
+                    np.add.at(totals, own, shares)
+                log10_likelihood += np.log10(scales).sum()
+            starts += posterior[:, : bounds[1]].sum(axis=1)
+        return Expected(starts, pairs * self.transitions, emitted.T, log10_likelihood)
+
+    def _forward(
+        self, symbols: np.ndarray, bounds: np.ndarray, prior: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each time, its stretch of ``symbols``, their forward probabilities scaled to sum to 1, and the scales."""
-        prior, ones = self.start[None, :], np.ones(len(self.start))
+        ones = np.ones(len(self.start))
         for step in starmap(slice, pairwise(bounds)):
             alpha = self.emissions.take(symbols[step], axis=0)
             alpha *= prior[: len(alpha)]
             scale = alpha @ ones
-            alpha *= (1 / scale)[:, None]
+            alpha /= scale[:, None]
             yield step, alpha, scale
             prior = alpha @ self.transitions
 
 
-def baum_welch_step(chain: HiddenMarkov, sequences: DataFrame) -> HiddenMarkov:
-    """Re-estimate ``chain`` from all ``sequences``, a single column of packed symbols.
+def _by_time(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of sequences of like length, which advance together.
 
-    Every task adds up the expected counts of its rows, and Spark sums them block by block. Long sequences are
-    trained on in spans of 1,024 symbols, which bounds the memory of the backward pass and leaves no symbol out.
+    Each gives the places of its symbols by time and then from the longest sequence down, and where each time starts.
     """
-    states = len(chain.start)
-
-    def expect(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in rows for part in unpacked(batch[0], _SYMBOLS_AT_ONCE))
-        counts = sum(chain.expected_counts(symbols, _spans(sizes)) for symbols, sizes in parts)
-        if np.ndim(counts):
-            used = np.flatnonzero(counts.any(axis=1)).astype(np.int32)
-            blocks = [used[used % _COUNT_BLOCKS == block] for block in range(_COUNT_BLOCKS)]
-            values = [counts[lines].astype(np.float32).ravel() for lines in blocks]
-            yield pa.record_batch({"block": range(_COUNT_BLOCKS), "lines": blocks, "counts": values})
-
-    def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _scattered(rows, shape)
-        lines = np.flatnonzero(totals.any(axis=1)).astype(np.int32)
-        yield pa.record_batch({"lines": [lines], "counts": [totals[lines].ravel()]})
-
-    shape = 1 + states + len(chain.emissions), states
-    partial = sequences.mapInArrow(expect, "block long, lines array<int>, counts array<float>")
-    summed = partial.groupBy("block").applyInArrow(add_up, "lines array<int>, counts array<double>")
-    start, transitions, emissions = np.split(_scattered(summed.toArrow().to_batches(), shape), [1, 1 + states])
-    return HiddenMarkov(_shares(start[0], axis=0), _shares(transitions, axis=1), _shares(emissions, axis=0))
-
-
-def unpacked(sequences: pa.Array, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Packed sequences, about ``budget`` symbols at a time, as their symbols end to end and their sizes."""
-    for part in batches.text_slices(sequences, budget * SYMBOL.itemsize):
-        data, bounds = batches.string_bytes(part)
-        yield data.view(SYMBOL), np.diff(bounds) // SYMBOL.itemsize
-
-
-def _by_time(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order of all symbols by time and then from the longest sequence down, and where each time starts in it."""
-    starts = batches.offsets(sizes)[np.argsort(-sizes, kind="stable")]
-    running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-    bounds, times = batches.offsets(running), batches.owners(running)
-    return starts[np.arange(len(times)) - bounds[times]] + times, bounds
-
-
-def _spans(sizes: np.ndarray) -> np.ndarray:
-    pieces = -(-sizes // _TRAINING_SPAN)
-    spans = np.full(pieces.sum(), _TRAINING_SPAN)
-    spans[np.cumsum(pieces) - 1] = sizes - (pieces - 1) * _TRAINING_SPAN
-    return spans
-
-
-def _scattered(rows: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
-    totals = np.zeros(shape)
-    for batch in rows:
-        for lines, counts in zip(batch["lines"], batch["counts"]):
-            totals[lines.values.to_numpy()] += counts.values.to_numpy().reshape(-1, shape[1])
-    return totals
-
-
-def _shares(counts: np.ndarray, axis: int) -> np.ndarray:
-    smoothed = counts + _PSEUDO_COUNT
-    return smoothed / smoothed.sum(axis, keepdims=True)
+    longest_first, all_starts = np.argsort(-sizes, kind="stable"), batches.offsets(sizes)
+    for run in batches.runs(sizes[longest_first], _SYMBOLS_AT_ONCE):
+        group = longest_first[run]
+        running = len(group) - np.cumsum(np.bincount(sizes[group]))[:-1]
+        bounds, times = batches.offsets(running), batches.owners(running)
+        yield all_starts[group][np.arange(len(times)) - bounds[times]] + times, bounds

@@ -1,17 +1,17 @@
-"""A hidden Markov language model, trained by Baum-Welch on the whole corpus.
+"""A hidden Markov language model, trained by Baum-Welch on all training texts, each of them whole.
 
-States emit *symbols*. Each frequent word is a symbol of its own. Any other word belongs to a class by its ending,
-and within that class has a probability by its count plus one, with one share left for all unknown words. So the
-matrices that travel to the tasks have a fixed size, while the word counts stay a table that grows with the corpus.
-
-A text is its words, split at ASCII white space and with A-Z in lower case, followed by one end token.
+Every word has its own probability in every state, from its expected count there plus a small constant. One more
+such share is left for all unknown words. These counts are a table that grows with the corpus (see
+:mod:`quantloom.llm.word_table`), and only the few numbers that link the states pass through Spark's driver.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,120 +19,95 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantloom.llm import batches
-from quantloom.llm.frames import stored
-from quantloom.llm.hidden_markov import SYMBOL, HiddenMarkov, baum_welch_step, unpacked
-from quantloom.operators.joins import salted_join
+from quantloom.llm import batches, word_table
+from quantloom.llm.hidden_markov import HiddenMarkov
+from quantloom.llm.word_table import UNIT
+from quantloom.runtime import default_settings, scratch_folder, task_count
+from quantloom.sources import files
+
+log = logging.getLogger(__name__)
 
-_COUNTED_AT_ONCE = 16 << 20
+PSEUDO_COUNT = 0.1
+
+# Starts, transitions and the likelihood are added up like words, in so many shards with negative numbers.
+_CHAIN_SHARDS = 16
+# With a task for every million of these, a shard's lines take some twenty megabytes.
+_TEXT_BYTES_PER_ROW = 16
+# Each step stores its result, so its shuffle files need not wait for a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class MarkovSettings:
+    """Training stops once a step has raised the log likelihood by less than the share ``tolerance`` of it.
+
+    ``block_bytes`` is how much text a task works on at a time.
+    """
+
     states: int = 8
-    iterations: int = 4
-    frequent_words: int = 60_000
-    word_classes: int = 2048
+    max_iterations: int = 20
+    tolerance: float = 0.005
     seed: int = 0
+    block_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
-        if min(self.frequent_words, self.word_classes) < 1 or self.frequent_words + self.word_classes > 1 << 16:
-            raise ValueError("There must be frequent words and word classes, and at most 65,536 of both together.")
+        if min(self.states, self.max_iterations, self.block_bytes) < 1:
+            raise ValueError("A model needs a state and an iteration, and a block needs room.")
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """The counts of all training tokens, with the most frequent words at hand in the order of their symbols."""
+class Chain:
+    """The part of a model whose size is fixed: how states follow each other, and the totals of the word table."""
 
-    counts: DataFrame
-    frequent: pa.Table
-    word_classes: int
-    total: int
+    start: np.ndarray
+    transitions: np.ndarray
+    state_totals: np.ndarray
+    tokens: int
     distinct: int
 
-    def encode(self, docs: DataFrame, text: Column, *keep: Column) -> DataFrame:
-        """A stored table with a unique ``row``, the columns ``keep``, ``symbols``, and the text's ``rare`` words."""
-        frequent, word_classes = self.frequent["word"].combine_chunks(), self.word_classes
-
-        def of_texts(texts: pa.Array) -> pa.Array:
-            tokens = _tokens(texts)
-            sizes, words = batches.list_sizes(tokens), tokens.flatten()
-            places = pc.index_in(words, frequent)
-            is_rare, symbols = np.asarray(places.is_null()), places.fill_null(0).to_numpy().astype(SYMBOL)
-            rare_words = words.filter(is_rare)
-            symbols[is_rare] = len(frequent) + _word_classes(rare_words, word_classes)
-            rare_bounds = batches.offsets(batches.list_sums(is_rare.astype(np.int32), sizes))
-            sequences = pa.array([part.tobytes() for part in np.split(symbols, batches.offsets(sizes)[1:-1])])
-            columns = [sequences, pa.ListArray.from_arrays(rare_bounds, rare_words)]
-            return pa.StructArray.from_arrays(columns, ["symbols", "rare"])
-
-        coded = batches.map_texts(of_texts, "struct<symbols: binary, rare: array<string>>", text)
-        rows = docs.select(*keep, coded.alias("coded")).select("*", "coded.*").drop("coded")
-        return stored(rows.withColumn("row", F.monotonically_increasing_id()), "symbols")
-
-    def rare_counts(self) -> DataFrame:
-        """The rows of ``counts`` that sort after the last frequent word."""
-        if not len(self.frequent):
-            return self.counts
-        last = self.frequent.slice(len(self.frequent) - 1).to_pylist()[0]
-        tied = (F.col("count") == last["count"]) & (F.col("word") > last["word"])
-        return self.counts.where((F.col("count") < last["count"]) | tied)
-
-    def class_sizes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The number of training tokens, and of distinct words, in each class."""
-        classes = self.word_classes
-        word_class = batches.map_texts(lambda words: pa.array(_word_classes(words, classes)), "long", F.col("word"))
-        classed = self.rare_counts().select(word_class.alias("word_class"), "count")
-        sizes = np.zeros((classes, 2))
-        for number, tokens, words in classed.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():
-            sizes[number] = tokens, words
-        return sizes[:, 0], sizes[:, 1]
+    def over(self, counts: np.ndarray) -> HiddenMarkov:
+        """The model whose symbols are the words that have these rows of ``counts``."""
+        emissions = counts + PSEUDO_COUNT * UNIT
+        emissions /= UNIT * (self.state_totals + PSEUDO_COUNT * (self.distinct + 1))
+        return HiddenMarkov(self.start, self.transitions, emissions)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    lexicon: Lexicon
-    class_shares: np.ndarray
-    chain: HiddenMarkov
+    """``likelihoods`` has the log10 probability of the training texts as each step of training found it."""
+
+    settings: MarkovSettings
+    chain: Chain
+    table: DataFrame
+    shards: int
+    likelihoods: tuple[float, ...]
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For each row its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-        ``score`` is the log10 probability of the whole text, and ``base_score`` that under add-one word counts
-        alone. A null or empty text is just the end token. Null and repeated ids are carried along.
+        ``score`` is the log10 probability of the whole text, however long, and ``base_score`` that under add-one word
+        counts alone. A null or empty text is just the end token. Null and repeated ids are carried along, other
+        columns are ignored, and an empty table gives an empty result.
         """
-        coded = self.lexicon.encode(docs, docs[text_col], docs[id_col].alias("id"))
-        return self._score_encoded(coded).withColumnRenamed("id", id_col)
-
-    def _score_encoded(self, coded: DataFrame) -> DataFrame:
-        lexicon, chain = self.lexicon, self.chain
-        counts = lexicon.frequent["count"].to_numpy()
-        count_logs = np.concatenate([np.log10(counts + 1), np.zeros(lexicon.word_classes)])
-        share_logs = np.concatenate([np.zeros(len(counts)), np.log10(self.class_shares)])
-
-        def of_symbols(sequences: pa.Array) -> Iterator[pa.Array]:
-            for symbols, sizes in unpacked(sequences, _COUNTED_AT_ONCE // 4):
-                model = chain.log10_likelihoods(symbols, sizes) - batches.list_sums(share_logs[symbols], sizes)
-                base = batches.list_sums(count_logs[symbols], sizes)
-                yield pa.StructArray.from_arrays([model, base], ["model", "base"])
-
-        sums = batches.map_arrays(of_symbols, "struct<model: double, base: double>", F.col("symbols"))
-        n_tokens = (F.length("symbols") / SYMBOL.itemsize).cast("long")
-        scored = coded.select("row", "id", n_tokens.alias("n_tokens"), F.size("rare").alias("rare"), sums.alias("sums"))
-
-        uses = coded.select("row", F.explode("rare").alias("word"))
-        known = salted_join(uses, lexicon.rare_counts(), ["word"], "row")
-        known = known.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
-        rare_logs = F.coalesce("logs", F.lit(0.0))
-        all_shares = math.log10(lexicon.total + lexicon.distinct + 1)
-        return scored.join(known, "row", "left").select(
-            "id",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("rare") + F.coalesce("known", F.lit(0))).alias("n_known"),
-            F.lit(lexicon.total).cast("long").alias("train_tokens"),
-            (F.col("sums.base") + rare_logs - F.col("n_tokens") * all_shares).alias("base_score"),
-            (F.col("sums.model") + rare_logs).alias("score"),
+        settings = self.settings
+        blocks = word_table.pack_blocks(
+            docs, docs[id_col], docs[text_col], F.lit(False), self.shards, settings.block_bytes
         )
+        unseen = word_table.first_table(blocks, partial(_first_shares, settings))
+        return _scores(blocks, word_table.with_counts_from(unseen, self.table, settings.states), self.chain, id_col)
+
+    def emissions(self) -> DataFrame:
+        """Each training ``word`` with its ``count`` and its ``probabilities`` by state. The end is the empty word."""
+        chain = self.chain
+
+        def of_shard(shard: pa.Table) -> pa.Table:
+            counts = word_table.numbers(shard["counts"]).reshape(-1, len(chain.start))
+            words = word_table.split_words(shard["words"].combine_chunks()).flatten()
+            columns = [words, counts.sum(axis=1) // UNIT, list(chain.over(counts).emissions)]
+            return pa.table(columns, ["word", "count", "probabilities"])
+
+        schema = "word string, count long, probabilities array<double>"
+        return self.table.groupBy("shard").applyInArrow(of_shard, schema).where("count > 0")
 
 
 def fit_and_score(
@@ -144,44 +119,114 @@ def fit_and_score(
 ) -> tuple[LanguageModel, DataFrame]:
     """A model of all rows for which ``training`` holds, and :meth:`LanguageModel.score` of all rows.
 
-    Repeated rows count as often as they occur. Without training rows every token is unknown.
+    Repeated rows count as often as they occur. Without training rows every token is unknown. Each step's table is
+    stored, so a lost executor costs at most a part of one step.
     """
-    lexicon = count_words(docs.where(training), settings, text_col)
-    coded = lexicon.encode(docs, docs[text_col], docs[id_col].alias("id"), training.alias("training"))
-    class_tokens, class_words = lexicon.class_sizes()
-    symbol_counts = np.concatenate([lexicon.frequent["count"].to_numpy(), class_tokens + 1])
-
-    chain = HiddenMarkov.initial(symbol_counts, settings.states, settings.seed)
-    for _ in range(settings.iterations):
-        chain = baum_welch_step(chain, coded.where("training").select("symbols"))
-    model = LanguageModel(lexicon, class_tokens + class_words + 1, chain)
-    return model, model._score_encoded(coded).withColumnRenamed("id", id_col)
-
-
-def count_words(docs: DataFrame, settings: MarkovSettings = MarkovSettings(), text_col: str = "text") -> Lexicon:
-    """Count all tokens of ``docs``. The end token is spelled as the empty word."""
-
-    def count_in_task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for some in batches.text_slices(batch[0], _COUNTED_AT_ONCE):
-                words = pa.chunked_array(_tokens(part).flatten() for part in batches.text_slices(some))
-                yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
+    spark, text = docs.sparkSession, docs[text_col]
+    text_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = task_count(spark, text_bytes // _TEXT_BYTES_PER_ROW)
+    blocks = word_table.pack_blocks(docs, docs[id_col], text, training, shards, settings.block_bytes)
+    with default_settings(spark, _PROMPT_CLEANUP):
+        words = word_table.first_table(blocks, partial(_first_shares, settings))
+        table, chain, likelihoods = _baum_welch(blocks, words, _first_chain(words, settings.states), settings)
+    spelled = words.select("shard", "words").join(table.select("shard", "counts").hint("merge"), "shard")
+    return LanguageModel(settings, chain, spelled, shards, likelihoods), _scores(blocks, table, chain, id_col)
+
+
+def _first_shares(settings: MarkovSettings, words: pa.Array) -> np.ndarray:
+    """Shares of each word's uses for the states, which differ at random but depend on the word alone."""
+    salts = np.random.default_rng(settings.seed).integers(1 << 62, size=settings.states)
+    draws = batches.mixed(batches.mixed((word_table.word_hashes(words)[:, None] + salts).view(np.uint64)))
+    weights = np.exp(draws * (4 / 2**64))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _first_chain(table: DataFrame, states: int) -> Chain:
+    """States that last long. They part within a few steps, where even ones need dozens."""
+
+    def totals(shards: pa.Array) -> list[pa.Array]:
+        counts = (np.frombuffer(shard.as_buffer(), np.int64).reshape(-1, states) for shard in shards)
+        return [pa.array([np.append(own.sum(axis=0), own.any(axis=1).sum()) for own in counts])]
+
+    per_shard = table.select(F.posexplode(batches.map_arrays(totals, "array<long>", F.col("counts"))))
+    sums = dict(per_shard.groupBy("pos").agg(F.sum("col")).collect())
+    *units, distinct = (sums.get(place, 0) for place in range(states + 1))
+    lasting = 0.99 * np.eye(states) + 0.01 / states
+    return Chain(np.full(states, 1 / states), lasting, np.array(units) / UNIT, sum(units) // UNIT, distinct)
+
+
+def _baum_welch(
+    blocks: DataFrame, table: DataFrame, chain: Chain, settings: MarkovSettings
+) -> tuple[DataFrame, Chain, tuple[float, ...]]:
+    spark, states, likelihoods = blocks.sparkSession, settings.states, []
+    steps, previous = f"{scratch_folder(spark, 'baum-welch')}/step-", ExitStack()
+    for step in range(1, settings.max_iterations + 1):
+        lines = word_table.map_blocks(blocks, table, states, partial(_expect, chain), word_table.LINES)
+        summed = word_table.next_table(lines, states)
+        with previous, ExitStack() as current:
+            folder = current.enter_context(files.own_folder(spark, steps))
+            summed.write.parquet(folder, compression="zstd")
+            previous = current.pop_all()
+        saved = spark.read.schema(summed.schema).parquet(folder)
+        table, of_chain = saved.where("shard >= 0"), saved.where("shard < 0").select("counts").toArrow()[0]
+
+        counts = word_table.numbers(of_chain).reshape(-1, states + 2, states).sum(axis=0) / UNIT
+        start, transitions = counts[0], counts[1:-1]
+        chain = Chain(_shares(start), _shares(transitions), start + transitions.sum(0), chain.tokens, chain.distinct)
+        likelihoods.append(counts[-1, 0].item())
+        log.info("Baum-Welch step %d began at a log10 likelihood of %.1f", step, likelihoods[-1])
+        if step > 1 and likelihoods[-1] - likelihoods[-2] <= settings.tolerance * abs(likelihoods[-1]):
+            break
+    else:
+        log.warning("Baum-Welch stopped after %d steps without reaching its tolerance", settings.max_iterations)
+    return table, chain, tuple(likelihoods)
+
+
+def _expect(chain: Chain, block: pa.Table, lines: pa.Table) -> pa.Table:
+    """A block's ``lines`` with the counts that its training texts lead to expect, and one more for the chain."""
+    states, (symbols, sizes), training = len(chain.start), _sequences(block), np.asarray(block["training"][0].values)
+    model = chain.over(word_table.numbers(lines["counts"]).reshape(-1, states))
+    expected = model.expected_counts(symbols[np.repeat(training, sizes)], sizes[training])
+
+    bounds = batches.offsets(pc.binary_length(lines["places"]).to_numpy() // np.int32().nbytes)
+    counts = word_table.packed(word_table.in_units(expected.emissions), bounds)
+    of_words = lines.drop_columns("counts").append_column("counts", counts)
+    of_chain = np.vstack([expected.start, expected.transitions, np.full(states, expected.log10_likelihood)])
+    last = {
+        "shard": -1 - len(symbols) % _CHAIN_SHARDS,
+        "places": np.arange(len(of_chain), dtype=np.int32).tobytes(),
+        "counts": np.rint(of_chain * UNIT).astype(np.int64).tobytes(),
+    }
+    return pa.concat_tables([of_words, pa.Table.from_pylist([last], of_words.schema)])
+
+
+def _scores(blocks: DataFrame, table: DataFrame, chain: Chain, id_col: str) -> DataFrame:
+    states, all_shares = len(chain.start), math.log10(chain.tokens + chain.distinct + 1)
+
+    def of_block(block: pa.Table, lines: pa.Table) -> pa.Table:
+        (symbols, sizes), counts = _sequences(block), word_table.numbers(lines["counts"]).reshape(-1, states)
+        uses = counts.sum(axis=1) // UNIT
+        return pa.table(
+            {
+                "id": block["ids"][0].values,
+                "n_tokens": sizes,
+                "n_known": batches.list_sums(np.minimum(uses, 1)[symbols], sizes),
+                "train_tokens": np.full(len(sizes), chain.tokens),
+                "base_score": batches.list_sums(np.log10(uses + 1)[symbols], sizes) - sizes * all_shares,
+                "score": chain.over(counts).log10_likelihoods(symbols, sizes),
+            }
+        )
 
-    texts = docs.select(batches.readable(docs[text_col]).alias("text"))
-    partial = texts.mapInArrow(count_in_task, "word string, count long")
-    counts = stored(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    frequent = counts.orderBy(F.desc("count"), "word").limit(settings.frequent_words).toArrow()
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    return Lexicon(counts, frequent, settings.word_classes, total, distinct)
+    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+    schema = f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return word_table.map_blocks(blocks, table, states, of_block, schema).withColumnRenamed("id", id_col)
 
 
-def _tokens(texts: pa.Array) -> pa.Array:
-    """Splitting after a trailing space leaves the empty word that stands for the end."""
-    padded = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
+def _sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    symbols = np.frombuffer(block["symbols"][0].as_buffer(), np.int32)
+    return symbols, block["sizes"][0].values.to_numpy().astype(np.int64)
 
 
-def _word_classes(words: pa.Array, classes: int) -> np.ndarray:
-    endings = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.cast(pa.string()), -3), "", " ")
-    data, bounds = batches.string_bytes(endings)
-    return (batches.span_hashes(data, bounds[:-1], bounds[1:]) % classes).astype(np.int64)
+def _shares(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + PSEUDO_COUNT
+    return smoothed / smoothed.sum(axis=-1, keepdims=True)

@@ -1,19 +1,20 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quantloom.llm.hidden_markov import SYMBOL, HiddenMarkov, baum_welch_step
-from quantloom.llm.language_model import MarkovSettings, fit_and_score
-from tests.helpers import rows_of, table_of
+from quantloom.llm.hidden_markov import HiddenMarkov
+from quantloom.llm.language_model import PSEUDO_COUNT, LanguageModel, MarkovSettings, fit_and_score
+from tests.helpers import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 SEQUENCES = [[0, 3, 1], [2], [1, 1, 0, 2, 3], [3, 0, 0]]
-SMALL = MarkovSettings(states=4, frequent_words=150, word_classes=8)
+SMALL = MarkovSettings(states=4)
 
 
 @pytest.fixture
@@ -31,7 +32,33 @@ def every_path(chain: HiddenMarkov, symbols: list[int]) -> dict[tuple, float]:
 
 
 def tokens_of(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), b" end"]
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def forward_backward(chain: HiddenMarkov, symbols) -> tuple:
+    """The expected starts, transitions and emissions of one sequence, and its log10 probability, step by step."""
+    alphas, scales, prior = [], [], chain.start
+    for symbol in symbols:
+        scales.append(prior @ chain.emissions[symbol])
+        alphas.append(prior * chain.emissions[symbol] / scales[-1])
+        prior = alphas[-1] @ chain.transitions
+    transitions, emissions, beta = np.zeros_like(chain.transitions), np.zeros_like(chain.emissions), 1
+    for time in reversed(range(len(symbols))):
+        emissions[symbols[time]] += (posterior := alphas[time] * beta)
+        ahead = chain.emissions[symbols[time]] * beta / scales[time]
+        transitions += (time > 0) * np.outer(alphas[time - 1], ahead) * chain.transitions
+        beta = chain.transitions @ ahead
+    return posterior, transitions, emissions, np.log10(scales).sum()
+
+
+def spelled_out(model: LanguageModel, texts: list[str]) -> tuple[HiddenMarkov, list[list[int]]]:
+    """The model as one matrix, whose last row is that of unknown words, and the texts as its symbols."""
+    words, _, probabilities = zip(*rows_of(model.emissions(), "word"))
+    emissions = np.vstack([probabilities, PSEUDO_COUNT / (model.chain.state_totals + PSEUDO_COUNT * (len(words) + 1))])
+    assert emissions.sum(axis=0) == pytest.approx(1)
+    symbols = {word.encode(): number for number, word in enumerate(words)}
+    sequences = [[symbols.get(token, -1) for token in tokens_of(text)] for text in texts]
+    return HiddenMarkov(model.chain.start, model.chain.transitions, emissions), sequences
 
 
 def test_the_forward_pass_sums_over_every_path(chain):
@@ -39,8 +66,8 @@ def test_the_forward_pass_sums_over_every_path(chain):
     assert scores == pytest.approx([math.log10(sum(every_path(chain, each).values())) for each in SEQUENCES], rel=1e-12)
 
 
-def test_a_baum_welch_step_equals_counting_over_every_path(spark, chain):
-    start, transitions, emissions = np.full(3, 0.1), np.full((3, 3), 0.1), np.full((4, 3), 0.1)
+def test_expected_counts_equal_counting_over_every_path(chain):
+    start, transitions, emissions = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))
     for symbols in SEQUENCES:
         paths = every_path(chain, symbols)
         for path, probability in paths.items():
@@ -49,18 +76,43 @@ def test_a_baum_welch_step_equals_counting_over_every_path(spark, chain):
             np.add.at(transitions, (list(path[:-1]), list(path[1:])), share)
             np.add.at(emissions, (symbols, path), share)
 
-    packed = table_of(spark, "symbols binary", [(np.array(each, SYMBOL).tobytes(),) for each in SEQUENCES])
-    stepped = baum_welch_step(chain, packed.repartition(6))
-    assert stepped.start == pytest.approx(start / start.sum())
-    assert stepped.transitions == pytest.approx(transitions / transitions.sum(axis=1, keepdims=True))
-    assert stepped.emissions == pytest.approx(emissions / emissions.sum(axis=0))
+    expected = chain.expected_counts(np.concatenate(SEQUENCES), np.array([len(each) for each in SEQUENCES]))
+    assert expected[:3] == (pytest.approx(start), pytest.approx(transitions), pytest.approx(emissions))
 
 
-def test_every_symbol_of_a_long_sequence_is_trained_on(spark):
-    symbols = np.repeat([0, 1], [2500, 7]).astype(SYMBOL)
-    one_state = HiddenMarkov.initial(np.ones(2), states=1, seed=0)
-    stepped = baum_welch_step(one_state, table_of(spark, "symbols binary", [(symbols.tobytes(),)]))
-    assert stepped.emissions.ravel() == pytest.approx(np.array([2500.1, 7.1]) / 2507.2)
+@pytest.mark.parametrize("span", [1, 700, 1024, 5000])
+def test_long_sequences_count_as_in_one_uncut_pass(chain, span):
+    sequences = [np.random.default_rng(size).integers(4, size=size) for size in (700, 5000, 3, 1500)]
+    by_hand = map(sum, zip(*(forward_backward(chain, symbols) for symbols in sequences)))
+    expected = chain.expected_counts(np.concatenate(sequences), np.array([len(each) for each in sequences]), span)
+    assert list(expected) == [pytest.approx(counts, rel=1e-10) for counts in by_hand]
+
+
+def test_a_step_and_the_scores_equal_plain_passes_over_each_text(spark):
+    chance = random.Random(4)
+    texts = [f"{prose(chance, size)} once{number}" for number, size in enumerate([*range(60), 5000])] + ["", "ta new"]
+    docs, settings = documents(spark, enumerate(texts)), MarkovSettings(3, 1, block_bytes=2000)
+    before, _ = fit_and_score(docs, F.col("doc_id") < 62, settings)
+    after, scored = fit_and_score(docs, F.col("doc_id") < 62, replace(settings, max_iterations=2))
+
+    chain, sequences = spelled_out(before, texts)
+    *counts, likelihood = map(sum, zip(*(forward_backward(chain, symbols) for symbols in sequences[:62])))
+    assert after.likelihoods[1] == pytest.approx(likelihood)
+    chain, _ = spelled_out(after, texts)
+    for learned, own, axis in zip((chain.start, chain.transitions, chain.emissions), counts, (0, 1, 0)):
+        assert learned == pytest.approx((own + PSEUDO_COUNT) / (own + PSEUDO_COUNT).sum(axis, keepdims=True), rel=1e-3)
+    by_hand = [forward_backward(chain, symbols)[-1] for symbols in sequences]
+    assert [row[-1] for row in rows_of(scored)] == pytest.approx(by_hand, rel=1e-12)
+
+
+def test_every_word_of_a_large_vocabulary_gets_probabilities_of_its_own(spark):
+    """Each text has one of two frequent words and twenty of its own, which must learn that word's state."""
+    texts = [" ".join(f"{'ab'[text % 2]} {'ab'[text % 2]}{text}-{word}" for word in range(20)) for text in range(3500)]
+    model, _ = fit_and_score(documents(spark, enumerate(texts)), F.lit(True), MarkovSettings(2, 3))
+    words = model.emissions().toArrow().to_pydict()
+    likeliest = dict(zip(words["word"], np.argmax(words["probabilities"], axis=1)))
+    assert len(likeliest) == 70_003 and likeliest["a"] != likeliest["b"]
+    assert all(state == likeliest[word[:1]] for word, state in likeliest.items())
 
 
 @pytest.mark.usefixtures("tiny_tasks")
@@ -68,7 +120,7 @@ def test_counts_and_base_scores_equal_counting_by_hand(spark):
     chance = random.Random(1)
     rows = [*((number, prose(chance, 40)) for number in range(200)), *ODD_ROWS, (3, "unheard " * 3000)]
     docs = with_clashing_columns(documents(spark, rows))
-    _, scored = fit_and_score(docs, F.col("doc_id") % 3 != 0, MarkovSettings(2, 1, frequent_words=150, word_classes=8))
+    _, scored = fit_and_score(docs, F.col("doc_id") % 3 != 0, MarkovSettings(2, 1, block_bytes=9000))
 
     counts = Counter(token for doc_id, text in rows if doc_id and doc_id % 3 for token in tokens_of(text))
     shares, expected = counts.total() + len(counts) + 1, []
@@ -87,6 +139,8 @@ def test_states_learn_what_word_counts_cannot(spark):
     texts = [" ".join(f"{'ab'[number % 2]}{chance.randrange(40)}" for _ in range(150)) for number in range(300)]
     model, scored = fit_and_score(documents(spark, enumerate(texts)), F.col("doc_id") < 250, SMALL)
     assert all(row.score > row.base_score + 30 for row in scored.where("doc_id >= 250").collect())
+    gains = np.diff(model.likelihoods) / np.abs(model.likelihoods[1:])
+    assert len(model.likelihoods) < SMALL.max_iterations and gains[-1] <= SMALL.tolerance < gains[:-1].min()
 
     probes = documents(spark, [(0, "a1 " * 20 + "b1 " * 20), (1, "a1 b1 " * 20), (2, texts[-1])])
     grouped, mixed, again = model.score(probes).orderBy("doc_id").collect()
@@ -96,7 +150,7 @@ def test_states_learn_what_word_counts_cannot(spark):
 
 def test_the_probabilities_of_all_first_tokens_add_up_to_one(spark):
     """With one state, a one-word text has the probability of its word times that of the end."""
-    settings = MarkovSettings(states=1, iterations=1, frequent_words=2, word_classes=1)
+    settings = MarkovSettings(states=1, max_iterations=1)
     model, _ = fit_and_score(documents(spark, enumerate(["a a a b b c", "a d", ""])), F.lit(True), settings)
     probes = model.score(documents(spark, enumerate(["", "a", "b", "c", "d", "unknown"])))
     end, *words = (10 ** row[-1] for row in rows_of(probes))
@@ -104,7 +158,8 @@ def test_the_probabilities_of_all_first_tokens_add_up_to_one(spark):
 
 
 def test_without_training_rows_every_token_is_unknown(spark):
-    settings = MarkovSettings(iterations=1, word_classes=10)
+    settings = MarkovSettings(max_iterations=1)
     _, scored = fit_and_score(documents(spark, [(1, "two words")]), F.lit(False), settings)
-    assert rows_of(scored) == [(1, 3, 0, 0, 0.0, pytest.approx(-3))]
+    # The share for unknown words is then the only one, under either model.
+    assert rows_of(scored) == [(1, 3, 0, 0, 0.0, pytest.approx(0))]
     assert fit_and_score(documents(spark, []), F.lit(True), settings)[1].collect() == []
