@@ -4,17 +4,18 @@ All trees share their upper levels, the *trunk*, so that a vector is stored once
 cells, whose number grows with the table. Spark deals every row to its cell, where the trees go their own ways; a
 cell that is too full is split into parts, all of which are searched.
 
-A query is sent only to the cells nearest to it. In each it walks all trees through one priority queue, and the rows
-of the leaves it reaches are ranked exactly. How many cells and leaves it visits is measured against brute force
-while the index is built: few where the data is clustered, and most where it has no structure.
+A query searches its own cell first, and then those of the cells nearest to it that could hold anything nearer than
+what it has found. In each it walks all trees through one priority queue, and the rows of the leaves it reaches are
+ranked exactly. How many cells and leaves it visits is measured against brute force while the index is built: few
+where the data is clustered, and most where it has no structure.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass
 from itertools import islice
 
 import numpy as np
@@ -70,36 +71,43 @@ class NeighbourIndex:
         """``query_id, rank, vec_id, score``: the ``k`` nearest rows found, or all if there are fewer.
 
         The score is the exact distance in double precision, and ties go to the smaller id. Unusable queries get no
-        rows. An id that occurs several times, among the queries or in the index, counts once, at its nearest.
+        rows. An id that occurs several times, among the queries or in the index, counts once, at its nearest. Other
+        columns are ignored, and if the queries or the index are empty, so is the result.
         """
         trunk = self.trunk
 
-        def nearest_cells(vectors: np.ndarray) -> np.ndarray:
-            return np.array([[cell for _, cell in islice(trunk.leaves(one), trunk.leaves_to_visit)] for one in vectors])
+        def further_cells(vectors: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+            for vector, home, radius in zip(vectors, trunk.home_leaves(vectors), radii):
+                cells = np.array([cell for _, cell in islice(trunk.leaves(vector), trunk.leaves_to_visit)])
+                yield cells[(cells != home) & ~(trunk.clearances(vector, cells) > radius)]
+
+        usable = _usable(queries, id_col, vector_col)
+        parts = checkpointed(self.parts.groupBy(_CELL).agg((F.max("part") + 1).alias("pieces")))
+        at_home = checkpointed(_ranked(self._visit(_at_home(usable, trunk), parts, k, exclude_own_id), k))
+        radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS radius")
+        travelling = _in_cells(counted_join(usable, radii, ["id"], "vector", "left"), trunk, further_cells, [])
+        further = self._visit(stored(travelling, "probes"), parts, k, exclude_own_id)
+        return _ranked(at_home.drop("rank").union(further), k)
+
+    def _visit(self, probes: DataFrame, parts: DataFrame, k: int, exclude_own_id: bool) -> DataFrame:
+        """What each of ``probes`` finds in each part of its cell."""
 
         def search_part(block: pa.Table, part: pa.Table) -> pa.Table:
             if not len(block) or not len(part):
                 return _FOUND.empty_table()
             arrays = dict(np.load(io.BytesIO(part["forest"][0].as_py())))
-            copies, found = np.split(arrays.pop("ids"), arrays.pop("id_cuts")), []
-            forest = Forest(**arrays)
-            for query_id, query in zip(block["id"].to_pylist(), batches.matrix(block["vector"].combine_chunks())):
-                best = _best_ids(*forest.candidates(query, k + 1), copies, k, query_id if exclude_own_id else None)
-                found += ({"query_id": query_id, "vec_id": other, "score": score} for other, score in best.items())
-            return pa.Table.from_pylist(found, _FOUND)
-
-        probes = _in_cells(_usable(queries, id_col, vector_col), trunk, nearest_cells)
+            ids, bounds, found = arrays.pop("ids"), arrays.pop("id_bounds"), []
+            repeats = len(ids) - len(np.unique(ids))
+            results = Forest(**arrays).nearest(batches.matrix(block["vector"].combine_chunks()), k + 1 + repeats)
+            for query_id, (vectors, distances) in zip(block["id"].to_pylist(), results):
+                copies = (ids[start:end] for start, end in zip(bounds[vectors].tolist(), bounds[vectors + 1].tolist()))
+                best = _best_ids(copies, distances.tolist(), k, query_id if exclude_own_id else None)
+                found += ((query_id, *neighbour) for neighbour in best.items())
+            return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))
+
         probes, blocks = _in_pieces(probes, "block", self.settings.query_block_values)
-        parts = checkpointed(self.parts.groupBy(_CELL).agg((F.max("part") + 1).alias("pieces")))
         meetings = _for_each(probes, "part", parts, "id").cogroup(_for_each(self.parts, "block", blocks, "part"))
-        nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-        return (
-            meetings.applyInArrow(search_part, "query_id long, vec_id long, score double")
-            .groupBy("query_id", "vec_id")
-            .agg(F.min("score").alias("score"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        return meetings.applyInArrow(search_part, "query_id long, vec_id long, score double")
 
 
 def build_index(
@@ -118,10 +126,10 @@ def build_index(
         owners, ids = np.unique(np.column_stack([owners.ravel(), part["id"]]), axis=0).T
         forest = Forest.grow(vectors, settings.trees, settings.leaf_size, settings.leaf_recall, settings.seed)
         packed = io.BytesIO()
-        np.savez(packed, ids=ids, id_cuts=np.flatnonzero(np.diff(owners)) + 1, **vars(forest))
+        np.savez(packed, ids=ids, id_bounds=batches.offsets(np.bincount(owners)), **asdict(forest))
         return pa.table([[value] for value in (*key, packed.getvalue())], [*_CELL, "part", "forest"])
 
-    dealt, _ = _in_pieces(_in_cells(usable, trunk, trunk.home_leaves), "part", settings.part_values)
+    dealt, _ = _in_pieces(_at_home(usable, trunk), "part", settings.part_values)
     by_part = dealt.repartition(task_count(rows.sparkSession), *_CELL, "part").groupBy(*_CELL, "part")
     forests = by_part.applyInArrow(grow, "dimensions int, cell int, part long, forest binary")
     return NeighbourIndex(settings, trunk, stored(forests, "forests"))
@@ -135,18 +143,36 @@ def _fit_trunk(usable: DataFrame, settings: ForestSettings) -> Forest:
     return grow_trunk(common, count, cells, sample_rows, settings.leaf_size, settings.cell_recall, settings.seed)
 
 
-def _in_cells(rows: DataFrame, trunk: Forest, cells_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Each row once for every ``cell`` that ``cells_of`` gives it."""
+def _at_home(rows: DataFrame, trunk: Forest) -> DataFrame:
+    unbounded = rows.withColumn("radius", F.lit(math.inf))
+    return _in_cells(unbounded, trunk, lambda vectors, _: trunk.home_leaves(vectors)[:, None], [0])
 
-    def route(vectors: pa.Array) -> Iterator[pa.Array]:
-        fitting, cells = batches.list_sizes(vectors) == trunk.vectors.shape[1], [[0]] * len(vectors)
+
+def _in_cells(
+    rows: DataFrame, trunk: Forest, cells_of: Callable[[np.ndarray, np.ndarray], Iterable], otherwise: list[int]
+) -> DataFrame:
+    """Each row once for every ``cell`` of its vector and ``radius``, or ``otherwise`` if it does not fit the trunk."""
+
+    def route(pairs: pa.Array) -> Iterator[pa.Array]:
+        fitting, cells = batches.list_sizes(pairs.field("vector")) == trunk.vectors.shape[1], [otherwise] * len(pairs)
         if fitting.any():
-            routes = cells_of(batches.matrix(vectors.filter(fitting))).reshape(fitting.sum(), -1)
-            for row, own in zip(np.flatnonzero(fitting).tolist(), routes.tolist()):
-                cells[row] = own
+            vectors, radii = pairs.filter(fitting).flatten()
+            for row, own in zip(np.flatnonzero(fitting).tolist(), cells_of(batches.matrix(vectors), np.asarray(radii))):
+                cells[row] = own.tolist()
         yield pa.array(cells, pa.list_(pa.int32()))
 
-    return rows.withColumn("cell", F.explode(batches.map_arrays(route, "array<int>", F.col("vector"))))
+    routes = batches.map_arrays(route, "array<int>", F.struct("vector", "radius"))
+    return rows.withColumn("cell", F.explode(routes)).drop("radius")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return (
+        found.groupBy("query_id", "vec_id")
+        .agg(F.min("score").alias("score"))
+        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
 
 
 def _in_pieces(rows: DataFrame, name: str, most_values: int) -> tuple[DataFrame, DataFrame]:
@@ -164,13 +190,13 @@ def _for_each(rows: DataFrame, name: str, counts: DataFrame, spread: str) -> Gro
     return copies.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _best_ids(vectors: np.ndarray, distances: np.ndarray, copies: list, k: int, own_id: int | None) -> dict[int, float]:
-    """From vectors in order of distance to at least ``k`` of their ids, with all that tie with the last."""
+def _best_ids(copies: Iterable[np.ndarray], distances: list[float], k: int, own_id: int | None) -> dict[int, float]:
+    """From the ids of vectors in order of distance to at least ``k`` of them, with all that tie with the last."""
     best: dict[int, float] = {}
-    for vector, distance in zip(vectors, distances):
+    for ids, distance in zip(copies, distances):
         if len(best) >= k and distance > max(best.values()):
             break
-        for other in copies[vector][: k + 1].tolist():
+        for other in ids[: k + 1].tolist():
             if other != own_id:
                 best.setdefault(other, distance)
     return best

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
+from heapq import heappop, heappush
+from itertools import chain, islice
 
 import numpy as np
 
 # A forest measures its recall on so many of its own vectors, and on so many neighbours of each.
 PROBES, PROBE_NEIGHBOURS = 64, 10
 
+_QUERIES_AT_ONCE = 16
+
 
 @dataclass
 class Forest:
@@ -53,16 +56,23 @@ class Forest:
 
     def leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
         """All trees' leaves from one priority queue, by the sum of the squared margins crossed to reach them."""
-        heights, first_leaf = (self.directions @ query).tolist(), self.leaf_count
-        queue = [(0.0, tree, 1) for tree in range(len(self.thresholds))]
+        all_heights, first_leaf = (self.directions @ query).tolist(), self.leaf_count
+        thresholds, queue = memoryview(self.thresholds), [(0.0, tree, 1) for tree in range(len(self.thresholds))]
         while queue:
-            crossed, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
-                margin = heights[tree][node.bit_length() - 1] - self.thresholds.item(tree, node)
+            crossed, tree, node = heappop(queue)
+            for height in all_heights[tree][node.bit_length() - 1 :]:
+                margin = height - thresholds[tree, node]
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
+                heappush(queue, (crossed + margin * margin, tree, node ^ 1))
             yield tree, node - first_leaf
 
+    def clearances(self, query: np.ndarray, leaves: np.ndarray, tree: int = 0) -> np.ndarray:
+        """How far from ``query`` all vectors of each of some leaves are at least: the widest margin in between."""
+        depth, paths = self.directions.shape[1], leaves[:, None] + self.leaf_count
+        shifts = np.arange(depth, 0, -1)
+        margins = self.directions[tree] @ query - self.thresholds[tree, paths >> shifts]
+        return np.where(paths >> (shifts - 1) & 1, -margins, margins).max(axis=1, initial=0)
+
     def home_leaves(self, vectors: np.ndarray, tree: int = 0) -> np.ndarray:
         """The leaf of one tree into which each of any ``vectors`` falls."""
         nodes = np.ones(len(vectors), np.int64)
@@ -70,16 +80,40 @@ class Forest:
             nodes = 2 * nodes + (heights > self.thresholds[tree, nodes])
         return nodes - self.leaf_count
 
-    def candidates(self, query: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors in the leaves that a search visits, nearest first, and their exact distances."""
-        reached, leaves = np.zeros(len(self.vectors), bool), map(self._members_of, self.leaves(query))
-        reached[np.concatenate(list(islice(leaves, int(self.leaves_to_visit))))] = True
+    def candidates(self, query: np.ndarray, at_least: int) -> np.ndarray:
+        """Whether each vector is in one of the leaves that a search visits."""
+        reached, leaves = np.zeros(len(self.vectors), bool), self.leaves(query)
+        visited = np.fromiter(chain.from_iterable(islice(leaves, int(self.leaves_to_visit))), np.intp)
+        reached[self._leaf_table[visited[::2], visited[1::2]]] = True
         while np.count_nonzero(reached) < min(at_least, len(reached)):
-            reached[next(leaves)] = True
-        found = np.flatnonzero(reached)
-        apart = distances(self.vectors[found], query)
-        order = np.argsort(apart)
-        return found[order], apart[order]
+            reached[self._members_of(next(leaves))] = True
+        return reached
+
+    def nearest(self, queries: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query its ``count`` nearest candidates and any that may tie, in order, with their exact distances.
+
+        One matrix product estimates the distances of a block of queries. Only the candidates that its rounding errors
+        cannot rule out are then measured one by one.
+        """
+        rounding, last = 4 * (queries.shape[1] + 2) * np.finfo(float).eps, min(count, len(self.vectors)) - 1
+        lengths = np.einsum("ij,ij->i", self.vectors, self.vectors) + np.finfo(float).tiny / rounding
+        for block in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
+            reached = np.array([self.candidates(query, count) for query in block])
+            with np.errstate(all="ignore"):
+                squares, products = lengths + np.einsum("ij,ij->i", block, block)[:, None], 2 * block @ self.vectors.T
+                at_most = np.where(reached, squares * (1 + rounding) - products, np.inf)
+                ruled_out = squares * (1 - rounding) - products > np.partition(at_most, last)[:, last, None]
+            for query, finalists in zip(block, map(np.flatnonzero, reached & ~ruled_out)):
+                apart = distances(self.vectors[finalists], query)
+                order = np.argsort(apart)
+                yield finalists[order], apart[order]
+
+    @cached_property
+    def _leaf_table(self) -> np.ndarray:
+        """``members`` by tree and leaf. A leaf that has one member less repeats its last."""
+        bounds = np.arange(self.leaf_count + 1) * len(self.vectors) // self.leaf_count
+        places = np.minimum(bounds[:-1, None] + np.arange(np.diff(bounds).max()), bounds[1:, None] - 1)
+        return np.ascontiguousarray(self.members[:, places], np.intp)
 
     def _members_of(self, place: tuple[int, int]) -> np.ndarray:
         (tree, leaf), count, leaves = place, len(self.vectors), self.leaf_count

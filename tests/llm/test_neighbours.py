@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from quantloom.llm.neighbours import ForestSettings, build_index
-from quantloom.llm.projection_trees import Forest
+from quantloom.llm.projection_trees import Forest, distances
 from tests.helpers import NAN, rows_of, table_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -50,7 +50,25 @@ def test_cells_grow_with_the_table_up_to_their_bound_and_fill_evenly(spark, coun
 def test_a_forest_holds_every_row_but_searches_few_of_clustered_ones():
     forest = Forest.grow(points("clustered", 8000), trees=24, leaf_size=64, recall=0.97, seed=0)
     assert (np.sort(forest.members, axis=1) == np.arange(8000)).all()
-    assert len(forest.candidates(forest.vectors[0], 10)[0]) < 8000 / 10
+    assert forest.candidates(forest.vectors[0], 10).sum() < 8000 / 10
+
+
+@pytest.mark.parametrize(("shift", "scale"), [(0, 1), (1e9, 1), (0, 1e-160), (0, 1e152)])
+def test_reranking_by_matrix_product_equals_measuring_every_candidate(shift, scale):
+    vectors = points("uniform", 2000) * scale + shift
+    forest = Forest.grow(vectors, trees=4, leaf_size=32, recall=0.9, seed=0)
+    for query, (found, apart) in zip(vectors, forest.nearest(vectors[:40], 10)):
+        candidates = np.flatnonzero(forest.candidates(query, 10))
+        measured = distances(vectors[candidates], query)
+        assert apart[:10].tolist() == sorted(measured)[:10] and set(found) <= set(candidates)
+
+
+def test_no_vector_is_nearer_than_the_clearance_of_its_leaf():
+    vectors = points("clustered", 2000)
+    tree = Forest.grow(vectors, trees=1, leaf_size=32, recall=0.9, seed=0)
+    for query in vectors[:20]:
+        clearances = tree.clearances(query, tree.home_leaves(vectors))
+        assert (clearances <= distances(vectors, query)).all() and np.median(clearances) > 0
 
 
 def test_every_row_is_indexed_and_finds_itself(spark):
