@@ -2,7 +2,7 @@
 
 1. Documents with equal sets become one *set*, so a group of copies is searched once.
 2. A set with too many shingles that no other has can link with nothing, and leaves before its text is read again.
-3. With shingles in order of rarity, two linked sets share one of their first few. By these, the sets are gathered
+3. With shingles in order of rarity, two linked sets share several of their first few. By these, the sets are gathered
    into tiles of bounded size, and each learns which other tiles it has to visit.
 4. A tile builds inverted lists, in which a T-occurrence search finds the members that reach the required overlap.
 5. A tile reports numbers of links and a spanning forest, never the pairs. The forests are followed to components.
@@ -34,7 +34,9 @@ from quantloom.llm.inverted_lists import InvertedLists
 from quantloom.operators.joins import counted_join, lookup_join
 from quantloom.runtime import checkpointed, task_count
 
-_OUTLINE = pa.struct({"size": pa.int64(), "digest": pa.binary(), "head": pa.list_(pa.int64()), "spare": pa.int64()})
+_OUTLINE = pa.struct(
+    {"size": pa.int64(), "digest": pa.binary(), "head": pa.list_(pa.int64()), "needed": pa.int32(), "spare": pa.int32()}
+)
 _FOUND = pa.struct({"set": pa.int64(), "links": pa.int64(), "joins": pa.list_(pa.int64())})
 # The share of a set by which its head is longer than all the shingles that a partner may lack.
 _HEAD_MARGIN = Fraction(1, 20)
@@ -88,7 +90,7 @@ def similarity_groups(
     rows = stored(outlined.select("key", "outline.*", F.monotonically_increasing_id().alias("set")), "shingle-heads")
     sets = checkpointed(
         rows.where("size > 0")
-        .groupBy("digest", "spare")
+        .groupBy("digest")
         .agg(F.min("set").alias("set"), F.min("key.id").alias("first"), F.count("*").alias("copies"))
     )
     found = checkpointed(_search(_linkable_sets(keyed, rows, sets, method), method))
@@ -120,18 +122,18 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _outline(text: Column, method: Jaccard) -> Column:
-    """A set's ``size`` and ``digest``, its lowest hashes as its ``head``, and how many of them it can ``spare``.
+    """A set's ``size`` and ``digest``, and its lowest hashes as its ``head``: some ``needed`` and the rest ``spare``.
 
-    A head is longer by a margin than the number of shingles that a partner may lack. So the lowest shingles that two
-    linked sets share, as many as the smaller margin, lie in both heads.
+    A head is longer by a margin than the number of shingles that a partner may lack. So the first shingles that two
+    linked sets share, as many as the smaller margin, lie in both heads. This holds for any order of the shingles.
     """
     ratio = method.ratio
 
     def of_set(shingles: np.ndarray) -> tuple:
         least_shared = math.ceil(ratio * len(shingles))
         head = shingles[: len(shingles) - least_shared + math.ceil(_HEAD_MARGIN * len(shingles))]
-        spare = len(head) - math.ceil(_HEAD_MARGIN * least_shared)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), head, spare
+        needed = math.ceil(_HEAD_MARGIN * least_shared)
+        return len(shingles), xxhash.xxh3_128_digest(shingles), head, needed, len(head) - needed
 
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array(map(of_set, _shingle_sets(texts, method.shingle_words)), _OUTLINE)
@@ -140,7 +142,7 @@ def _outline(text: Column, method: Jaccard) -> Column:
 
 
 def _linkable_sets(keyed: DataFrame, rows: DataFrame, sets: DataFrame, method: Jaccard) -> DataFrame:
-    """The stored ``set, copies, size, shingles`` of the sets that can spare what no other head shares with theirs."""
+    """The sets that can spare what no other head shares with theirs, stored with all their ``shingles``."""
     distinct = counted_join(rows, sets.select("set", "copies"), ["set"], "set")
     private = (
         distinct.select("set", F.explode("head").alias("shingle"))
@@ -151,44 +153,46 @@ def _linkable_sets(keyed: DataFrame, rows: DataFrame, sets: DataFrame, method: J
         .count()
     )
     linkable = distinct.drop("head").join(private, "set", "left").where("coalesce(count, 0) <= spare")
-    texts = lookup_join(keyed, linkable.select("key", "set", "copies", "size"), ["key"], "key").dropDuplicates(["set"])
+    outline = ("set", "copies", "size", "needed", "spare")
+    texts = lookup_join(keyed, linkable.select("key", *outline), ["key"], "key").dropDuplicates(["set"])
 
     def of_texts(some: pa.Array) -> pa.Array:
         return pa.array(_shingle_sets(some, method.shingle_words), pa.list_(pa.int64()))
 
     shingles = map_texts(of_texts, "array<long>", F.col("text"))
-    return stored(texts.select("set", "copies", "size", shingles.alias("shingles")), "shingle-sets")
+    return stored(texts.select(*outline, shingles.alias("shingles")), "shingle-sets")
 
 
-def _hubs(sets: DataFrame, method: Jaccard) -> DataFrame:
-    """Distinct pairs of a ``set`` and a ``hub``, such that any two linked sets have a hub in common.
+def _hubs(sets: DataFrame) -> DataFrame:
+    """``set, hub, count``: how many shingles of a set's *prefix*, its head in order of rarity, belong to each hub.
 
-    A set's prefix is its rarest shingles, one more than a partner may lack. A hub is the smallest of the sets that
-    have some shingle in their prefix.
+    A shingle that is in several prefixes belongs to the smallest of these sets, its hub.
     """
     uses = sets.select("set", F.explode("shingles").alias("shingle"))
     counted = lookup_join(uses, uses.groupBy("shingle").count().where(F.col("count") > _RARE), ["shingle"], "set")
     common = counted.groupBy("set").agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS common"))
     by_rarity = "IF(common IS NULL, shingles, concat(array_except(shingles, common), common))"
-    lacking = 1 - method.ratio
-    prefix = f"slice({by_rarity}, 1, int(size * {lacking.numerator} div {lacking.denominator}) + 1)"
+    prefix = f"slice({by_rarity}, 1, needed + spare)"
     prefixes = stored(sets.join(common, "set", "left").selectExpr("set", f"explode({prefix}) AS shingle"), "prefixes")
     shared = prefixes.groupBy("shingle").agg(F.min("set").alias("hub"), F.count("*").alias("count")).where("count > 1")
-    return checkpointed(lookup_join(prefixes, shared.drop("count"), ["shingle"], "set").select("set", "hub").distinct())
+    return checkpointed(lookup_join(prefixes, shared.drop("count"), ["shingle"], "set").groupBy("set", "hub").count())
 
 
 def _routes(sets: DataFrame, method: Jaccard) -> DataFrame:
-    """The tiles ``anchor, part`` that each ``set`` goes to. Two sets with a common hub meet in exactly one.
+    """The tiles ``anchor, part`` that each ``set`` goes to. Two linked sets meet in exactly one.
 
-    A set's anchor is its smallest hub, on which near copies tend to agree. The sets of an anchor are dealt into parts.
-    A set is a member of its own tile, and a visitor of every earlier one in which a set of one of its hubs may be.
+    A set's anchor is the hub of most of its prefix, on which near copies tend to agree. The sets of an anchor are dealt
+    into parts. A set is a member of its own tile, and a visitor of the earlier tiles of every anchor with whose sets it
+    may have the needed number of shingles in common, hub by hub. So a chance phrase in common causes no visit.
     """
-    hubs = _hubs(sets, method)
-    anchors = hubs.groupBy("set").agg(F.min("hub").alias("anchor"))
-    homes = checkpointed(anchors.join(sets.select("set", "size"), "set"))
-    placed = hubs.join(homes.selectExpr("set", "anchor AS home"), "set")
-    near = lookup_join(placed, placed.selectExpr("hub", "home AS anchor").distinct(), ["hub"], "set")
-    visits = checkpointed(near.where("anchor <= home").select("set", "home", "anchor").distinct())
+    hubs = _hubs(sets)
+    anchors = hubs.groupBy("set").agg(F.expr("min(struct(-count, hub)).hub AS anchor"))
+    homes = checkpointed(anchors.join(sets.select("set", "size", "needed"), "set"))
+    placed = hubs.join(homes.withColumnRenamed("anchor", "home"), "set")
+    offers = placed.groupBy("hub", F.col("home").alias("anchor")).agg(F.max("count").alias("offered"))
+    near = lookup_join(placed, offers, ["hub"], "set").where("anchor <= home")
+    common = near.groupBy("set", "needed", "home", "anchor").agg(F.sum(F.least("count", "offered")).alias("common"))
+    visits = checkpointed(common.where("common >= needed"))
 
     fullness = F.greatest(F.count("*") / method.tile_sets, F.sum("size") / method.tile_shingles)
     parts = homes.groupBy("anchor").agg(F.least(F.ceil(fullness), F.count("*")).alias("parts"))
