@@ -18,7 +18,7 @@ def read_features(
     spark: SparkSession, store: str, years: Iterable[int] | None = None, features: Sequence[str] | None = None
 ) -> DataFrame:
     """Stored rows, for all or some years and features. No data file of another year is opened."""
-    rows = partitions.with_unfinished(spark.read.schema(schemas.FEATURES).parquet(store), store, "year")
+    rows = partitions.with_unfinished(spark.read.schema(schemas.FEATURES).parquet(store), store)
     if years is not None:
         rows = rows.where(F.col("year").isin(list(years)))
     return rows if features is None else rows.select("ticker", "date", "year", *features)
@@ -26,7 +26,7 @@ def read_features(
 
 def open_for_refresh(spark: SparkSession, store: str) -> DataFrame:
     """For the store's writer: finish a swap that was stopped, and return all rows with their digests."""
-    partitions.finish(spark, store, "year")
+    partitions.finish(spark, store)
     return read_or_empty(spark, store, _STORED)
 
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from itertools import batched
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
+# A move is spent waiting for the file system, so this is not a matter of cores.
+_MOVES_AT_ONCE = 32
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,13 +47,46 @@ def complete_folders(spark: SparkSession, prefix: str) -> list[str]:
     return [parent + marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ()]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def move_if_present(spark: SparkSession, source: str, target: str) -> None:
     """Create the parent of ``target``, and move ``source`` there if it exists."""
     system, origin = _locate(spark, source)
     destination = _locate(spark, target)[1]
     system.mkdirs(destination.getParent())
-    if system.exists(origin) and not system.rename(origin, destination):
-        raise OSError(f"Could not move {source} to {target}.")
+    if system.exists(origin):
+        _rename(system, origin, destination)
+
+
+def move_all(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Move those of the folders ``names`` that ``source`` has into ``target``, many at a time.
+
+    An object store moves a folder file by file. If that was stopped, only the files that have not arrived are moved.
+    """
+    (system, parent), path = _locate(spark, target), _path_class(spark)
+
+    def move(name: str) -> None:
+        origin, destination = path(f"{source}/{name}"), path(f"{target}/{name}")
+        if not system.exists(origin):
+            return
+        if not system.exists(destination):
+            system.mkdirs(parent)
+            _rename(system, origin, destination)
+        elif system.isDirectory(origin):
+            for file in names_in(spark, f"{source}/{name}"):
+                move(f"{name}/{file}")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        for some in batched(names, 100 * _MOVES_AT_ONCE):
+            list(pool.map(move, some))
 
 
 @contextmanager
@@ -93,6 +130,15 @@ def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def _rename(system, origin, destination) -> None:
+    if not system.rename(origin, destination):
+        raise OSError(f"Could not move {origin} to {destination}.")
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -33,8 +33,8 @@ def upsert_prices(landed: DataFrame, store: str, checkpoint: str) -> DataStreamW
             .join(held.read(), "ticker", "left")
             .where("held IS NULL OR batch_id >= held")
         )
-        continued = accepted.where("batch_id = held").select("ticker").toArrow()["ticker"].to_pylist()
-        merged = first_per_day(arrived.unionByName(open_histories(spark, store, continued, SOURCED_BARS)))
+        continued = accepted.where("batch_id = held").select("ticker")
+        merged = first_per_day(arrived.unionByName(open_histories(store, continued, SOURCED_BARS)))
         replace_histories(merged.join(accepted, DELIVERY, "left_semi"), store)
         held.upsert(accepted.selectExpr("ticker", "batch_id AS held"))
 

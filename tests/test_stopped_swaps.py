@@ -1,6 +1,9 @@
 """Stops in the middle of a folder swap, when old files are gone and the new ones have not arrived."""
 
+import shutil
+import threading
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,8 +14,9 @@ from quantloom.jobs.prices import load_prices
 from quantloom.operators import deliveries
 from quantloom.operators.features import all_features
 from quantloom.plans import standard
-from quantloom.sources import feature_store, files, partitions
-from quantloom.sources.price_store import read_prices, replace_histories
+from quantloom.runtime import ROWS_PER_TASK_SETTING, default_settings
+from quantloom.sources import feature_store, files
+from quantloom.sources.price_store import open_histories, read_prices, replace_histories
 from quantloom.sources.schemas import BAR_COLUMNS, BARS
 from quantloom.sources.tables import table_path
 from quantloom.sources.ticker_files import write_tickers
@@ -24,9 +28,9 @@ from tests.test_jobs import assert_store_matches
 def stopping_in_the_swap(monkeypatch, removed: str):
     """Stop the next swap when it has removed 'half' or 'all' of each folder that it is to replace."""
 
-    def stop(rows, store, key):
-        for (value,) in rows.select(key).distinct().collect():
-            folder = Path(partitions.folder_of(store, key, value))
+    def stop(_spark, store, _target, names):
+        for name in names:
+            folder = Path(store, name)
             for file in sorted(folder.glob("part-*"))[::2] if removed == "half" else list(folder.glob("*")):
                 file.unlink()
             if removed == "all" and folder.exists():
@@ -34,7 +38,7 @@ def stopping_in_the_swap(monkeypatch, removed: str):
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(partitions, "_overwrite", stop)
+        patched.setattr(files, "move_all", stop)
         yield
 
 
@@ -83,10 +87,69 @@ def test_a_later_write_finishes_a_stopped_one_and_is_not_undone_by_its_journal(s
     assert not any("_journal" in file for file in closes.inputFiles())
 
 
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_stop_within_any_move_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch, moves_done):
+    def write(close, *years):
+        rows = [(ticker, day(0), close, year) for ticker in "ABCD" for year in years]
+        feature_store.replace_years(table_of(spark, schema, rows).repartitionByRange(4, "ticker"), store)
+
+    def move_like_an_object_store(system, origin, destination, rename=files._rename):
+        if next(moves) < moves_done:
+            return rename(system, origin, destination)
+        moved, copied, *_ = sorted(Path(str(origin)).glob("part-*"))
+        Path(str(destination)).mkdir()
+        shutil.move(moved, str(destination))
+        shutil.copy(copied, str(destination))
+        raise InterruptedError
+
+    store, schema, moves = str(tmp_path / "store"), "ticker string, date date, close double, year int", count()
+    write(1.0, 2001, 2002, 2003)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "_rename", move_like_an_object_store)
+        write(2.0, 2001, 2002)
+    expected = [(2001, 2.0, 4), (2002, 2.0, 4), (2003, 1.0, 4)]
+    assert rows_of(feature_store.read_features(spark, store).groupBy("year", "close").count()) == expected
+    write(3.0, 2004)
+    assert rows_of(spark.read.parquet(store).groupBy("year", "close").count()) == [*expected, (2004, 3.0, 4)]
+
+
+def test_each_bar_is_written_once_and_folders_move_side_by_side(spark, bars, restated, tmp_path, monkeypatch):
+    def identities(pattern):
+        return {(file.stat().st_ino, file.stat().st_mtime_ns) for file in tmp_path.glob(f"{pattern}/part-*")}
+
+    def note_the_staged(*arguments, names_in=files.names_in):
+        staged.update(identities("_journal/*/staged/*"))
+        return names_in(*arguments)
+
+    def wait_for_the_others(*arguments, rename=files._rename):
+        all_under_way.wait()
+        rename(*arguments)
+
+    replace_histories(bars, str(tmp_path))
+    old, untouched = identities("ticker=[DEF]"), identities("ticker=*") - identities("ticker=[DEF]")
+    staged, all_under_way = set(), threading.Barrier(3, timeout=30)
+    monkeypatch.setattr(files, "names_in", note_the_staged)
+    monkeypatch.setattr(files, "_rename", wait_for_the_others)
+    replace_histories(restated.where("ticker IN ('D', 'E', 'F')"), str(tmp_path))
+
+    assert len(staged) == 3 and identities("ticker=*") == staged | untouched
+    assert identities("_replaced/*/*") == old and not list(tmp_path.glob("_journal/*"))
+    assert_same_table(read_prices(spark, str(tmp_path)).select(*BAR_COLUMNS).toArrow(), restated.toArrow())
+
+
+@pytest.mark.parametrize("rows_per_task", ["4", "1000"])
+def test_some_histories_are_the_same_whether_named_or_joined(spark, bars, tmp_path, rows_per_task):
+    replace_histories(bars, str(tmp_path))
+    wanted = bars.where("ticker IN ('', '007', 'a/b=c%')")
+    with default_settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        opened = open_histories(str(tmp_path), wanted.select("ticker").distinct())
+    assert_same_table(opened.select(*BAR_COLUMNS).toArrow(), wanted.toArrow())
+
+
 def test_a_journal_whose_removal_was_stopped_no_longer_counts(spark, bars, tmp_path, monkeypatch):
     def stop_at_the_folder(session, path, locate=files._locate):
         if Path(path).name.startswith("swap-"):
-            min(Path(path).glob("part-*")).unlink()
+            Path(path, "cleared", files.COMMIT_MARKER).unlink()
             raise InterruptedError
         return locate(session, path)
 
