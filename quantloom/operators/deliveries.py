@@ -74,6 +74,16 @@ def rejected_deliveries(landed: DataFrame) -> DataFrame:
     )
 
 
+def usable_deliveries(landed: DataFrame) -> DataFrame:
+    """The ``ticker``, ``batch_id`` and ``fetched_at`` of each delivery that :func:`tidy` keeps."""
+    return landed.where(_USABLE).groupBy(*DELIVERY).agg(*exprs("min(fetched_at) AS fetched_at"))
+
+
+def delivery_counts(landed: DataFrame) -> DataFrame:
+    """Per delivery, its ``fetched_at``, its ``n_rows`` with any repeats, and how many of them are usable."""
+    return landed.groupBy(*DELIVERY, "fetched_at").agg(*exprs("count(*) AS n_rows", f"count_if({_USABLE}) AS n_usable"))
+
+
 def newest_deliveries(landed: DataFrame) -> DataFrame:
     """Per delivered ticker, the highest ``batch_id`` with a usable row, or null if there is none."""
     return landed.groupBy("ticker").agg(*exprs(f"max(batch_id) FILTER (WHERE {_USABLE}) AS batch_id"))

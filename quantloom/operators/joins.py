@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quantloom.operators.reporting import beside
 from quantloom.runtime import checkpointed, fits_broadcast, rows_per_task
 
 _KEY_SLOTS = 1 << 15
@@ -70,6 +71,37 @@ def salted_join(
     return salted(drawn, F.pmod(salt, share_count)).join(copied, [*keys, salt], how).drop(salt)
 
 
+def range_join(
+    spans: DataFrame, points: DataFrame, keys: Sequence[str], start: str, end: str, point: str, buckets: int = 64
+) -> DataFrame:
+    """Each row of ``spans`` with the ``points`` of its keys from its ``start``, included, to its ``end``, excluded.
+
+    A null bound is open, and a null point matches nothing. Each key's points are cut into ``buckets`` of about equal
+    size, and a span meets only the buckets that it touches. All of these but the first begin with a match, so a span
+    is never copied much more often than it appears in the result.
+    """
+    cuts, bucket = (fresh_name(hint, spans, points) for hint in ("cuts", "bucket"))
+    points = checkpointed(points.dropna(subset=[point]))
+    quantiles = F.percentile_approx(point, [step / buckets for step in range(1, buckets + 1)], 4 * buckets)
+    scales = checkpointed(points.groupBy(*keys).agg(F.array_distinct(quantiles).alias(cuts)))
+
+    def scaled(rows: DataFrame) -> DataFrame:
+        return counted_join(rows, scales, keys, F.struct(*rows.columns)) if keys else beside(rows, scales)
+
+    def cuts_up_to(time: str) -> Column:
+        return F.size(F.filter(cuts, lambda cut: cut <= F.col(time)))
+
+    def precedes(early: Column, late: Column) -> Column:
+        return F.coalesce(early < late, F.lit(True))
+
+    last = F.size(F.filter(cuts, lambda cut: precedes(cut, F.col(end))))
+    lasting = scaled(spans.where(precedes(F.col(start), F.col(end))))
+    copies = lasting.withColumn(bucket, F.explode(F.sequence(cuts_up_to(start), last))).drop(cuts)
+    placed = scaled(points).withColumn(bucket, cuts_up_to(point)).drop(cuts)
+    inside = F.coalesce(F.col(start) <= F.col(point), F.lit(True)) & precedes(F.col(point), F.col(end))
+    return lookup_join(copies, placed, [*keys, bucket], F.struct(*spans.columns)).where(inside).drop(bucket)
+
+
 def _crowded_slots(rows: DataFrame, slot_of_key: Column) -> pa.Table:
     """The slots with more rows than a task should hold, and the number of shares into which each is split.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.jobs.macro import build_macro, read_macro
+from quantloom.jobs.price_versions import build_versions, read_versions
 from quantloom.jobs.prices import load_prices, report_rejections
 from quantloom.jobs.research import Workspace, run_research
 from quantloom.jobs.universe import build_universe, read_universe
 from quantloom.operators import deliveries, macro, universe
+from quantloom.operators.price_versions import known_at
 from quantloom.plans import standard
 from quantloom.runtime import checkpointed, scratch_folder
 from quantloom.sources import ticker_files
@@ -92,6 +94,19 @@ def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.restatements(standard.landed(spark, data_dir), standard.bars(spark, data_dir))
 
 
+def point_in_time_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every bar with the span of time in which it was the known one, and return them."""
+    folder = f"{scratch_folder(spark, 'versions')}/table"
+    build_versions(spark, table_path(data_dir, "daily_bars"), table_path(data_dir, "vendor_bars"), folder)
+    return read_versions(spark, folder)
+
+
+def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's history as it stood at every time it was fetched, whether or not that download was usable."""
+    fetches = standard.landed(spark, data_dir).selectExpr("ticker", "fetched_at AS known_at").distinct()
+    return known_at(point_in_time_prices(spark, data_dir), fetches).select("known_at", *BAR_COLUMNS, "version")
+
+
 def approx_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the landed rows against estimates of the distinct tickers and bars among them."""
     return deliveries.approximate_profile(standard.landed(spark, data_dir))

@@ -120,6 +120,36 @@ GROUP BY 1
 HAVING count(n.date) > 0 AND count(o.date) > 0
 """
 
+_VALUES = ", ".join(f'"{name}"' for name in BAR_COLUMNS[2:])
+
+POINT_IN_TIME_PRICES = f"""
+WITH histories AS (
+    SELECT *, dense_rank() OVER (PARTITION BY ticker ORDER BY batch_id NULLS FIRST) AS state
+    FROM (
+        FROM ({TIDY_BARS}) JOIN (SELECT DISTINCT batch_id, fetched_at FROM vendor_bars) USING (batch_id)
+        UNION ALL BY NAME
+        SELECT * REPLACE ({", ".join(f'{number(name)} AS "{name}"' for name in PRICE_COLUMNS)}) FROM daily_bars
+    )
+),
+states AS (SELECT DISTINCT ticker, state, batch_id, fetched_at FROM histories),
+runs AS (
+    SELECT {_BAR}, min(state) AS first_state, max(state) AS last_state
+    FROM (SELECT *, state - row_number() OVER (PARTITION BY {_BAR} ORDER BY state) AS run FROM histories)
+    GROUP BY {_BAR}, run
+)
+SELECT runs.ticker, date, (row_number() OVER (PARTITION BY runs.ticker, date ORDER BY first_state))::INT AS version,
+       {_VALUES}, opening.batch_id, opening.fetched_at AS valid_from, closing.fetched_at AS valid_to
+FROM runs
+JOIN states AS opening ON opening.ticker = runs.ticker AND opening.state = first_state
+LEFT JOIN states AS closing ON closing.ticker = runs.ticker AND closing.state = last_state + 1
+"""
+
+PRICES_AS_KNOWN = f"""
+SELECT known_at, {_BAR}, version
+FROM ({POINT_IN_TIME_PRICES}) JOIN (SELECT DISTINCT ticker, fetched_at AS known_at FROM vendor_bars) USING (ticker)
+WHERE coalesce(valid_from <= known_at, true) AND coalesce(known_at < valid_to, true)
+"""
+
 _REVISED = f"""
 SELECT series, date, {number("value")} AS reading FROM macro_obs WHERE series IN {MACRO_SERIES}
 QUALIFY row_number() OVER (PARTITION BY series, date ORDER BY obs_id DESC) = 1

@@ -39,6 +39,10 @@ _QUOTE = doubles(*PRICE_COLUMNS, "volume")
 
 BARS = f"ticker string, date date, {doubles(*PRICE_COLUMNS)}, volume bigint"
 FEATURES = f"{BARS}, {doubles(*FEATURE_COLUMNS)}, year int"
+PRICE_VERSIONS = (
+    f"ticker string, date date, version int, {doubles(*PRICE_COLUMNS)}, volume bigint, batch_id bigint, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 UNIVERSE = "ticker string, sector string"
 CONSTITUENTS = "row_no bigint, symbol string, company string, sector string, notes string"
 VENDOR_BARS = (

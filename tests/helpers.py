@@ -66,7 +66,7 @@ def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFra
     """A small DataFrame that is read without starting Python workers."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
 
 
 def largest_task(frame: DataFrame) -> int:
