@@ -11,6 +11,7 @@ from quantloom.functions.scalars import double
 from quantloom.operators import capacity, metrics, regimes, walk_forward
 from quantloom.operators.ledger import DEFAULT_COST_BPS, STARTING_CAPITAL, backtest, equal_weight_benchmark
 from quantloom.operators.momentum import Momentum, momentum_weights
+from quantloom.operators.reality_check import DEFAULT_BOOTSTRAP, Bootstrap, reality_check
 from quantloom.operators.walk_forward import TEST_YEARS
 from quantloom.runtime import broadcast_daily, checkpointed
 from quantloom.sources.reports import write_results
@@ -66,6 +67,13 @@ def regime_switching(
     return checkpointed(days.selectExpr(*choices.columns, "gross_ret", "turnover", "net_ret", capital))
 
 
+def against_luck(
+    panel: DataFrame, grid: Grid, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP, cost_bps: float = DEFAULT_COST_BPS
+) -> DataFrame:
+    """Per configuration, its mean lead over the equal-weight market, and the chances of such a lead by luck."""
+    return reality_check(sweep(panel, grid, cost_bps), equal_weight_benchmark(panel), bootstrap)
+
+
 def check_sharpe_claims(returns: DataFrame, claims: Sequence[float], trials: int | None = None) -> DataFrame:
     """How credible each claimed annual Sharpe ratio is on each trial's record, and how long a record it needs.
 

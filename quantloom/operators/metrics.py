@@ -20,6 +20,13 @@ from quantloom.operators.reporting import beside
 from quantloom.runtime import checkpointed
 
 METRICS = ("sharpe", "sortino", "max_dd", "calmar", "cagr")
+MOMENTS = (
+    "count(ret) AS n",
+    "avg(ret) AS mean",
+    "stddev_samp(ret) AS deviation",
+    "skewness(ret) AS skewness",
+    "kurtosis(ret) AS kurtosis",
+)
 
 
 def with_equity(
@@ -81,19 +88,7 @@ def with_ratios(summary: DataFrame, periods: int = TRADING_DAYS) -> DataFrame:
 
 def moments(returns: DataFrame, keys: Sequence[str], column: str = "net_ret") -> DataFrame:
     """Per series: ``n``, ``mean``, sample ``deviation``, and population ``skewness`` and excess ``kurtosis``."""
-    return (
-        returns.selectExpr(*keys, f"{nan_to_null(column)} AS ret")
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                "count(ret) AS n",
-                "avg(ret) AS mean",
-                "stddev_samp(ret) AS deviation",
-                "skewness(ret) AS skewness",
-                "kurtosis(ret) AS kurtosis",
-            )
-        )
-    )
+    return returns.selectExpr(*keys, f"{nan_to_null(column)} AS ret").groupBy(*keys).agg(*exprs(*MOMENTS))
 
 
 def with_deflated_sharpe(

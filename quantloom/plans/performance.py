@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quantloom.functions.scalars import is_number
 from quantloom.jobs.validation import TRIAL, check_sharpe_claims
 from quantloom.operators import metrics
+from quantloom.operators.effective_trials import rate_studies
 from quantloom.sources.tables import read_table
 
 
@@ -47,5 +48,10 @@ def sharpe_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_sharpe_claims(read_table(spark, data_dir, "trial_returns"), (0.5, 1, 2, 3))
 
 
+def effective_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many independent trials each study amounts to, and its best Sharpe ratio deflated by that number."""
+    return rate_studies(read_table(spark, data_dir, "trial_returns"))
+
+
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trial_returns").distinct()

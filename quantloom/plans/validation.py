@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quantloom.jobs.validation import out_of_sample, regime_switching, save_test_years
+from quantloom.jobs.validation import against_luck, out_of_sample, regime_switching, save_test_years
 from quantloom.operators import frictions, overfitting, walk_forward
 from quantloom.plans import standard
 from quantloom.runtime import scratch_folder
@@ -45,6 +45,13 @@ def overfitting_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return overfitting.overfitting_probability(sweep_prices(standard.bars(spark, data_dir), extended_grid()))
 
 
+def reality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any configuration beats the market by more than the luck of trying 180 related ones."""
+    grid = extended_grid()
+    with signal_panel(standard.bars(spark, data_dir), grid) as panel:
+        return against_luck(panel, grid)
+
+
 def regime_switching_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One portfolio that holds the past winner of calm or of stressed markets, and pays for each switch."""
     grid = extended_grid()
