@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.jobs.audit import explore_tables
-from quantloom.operators import exploration
+from quantloom.operators import exploration, factors, garch
 from quantloom.operators.features import features, with_next, with_ranks
 from quantloom.operators.forecast import walk_forward_regression
 from quantloom.operators.macro import with_macro
@@ -85,3 +85,17 @@ def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = with_ranks(with_next(panel, "log_ret", "date")).selectExpr("*", "year(next_date) AS year")
     predictors = ("mom_252d_rank", "bb_pct_rank", "rsi_14", "vol_20d")
     return walk_forward_regression(examples, predictors, "next_log_ret", TEST_YEARS)
+
+
+def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five strongest common factors of adjusted returns: each ticker's loadings, and the variance explained."""
+    return factors.market_factors(_adjusted_returns(spark, data_dir))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's model of volatility clustering, with its forecasts for the next bar and the next twenty."""
+    return garch.volatility_forecast(garch.fit_garch(_adjusted_returns(spark, data_dir)))
+
+
+def _adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features(standard.bars(spark, data_dir), "log_ret", price="adj_close")

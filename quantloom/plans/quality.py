@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.jobs.audit import audit_tables
 from quantloom.operators import audit
+from quantloom.operators.corporate_actions import find_corporate_actions
 from quantloom.operators.features import features, with_ranks
 from quantloom.plans import standard
 from quantloom.runtime import scratch_folder
@@ -53,6 +54,11 @@ def split_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.trace_jumps(standard.bars(spark, data_dir))
 
 
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's splits and dividends, told from rounding noise by how they shift its adjusted close for good."""
+    return find_corporate_actions(standard.bars(spark, data_dir))
+
+
 def feature_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, the bars with an impossible strength index or an implausible yearly momentum."""
     return audit.feature_bounds(features(standard.bars(spark, data_dir), "rsi_14", "mom_252d"))
