@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quantloom.operators.ledger import priced_weights
 from quantloom.plans import standard
-from quantloom.runtime import scratch_folder
+from quantloom.runtime import default_settings, scratch_folder, task_count
 from quantloom.sources.price_store import read_prices, replace_histories
 from quantloom.sources.reports import write_table
 from quantloom.sources.schemas import BAR_COLUMNS
 from quantloom.streaming import deliveries, features, orders, quality, standings
-from quantloom.streaming.landing import replay
+from quantloom.streaming.landing import catch_up, replay
+from quantloom.streaming.sessions import DownloadSessions
 
 _BY_DATE = "unix_date(date)"
 _AS_LANDED = "row_id"
@@ -36,6 +37,15 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_table(spark, output).read()
 
 
+def stream_download_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's bursts of downloads, closed or still open, and the rows that landed too late to join one."""
+    landed, sessions = standard.landed(spark, data_dir), DownloadSessions(spark, _new_output(spark))
+    _run(landed, _AS_LANDED, sessions.log_arrivals)
+    with default_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(spark, landed.count()))}):
+        catch_up(spark, sessions.close_sessions(scratch_folder(spark, "stream")))
+    return sessions.read()
+
+
 def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six rolling features, extended as the bars arrive."""
     output = _new_output(spark)
