@@ -12,13 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from quantloom.functions.ratios import TRADING_DAYS
-from quantloom.jobs import audit, features, macro, prices, research, sweeps, universe, validation
+from quantloom.jobs import audit, features, macro, models, prices, research, sweeps, universe, validation
+from quantloom.jobs.price_versions import build_versions, prices_known_at
 from quantloom.jobs.requests import answer_requests
-from quantloom.operators import frictions, ledger, walk_forward
+from quantloom.operators import frictions, ledger, liquidity, walk_forward
+from quantloom.operators.effective_trials import rate_studies
 from quantloom.operators.indicators import traded_value, with_indicators
 from quantloom.operators.ledger import DEFAULT_COST_BPS
+from quantloom.operators.liquidity import Limits
 from quantloom.operators.mean_reversion import Rules
 from quantloom.operators.momentum import Momentum
+from quantloom.operators.reality_check import Bootstrap
 from quantloom.plans.catalog import QUERIES
 from quantloom.runtime import cached, checkpointed, session
 from quantloom.sources import schemas
@@ -30,10 +34,16 @@ from quantloom.streaming.features import extend_features
 from quantloom.streaming.landing import catch_up, read_landing
 from quantloom.streaming.orders import emit_orders
 from quantloom.streaming.quality import monitor_quality
+from quantloom.streaming.sessions import DownloadSessions
 from quantloom.streaming.standings import mark_to_market
 from quantloom.sweeps.grid import BASELINE_MOMENTUM_AXES, BASELINE_REVERSION_AXES, Axes, extended_grid
 
 
+def prices_as_of(spark: SparkSession, versions: str, times: list[datetime.datetime], output: str) -> None:
+    """Save the bars that were known at each of some times, from a table of price versions."""
+    write_table(prices_known_at(spark, versions, times), output)
+
+
 def backtest(spark: SparkSession, features: str, weights: str, output: str, cost_bps: float = DEFAULT_COST_BPS) -> None:
     """Save the daily ledger of every portfolio in a table of target weights."""
     submitted = spark.read.schema(schemas.TARGET_WEIGHTS).parquet(weights)
@@ -41,6 +51,25 @@ def backtest(spark: SparkSession, features: str, weights: str, output: str, cost
     write_table(ledger.backtest(ledger.first_submissions(submitted), market, cost_bps=cost_bps), output)
 
 
+def limited_backtest(
+    spark: SparkSession,
+    features: str,
+    weights: str,
+    output: str,
+    aum: float = Limits.aum,
+    max_turnover: float = Limits.turnover,
+    max_participation: float = Limits.participation,
+    cost_bps: float = DEFAULT_COST_BPS,
+) -> None:
+    """Save the trades and the daily ledger of funds that follow target weights within trading limits."""
+    targets = ledger.first_submissions(spark.read.schema(schemas.TARGET_WEIGHTS).parquet(weights))
+    stored = read_features(spark, features, features=["close", "volume", "simple_ret"])
+    limits = Limits(max_turnover, max_participation, aum)
+    books = liquidity.follow_targets(targets, with_indicators(stored, traded_value()), limits)
+    write_table(books.trades(), f"{output}/trades")
+    write_table(books.ledger(cost_bps), f"{output}/ledger")
+
+
 def sweep(
     spark: SparkSession,
     features: str,
@@ -77,6 +106,25 @@ def validate(
     write_results(frictions.friction_ladder(chained), f"{output}/frictions", "layer")
 
 
+def reality_check(
+    spark: SparkSession,
+    features: str,
+    output: str,
+    resamples: int = Bootstrap.resamples,
+    restart_chance: float = Bootstrap.restart_chance,
+    seed: int = Bootstrap.seed,
+) -> None:
+    """Save the chances that 180 momentum configurations lead the market as they do by luck alone."""
+    bootstrap = Bootstrap(resamples, restart_chance, seed)
+    chances = validation.against_luck(read_features(spark, features), extended_grid(), bootstrap)
+    write_results(chances, output, "p_adjusted", "config_id")
+
+
+def effective_trials(spark: SparkSession, returns: str, output: str) -> None:
+    """Save how many independent trials each study amounts to, with its best trial deflated by that number."""
+    write_table(rate_studies(spark.read.schema(schemas.TRIAL_RETURNS).parquet(returns)), output)
+
+
 def check_claims(spark: SparkSession, returns: str, output: str, sharpe: list[float], trials: int = 0) -> None:
     """Save how credible some annual Sharpe ratios are on each trial's record. Trials default to its study's size."""
     records = spark.read.schema(schemas.TRIAL_RETURNS).parquet(returns)
@@ -112,6 +160,15 @@ def stream_quality(spark: SparkSession, landed: str, output: str, checkpoint: st
     catch_up(spark, monitor_quality(read_landing(spark, landed, schemas.VENDOR_BARS), output, checkpoint))
 
 
+def stream_sessions(
+    spark: SparkSession, landed: str, output: str, checkpoint: str, pause_hours: float = 72, late_hours: float = 24
+) -> None:
+    """Log the downloads that have landed since the last run, and close the sessions that have ended."""
+    sessions = DownloadSessions(spark, output, *(datetime.timedelta(hours=each) for each in (pause_hours, late_hours)))
+    catch_up(spark, sessions.log_arrivals(read_landing(spark, landed, schemas.VENDOR_BARS), checkpoint))
+    catch_up(spark, sessions.close_sessions(checkpoint))
+
+
 def stream_features(spark: SparkSession, bars: str, output: str, checkpoint: str) -> None:
     """Append the rolling features of the bars that have landed since the last run."""
     catch_up(spark, extend_features(read_landing(spark, bars, schemas.BARS), output, checkpoint))
@@ -137,21 +194,30 @@ def stream_standings(
 COMMANDS: dict[str, Callable] = {
     "universe": universe.build_universe,
     "prices": prices.load_prices,
+    "price-versions": build_versions,
+    "prices-as-of": prices_as_of,
     "macro": macro.build_macro,
     "features": features.build_features,
     "refresh-features": features.refresh_features,
     "audit": audit.audit_layers,
     "explore": audit.explore_layers,
+    "corporate-actions": models.save_corporate_actions,
+    "factors": models.save_factors,
+    "forecast-volatility": models.save_volatility_forecasts,
     "backtest": backtest,
+    "limited-backtest": limited_backtest,
     "sweep": sweep,
     "requests": requests,
     "validate": validate,
+    "reality-check": reality_check,
+    "effective-trials": effective_trials,
     "check-claims": check_claims,
     "capacity": capacity,
     "research": research.run_research,
     "query": query,
     "stream-prices": stream_prices,
     "stream-quality": stream_quality,
+    "stream-sessions": stream_sessions,
     "stream-features": stream_features,
     "stream-orders": stream_orders,
     "stream-standings": stream_standings,
@@ -164,6 +230,7 @@ _OPTION_KINDS = {
     "list[float]": {"type": float, "nargs": "+"},
     "bool": {"action": "store_true"},
     "datetime.date": {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "list[datetime.datetime]": {"type": datetime.datetime.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DDTHH:MM"},
     "Axes": {"type": json.loads, "metavar": "JSON"},
 }
 

@@ -59,6 +59,40 @@ def test_capacity(store, awkward_dir, tmp_path):
     assert_same_table(pq.read_table(tmp_path / "parquet"), sql_result(frictions_sql.CAPACITY_SWEEP, awkward_dir))
 
 
+def test_limited_backtest_keeps_to_the_limits_it_is_given(store, awkward_dir, tmp_path):
+    weights = table_path(awkward_dir, "target_weights")
+    run("limited-backtest", features=store, weights=weights, output=tmp_path, aum=1e3, max_turnover=0.5)
+    trades = pq.read_table(tmp_path / "trades").to_pandas()
+    turnover = trades["trade"].abs().groupby([trades["portfolio_id"], trades["date"]]).sum()
+    assert turnover.max() == pytest.approx(0.5) == pq.read_table(tmp_path / "ledger")["turnover"].to_numpy().max()
+
+
+def test_reality_check(store, tmp_path):
+    run("reality-check", features=store, output=tmp_path, resamples=4)
+    chances = pq.read_table(tmp_path / "parquet")["p_adjusted"].to_pylist()
+    assert len(chances) == 180 and set(chances) <= {0, 0.25, 0.5, 0.75, 1}
+
+
+def test_prices_as_of_reads_what_price_versions_wrote(awkward_dir, tmp_path):
+    bars, versions = table_path(awkward_dir, "daily_bars"), tmp_path / "versions"
+    run("price-versions", store=bars, landed=table_path(awkward_dir, "vendor_bars"), output=versions)
+    run("prices-as-of", versions=versions, times="2015-02-28T23:59", output=tmp_path / "then")
+    assert len(pq.read_table(tmp_path / "then")) == len(pq.read_table(bars))
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "column"),
+    [
+        ("corporate-actions", {}, "kind"),
+        ("factors", {"factors": 2}, "loading"),
+        ("forecast-volatility", {"horizon": 5}, "next_5d_vol"),
+    ],
+)
+def test_models_of_the_price_store(awkward_dir, tmp_path, command, options, column):
+    run(command, price_store=table_path(awkward_dir, "daily_bars"), output=tmp_path, **options)
+    assert len(pq.read_table(tmp_path)[column].drop_null())
+
+
 def test_explore_reads_what_universe_and_macro_wrote(awkward_dir, tmp_path):
     sectors, macro, study = tmp_path / "sectors", tmp_path / "macro", tmp_path / "study"
     members, bars = table_path(awkward_dir, "constituents"), table_path(awkward_dir, "daily_bars")
