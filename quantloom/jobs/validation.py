@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from quantloom.operators.ledger import DEFAULT_COST_BPS, STARTING_CAPITAL, backt
 from quantloom.operators.momentum import Momentum, momentum_weights
 from quantloom.operators.reality_check import DEFAULT_BOOTSTRAP, Bootstrap, reality_check
 from quantloom.operators.walk_forward import TEST_YEARS
-from quantloom.runtime import broadcast_daily, checkpointed
+from quantloom.runtime import broadcast_daily, checkpointed, concurrently
 from quantloom.sources.reports import write_results
 from quantloom.sweeps import curves
 from quantloom.sweeps.engine import sweep
@@ -32,9 +33,13 @@ def out_of_sample(
     if cheating:
         raise ValueError(f"{cheating[0]} uses pooled z-scores, which have seen the test years.")
     swept = sweep(panel, grid, cost_bps).select("config_id", "dates", "gross_ret", "turnover", "net_ret")
-    ledgers = curves.daily(checkpointed(swept), "config_id")
-    winners = walk_forward.select_winners(ledgers, test_years)
-    return checkpointed(walk_forward.chain(ledgers, winners, equal_weight_benchmark(panel)))
+    swept, market = concurrently(
+        panel.sparkSession, partial(checkpointed, swept), lambda: checkpointed(equal_weight_benchmark(panel))
+    )
+    returns = swept.selectExpr("config_id", "inline(arrays_zip(dates, net_ret)) AS (date, net_ret)")
+    winners = checkpointed(walk_forward.select_winners(returns, test_years))
+    won = swept.join(broadcast_daily(winners.selectExpr("winner_id AS config_id")), "config_id", "left_semi")
+    return checkpointed(walk_forward.chain(curves.daily(won, "config_id"), winners, market))
 
 
 def save_test_years(chained: DataFrame, grid: Grid, output: str) -> DataFrame:
