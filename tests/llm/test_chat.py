@@ -77,7 +77,8 @@ def test_turns_with_null_or_equal_numbers_spread_over_the_tasks(spark, number, t
     turns = spark.range(0, 6000, 1, 12).selectExpr("1", f"bigint({number})", "'user'", text)
     parts = conversation_parts(turns.toDF("conv_id", "turn", "role", "text"), PartSize(turns=50)).checkpoint()
     assert parts.selectExpr("sum(size(turns))", "max(size(turns))").first() == (6000, 50)
-    sorting_tasks = parts.selectExpr("shiftright(part.block, 33)").distinct()
+    # A block is 50 row numbers, whose upper bits name the task that sorted them.
+    sorting_tasks = parts.selectExpr("shiftright(part.block * 50, 33)").distinct()
     assert sorting_tasks.count() == 4 and largest_task(parts) < parts.count() / 2
 
 
