@@ -12,7 +12,7 @@ import numpy as np
 
 from quantloom.llm import batches
 
-_SYMBOLS_AT_ONCE = 1 << 19
+_SYMBOLS_AT_ONCE = 1 << 18
 _STEPS_AT_ONCE = 1 << 15
 
 

@@ -48,7 +48,7 @@ class MarkovSettings:
     max_iterations: int = 20
     tolerance: float = 0.005
     seed: int = 0
-    block_bytes: int = 32 << 20
+    block_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
         if min(self.states, self.max_iterations, self.block_bytes) < 1:
@@ -184,18 +184,17 @@ def _baum_welch(
 
 def _expect(chain: Chain, block: pa.Table, lines: pa.Table) -> pa.Table:
     """A block's ``lines`` with the counts that its training texts lead to expect, and one more for the chain."""
-    states, (symbols, sizes), training = len(chain.start), _sequences(block), np.asarray(block["training"][0].values)
-    model = chain.over(word_table.numbers(lines["counts"]).reshape(-1, states))
-    expected = model.expected_counts(symbols[np.repeat(training, sizes)], sizes[training])
+    states = len(chain.start)
+    expected = chain.over(word_table.from_digits(lines["counts"], states)).expected_counts(*_training_texts(block))
 
     bounds = batches.offsets(pc.binary_length(lines["places"]).to_numpy() // np.int32().nbytes)
-    counts = word_table.packed(word_table.in_units(expected.emissions), bounds)
+    counts = word_table.to_digits(word_table.in_units(expected.emissions), bounds)
     of_words = lines.drop_columns("counts").append_column("counts", counts)
     of_chain = np.vstack([expected.start, expected.transitions, np.full(states, expected.log10_likelihood)])
     last = {
-        "shard": -1 - len(symbols) % _CHAIN_SHARDS,
+        "shard": -1 - bounds[-1] % _CHAIN_SHARDS,
         "places": np.arange(len(of_chain), dtype=np.int32).tobytes(),
-        "counts": np.rint(of_chain * UNIT).astype(np.int64).tobytes(),
+        "counts": word_table.to_digits(np.rint(of_chain * UNIT).astype(np.int64), [0, len(of_chain)])[0].as_py(),
     }
     return pa.concat_tables([of_words, pa.Table.from_pylist([last], of_words.schema)])
 
@@ -204,7 +203,7 @@ def _scores(blocks: DataFrame, table: DataFrame, chain: Chain, id_col: str) -> D
     states, all_shares = len(chain.start), math.log10(chain.tokens + chain.distinct + 1)
 
     def of_block(block: pa.Table, lines: pa.Table) -> pa.Table:
-        (symbols, sizes), counts = _sequences(block), word_table.numbers(lines["counts"]).reshape(-1, states)
+        (symbols, sizes), counts = word_table.sequences(block), word_table.from_digits(lines["counts"], states)
         uses = counts.sum(axis=1) // UNIT
         return pa.table(
             {
@@ -222,9 +221,9 @@ def _scores(blocks: DataFrame, table: DataFrame, chain: Chain, id_col: str) -> D
     return word_table.map_blocks(blocks, table, states, of_block, schema).withColumnRenamed("id", id_col)
 
 
-def _sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    symbols = np.frombuffer(block["symbols"][0].as_buffer(), np.int32)
-    return symbols, block["sizes"][0].values.to_numpy().astype(np.int64)
+def _training_texts(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    (symbols, sizes), training = word_table.sequences(block), np.asarray(block["training"][0].values)
+    return symbols[np.repeat(training, sizes)], sizes[training]
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

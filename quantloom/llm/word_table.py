@@ -24,10 +24,12 @@ from quantloom.llm.frames import stored
 from quantloom.runtime import task_count
 
 UNIT = 1 << 16
-# A line per word of one block in one shard: its place in the shard, and its counts.
+# A line per word of one block in one shard: its place in the shard, and its counts as digits.
 LINES = "shard long, block long, places binary, counts binary"
 
 _SHARDS = "shard long, counts binary, users array<struct<block: long, places: binary>>"
+_DIGIT_BITS, _HIGHER_DIGITS = 16, (1, 2, 3)
+_WORDS_AT_ONCE = 1 << 13
 
 
 def pack_blocks(
@@ -63,6 +65,15 @@ def pack_blocks(
     return stored(texts.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
+def sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of a block's texts end to end, and how many each text has."""
+    sizes = block["sizes"][0].values.to_numpy().astype(np.int64)
+    planes = pa.input_stream(block["symbols"][0].as_buffer(), "zstd").read()
+    values = np.column_stack(np.frombuffer(planes, np.uint8).reshape(4, -1)).view(np.int32).ravel()
+    by_first_use, symbol_of = np.split(values, [sizes.sum()])
+    return symbol_of[by_first_use], sizes
+
+
 def first_table(blocks: DataFrame, state_shares: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """Each ``shard``'s ``counts``, ``users`` and ``words``, with a word's uses dealt out by its ``state_shares``."""
 
@@ -83,7 +94,7 @@ def next_table(lines: DataFrame, states: int) -> DataFrame:
     """The table whose counts are the sums of :data:`LINES`. Its words keep their places."""
 
     def add_up(own: pa.Table) -> pa.Table:
-        return _shard(own, _added_up(numbers(own["places"], np.int32), numbers(own["counts"]).reshape(-1, states)))
+        return _shard(own, _added_up(numbers(own["places"], np.int32), from_digits(own["counts"], states)))
 
     return _by(lines, "shard").applyInArrow(add_up, _SHARDS)
 
@@ -112,7 +123,7 @@ def map_blocks(
             block, places = shard["users"].values.flatten()
             counts = np.frombuffer(shard["counts"].as_buffer(), np.int64).reshape(-1, states)
             bounds = batches.offsets(pc.binary_length(places).to_numpy() // np.int32().nbytes)
-            own = packed(counts.take(numbers(places, np.int32), axis=0), bounds)
+            own = to_digits(counts.take(numbers(places, np.int32), axis=0), bounds)
             columns = [pa.repeat(shard["shard"], len(block)), block, places, own]
             yield pa.record_batch(columns, ["shard", "block", "places", "counts"])
 
@@ -123,14 +134,41 @@ def map_blocks(
 
 def in_units(counts: np.ndarray) -> np.ndarray:
     """Rows that add up to whole numbers of uses, rounded to units so that they still do."""
-    running = np.cumsum(counts, axis=1)
-    running[:, -1] = np.rint(running[:, -1])
-    units = np.rint(np.multiply(running, UNIT, out=running), out=running).astype(np.int64, order="C")
-    for state in range(units.shape[1] - 1, 0, -1):
-        units[:, state] -= units[:, state - 1]
+    units = np.empty(counts.shape, np.int64)
+    for first in range(0, len(counts), _WORDS_AT_ONCE):
+        running = np.cumsum(counts[first : first + _WORDS_AT_ONCE], axis=1)
+        running[:, -1] = np.rint(running[:, -1])
+        units[first : first + _WORDS_AT_ONCE] = np.diff(np.rint(running * UNIT), prepend=0)
     return units
 
 
+def to_digits(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """:func:`packed` for rows of counts, in a third of the room and without loss.
+
+    Most words are rare, so a row is written as its lowest 16-bit digits, followed by as many rows of higher digits as
+    it needs. Each of these starts with its position.
+    """
+    bits = np.bitwise_or.reduce(counts, axis=1)
+    lengths = 1 + sum(bits >> _DIGIT_BITS * position != 0 for position in _HIGHER_DIGITS)
+    starts = batches.offsets(lengths)
+    digits = np.zeros((starts[-1], 1 + counts.shape[1]), np.uint16)
+    digits[starts[:-1], 1:] = counts.astype(np.uint16)
+    for position in _HIGHER_DIGITS:
+        rows = np.flatnonzero(lengths > position)
+        digits[starts[rows] + position] = np.insert(counts[rows] >> _DIGIT_BITS * position, 0, position, axis=1)
+    return packed(digits, starts[bounds])
+
+
+def from_digits(column: pa.ChunkedArray, states: int) -> np.ndarray:
+    digits = numbers(column, np.uint16).reshape(-1, 1 + states)
+    is_lowest = digits[:, 0] == 0
+    counts, rows = digits[is_lowest, 1:].astype(np.int64), is_lowest.cumsum() - 1
+    for position in _HIGHER_DIGITS:
+        own = np.flatnonzero(digits[:, 0] == position)
+        counts[rows[own]] += digits[own, 1:].astype(np.int64) << _DIGIT_BITS * position
+    return counts
+
+
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of rows of ``values`` between ``bounds``, each as one binary value."""
     row_bytes = values.nbytes // len(values)
@@ -161,14 +199,17 @@ def _block(texts: pa.RecordBatch, parts: list[pa.DictionaryArray], shards: int)
     coded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
     shard_of = word_hashes(coded.dictionary) % shards
     order = np.argsort(shard_of, kind="stable")
-    symbols = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
-    uses = np.bincount(symbols[np.repeat(texts["training"], texts["size"])], minlength=len(order))
+    by_first_use, uses = coded.indices.to_numpy(), np.zeros(len(order), np.int64)
+    np.add.at(uses, by_first_use[np.repeat(texts["training"], texts["size"])], 1)
+    uses = uses[order]
 
     present, firsts = np.unique(shard_of[order], return_index=True)
     bounds = np.append(firsts, len(order))
     pieces = {"shard": present, "words": _joined(coded.dictionary.take(order), bounds), "uses": packed(uses, bounds)}
     ids, training, sizes, pieces = map(_one_list, (*texts.columns, pa.record_batch(pieces).to_struct_array()))
-    whole = packed(symbols, np.array([0, len(symbols)]))
+    # Numbered by first use, frequent words have small numbers, whose upper bytes compress to little.
+    values = np.concatenate([by_first_use, np.argsort(order)], dtype=np.int32)
+    whole = [pa.compress(values.view(np.uint8).reshape(-1, 4).T.copy(), "zstd", asbytes=True)]
     return pa.record_batch({"ids": ids, "training": training, "sizes": sizes, "symbols": whole, "pieces": pieces})
 
 

@@ -5,11 +5,13 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quantloom.llm.hidden_markov import HiddenMarkov
 from quantloom.llm.language_model import PSEUDO_COUNT, LanguageModel, MarkovSettings, fit_and_score
+from quantloom.llm.word_table import from_digits, to_digits
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -23,6 +25,13 @@ def chain():
     return HiddenMarkov(rows(np.ones(3)), rows(np.ones(3), 3), rows(np.ones(4), 3).T)
 
 
+def test_counts_of_any_size_and_sign_survive_as_digits():
+    counts = np.array([[0, 65535], [65536, 1], [0, 0], [2**32, 2**47], [-3, 2**62], [2**48, 0], [7, 7]])
+    digits = to_digits(counts, np.array([0, 1, 1, 5, 7]))
+    assert [len(value.as_py()) // 6 for value in digits] == [1, 0, 10, 5]
+    assert (from_digits(pa.chunked_array([digits]), 2) == counts).all()
+
+
 def every_path(chain: HiddenMarkov, symbols: list[int]) -> dict[tuple, float]:
     def probability(path: tuple) -> float:
         moves = chain.start[path[0]] * chain.transitions[path[:-1], path[1:]].prod()
