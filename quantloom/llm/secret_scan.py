@@ -17,13 +17,15 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quantloom.llm.bit_filter import bit_filter
 from quantloom.llm.expressions import let
 from quantloom.operators.joins import fresh_name, salted_join
 from quantloom.runtime import checkpointed, fits_broadcast
 from quantloom.sources import files
 from quantloom.sources.tables import empty_table
 
-LEDGER_SCHEMA = "blob binary, rule_version string, start long, end long, match_start long"
+LEDGER_SCHEMA = "blob binary, scanned_with array<string>, rule_version string, start long, end long, match_start long"
+_FILTER_BITS_PER_BLOB = 32
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,11 @@ def scan(
 
     A finding has its ``kind``, the ``start`` and exclusive ``end`` of the secret in code points, and ``match_start``
     for what gave it away, such as a variable's name. They are ordered by start and then as the rules are listed. A
-    null, empty or clean text has an empty list. Paths may be null or repeated, and repeated rows stay repeated.
+    null, empty or clean text has an empty list. Paths may be null or repeated, and repeated rows stay repeated. Other
+    columns are kept, whatever their names, and an empty table stays empty.
+
+    Texts are shuffled once, to find the distinct ones. The findings are then broadcast if their count allows. If not,
+    a Bloom filter of their blobs lets clean texts bypass the join.
     """
     update_ledger(versions, ledger, rules, text_col)
     blob, found = fresh_name("blob", versions), fresh_name("found", versions)
@@ -84,14 +90,15 @@ def scan(
     ordered = F.sort_array(
         F.collect_set(F.struct("start", place, F.struct(kind, "start", "end", "match_start").alias("finding")))
     )
-    per_blob = (
-        read_ledger(versions.sparkSession, ledger)
-        .where(F.col("start").isNotNull() & (place > 0))
-        .groupBy(F.col("blob").alias(blob))
-        .agg(ordered["finding"].alias(found))
-    )
+    findings = read_ledger(versions.sparkSession, ledger).where(F.col("start").isNotNull() & (place > 0))
+    per_blob = checkpointed(findings.groupBy(F.col("blob").alias(blob)).agg(ordered["finding"].alias(found)))
     addressed = versions.withColumn(blob, _address(versions[text_col]))
-    joined = salted_join(addressed, checkpointed(per_blob), [blob], versions[path_col], "left")
+    if fits_broadcast(findings):
+        joined = addressed.join(F.broadcast(per_blob), blob, "left")
+    else:
+        is_suspect = bit_filter(per_blob.select(F.xxhash64(blob)), _FILTER_BITS_PER_BLOB)(F.xxhash64(blob))
+        suspects = salted_join(addressed.where(is_suspect), per_blob, [blob], versions[path_col], "left")
+        joined = suspects.unionByName(addressed.where(~is_suspect), allowMissingColumns=True)
     return joined.withColumn(output, F.coalesce(found, F.array())).drop(blob, found)
 
 
@@ -122,7 +129,7 @@ def update_ledger(
         raise ValueError("A scan needs at least one rule.")
     spark, text = versions.sparkSession, versions[text_col]
     blobs = versions.select(_address(text).alias("blob"), text.alias("text"))
-    seen = read_ledger(spark, ledger).groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+    seen = read_ledger(spark, ledger).groupBy("blob").agg(F.flatten(F.collect_set("scanned_with")).alias("seen"))
     if seen.inputFiles():
         # Where little is new, the known texts are dropped as they are read, before any shuffle.
         done = seen.where(F.size(F.array_except(F.lit([rule.version for rule in rules]), "seen")) == 0)
@@ -137,13 +144,16 @@ def update_ledger(
     matches = (
         blobs.dropDuplicates(["blob"])
         .join(seen, "blob", "left")
-        .select("blob", F.inline(scans))
-        .select("blob", "rule_version", F.posexplode_outer("matches").alias("place", "match"))
+        .select("blob", scans.alias("scans"))
+        .selectExpr("blob", "scans.rule_version AS scanned_with", "filter(scans, s -> s.matches IS NOT NULL) AS hits")
+        .select("blob", "scanned_with", F.inline_outer("hits"))
+        .select("blob", "scanned_with", "rule_version", F.posexplode_outer("matches").alias("place", "match"))
     )
     match = F.col("match")
     end = F.sum(match["gap"] + match["length"]).over(Window.partitionBy("blob", "rule_version").orderBy("place"))
     entries = matches.withColumn("end", F.when(match["counts"], end)).select(
         "blob",
+        "scanned_with",
         "rule_version",
         (F.col("end") - match["secret_length"]).alias("start"),
         "end",
@@ -155,7 +165,7 @@ def update_ledger(
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """All committed entries. One without offsets says only that its blob was scanned with its rule version."""
+    """All committed entries. A clean blob has one per scan, which names only the rules it was ``scanned_with``."""
     folders = files.complete_folders(spark, f"{ledger}/scan-")
     return spark.read.schema(LEDGER_SCHEMA).parquet(*folders) if folders else empty_table(spark, LEDGER_SCHEMA)
 

@@ -9,6 +9,7 @@ import pytest
 
 from quantloom.llm import secret_scan
 from quantloom.llm.secret_scan import BASE_RULES, Rule
+from quantloom.runtime import checkpointed
 from tests.helpers import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_clashing_columns_survive, documents, with_clashing_columns
 
@@ -33,6 +34,11 @@ def assert_findings_are_right(scanned, rows):
     assert found == Counter((doc_id, text, *found_by_hand(text)) for doc_id, text in rows)
 
 
+def pairs_in(entries) -> int:
+    """How many pairs of blob and rule version some entries of a ledger record as scanned."""
+    return entries.selectExpr("blob", "explode(scanned_with)").distinct().count()
+
+
 def test_findings_equal_matching_text_by_text(spark, tmp_path):
     chance = random.Random(1)
     texts = ["".join(chance.choices(FRAGMENTS, k=40)) for _ in range(400)]
@@ -47,13 +53,26 @@ def test_findings_equal_matching_text_by_text(spark, tmp_path):
 def test_a_text_at_thousands_of_paths_is_scanned_once_and_reported_at_all(spark, tmp_path):
     rows = [(number, f"{HEX} {number if number % 8 == 0 else ''}") for number in range(2400)]
     assert_findings_are_right(secret_scan.scan(documents(spark, rows), str(tmp_path), BASE_RULES), rows)
-    assert secret_scan.read_ledger(spark, str(tmp_path)).count() == 301 * len(BASE_RULES)
+    assert secret_scan.read_ledger(spark, str(tmp_path)).count() == 301
+    assert pairs_in(secret_scan.read_ledger(spark, str(tmp_path))) == 301 * len(BASE_RULES)
+
+
+@pytest.mark.parametrize("n_secrets", [3, 400])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_clean_texts_are_not_shuffled_to_meet_the_findings(spark, tmp_path, capsys, n_secrets):
+    rows = [*((number, f"{HEX * (number < n_secrets)} {number}") for number in range(500)), *ODD_ROWS]
+    scanned = secret_scan.scan(checkpointed(documents(spark, rows)), str(tmp_path), BASE_RULES)
+    scanned.explain()
+    plan = capsys.readouterr().out
+    # Few findings are broadcast. With many, only the first branch of a union shuffles, and a colon marks its lines.
+    shuffles = re.findall(r"^(.*)Exchange hashpartitioning", plan, re.MULTILINE)
+    assert ("Union" in plan) == bool(shuffles) == (n_secrets > 3) and all(":" in margin for margin in shuffles)
+    assert_findings_are_right(scanned, rows)
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scanned_pairs(texts, rules):
-        added = secret_scan.update_ledger(documents(spark, enumerate(texts)), str(tmp_path), rules)
-        return added.select("blob", "rule_version").distinct().count()
+        return pairs_in(secret_scan.update_ledger(documents(spark, enumerate(texts)), str(tmp_path), rules))
 
     digits, letters = Rule("digits", "[0-9]+"), Rule("letters", "[a-z]+")
     assert scanned_pairs(["a1", "a1", "bb22"], [digits, letters]) == 4
@@ -70,7 +89,7 @@ def test_a_scan_that_stopped_before_its_commit_is_repeated(spark, tmp_path):
     rows = [(1, HEX)]
     secret_scan.update_ledger(documents(spark, rows), str(tmp_path), BASE_RULES)
     next(tmp_path.glob("*/_SUCCESS")).unlink()
-    assert secret_scan.update_ledger(documents(spark, rows), str(tmp_path), BASE_RULES).count() == len(BASE_RULES)
+    assert pairs_in(secret_scan.update_ledger(documents(spark, rows), str(tmp_path), BASE_RULES)) == len(BASE_RULES)
     assert_findings_are_right(secret_scan.scan(documents(spark, rows), str(tmp_path), BASE_RULES), rows)
 
 
