@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise, starmap
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +39,9 @@ class HiddenMarkov:
         """The exact probability of each sequence, however long."""
         scales = np.empty(len(symbols))
         for places, bounds in _by_time(sizes):
-            for step, _, scale in self._forward(symbols[places], bounds, self.start[None, :]):
-                scales[places[step]] = scale
+            prior = self.start[None, :]
+            for own, edges in _spans(places, bounds, _STEPS_AT_ONCE):
+                scales[own], prior = self._forward(symbols[own], edges, prior)[2:]
         return batches.list_sums(np.log10(scales, out=scales), sizes)
 
     def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray, span: int = _STEPS_AT_ONCE) -> Expected:
@@ -50,43 +50,49 @@ class HiddenMarkov:
         Forward probabilities are held for ``span`` steps at a time. Those at the edges of the spans are found first,
         and the backward pass then goes through the spans from the last, so the result does not depend on ``span``.
         """
-        states, log10_likelihood = len(self.start), 0.0
+        states, log10_likelihood, backwards = len(self.start), 0.0, self.transitions.T.copy()
         starts, pairs, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((states, len(self.emissions)))
         for places, bounds in _by_time(sizes):
-            ordered, priors = symbols[places].astype(np.intp), [self.start[None, :]]
-            spans = [bounds[first : first + span + 1] for first in range(0, len(bounds) - 1, span)]
-            for edges in spans[:-1]:
-                _, alpha, _ = deque(self._forward(ordered, edges, priors[-1]), maxlen=1)[0]
-                priors.append(alpha @ self.transitions)
+            spans, priors = _spans(symbols[places].astype(np.intp), bounds, span), [self.start[None, :]]
+            for own, edges in spans[:-1]:
+                priors.append(self._forward(own, edges, priors[-1])[-1])
 
             ahead = np.empty((0, states))
-            for edges, prior in zip(spans[::-1], priors[::-1]):
-                own = ordered[edges[0] : edges[-1]]
-                posterior, scales = np.empty((states, len(own))), np.empty(len(own))
-                for step, alpha, scale in reversed(list(self._forward(own, edges - edges[0], prior))):
-                    beta = np.ones(alpha.shape)
-                    np.matmul(ahead, self.transitions.T, out=beta[: len(ahead)])
-                    pairs += alpha[: len(ahead)].T @ ahead
-                    posterior[:, step], scales[step] = (alpha * beta).T, scale
-                    ahead = beta * self.emissions.take(own[step], axis=0) / scale[:, None]
-                for totals, shares in zip(emitted, posterior):
-                    np.add.at(totals, own, shares)
+            for (own, edges), prior in zip(spans[::-1], priors[::-1]):
+                # Both arrays are multiplied in place by the backward probabilities, which are 1 where a sequence ends.
+                posterior, weights, scales, _ = self._forward(own, edges, prior)
+                for first, end in reversed(list(pairwise(edges))):
+                    beta, going_on = np.dot(ahead, backwards), slice(first, first + len(ahead))
+                    alpha, weight = posterior[going_on], weights[going_on]
+                    pairs += np.dot(alpha.T, ahead)
+                    alpha *= beta
+                    weight *= beta
+                    ahead = weights[first:end]
+                for state, totals in enumerate(emitted):
+                    np.add.at(totals, own, posterior[:, state])
                 log10_likelihood += np.log10(scales).sum()
-            starts += posterior[:, : bounds[1]].sum(axis=1)
+            starts += posterior[: bounds[1]].sum(axis=0)
         return Expected(starts, pairs * self.transitions, emitted.T, log10_likelihood)
 
-    def _forward(
-        self, symbols: np.ndarray, bounds: np.ndarray, prior: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each time, its stretch of ``symbols``, their forward probabilities scaled to sum to 1, and the scales."""
-        ones = np.ones(len(self.start))
-        for step in starmap(slice, pairwise(bounds)):
-            alpha = self.emissions.take(symbols[step], axis=0)
-            alpha *= prior[: len(alpha)]
-            scale = alpha @ ones
-            alpha /= scale[:, None]
-            yield step, alpha, scale
-            prior = alpha @ self.transitions
+    def _forward(self, symbols: np.ndarray, edges: list[int], prior: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Forward probabilities scaled to sum to 1, emissions scaled likewise, the scales, and the next prior."""
+        weights, ones = self.emissions.take(symbols, axis=0), np.ones_like(self.transitions)
+        alphas, scales = np.empty_like(weights), np.empty(len(symbols))
+        for first, end in pairwise(edges):
+            weight = weights[first:end]
+            alpha = np.multiply(weight, prior[: end - first], out=alphas[first:end])
+            # Each row's sum in all of its columns, since broadcasting over so few is slow.
+            scale = np.dot(alpha, ones)
+            alpha /= scale
+            weight /= scale
+            scales[first:end], prior = scale[:, 0], np.dot(alpha, self.transitions)
+        return alphas, weights, scales, prior
+
+
+def _spans(ordered: np.ndarray, bounds: np.ndarray, span: int) -> list[tuple[np.ndarray, list[int]]]:
+    """What is ``ordered`` by time, cut after every ``span`` times, each part with where its own times start."""
+    cuts = (bounds[first : first + span + 1] for first in range(0, len(bounds) - 1, span))
+    return [(ordered[edges[0] : edges[-1]], (edges - edges[0]).tolist()) for edges in cuts]
 
 
 def _by_time(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
