@@ -85,6 +85,9 @@ def _with_totals(groups: DataFrame, counts: DataFrame, audit: Audit) -> DataFram
     vocabularies = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"))
     language = Window.partitionBy("lang")
     bands = F.ceil(F.count("*").over(language) / audit.band_sources)
+    # Enough tiles for all tasks, whatever a language's part of the rows. None is smaller than what it may report.
+    spark = groups.sparkSession
+    tile_rows = min(max(counts.count() / task_count(spark), audit.band_sources**2), rows_per_task(spark) / 4)
     return (
         groups.join(own, ["lang", "place"], "left")
         .join(vocabularies, "lang", "left")
@@ -94,7 +97,7 @@ def _with_totals(groups: DataFrame, counts: DataFrame, audit: Audit) -> DataFram
                 "floor": _share(F.lit(0), F.col("total"), audit),
                 "lang_total": F.sum("total").over(language),
                 "bands": bands,
-                "shards": F.floor(4 * F.sum("used").over(language) / bands / rows_per_task(groups.sparkSession)) + 1,
+                "shards": F.floor(F.sum("used").over(language) / bands / tile_rows) + 1,
             }
         )
     )
