@@ -143,7 +143,7 @@ def in_units(counts: np.ndarray) -> np.ndarray:
 
 
 def to_digits(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """:func:`packed` for rows of counts, in a third of the room and without loss.
+    """:func:`packed` for rows of counts, in about half the room and without loss.
 
     Most words are rare, so a row is written as its lowest 16-bit digits, followed by as many rows of higher digits as
     it needs. Each of these starts with its position.
