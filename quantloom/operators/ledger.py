@@ -34,15 +34,12 @@ def first_submissions(submitted: DataFrame, keys: Sequence[str] = PORTFOLIO) ->
 
 def with_is_priced(weights: DataFrame, market: DataFrame) -> DataFrame:
     """Flag the weights whose ticker has any row in ``market``; a backtest ignores the others."""
-    priced = market.selectExpr("ticker", "true AS is_priced").distinct()
-    flagged = lookup_join(weights, priced, ["ticker"], F.struct(*weights.columns), "left")
-    return flagged.selectExpr(*weights.columns, "is_priced IS NOT NULL AS is_priced")
+    return _flag_priced(weights, checkpointed(market.select("ticker").distinct()))
 
 
 def priced_weights(weights: DataFrame, market: DataFrame) -> DataFrame:
     """``weights`` with 0 for tickers that ``market`` lacks. The rest are not rescaled, and no date is lost."""
-    others = [name for name in weights.columns if name != "weight"]
-    return with_is_priced(weights, market).selectExpr(*others, "IF(is_priced, weight, 0D) AS weight")
+    return _zero_unpriced(with_is_priced(weights, market))
 
 
 def own_calendar(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -210,10 +207,23 @@ def _moves_and_outline(weights: DataFrame, market: DataFrame, keys: Sequence[str
     spark = market.sparkSession
     outline = market.selectExpr("stack(2, ticker, NULL, NULL, date) AS (ticker, date)").distinct()
     weights, outline = concurrently(spark, lambda: checkpointed(weights), lambda: checkpointed(outline))
-    priced, calendar = concurrently(
-        spark, lambda: priced_weights(weights, outline), lambda: checkpointed(union_calendar(weights, outline, keys))
+    tickers = outline.select("ticker").dropna()
+    flagged, calendar = concurrently(
+        spark, lambda: _flag_priced(weights, tickers), lambda: checkpointed(union_calendar(weights, outline, keys))
     )
-    return marked(moves(priced, calendar, keys), market), outline
+    return marked(moves(_zero_unpriced(flagged), calendar, keys), market), outline
+
+
+def _flag_priced(weights: DataFrame, tickers: DataFrame) -> DataFrame:
+    """``tickers`` must be distinct and materialized."""
+    priced = tickers.selectExpr("ticker", "true AS is_priced")
+    flagged = counted_join(weights, priced, ["ticker"], F.struct(*weights.columns), "left")
+    return flagged.selectExpr(*weights.columns, "is_priced IS NOT NULL AS is_priced")
+
+
+def _zero_unpriced(flagged: DataFrame) -> DataFrame:
+    others = [name for name in flagged.columns if name not in ("weight", "is_priced")]
+    return flagged.selectExpr(*others, "IF(is_priced, weight, 0D) AS weight")
 
 
 def _dates_of(market: DataFrame) -> DataFrame:
