@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.functions.scalars import exprs, is_number, nan_to_null
-from quantloom.runtime import broadcast_daily, checkpointed, rows_per_task
+from quantloom.runtime import broadcast_daily, checkpointed, rows_per_task, stored
 
 Scope = Literal["pooled", "date"]
 
@@ -115,7 +115,7 @@ def with_percent_ranks(
     """Add a column per entry of ``ranks``: the share of the group's other rows with a lower value.
 
     A group has one row per ``ticker``. Rows with a null value count as the lowest, but have no rank themselves.
-    When groups are split, ``rows`` is computed once, only its ranked values are sorted, and it is joined once.
+    When groups are split, ``rows`` is computed once and joined once, and the sort reads only the ranked columns.
     """
     if not (has_heavy_group(rows, keys) if split is None else split):
         group = f"PARTITION BY {', '.join(keys)}"
@@ -126,7 +126,7 @@ def with_percent_ranks(
                 for name, value in ranks.items()
             ),
         )
-    rows = checkpointed(rows)
+    rows = stored(rows, "unranked")
     values = rows.selectExpr(*keys, "ticker", f"posexplode(array({', '.join(ranks.values())})) AS (ranking, value)")
     side_by_side = (
         _ranks_by_range(values, [*keys, "ranking"], ["ticker"])

@@ -8,7 +8,7 @@ from quantloom.operators import cross_section
 from quantloom.operators.features import RANKED_FEATURES, all_features, features, with_ranks
 from quantloom.plans import standard
 from quantloom.plans.catalog import QUERIES
-from quantloom.runtime import checkpointed, default_settings
+from quantloom.runtime import checkpointed, default_settings, stored
 from quantloom.sources import feature_store
 from quantloom.sweeps.engine import sweep
 from quantloom.sweeps.grid import LOOKBACKS, extended_grid
@@ -27,14 +27,19 @@ def plan_of(capsys):
 
 @pytest.fixture
 def all_plans(spark, plan_of, monkeypatch):
-    """The plans of all that the test has checkpointed, followed by that of the given frame."""
+    """The plans of all that the test has checkpointed or stored for ranking, followed by that of the given frame."""
     frames, frame_type = [], type(spark.range(0))
 
     def checkpoint(frame, original=frame_type.checkpoint):
         frames.append(frame.select("*"))
         return original(frame)
 
+    def store(frame, label):
+        frames.append(frame.select("*"))
+        return stored(frame, label)
+
     monkeypatch.setattr(frame_type, "checkpoint", checkpoint)
+    monkeypatch.setattr(cross_section, "stored", store)
     return lambda last: [plan_of(frame) for frame in (*frames, last)]
 
 
@@ -83,7 +88,9 @@ def test_heavy_dates_roll_their_features_once_and_join_the_wide_rows_once(spark,
     rolled = features(standard.bars(spark, awkward_dir), *RANKED_FEATURES, "rsi_14")
     ranked = with_ranks(rolled, split=True)
     plans = all_plans(ranked)
-    assert sum(count("Scan parquet", plan) for plan in plans) == 1
+    of_bars, to_sort, to_join = (re.findall(r"Location: (.*)\n(?:.+\n)*?ReadSchema: (.*)", plan) for plan in plans)
+    assert ["daily_bars" in place for place, _ in of_bars + to_sort + to_join] == [True, False, False]
+    assert "rsi_14" not in to_sort[0][1] and "rsi_14" in to_join[0][1]
     assert len(re.findall(r"\) Exchange\nInput .*rsi_14", plans[-1])) == 1
 
 
