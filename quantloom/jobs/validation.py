@@ -33,11 +33,9 @@ def out_of_sample(
     if cheating:
         raise ValueError(f"{cheating[0]} uses pooled z-scores, which have seen the test years.")
     swept = sweep(panel, grid, cost_bps).select("config_id", "dates", "gross_ret", "turnover", "net_ret")
-    swept, market = concurrently(
-        panel.sparkSession, partial(checkpointed, swept), lambda: checkpointed(equal_weight_benchmark(panel))
-    )
-    returns = swept.selectExpr("config_id", "inline(arrays_zip(dates, net_ret)) AS (date, net_ret)")
-    winners = checkpointed(walk_forward.select_winners(returns, test_years))
+    market = equal_weight_benchmark(panel).select("date", "net_ret")
+    swept, market = concurrently(panel.sparkSession, partial(checkpointed, swept), partial(checkpointed, market))
+    winners = checkpointed(walk_forward.best_trained(curves.training_ratios(swept, test_years)))
     won = swept.join(broadcast_daily(winners.selectExpr("winner_id AS config_id")), "config_id", "left_semi")
     return checkpointed(walk_forward.chain(curves.daily(won, "config_id"), winners, market))
 

@@ -59,15 +59,18 @@ def cutoffs(
     A side reaches ``floor(top_pct * (n - 1)) + 1`` places deep and takes all ties, which is what cutting at
     linearly interpolated quantiles selects. The product is decimal: in doubles, 0.29 * 100 falls short of 29.
     """
+    fractions = sorted(set(fractions))
     grid = ", ".join(
         f"struct({double(fraction)} AS top_pct, CAST('{float(fraction)!r}' AS decimal(24, 23)) AS exact_pct)"
-        for fraction in sorted(set(fractions))
+        for fraction in fractions
     )
+    in_a_tail = f"least(below, size - upto) <= {double(fractions[-1])} * (size - 1) + 1"
     reach = "top_pct * (size - 1)"
     near_a_cut = f"{reach} BETWEEN below - 1 AND upto + 1 OR {reach} BETWEEN size - upto - 1 AND size - below + 1"
     long, short = "FILTER (WHERE size - upto <= depth)", "FILTER (WHERE below <= depth)"
     return (
         standings(signals, keys, value, split)
+        .where(in_a_tail)
         .selectExpr("*", f"inline(array({grid}))")
         .where(near_a_cut)
         .selectExpr("*", "bigint(exact_pct * CAST(size - 1 AS decimal(13, 0))) AS depth")

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantloom.functions.scalars import exprs, nan_to_null
+from quantloom.runtime import broadcast_daily
+
+# About twenty years of monthly rebalancing.
+MOST_LISTED_DAYS = 256
 
 
 @dataclass(frozen=True)
@@ -43,10 +47,17 @@ class Calendar:
     def dates_of(self, days: np.ndarray) -> pa.Array:
         return pa.array(self.dates[days], pa.date32())
 
-    def is_on(self, days: np.ndarray) -> str:
-        """The condition that ``date`` is one of ``days``, in a form that reaches the scan of a stored panel."""
+    def rows_on(self, panel: DataFrame, days: np.ndarray) -> DataFrame:
+        """The rows of ``panel`` on ``days``.
+
+        A sparse schedule is spelled out, so that the scan of a stored panel skips the other dates. A dense one would
+        skip little and be slow to plan, so it is joined instead.
+        """
+        if len(days) > MOST_LISTED_DAYS:
+            wanted = panel.sparkSession.createDataFrame(pa.table({"date": self.dates_of(days)}))
+            return panel.join(broadcast_daily(wanted), "date", "left_semi")
         dates = ", ".join(f"DATE '{date}'" for date in self.dates[days].astype("datetime64[D]"))
-        return f"date IN ({dates})" if dates else "false"
+        return panel.where(f"date IN ({dates})" if dates else "false")
 
     def as_column(self) -> Column:
         """All dates as one array literal."""

@@ -12,14 +12,17 @@ without sorting forty million days. :func:`daily` gives the long form. The colum
 from __future__ import annotations
 
 from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from quantloom.functions.ratios import BASIS_POINTS, TRADING_DAYS
+from quantloom.functions.ratios import BASIS_POINTS, TRADING_DAYS, sharpe
 from quantloom.functions.scalars import double, missing_to_zero
 from quantloom.operators.metrics import METRICS, moments, with_deflated_sharpe, with_ratios
 from quantloom.operators.selection import best_configs
@@ -31,6 +34,9 @@ SCORES = (*METRICS, "turnover")
 FREQUENCIES = {"daily": (None, TRADING_DAYS), "weekly": ("week", 52), "monthly": ("month", 12)}
 
 _SUMMARY = ("mean", "deviation", "downside", "first_equity", "final_equity", "max_dd")
+_PASTS = pa.list_(
+    pa.struct({"oos_year": pa.int32(), "train_days": pa.int64(), "mean": pa.float64(), "deviation": pa.float64()})
+)
 
 
 def daily(curves: DataFrame, *keys: str) -> DataFrame:
@@ -65,6 +71,27 @@ def best(curves: DataFrame, count: int = 1, risk_free: float = 0.0, periods: int
     return best_configs(scored(curves, risk_free, periods), count)
 
 
+def training_ratios(curves: DataFrame, test_years: Sequence[int]) -> DataFrame:
+    """Per ``config_id`` and ``oos_year`` that its curve reaches: ``sharpe`` over the ``train_days`` before that year.
+
+    A year without earlier days has no row. A curve holds all its days, so none of them is exploded or shuffled.
+    """
+
+    def of_curve(years: np.ndarray, returns: np.ndarray) -> list[tuple]:
+        starts, ends = years.searchsorted(test_years), years.searchsorted(test_years, "right")
+        pasts = ((year, returns[:start]) for year, start, end in zip(test_years, starts, ends) if 0 < start < end)
+        return [(year, len(past), past.mean(), past.std(ddof=1) if len(past) > 1 else None) for year, past in pasts]
+
+    def summarize(dates: pa.Array, net_ret: pa.Array) -> pa.Array:
+        years = (pc.year(own.values).to_numpy() for own in dates)
+        return pa.array(map(of_curve, years, _vectors(net_ret)), _PASTS)
+
+    pasts = F.inline(F.arrow_udf(summarize, from_arrow_type(_PASTS))("dates", "net_ret"))
+    return curves.select("config_id", pasts).selectExpr(
+        "config_id", "oos_year", f"{sharpe('mean', 'deviation')} AS sharpe", "train_days"
+    )
+
+
 def compounded(curves: DataFrame, unit: str) -> DataFrame:
     """``config_id`` and ``net_ret`` with one return per 'week', 'month', 'quarter' or 'year' that has a date."""
     return (

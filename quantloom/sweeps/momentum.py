@@ -107,7 +107,7 @@ def _book_cutoffs(
     """Cut-offs per signal number, date and fraction. A date is ranked once, however many schedules use it."""
     spark, days = panel.sparkSession, _book_days(schedules)
     scores = (
-        panel.where(calendar.is_on(days))
+        calendar.rows_on(panel, days)
         .selectExpr("date", f"posexplode(array({', '.join(map(denoised, signals))})) AS (signal, score)")
         .where(is_number("score"))
     )

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantloom.jobs.validation import out_of_sample
-from quantloom.operators import ledger
+from quantloom.operators import ledger, walk_forward
 from quantloom.operators.features import features
 from quantloom.operators.mean_reversion import MeanReversion, mean_reversion_weights
 from quantloom.operators.momentum import Momentum, momentum_weights
 from quantloom.runtime import checkpointed
 from quantloom.sources.tables import read_table
-from quantloom.sweeps import curves, mean_reversion, momentum, tiles
+from quantloom.sweeps import calendar, curves, mean_reversion, momentum, tiles
 from quantloom.sweeps.engine import sweep, sweep_prices
 from quantloom.sweeps.grid import baseline_grid, extended_grid
 from tests.helpers import assert_same_table, day, rows_of, table_of
@@ -59,6 +59,25 @@ def test_each_curve_equals_its_configuration_run_alone(panel, run_alone):
     assert_sweep_equals(panel, *run_alone)
 
 
+@pytest.mark.parametrize("most_listed", [0, 10**6], ids=["joined", "listed"])
+def test_it_does_not_matter_how_rebalance_dates_are_selected(panel, run_alone, monkeypatch, most_listed):
+    monkeypatch.setattr(calendar, "MOST_LISTED_DAYS", most_listed)
+    assert_sweep_equals(panel, *run_alone)
+
+
+def test_training_ratios_of_curves_equal_those_of_their_days(spark):
+    dates = [datetime.date(2017, 12, 31), *(datetime.date(year, 1, d) for year in (2018, 2020, 2021) for d in (1, 2))]
+    returns = {"varied": [0.01, -0.02, 0.03, 0.0, -0.01, 0.02, 0.05], "idle": [0.0] * 7, "steady": [0.001] * 7}
+    rows = [(name, dates, own, own, own) for name, own in returns.items()] + [("empty", [], [], [], [])]
+    values = ", ".join(f"{name} array<double>" for name in ("gross_ret", "turnover", "net_ret"))
+    swept, years = spark.createDataFrame(rows, f"config_id string, dates array<date>, {values}"), range(2016, 2023)
+
+    of_days = walk_forward.training_ratios(curves.daily(swept, "config_id"), years)
+    expected = of_days.where("is_reached AND train_days > 0").drop("is_reached").toArrow()
+    assert sorted(set(expected["oos_year"].to_pylist())) == [2018, 2020, 2021]
+    assert_same_table(curves.training_ratios(swept, years).toArrow(), expected)
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_sharding_and_merging_in_several_levels_change_nothing(panel, run_alone, monkeypatch):
     monkeypatch.setattr(momentum, "FAN_IN", 2)
