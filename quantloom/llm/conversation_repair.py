@@ -27,8 +27,8 @@ from quantloom.llm.conversations import (
     per_conversation,
 )
 from quantloom.llm.edit_lattice import CLOSING_LAYER, DUE, END, ROLES, START, Edit, cheapest_path, row_layer
-from quantloom.llm.frames import stored
 from quantloom.operators.joins import lookup_join
+from quantloom.runtime import stored
 
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantloom.llm.batches import readable
-from quantloom.llm.frames import stored
 from quantloom.llm.term_index import BLOCK_BYTES, term_frequencies
 from quantloom.operators.joins import counted_join
-from quantloom.runtime import checkpointed, rows_per_task, task_count
+from quantloom.runtime import checkpointed, rows_per_task, stored, task_count
 
 SHARE_SCALE = 1_000_000_000
 

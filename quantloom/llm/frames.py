@@ -1,4 +1,4 @@
-"""DataFrame helpers: identities of documents, and stored results."""
+"""DataFrame helpers: identities of documents, and results that outlast a run."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantloom.runtime import scratch_folder
 from quantloom.sources import files
 
 
@@ -17,14 +16,6 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("content"))
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """``frame``, written once to shared storage. Unlike a checkpoint, it can be read back column by column."""
-    spark = frame.sparkSession
-    folder = f"{scratch_folder(spark, label)}/table"
-    frame.write.parquet(folder, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 def resumed(spark: SparkSession, prefix: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The table that an earlier run committed under ``prefix``, or else what ``compute`` gives, written there.
 

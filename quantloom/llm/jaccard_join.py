@@ -29,10 +29,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from quantloom.llm.batches import map_texts, mixed
 from quantloom.llm.components import connected_components
-from quantloom.llm.frames import document_key, stored
+from quantloom.llm.frames import document_key
 from quantloom.llm.inverted_lists import InvertedLists
 from quantloom.operators.joins import counted_join, lookup_join
-from quantloom.runtime import checkpointed, task_count
+from quantloom.runtime import checkpointed, stored, task_count
 
 _OUTLINE = pa.struct(
     {"size": pa.int64(), "digest": pa.binary(), "head": pa.list_(pa.int64()), "needed": pa.int32(), "spare": pa.int32()}

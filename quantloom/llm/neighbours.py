@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quantloom.llm import batches
-from quantloom.llm.frames import stored
 from quantloom.llm.projection_trees import Forest
 from quantloom.llm.trunk import grow_trunk
 from quantloom.operators.joins import counted_join
-from quantloom.runtime import checkpointed, task_count
+from quantloom.runtime import checkpointed, stored, task_count
 
 _CELL = ["dimensions", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quantloom.llm import batches
-from quantloom.llm.frames import stored
-from quantloom.runtime import task_count
+from quantloom.runtime import stored, task_count
 
 UNIT = 1 << 16
 # A line per word of one block in one shard: its place in the shard, and its counts as digits.
