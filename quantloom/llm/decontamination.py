@@ -6,9 +6,10 @@
 3. A pair counts if the weighted Jaccard similarity of its shingles, each weighted by how often it occurs, reaches
    the threshold. This is computed on the shingles themselves, not on hashes.
 
-A window cannot pass the last step unless most of its shingles occur in items of its size. A bit set of bounded size
-tells which shingles may. Where they crowd together, a document gives short overlapping *passages*, and only these are
-searched size by size: each distinct one once, with its windows as offsets. The bit set errs only towards more work.
+A window cannot pass the last step unless most of its shingles occur in items of its size. Bit sets of bounded size
+tell which shingles may occur in any item, in a *band* of similar sizes, and in one size. Where those of a band crowd
+together, a document gives short overlapping *passages*, and only these are searched size by size: each distinct one
+once, with its windows as offsets. The bit sets err only towards more work.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ from quantloom.llm.bit_filter import MAX_BITS, bit_filter
 from quantloom.llm.expressions import let, long_array, numbers
 from quantloom.llm.frames import document_key
 from quantloom.operators.joins import fresh_name, lookup_join, salted_join
-from quantloom.runtime import checkpointed, task_count
+from quantloom.runtime import checkpointed, concurrently, task_count
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-_BITS_PER_HASH = 128
+_BITS_PER_HASH = 16
 _SHORTEST_STRIDE = 32
 
+_Filter = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -128,26 +131,31 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col:
     distinct = items.where("n_words > 0").dropDuplicates(["wording"])
     shingled = distinct.withColumn("shingles", _shingles(F.col("words"), matching.shingle_words)).drop("words")
     wordings = checkpointed(shingled.withColumn("fingerprint", simhash(F.col("shingles"), sizes[-1])))
-    uses = wordings.select("n_words", F.explode("shingles").alias("shingle"))
-    keys = uses.select(F.explode(F.array(F.xxhash64("shingle"), F.xxhash64("shingle", "n_words"))))
-    may_hold = bit_filter(keys, _BITS_PER_HASH, matching.max_filter_bits)
+    in_any, in_band, in_size = _shingle_filters(wordings, bands, matching)
 
-    promising = let(_words(docs[text_col]), lambda words: _passages(words, bands, may_hold, matching))
+    promising = let(_words(docs[text_col]), lambda words: _passages(words, bands, in_any, in_band, matching))
     excerpts = docs.select(document_key(docs[id_col], docs[text_col]).alias("document"), F.inline(promising))
     excerpts = checkpointed(excerpts.withColumn("passage", F.unhex(F.md5(F.to_json("content")))))
     passages = excerpts.dropDuplicates(["passage"]).select("passage", "content.*")
     passages = checkpointed(passages.repartition(task_count(docs.sparkSession), "passage"))
 
-    windows = checkpointed(_windows(passages, bands, may_hold, matching))
+    windows = checkpointed(_windows(passages, bands, in_size, _most_repeats(wordings), matching))
     found = _verified(_within_radius(windows, wordings, matching), passages, wordings, matching)
     named = lookup_join(checkpointed(found), items.select("wording", "item_id"), ["wording"], "passage")
     places = excerpts.groupBy("document", "passage").agg(F.min("offset").alias("offset"))
     return lookup_join(places, named, ["passage"], "document").withColumn("first_word", F.expr("offset + first_word"))
 
 
-def _passages(
-    words: Column, bands: list[list[int]], may_hold: Callable[[Column], Column], matching: Matching
-) -> Column:
+def _shingle_filters(wordings: DataFrame, bands: list[list[int]], matching: Matching) -> list[_Filter]:
+    """Filters of the items' shingles: hashed alone, with the number of their band, and with their item's size."""
+    band = F.size(F.filter(F.lit([sizes[-1] for sizes in bands]), lambda longest: longest < F.col("n_words")))
+    uses = wordings.withColumn("band", band).select("n_words", "band", F.explode("shingles").alias("shingle"))
+    keys = F.xxhash64("shingle"), F.xxhash64(F.xxhash64("shingle"), "band"), F.xxhash64("shingle", "n_words")
+    builds = (functools.partial(bit_filter, uses.select(key), _BITS_PER_HASH, matching.max_filter_bits) for key in keys)
+    return concurrently(wordings.sparkSession, *builds)
+
+
+def _passages(words: Column, bands: list[list[int]], in_any: _Filter, in_band: _Filter, matching: Matching) -> Column:
     """The ``offset`` and ``content`` of the passages of a document in which a match may start, by band of item sizes.
 
     A matching window has so many hits and so few misses that some ``run`` of its hits has at most ``gaps`` misses in
@@ -178,29 +186,43 @@ def _passages(
     def of_width(width: int, own_bands: list[int]) -> Column:
         places = numbers(F.lit(0), F.size(words) - width)
         keys = F.transform(places, lambda place: F.xxhash64(_shingle_at(words, place, width)))
-        return let(_hits(keys, may_hold), lambda hits: F.concat(*(of_band(hits, number) for number in own_bands)))
+        by_band = let(keys, lambda known: _hits_by_band(known, own_bands, in_any, in_band))
+        return let(by_band, lambda hits: F.concat(*(of_band(hits[at], number) for at, number in enumerate(own_bands))))
 
     by_width = groupby(range(len(bands)), lambda number: matching.width(bands[number][0]))
     return F.concat(*(of_width(width, list(own_bands)) for width, own_bands in by_width))
 
 
+def _most_repeats(wordings: DataFrame) -> dict[int, int]:
+    """By size, the most shingles of one item that repeat an earlier one."""
+    repeats = F.size("shingles") - F.size(F.array_distinct("shingles"))
+    return dict(wordings.groupBy("n_words").agg(F.max(repeats)).collect())
+
+
 def _windows(
-    passages: DataFrame, bands: list[list[int]], may_hold: Callable[[Column], Column], matching: Matching
+    passages: DataFrame, bands: list[list[int]], may_hold: _Filter, repeats: dict[int, int], matching: Matching
 ) -> DataFrame:
-    """The fingerprints of the windows that have enough shingles of items of their size to reach the threshold."""
+    """The fingerprints of the windows that have enough shingles of items of their size to reach the threshold.
+
+    A window shares at most its distinct shingles plus the item's ``repeats``, which rules out one phrase over and over.
+    """
 
     def per_size(measure: Callable[[int], int]) -> Column:
         return F.array(*(long_array(map(measure, sizes)).cast("array<int>") for sizes in bands))[F.col("band")]
 
-    measures = {"n_words": int, "n_shingles": matching.shingles, "needed": matching.shared_needed}
+    def variety(size: int) -> int:
+        return matching.shared_needed(size) - repeats.get(size, 0)
+
+    measures = {"n_words": int, "n_shingles": matching.shingles, "needed": matching.shared_needed, "variety": variety}
     sized = passages.select("*", F.inline(F.arrays_zip(*(per_size(of).alias(name) for name, of in measures.items()))))
     fitting = F.expr("IF(is_first, greatest(length - n_words, 0), length - n_words)")
     latest = F.least(fitting, F.lit(list(map(_stride, bands)))[F.col("band")] - 1)
     keys = F.transform("shingles", lambda shingle: F.xxhash64(shingle, "n_words"))
     starts = let(_hits(keys, may_hold), lambda hits: _starts(hits, F.col("needed"), F.col("n_shingles") - 1, latest))
-    fingerprint = simhash(F.expr("slice(shingles, first_word + 1, n_shingles)"), bands[-1][-1])
-    windows = sized.withColumn("first_word", F.explode(starts))
-    return windows.select("passage", "first_word", "n_words", fingerprint.alias("fingerprint"))
+    window = F.expr("slice(shingles, first_word + 1, n_shingles)")
+    is_varied = F.size(F.array_distinct(window)) >= F.col("variety")
+    windows = sized.withColumn("first_word", F.explode(starts)).where(is_varied)
+    return windows.select("passage", "first_word", "n_words", simhash(window, bands[-1][-1]).alias("fingerprint"))
 
 
 def _verified(candidates: DataFrame, passages: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
@@ -264,10 +286,19 @@ def _stride(sizes: list[int]) -> int:
     return max(sizes[-1], _SHORTEST_STRIDE)
 
 
-def _hits(keys: Column, may_hold: Callable[[Column], Column]) -> Column:
+def _hits(keys: Column, may_hold: _Filter) -> Column:
     return F.array_compact(F.transform(keys, lambda key, place: F.when(may_hold(key), place)))
 
 
+def _hits_by_band(keys: Column, bands: list[int], in_any: _Filter, in_band: _Filter) -> Column:
+    """For each of ``bands``, the places of its hits. Most keys are in no item, and are tested only once."""
+
+    def sorted_out(hits: Column) -> Column:
+        return F.transform(F.lit(bands), lambda band: F.filter(hits, lambda hit: in_band(F.xxhash64(keys[hit], band))))
+
+    return let(_hits(keys, in_any), sorted_out)
+
+
 def _starts(hits: Column, needed: Column, reach: Column, latest: Column) -> Column:
     """Every start up to ``latest`` that has ``needed`` of the sorted ``hits`` in ``start .. start + reach``."""
 

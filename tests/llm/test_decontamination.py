@@ -102,6 +102,15 @@ def test_a_long_repetitive_text_is_searched_as_a_few_distinct_passages(spark):
     assert rows_of(found) == trying_every_window([(7, "0 " * 200)], items, Matching()) != []
 
 
+def test_a_window_with_just_enough_variety_matches_beside_an_item_without_repeats(spark):
+    # Of 14 shingles, 12 must be shared: the nine repeats of the first item, and three distinct ones.
+    items = [(1, "a b c d " + "0 " * 11), (2, "0 0 " + prose(random.Random(3), 13))]
+    docs = [(kept, " ".join("abcd"[4 - kept :]) + " 0" * 40) for kept in range(5)]
+    found = rows_of(find_contamination(documents(spark, docs), table_of(spark, ITEMS, items)))
+    assert found == trying_every_window(docs, items, Matching())
+    assert [row[:2] for row in found] == [(2, 1), (3, 1), (4, 1)]
+
+
 @pytest.mark.parametrize("size", [2, 127, 128, 40_000])
 def test_packed_counters_vote_like_plain_ones(spark, size):
     lists = [["same"] * size, [str(number % 50) for number in range(size)]]
