@@ -11,9 +11,11 @@ import base64
 import functools
 import os
 import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import filterfalse, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,8 @@ ID_BYTES = 4
 _NO_TOKEN = -1
 _REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED = 64
+# Too few pieces have more characters than this to be worth advancing together.
+_LONGEST_ABREAST = 20
 _LONGEST_CHARACTER = 4
 
 
@@ -111,6 +115,52 @@ class PrefixTable:
         return backwards[::-1]
 
 
+class TablesAbreast:
+    """The steps of :class:`PrefixTable` for many short pieces at once, which all advance by one byte at a time."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.lengths, self.right_parts = np.array(vocabulary.lengths), np.array(vocabulary.right_parts)
+        self.byte_tokens, self.never = np.array(vocabulary.byte_tokens), len(vocabulary.tokens)
+        merges = {
+            left * self.never + right: merged
+            for right, partners in vocabulary.merges_by_right.items()
+            for left, merged in partners.items()
+        }
+        # A pair that is not found has the place -1.
+        self.pairs, self.merged = pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), self.never])
+
+    def encode(self, pieces: Sequence[str]) -> list[bytes]:
+        """The packed ids of each piece. Their tables lie end to end, each with an entry for its empty prefix."""
+        data, bounds = string_bytes(pa.array(pieces, pa.string()))
+        sizes, last = np.diff(bounds), np.full(len(data) + len(pieces), _NO_TOKEN)
+        for depth in range(sizes.max(initial=0)):
+            growing = np.flatnonzero(sizes > depth)
+            entries, tokens = bounds[growing] + growing + depth + 1, self.byte_tokens[data[bounds[growing] + depth]]
+            while len(entries):
+                last[entries] = tokens
+                grown = self._grown(last[entries - self.lengths[tokens]], tokens)
+                entries, tokens = entries[grown != tokens], grown[grown != tokens]
+
+        whole, is_end = bounds[1:] + np.arange(len(pieces)), np.zeros(len(last), bool)
+        ends = whole
+        while len(ends := ends[last[ends] != _NO_TOKEN]):
+            is_end[ends] = True
+            ends = ends - self.lengths[last[ends]]
+        ids, cuts = last[is_end].astype("<i4").tobytes(), is_end.cumsum()[whole] * ID_BYTES
+        return [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]
+
+    def _grown(self, lefts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Each token merged with the first right part of the token left of it that is not outgrown by then, if any."""
+        grown, trying, outgrown = tokens.copy(), np.arange(len(tokens)), np.full(len(tokens), self.never)
+        while len(going_on := np.flatnonzero(lefts != _NO_TOKEN)):
+            trying, lefts = trying[going_on], lefts[going_on]
+            merged = self.merged[self.pairs.get_indexer(lefts * self.never + tokens[trying])]
+            is_due = merged < outgrown[going_on]
+            grown[trying[is_due]] = merged[is_due]
+            outgrown, lefts = lefts, self.right_parts[lefts]
+        return grown
+
+
 class Encoder(dict):
     """Maps pieces of text to their ids, packed as little-endian 32-bit integers, and remembers a bounded number."""
 
@@ -118,6 +168,7 @@ class Encoder(dict):
         self.vocabulary, self.splitter, self.seams = vocabulary, splitter, seams
         self.spellings = pa.array(vocabulary.tokens, pa.binary())
         self.open_piece, self.open_table = b"", PrefixTable(vocabulary)
+        self.abreast = TablesAbreast(vocabulary)
 
     def __missing__(self, piece: str) -> bytes:
         return self._remembered(piece, PrefixTable(self.vocabulary, piece.encode()))
@@ -125,6 +176,18 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self._pieces(text)))
 
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """:meth:`encode` for a batch. Each distinct piece is looked up once, and new short ones advance together."""
+        split = pa.array(map(self._pieces, texts), pa.list_(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self) + len(distinct) > _REMEMBERED_PIECES:
+            self.clear()
+        new = [piece for piece in filterfalse(self.__contains__, distinct) if len(piece) <= _LONGEST_ABREAST]
+        self.update(zip(new, self.abreast.encode(new)))
+        ids = pa.array(map(self.__getitem__, distinct), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
     def append(self, ids: Sequence[int], suffix: str) -> bytes:
         """The ids of the text that ``ids`` spell followed by ``suffix``. Nothing before the last seam is decoded."""
         ids = np.asarray(ids, "<i4")
@@ -172,8 +235,7 @@ class Encoder(dict):
         return self.splitter.for_text(text).findall(text)
 
     def _remembered(self, piece: str, table: PrefixTable) -> bytes:
-        tokens = table.tokens()
-        ids = struct.pack(f"<{len(tokens)}i", *tokens)
+        ids = _packed(table)
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_REMEMBERED:
@@ -206,7 +268,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", outp
     encoder = new_encoder(vocabulary)
 
     def encode_all(texts: pa.Array) -> pa.Array:
-        return _id_lists([encoder.encode(text) for text in texts.to_pylist()])
+        return _id_lists(encoder.encode_all(texts.to_pylist()))
 
     return docs.withColumn(output, map_texts(encode_all, "array<int>", docs[text_col]))
 
@@ -245,7 +307,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
     encoder, both = new_encoder(vocabulary), fresh_name("both", docs)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
-        encodings = [encoder.encode(text) for text in texts.to_pylist()]
+        encodings = encoder.encode_all(texts.to_pylist())
         lists = _id_lists(encodings)
         ids = pa.array(encodings, pa.binary()) if packed else lists
         return pa.StructArray.from_arrays([ids, _spelled(lists, encoder.spellings)], ["token_ids", "decoded"])
@@ -272,6 +334,11 @@ def _spelled(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=lists.is_null()), b"")
 
 
+def _packed(table: PrefixTable) -> bytes:
+    tokens = table.tokens()
+    return struct.pack(f"<{len(tokens)}i", *tokens)
+
+
 def _id_lists(packed: list[bytes]) -> pa.Array:
     bounds = offsets([len(ids) // ID_BYTES for ids in packed])
     return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<i4"))

@@ -28,7 +28,7 @@ from quantloom.operators.joins import fresh_name
 CONTROL_STRINGS = ("<|endoftext|>", "<|im_start|>", "<|im_end|>")
 TRAINED_ROLES = ("assistant",)
 
-_CONTROL_TAIL = r"(?=\\*(?:{}))".format("|".join(re.escape(control[1:]) for control in CONTROL_STRINGS))
+_CONTROL_TAIL = r"(\\*(?:{}))".format("|".join(re.escape(control[1:]) for control in CONTROL_STRINGS))
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_CONTROL_TAIL}"), re.compile(rf"<\\{_CONTROL_TAIL}")
 _SEGMENTS_PER_TURN, _TEXT_SEGMENT = 6, 3
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
@@ -38,11 +38,11 @@ _CONTENT_TYPE = from_arrow_type(_CONTENT).simpleString()
 
 def escape(text: str) -> str:
     """Put a backslash after the ``<`` of each control string, also of one that looks escaped already."""
-    return _TO_ESCAPE.sub(r"<\\", text)
+    return _TO_ESCAPE.sub(r"<\\\1", text)
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub("<", text)
+    return _ESCAPED.sub(r"<\1", text)
 
 
 def format_conversations(
@@ -111,24 +111,25 @@ def _read_all(vocabulary: Vocabulary, encoded: pa.Array) -> Iterator[pa.Array]:
     spellings = pa.array([*vocabulary.tokens, *(control.encode() for control in CONTROL_STRINGS)], pa.binary())
     start_id, end_id = _marker_ids(vocabulary)
 
-    def read(ids: np.ndarray, mask: np.ndarray) -> dict:
-        data, starts = string_bytes(spellings.take(ids))
+    def read(parts: pa.Array) -> pa.Array:
+        ids, mask = (lists.flatten().to_numpy(zero_copy_only=False) for lists in parts.flatten())
+        tokens, rows = spellings.take(ids), offsets(list_sizes(parts.field("token_ids")))
 
-        def spell(start: int, end: int) -> str:
-            return str(data[starts[start] : starts[end]], "utf-8")
+        def spelled(edges: np.ndarray) -> pa.Array:
+            """The texts between successive ``edges``."""
+            return pc.binary_join(pa.ListArray.from_arrays(edges if len(edges) else [0], tokens), b"").cast(pa.string())
 
-        spans = zip(np.flatnonzero(ids == start_id) + 1, np.flatnonzero(ids == end_id), strict=True)
-        turns = [spell(*span).split("\n", 1) for span in spans]
-        masked = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-        return {
-            "formatted_text": spell(0, len(ids)),
-            "turns": [{"role": _unescape_role(role), "text": unescape(text)} for role, text in turns],
-            "loss_text": "".join(unescape(spell(*span)) for span in masked.tolist()),
-        }
+        def by_row(spans: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(np.searchsorted(spans[::2], rows), values)
 
-    for run in runs(list_sizes(encoded.field("token_ids")), SLICE_BYTES):
-        pairs = zip(*encoded[run].flatten())
-        yield pa.array([read(np.asarray(ids.values), np.asarray(mask.values)) for ids, mask in pairs], _CONTENT)
+        marked = np.column_stack([np.flatnonzero(ids == start_id) + 1, np.flatnonzero(ids == end_id)]).ravel()
+        masked = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+        said = pc.split_pattern(_unescaped(spelled(marked)[::2]), "\n", max_splits=1).flatten()
+        turns = pa.StructArray.from_arrays([_with_line_breaks(said[::2]), said[1::2]], type=_TURN)
+        loss_text = pc.binary_join(by_row(masked, _unescaped(spelled(masked)[::2])), "")
+        return pa.StructArray.from_arrays([spelled(rows), by_row(marked, turns), loss_text], type=_CONTENT)
+
+    return (read(encoded[run]) for run in runs(list_sizes(encoded.field("token_ids")), SLICE_BYTES))
 
 
 def _assemble_all(
@@ -145,8 +146,9 @@ def _assemble(parts: pa.Array, encoder: Encoder, trained_roles: Collection[str],
     roles, texts = (parts.flatten().field(name).to_pylist() for name in ("role", "text"))
     start, end = (struct.pack("<i", marker) for marker in _marker_ids(encoder.vocabulary))
     newline, segments = encoder.encode("\n"), []
-    for role, text in zip(roles, texts):
-        segments += start, encoder.encode(_escape_role(role)), newline, encoder.encode(escape(text)), end, newline
+    role_ids = {role: encoder.encode(_escape_role(role)) for role in set(roles)}
+    for role, text_ids in zip(roles, encoder.encode_all(map(escape, texts))):
+        segments += start, role_ids[role], newline, text_ids, end, newline
 
     bounds = offsets([len(segment) // ID_BYTES for segment in segments])
     trained = np.flatnonzero([role in trained_roles for role in roles]) * _SEGMENTS_PER_TURN + _TEXT_SEGMENT
@@ -168,5 +170,9 @@ def _escape_role(role: str) -> str:
     return escape(role.replace("%", "%25").replace("\n", "%0A"))
 
 
-def _unescape_role(role: str) -> str:
-    return unescape(role).replace("%0A", "\n").replace("%25", "%")
+def _with_line_breaks(roles: pa.Array) -> pa.Array:
+    return pc.replace_substring(pc.replace_substring(roles, "%0A", "\n"), "%25", "%")
+
+
+def _unescaped(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, _ESCAPED.pattern, r"<\1")

@@ -40,6 +40,22 @@ def test_ids_equal_those_of_merging_by_rank(both_encoders, text):
     assert unpacked(encoder.encode(text)) == expected(text)
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(batch=st.lists(texts, max_size=8))
+def test_pieces_that_advance_together_get_the_ids_of_merging_by_rank(both_encoders, batch):
+    encoder, expected = both_encoders
+    encoder.clear()
+    assert list(map(unpacked, encoder.encode_all(batch))) == list(map(expected, batch))
+
+
+def test_batches_remember_a_bounded_number_of_short_pieces(vocabulary, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_PIECES", 4)
+    encoder, expected = new_encoder(vocabulary), merging_by_rank(vocabulary)
+    for batch in (["one two", "", "three four"], [f"one {'ab' * 15} {'c' * 99}"] * 2):
+        assert list(map(unpacked, encoder.encode_all(batch))) == list(map(expected, batch))
+    assert set(encoder) == {"one", " " + "ab" * 15}
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(head=texts, old=texts, new=texts, tail=texts)
 def test_reencoding_around_an_edit_equals_encoding_afresh(both_encoders, head, old, new, tail):
