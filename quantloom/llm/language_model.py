@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quantloom.llm import batches, word_table
 from quantloom.llm.hidden_markov import HiddenMarkov
-from quantloom.llm.word_table import UNIT
+from quantloom.llm.word_table import UNIT, Blocks
 from quantloom.runtime import default_settings, scratch_folder, task_count
 from quantloom.sources import files
 
@@ -94,7 +94,8 @@ class LanguageModel:
             docs, docs[id_col], docs[text_col], F.lit(False), self.shards, settings.block_bytes
         )
         unseen = word_table.first_table(blocks, partial(_first_shares, settings))
-        return _scores(blocks, word_table.with_counts_from(unseen, self.table, settings.states), self.chain, id_col)
+        table = word_table.with_counts_from(unseen, self.table, self.shards, settings.states)
+        return _scores(blocks, table, self.chain, id_col)
 
     def emissions(self) -> DataFrame:
         """Each training ``word`` with its ``count`` and its ``probabilities`` by state. The end is the empty word."""
@@ -156,13 +157,13 @@ def _first_chain(table: DataFrame, states: int) -> Chain:
 
 
 def _baum_welch(
-    blocks: DataFrame, table: DataFrame, chain: Chain, settings: MarkovSettings
+    blocks: Blocks, table: DataFrame, chain: Chain, settings: MarkovSettings
 ) -> tuple[DataFrame, Chain, tuple[float, ...]]:
-    spark, states, likelihoods = blocks.sparkSession, settings.states, []
+    spark, states, likelihoods = table.sparkSession, settings.states, []
     steps, previous = f"{scratch_folder(spark, 'baum-welch')}/step-", ExitStack()
     for step in range(1, settings.max_iterations + 1):
         lines = word_table.map_blocks(blocks, table, states, partial(_expect, chain), word_table.LINES)
-        summed = word_table.next_table(lines, states)
+        summed = word_table.next_table(lines, blocks.shards, states)
         with previous, ExitStack() as current:
             folder = current.enter_context(files.own_folder(spark, steps))
             summed.write.parquet(folder, compression="zstd")
@@ -199,7 +200,7 @@ def _expect(chain: Chain, block: pa.Table, lines: pa.Table) -> pa.Table:
     return pa.concat_tables([of_words, pa.Table.from_pylist([last], of_words.schema)])
 
 
-def _scores(blocks: DataFrame, table: DataFrame, chain: Chain, id_col: str) -> DataFrame:
+def _scores(blocks: Blocks, table: DataFrame, chain: Chain, id_col: str) -> DataFrame:
     states, all_shares = len(chain.start), math.log10(chain.tokens + chain.distinct + 1)
 
     def of_block(block: pa.Table, lines: pa.Table) -> pa.Table:
@@ -216,7 +217,7 @@ def _scores(blocks: DataFrame, table: DataFrame, chain: Chain, id_col: str) -> D
             }
         )
 
-    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+    id_type = blocks.rows.schema["ids"].dataType.elementType.simpleString()
     schema = f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return word_table.map_blocks(blocks, table, states, of_block, schema).withColumnRenamed("id", id_col)
 

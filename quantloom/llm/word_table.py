@@ -10,8 +10,11 @@ always add up to the number of its uses in training.
 
 from __future__ import annotations
 
+import itertools
+import math
 import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +23,28 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quantloom.llm import batches
-from quantloom.runtime import stored, task_count
+from quantloom.runtime import stored
 
 UNIT = 1 << 16
 # A line per word of one block in one shard: its place in the shard, and its counts as digits.
-LINES = "shard long, block long, places binary, counts binary"
+LINES = "shard int, block int, places binary, counts binary"
 
-_SHARDS = "shard long, counts binary, users array<struct<block: long, places: binary>>"
+_SHARDS = "shard int, counts binary, users array<struct<block: int, places: binary>>"
 _DIGIT_BITS, _HIGHER_DIGITS = 16, (1, 2, 3)
 _WORDS_AT_ONCE = 1 << 13
 
 
+class Blocks(NamedTuple):
+    """Stored blocks, the number of ``tasks`` that gives each about one, and the number of ``shards`` of their words."""
+
+    rows: DataFrame
+    tasks: int
+    shards: int
+
+
 def pack_blocks(
     docs: DataFrame, doc_id: Column, text: Column, training: Column, shards: int, block_bytes: int
-) -> DataFrame:
+) -> Blocks:
     """A stored table of each ``block``'s ``ids``, ``training`` flags, ``sizes``, ``symbols`` and ``pieces``.
 
     A text is its words, split at ASCII white space and with A-Z in lower case, and then the empty word as its end. A
@@ -59,9 +70,15 @@ def pack_blocks(
     texts = docs.select(doc_id.alias("id"), is_training, batches.readable(text).alias("text"))
     schema = (
         f"ids array<{texts.dtypes[0][1]}>, training array<boolean>, sizes array<int>, symbols binary, "
-        "pieces array<struct<shard: long, words: string, uses: binary>>"
+        "pieces array<struct<shard: int, words: string, uses: binary>>"
     )
-    return stored(texts.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    places = "spark_partition_id() AS origin", "monotonically_increasing_id() % shiftleft(1L, 33) AS place"
+    rows = stored(texts.mapInArrow(pack, schema).selectExpr("*", *places), "blocks")
+    count, origins = rows.selectExpr("count(*)", "coalesce(max(origin), 0) + 1").first()
+    # Without a common divisor, the blocks of one large partition of the input all go to different tasks.
+    tasks = next(tasks for tasks in itertools.count(max(count, origins)) if math.gcd(tasks, origins) == 1)
+    numbered = rows.withColumn("block", F.expr(f"int(place * {origins} + origin)")).drop("origin", "place")
+    return Blocks(numbered, tasks, shards)
 
 
 def sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +90,7 @@ def sequences(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return symbol_of[by_first_use], sizes
 
 
-def first_table(blocks: DataFrame, state_shares: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def first_table(blocks: Blocks, state_shares: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """Each ``shard``'s ``counts``, ``users`` and ``words``, with a word's uses dealt out by its ``state_shares``."""
 
     def gather(pieces: pa.Table) -> pa.Table:
@@ -85,20 +102,20 @@ def first_table(blocks: DataFrame, state_shares: Callable[[pa.Array], np.ndarray
         users = pieces.append_column("places", packed(places, batches.offsets(batches.list_sizes(words))))
         return _shard(users, counts).append_column("words", _joined(coded.dictionary, [0, len(counts)]))
 
-    pieces = _by(blocks.select("block", F.inline("pieces")), "shard")
+    pieces = _by(blocks.rows.select("block", F.inline("pieces")), "shard", blocks.shards)
     return stored(pieces.applyInArrow(gather, f"{_SHARDS}, words string"), "words")
 
 
-def next_table(lines: DataFrame, states: int) -> DataFrame:
+def next_table(lines: DataFrame, shards: int, states: int) -> DataFrame:
     """The table whose counts are the sums of :data:`LINES`. Its words keep their places."""
 
     def add_up(own: pa.Table) -> pa.Table:
         return _shard(own, _added_up(numbers(own["places"], np.int32), from_digits(own["counts"], states)))
 
-    return _by(lines, "shard").applyInArrow(add_up, _SHARDS)
+    return _by(lines, "shard", shards).applyInArrow(add_up, _SHARDS)
 
 
-def with_counts_from(table: DataFrame, known: DataFrame, states: int) -> DataFrame:
+def with_counts_from(table: DataFrame, known: DataFrame, shards: int, states: int) -> DataFrame:
     """``table`` with the counts that its words have in the equally sharded table ``known``, or else zeros."""
 
     def look_up(own: pa.Table, other: pa.Table) -> pa.Table:
@@ -109,11 +126,11 @@ def with_counts_from(table: DataFrame, known: DataFrame, states: int) -> DataFra
         found = counts[pc.index_in(words, known_words).fill_null(-1).to_numpy()]
         return pa.table({"shard": own["shard"], "counts": [found.tobytes()], "users": own["users"]})
 
-    return _by(table, "shard").cogroup(_by(known, "shard")).applyInArrow(look_up, _SHARDS)
+    return _by(table, "shard", shards).cogroup(_by(known, "shard", shards)).applyInArrow(look_up, _SHARDS)
 
 
 def map_blocks(
-    blocks: DataFrame, table: DataFrame, states: int, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: Blocks, table: DataFrame, states: int, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each block and its :data:`LINES` of ``table``, which are in the order of its symbols."""
 
@@ -127,7 +144,7 @@ def map_blocks(
             yield pa.record_batch(columns, ["shard", "block", "places", "counts"])
 
     lines = table.select("shard", "counts", "users").mapInArrow(hand_out, LINES)
-    meetings = _by(blocks.drop("pieces"), "block").cogroup(_by(lines, "block"))
+    meetings = _by(blocks.rows.drop("pieces"), "block", blocks.tasks).cogroup(_by(lines, "block", blocks.tasks))
     return meetings.applyInArrow(lambda block, own: function(block, own.sort_by("shard")), schema)
 
 
@@ -196,7 +213,7 @@ def _tokens(texts: pa.Array) -> pa.Array:
 
 def _block(texts: pa.RecordBatch, parts: list[pa.DictionaryArray], shards: int) -> pa.RecordBatch:
     coded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
-    shard_of = word_hashes(coded.dictionary) % shards
+    shard_of = (word_hashes(coded.dictionary) % shards).astype(np.int32)
     order = np.argsort(shard_of, kind="stable")
     by_first_use, uses = coded.indices.to_numpy(), np.zeros(len(order), np.int64)
     np.add.at(uses, by_first_use[np.repeat(texts["training"], texts["size"])], 1)
@@ -232,6 +249,6 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _by(rows: DataFrame, key: str) -> GroupedData:
-    """Grouped for tasks whose work is far more than their input suggests."""
-    return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
+def _by(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+    """Dealt to ``tasks`` in turn. The groups are few and heavy, so a hash would give several to some tasks."""
+    return rows.repartitionById(tasks, key).groupBy(key)

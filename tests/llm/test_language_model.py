@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quantloom.llm.hidden_markov import HiddenMarkov
 from quantloom.llm.language_model import PSEUDO_COUNT, LanguageModel, MarkovSettings, fit_and_score
-from quantloom.llm.word_table import from_digits, to_digits
+from quantloom.llm.word_table import from_digits, pack_blocks, to_digits
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -172,3 +172,11 @@ def test_without_training_rows_every_token_is_unknown(spark):
     # The share for unknown words is then the only one, under either model.
     assert rows_of(scored) == [(1, 3, 0, 0, 0.0, pytest.approx(0))]
     assert fit_and_score(documents(spark, []), F.lit(True), settings)[1].collect() == []
+
+
+def test_the_blocks_of_one_large_partition_are_dealt_out_over_the_tasks(spark):
+    texts = spark.range(0, 12, 1, 1).union(spark.range(0, 3, 1, 3)).selectExpr("id", "repeat('word ', 20) AS text")
+    blocks = pack_blocks(texts, texts.id, texts.text, texts.id >= 0, shards=3, block_bytes=100)
+    loads = blocks.rows.selectExpr(f"block % {blocks.tasks} AS task").groupBy("task").count()
+    assert blocks.rows.select("block").distinct().count() == 15
+    assert loads.count() >= 12 and loads.where("count > 2").isEmpty()
