@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from functools import cache, partial
 from itertools import batched
+from pathlib import Path
+from types import SimpleNamespace
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +18,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 COMMIT_MARKER = "_SUCCESS"
 # A move is spent waiting for the file system, so this is not a matter of cores.
 _MOVES_AT_ONCE = 32
+# The calls that a move needs, for a mounted file system. Through the JVM, each would cost far more than the move.
+_MOUNTED = SimpleNamespace(
+    exists=Path.exists, isDirectory=Path.is_dir, mkdirs=partial(os.makedirs, exist_ok=True), rename=Path.rename
+)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,6 +29,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for ``path``, or None if only Hadoop can reach it, as on HDFS or an object store."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" and os.name == "posix" else None
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote ``folder`` got as far as its commit."""
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
@@ -48,6 +63,8 @@ def complete_folders(spark: SparkSession, prefix: str) -> list[str]:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
+    if mounted := mounted_path(spark, folder):
+        return os.listdir(mounted)
     system, location = _locate(spark, folder)
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
@@ -71,14 +88,19 @@ def move_all(spark: SparkSession, source: str, target: str, names: Iterable[str]
 
     An object store moves a folder file by file. If that was stopped, only the files that have not arrived are moved.
     """
-    (system, parent), path = _locate(spark, target), _path_class(spark)
+    ends = mounted_path(spark, source), mounted_path(spark, target)
+    if all(ends):
+        system, path = _MOUNTED, Path
+    else:
+        system, path, ends = _locate(spark, target)[0], _path_class(spark), (source, target)
+    make_target = cache(partial(system.mkdirs, path(ends[1])))
 
     def move(name: str) -> None:
-        origin, destination = path(f"{source}/{name}"), path(f"{target}/{name}")
+        origin, destination = (path(f"{end}/{name}") for end in ends)
         if not system.exists(origin):
             return
         if not system.exists(destination):
-            system.mkdirs(parent)
+            make_target()
             _rename(system, origin, destination)
         elif system.isDirectory(origin):
             for file in names_in(spark, f"{source}/{name}"):
