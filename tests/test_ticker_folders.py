@@ -24,3 +24,19 @@ def test_mounted_folders_are_listed_and_moved_without_a_jvm_call_each(spark, tmp
     monkeypatch.setattr(client, "send_command", counting)
     files.move_all(spark, source, str(tmp_path / "to"), files.names_in(spark, source))
     assert sum(calls) < len(list((tmp_path / "to").iterdir())) == 500
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_history_is_one_file_and_reads_the_same_on_any_file_system(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    tickers, closes, store = ("", "007", "a/b=c%", "A B"), [1.0, NAN, None] * 40, f"file://{tmp_path}/my store"
+    bars = table_of(spark, SCHEMA, [(ticker, day(i), close) for ticker in tickers for i, close in enumerate(closes)])
+    for _ in range(2):
+        replace_histories(bars, store)
+    stored = read_prices(spark, store, SCHEMA).select(bars.columns)
+    assert_same_table(stored.toArrow(), bars.toArrow())
+    if is_mounted:
+        assert stored.where("close > 2").count() == 40 * len(tickers)
+        assert len(list(tmp_path.glob("*/ticker=*/*"))) == len(tickers)
