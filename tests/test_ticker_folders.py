@@ -40,3 +40,12 @@ def test_a_history_is_one_file_and_reads_the_same_on_any_file_system(spark, tmp_
     if is_mounted:
         assert stored.where("close > 2").count() == 40 * len(tickers)
         assert len(list(tmp_path.glob("*/ticker=*/*"))) == len(tickers)
+
+
+def test_research_stages_share_a_copy_of_the_prices_in_few_files(spark, tmp_path):
+    bars = table_of(spark, SCHEMA, [(f"{number:03}", day(0), 1.0) for number in range(60)])
+    replace_histories(bars, str(tmp_path))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        copy = read_prices(spark, research._compact_copy(spark, str(tmp_path)), SCHEMA)
+    assert len(copy.inputFiles()) <= 4
+    assert_same_table(copy.toArrow(), bars.toArrow())
