@@ -29,3 +29,11 @@ def test_a_large_store_is_built_and_refreshed_to_the_same_rows(bars, tmp_path):
         feature_store.replace_store(all_features(bars), str(tmp_path))
         assert refresh_from(restated, str(tmp_path)) == [2014, 2015]
     assert_store_matches(tmp_path, restated)
+
+
+def test_a_store_is_compressed_and_holds_one_digest_per_ticker_and_year(bars, tmp_path):
+    feature_store.replace_store(all_features(bars), str(tmp_path / "store"))
+    parts = [pq.ParquetFile(part) for part in tmp_path.glob("store/year=*/part-*")]
+    assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+    digests = sum(len(part.read()["history_digest"].drop_null()) for part in parts)
+    assert digests == bars.select("ticker", F.year("date")).distinct().count()
