@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quantloom.runtime import rows_per_task
 
+_MOST_ROWS_PER_CALL = 100_000
+
 
 @dataclass
 class Histories:
@@ -43,20 +46,34 @@ class Histories:
         return Histories(self.rows.filter(keep))
 
 
+def rows_per_call(spark: SparkSession) -> int:
+    """How many rows an array function gets at once. It makes many copies of them, and unlike Spark cannot spill."""
+    return min(rows_per_task(spark), _MOST_ROWS_PER_CALL)
+
+
 def map_histories(
     panel: DataFrame, function: Callable[[Histories], Iterable[pa.Table]], schema: str, tasks: int | None = None
 ) -> DataFrame:
     """Shuffle ``panel`` by ticker and apply ``function`` to many whole histories at a time.
 
-    One call per ticker would spend its time on overhead. A call gets about a task's worth of rows, so memory
+    One call per ticker would spend its time on overhead. A call gets about :func:`rows_per_call` rows, so memory
     does not depend on the size of a partition.
     """
-    chunk_rows = rows_per_task(panel.sparkSession)
+    return stream_histories(panel, lambda chunks: chain.from_iterable(map(function, chunks)), schema, tasks)
+
+
+def stream_histories(
+    panel: DataFrame,
+    function: Callable[[Iterator[Histories]], Iterable[pa.Table]],
+    schema: str,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Like :func:`map_histories`, but ``function`` draws a task's histories itself, so that it can total them."""
+    chunk_rows = rows_per_call(panel.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories in _whole_histories(batches, chunk_rows):
-            for table in function(histories):
-                yield from table.to_batches()
+        for table in function(_whole_histories(batches, chunk_rows)):
+            yield from table.to_batches()
 
     by_ticker = panel.repartition("ticker") if tasks is None else panel.repartition(tasks, "ticker")
     return by_ticker.sortWithinPartitions("ticker", "date").mapInArrow(run, schema)
