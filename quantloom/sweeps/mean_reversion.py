@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quantloom.functions.scalars import missing_to_zero
-from quantloom.operators.histories import Histories, map_histories
+from quantloom.operators.histories import Histories, stream_histories
 from quantloom.operators.mean_reversion import MeanReversion, walk, with_z
 from quantloom.runtime import task_count
 from quantloom.sweeps.calendar import Calendar
@@ -38,6 +40,12 @@ class _Tally(NamedTuple):
     kept: np.ndarray
     since: np.ndarray
 
+    def plus(self, other: _Tally) -> _Tally:
+        """Counts add up, but only the tickers that were held on the later ``since`` can have been kept from it."""
+        since = np.maximum(self.since, other.since)
+        kept = self.kept * (self.since == since) + other.kept * (other.since == since)
+        return _Tally(self.held + other.held, self.returns + other.returns, kept, since)
+
     def to_arrow(self, run: int) -> pa.Table:
         lists = {name: as_lists(values, 1) for name, values in self._asdict().items()}
         return pa.table({"run": pa.array([run], pa.int32()), **lists})
@@ -55,7 +63,7 @@ def mean_reversion_curves(
             scored = with_z(scored, strategy.signal, strategy.scope, score)
         by_score.setdefault(score, {})[run] = strategy
 
-    def tally(histories: Histories) -> Iterator[pa.Table]:
+    def tally(histories: Histories) -> Iterator[tuple[int, _Tally]]:
         day, owner = calendar.days_of(histories.rows["date"]), histories.owner
         trades_next_day = (np.diff(day) == 1) & (np.diff(owner) == 0)
         next_ret = np.append(np.where(trades_next_day, histories.numbers("ret")[1:], 0.0), 0.0)
@@ -66,11 +74,17 @@ def mean_reversion_curves(
             for run, strategy in strategies.items():
                 steps = walk(*series, strategy.rules)
                 held, sign = scored_rows[steps.row[~steps.is_exit]], steps.sign[~steps.is_exit]
-                yield _count(len(calendar), owner[held], day[held], sign, next_ret[held]).to_arrow(run)
+                yield run, _count(len(calendar), owner[held], day[held], sign, next_ret[held])
+
+    def total(chunks: Iterator[Histories]) -> Iterator[pa.Table]:
+        totals: dict[int, _Tally] = {}
+        for run, counted in chain.from_iterable(map(tally, chunks)):
+            totals[run] = totals[run].plus(counted) if run in totals else counted
+        return (counted.to_arrow(run) for run, counted in totals.items())
 
     tasks = parts = task_count(panel.sparkSession, int(calendar.n_bars.sum()))
     rows = scored.selectExpr("ticker", "date", f"{missing_to_zero('simple_ret')} AS ret", *by_score)
-    tallies = map_histories(rows, tally, _TALLIES, tasks).selectExpr("*", "spark_partition_id() AS part")
+    tallies = stream_histories(rows, total, _TALLIES, tasks).selectExpr("*", "spark_partition_id() AS part")
     while parts > FAN_IN:
         branches = tallies.selectExpr("* EXCEPT (part)", f"int(part div {FAN_IN}) AS part").groupBy("run", "part")
         tallies, parts = branches.applyInArrow(_merge_branch, f"{_TALLIES}, part int"), math.ceil(parts / FAN_IN)
@@ -93,13 +107,11 @@ def _count(n_days: int, owner: np.ndarray, day: np.ndarray, sign: np.ndarray, ne
 
 
 def _merge(tallies: pa.Table) -> _Tally:
-    """Counts add up, but only the tickers that were held on the latest ``since`` can have been kept from it."""
-    n_days = len(tallies["since"][0])
-    held, returns, kept, since = (
-        tallies[name].combine_chunks().flatten().to_numpy().reshape(len(tallies), -1, n_days) for name in _Tally._fields
-    )
-    latest = since.max(axis=(0, 1))
-    return _Tally(held.sum(axis=0), returns.sum(axis=0), (kept * (since == latest)).sum(axis=0), latest)
+    def tally_in(row: int) -> _Tally:
+        *by_side, since = (tallies[name][row].values.to_numpy() for name in _Tally._fields)
+        return _Tally(*(values.reshape(2, -1) for values in by_side), since)
+
+    return reduce(_Tally.plus, map(tally_in, range(len(tallies))))
 
 
 def _merge_branch(tallies: pa.Table) -> pa.Table:
