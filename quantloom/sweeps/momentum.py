@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from quantloom.functions.scalars import denoised, exprs, is_number, missing_to_zero
 from quantloom.operators.cross_section import is_heavy
+from quantloom.operators.histories import rows_per_call
 from quantloom.operators.momentum import CUTOFFS, Momentum, cutoffs
-from quantloom.runtime import broadcast_daily, task_count
+from quantloom.runtime import broadcast_daily, rows_per_task, task_count
 from quantloom.sweeps.calendar import Calendar
 from quantloom.sweeps.partials import DAILY_COLUMNS, FAN_IN
 from quantloom.sweeps.tiles import BLOCK_DAYS, NO_BOOK, TILE_LEDGERS, Schedule, price_tile, schedules_of
 
 _TOTALS = ("sum(mean_turnover) AS mean_turnover", "sum(n_position_rows) AS n_position_rows")
+# The ledger that a tile hands on for one run is about as large as this many of its bars.
+_BARS_PER_LEDGER = 64
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,8 @@ class _Tiling:
     """Which days go to which blocks, as the pairs in ``day`` and ``block``, and each block's number of shards.
 
     A block gets its own days and, per schedule, the earlier day whose book it takes over. Tiles are numbered
-    block by block.
+    block by block. Python holds a tile whole, so tiles are small and a task prices several in turn; but they are not
+    cut so small that their ledgers outweigh their bars.
     """
 
     day: np.ndarray
@@ -51,7 +55,10 @@ class _Tiling:
         rows = np.bincount(block, calendar.n_bars[day])
         tasks = task_count(spark, rows.sum())
         pieces = tasks if is_heavy(spark, rows.max(), rows.sum()) else 1
-        return cls(day, block, np.ceil(rows / rows.sum() * pieces).astype(np.int32), tasks)
+        ledger_rows = _BARS_PER_LEDGER * sum(len(schedule.runs) for schedule in schedules)
+        tile_rows = np.clip(ledger_rows, rows_per_call(spark), rows_per_task(spark))
+        shards = np.ceil(np.maximum(rows / rows.sum() * pieces, rows / tile_rows))
+        return cls(day, block, shards.astype(np.int32), tasks)
 
     @property
     def first_tile(self) -> np.ndarray:

@@ -18,3 +18,12 @@ def test_an_array_function_gets_a_large_partition_in_small_pieces(spark):
     panel = spark.range(400_000).selectExpr("string(id div 500) AS ticker", "date_from_unix_date(int(id % 500)) date")
     sizes = [row.size for row in map_histories(panel, measure, "size long", tasks=1).collect()]
     assert sum(sizes) == 400_000 and all(size % 500 == 0 and size < 120_000 for size in sizes)
+
+
+def test_the_tiles_of_a_sweep_stay_small_however_many_tickers_there_are(spark):
+    for tickers in (3_000, 300_000):
+        bars = np.full(1000, tickers)
+        calendar = Calendar(np.arange(1000), bars, {"mom_63d": bars})
+        runs = {0: Momentum("mom_63d", top_pct=0.1, rebalance_days=21)}
+        tiling = _Tiling.of(spark, calendar, list(schedules_of(calendar, runs, ["mom_63d"])))
+        assert (np.bincount(tiling.block) * tickers / tiling.shards).max() <= 100_000
