@@ -48,7 +48,10 @@ def replay(
     shares = ", ".join(f"{part} / {parts}" for part in range(1, parts + 1))
     rows, cuts = table.selectExpr("count(*)", f"percentile_approx({order}, array({shares}), 100)").first()
     part_of_row = " + ".join(["0", *(f"int({order} > {cut})" for cut in (cuts or [])[:-1])])
-    files.parquet_writer(table.selectExpr("*", f"{part_of_row} AS part"), "append").partitionBy("part").parquet(waiting)
+    parted = table.selectExpr("*", f"{part_of_row} AS part")
+    # With a file open for every part, a task passes its rows on as they come instead of sorting them all by part.
+    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 2)}):
+        files.parquet_writer(parted, "append").partitionBy("part").parquet(waiting)
     with default_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(spark, rows))}):
         for part in range(parts):
             files.move_if_present(spark, f"{waiting}/part={part}", f"{folder}/{part}")

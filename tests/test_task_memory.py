@@ -27,3 +27,13 @@ def test_the_tiles_of_a_sweep_stay_small_however_many_tickers_there_are(spark):
         runs = {0: Momentum("mom_63d", top_pct=0.1, rebalance_days=21)}
         tiling = _Tiling.of(spark, calendar, list(schedules_of(calendar, runs, ["mom_63d"])))
         assert (np.bincount(tiling.block) * tickers / tiling.shards).max() <= 100_000
+
+
+def test_a_replay_lands_its_parts_without_sorting_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "catch_up", lambda *_: None)
+    landing.replay(spark.range(900), "id", str(tmp_path), lambda rows: rows)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert sorted(part.name for part in tmp_path.iterdir()) == ["0", "1", "2"]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 900
