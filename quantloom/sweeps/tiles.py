@@ -148,12 +148,13 @@ def price_tile(
 def _matrices(bars: pa.Table, slots: np.ndarray, columns: Sequence[str]) -> Iterator[np.ndarray]:
     """``columns`` by slots by tickers, for a bounded number of tickers at a time; NaN where there is no bar."""
     tickers = pc.dictionary_encode(bars["ticker"].combine_chunks()).indices.to_numpy()
-    batch, position = np.divmod(tickers, TICKERS_PER_MATRIX)
-    slot = slots.searchsorted(bars["day"])
-    values = np.stack([bars[name].to_numpy() for name in columns])
-    for rows in np.split(np.argsort(batch, kind="stable"), np.bincount(batch).cumsum())[:-1]:
-        matrices = np.full((len(columns), len(slots), position[rows].max() + 1), np.nan)
-        matrices[:, slot[rows], position[rows]] = values[:, rows]
+    for first in range(0, tickers.max(initial=-1) + 1, TICKERS_PER_MATRIX):
+        is_taken = (tickers >= first) & (tickers < first + TICKERS_PER_MATRIX)
+        rows, position = bars.select(["day", *columns]).filter(is_taken), tickers[is_taken] - first
+        slot = slots.searchsorted(rows["day"])
+        matrices = np.full((len(columns), len(slots), position.max() + 1), np.nan)
+        for matrix, name in zip(matrices, columns):
+            matrix[slot, position] = rows[name].to_numpy()
         yield matrices
 
 

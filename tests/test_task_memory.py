@@ -1,5 +1,7 @@
 """What one task, or one call of an array function, holds at a time."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,8 +9,9 @@ from quantloom.operators.histories import map_histories
 from quantloom.operators.momentum import Momentum
 from quantloom.streaming import landing
 from quantloom.sweeps.calendar import Calendar
+from quantloom.sweeps.mean_reversion import _count
 from quantloom.sweeps.momentum import _Tiling
-from quantloom.sweeps.tiles import schedules_of
+from quantloom.sweeps.tiles import _matrices, schedules_of
 
 
 def test_an_array_function_gets_a_large_partition_in_small_pieces(spark):
@@ -37,3 +40,20 @@ def test_a_replay_lands_its_parts_without_sorting_them(spark, tmp_path, monkeypa
     assert "WriteFiles" in plan and "Sort" not in plan
     assert sorted(part.name for part in tmp_path.iterdir()) == ["0", "1", "2"]
     assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 900
+
+
+def test_tallies_of_pieces_add_up_to_the_tally_of_the_whole():
+    owner, day = np.array([0, 0, 0, 1, 1]), np.array([0, 1, 4, 2, 4])
+    held = owner, day, np.array([1, 1, 1, -1, -1]), np.arange(5.0)
+    first, second = (_count(6, *(column[owner == ticker] for column in held)) for ticker in (0, 1))
+    assert first.plus(second).to_arrow(0) == _count(6, *held).to_arrow(0)
+
+
+def test_a_tile_is_never_copied_whole_on_its_way_into_matrices():
+    ticker, day = np.divmod(np.arange(1_000_000), 50)
+    bars = pa.table({"ticker": ticker, "day": day, "ret": np.ones(len(day))})
+    tracemalloc.start()
+    total = sum(matrices.sum() for matrices in _matrices(bars, np.arange(50), ["ret"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == len(bars) and peak < bars.nbytes / 2
