@@ -31,6 +31,13 @@ def test_a_large_store_is_built_and_refreshed_to_the_same_rows(bars, tmp_path):
     assert_store_matches(tmp_path, restated)
 
 
+def test_a_large_panel_shuffles_no_feature_but_the_ranked_ones(bars, capsys):
+    with as_if_large(bars):
+        all_features(bars).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) == 4 and all(int(width) <= 8 and "rsi_14" not in names for width, names in shuffled)
+
+
 def test_a_store_is_compressed_and_holds_one_digest_per_ticker_and_year(bars, tmp_path):
     feature_store.replace_store(all_features(bars), str(tmp_path / "store"))
     parts = [pq.ParquetFile(part) for part in tmp_path.glob("store/year=*/part-*")]
