@@ -3,9 +3,12 @@
 import pytest
 
 from quantloom.jobs import research
+from quantloom.jobs.prices import load_prices
+from quantloom.plans.catalog import QUERIES
 from quantloom.runtime import default_settings
-from quantloom.sources import files
-from quantloom.sources.price_store import read_prices, replace_histories
+from quantloom.sources import files, price_store
+from quantloom.sources.price_store import read_prices, replace_histories, stored_tickers
+from quantloom.sources.tables import table_path
 from tests.helpers import NAN, assert_same_table, day, table_of
 
 SCHEMA = "ticker string, date date, close double"
@@ -49,3 +52,34 @@ def test_research_stages_share_a_copy_of_the_prices_in_few_files(spark, tmp_path
         copy = read_prices(spark, research._compact_copy(spark, str(tmp_path)), SCHEMA)
     assert len(copy.inputFiles()) <= 4
     assert_same_table(copy.toArrow(), bars.toArrow())
+
+
+def test_a_load_skips_stored_tickers_without_scanning_the_store(spark, awkward_dir, tmp_path, monkeypatch):
+    tickers, store, failures = (str(tmp_path / name) for name in ("tickers", "store", "failures"))
+    replace_histories(table_of(spark, SCHEMA, [("KEPT", day(0), 1.0), ("UNASKED", day(0), 1.0)]), store)
+    (tmp_path / "tickers").write_text("KEPT\nkept\n")
+    monkeypatch.setattr(price_store, "_scan", lambda *_: pytest.fail("The store was scanned."))
+    report = load_prices(spark, tickers, table_path(awkward_dir, "vendor_bars"), store, failures)
+    assert (report.succeeded, report.failed, report.skipped) == (0, 1, 1)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_ticker_counts_as_stored_only_with_a_bar(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    present, absent = ["", "007", "A B", "a/b=c%"], ["7", "a b", "DRAFT", "EMPTY", "X" * 300, "\0"]
+    asked, store = table_of(spark, "ticker string", [(ticker,) for ticker in present + absent]), tmp_path / "store"
+    assert stored_tickers(str(store), asked).isEmpty()
+    bars = table_of(spark, SCHEMA, [(ticker, day(0), 1.0) for ticker in (*present, "UNASKED")])
+    replace_histories(bars, str(store))
+    bars.drop("ticker").limit(0).write.parquet(str(store / "ticker=EMPTY"))
+    # A made-up file that its task never finished.
+    (store / "ticker=DRAFT").mkdir()
+    (store / "ticker=DRAFT" / ".draft").write_bytes(b"PAR1")
+    assert sorted(row.ticker for row in stored_tickers(str(store), asked).collect()) == present
+
+
+def test_the_tasks_that_read_a_loaded_store_do_not_grow_with_its_files(spark, awkward_dir):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = QUERIES["bar_ingest"](spark, awkward_dir)
+        assert loaded.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
