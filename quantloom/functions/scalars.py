@@ -48,6 +48,11 @@ def denoised(value: str) -> str:
     return f"(rint(({value}) * 1e8D) / 1e8D + 0D)"
 
 
+def denoised_units(value: str) -> str:
+    """:func:`denoised` in units of its last decimal. It sorts alike, and as a whole number it compresses better."""
+    return f"(rint(({value}) * 1e8D) + 0D)"
+
+
 def unit_bin(share: str, bins: int) -> str:
     """Which of ``bins`` equal parts of [0, 1] holds a ratio of counts; an edge belongs to the upper part."""
     return f"IF({share} >= 1, {bins - 1}, int(floor({share} * {bins} + 1e-12D)))"

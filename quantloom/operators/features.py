@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantloom.functions.scalars import denoised, exprs
+from quantloom.functions.scalars import denoised, denoised_units, exprs
 from quantloom.functions.windows import by_date, so_far
 from quantloom.operators import indicators
 from quantloom.operators.cross_section import is_heavy, with_percent_ranks
@@ -27,6 +27,7 @@ STANDARD_INDICATORS = (
     indicators.bollinger(20, 2.0),
 )
 RANKED_FEATURES = ("mom_252d", "bb_pct")
+_PACKED = (*(f"{name}_rank" for name in RANKED_FEATURES), "history_digest")
 # In sizing a task, a bar with all its features counts as this many rows.
 _WIDE_ROW = 3
 
@@ -110,6 +111,9 @@ class _Layout:
 
     Features make a bar seven times as large. A panel that ``is_large`` therefore stays in the tasks of its tickers,
     and only the ranked values go to their dates and back. A small one is quicker to shuffle whole.
+
+    Spark lets the ranked values and the other features share one shuffle of the bars only if both ask for the same
+    columns and rows. So the few digests, which need every column, travel with the ranked values.
     """
 
     tasks: int
@@ -128,7 +132,8 @@ class _Layout:
         return cls(waves * cores, is_heavy(spark, largest, total), is_large)
 
     def by_ticker(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.tasks, "ticker") if self.is_large else rows
+        # This drops no row. The join with the ranks would add the filter on their side alone.
+        return rows.where("ticker IS NOT NULL").repartition(self.tasks, "ticker") if self.is_large else rows
 
     def ranked(self, *parts: DataFrame) -> DataFrame:
         """The rows of ``parts``, which share no ticker, ranked among each other and in the columns of the store."""
@@ -142,17 +147,20 @@ class _Layout:
         return ranked.select(*BAR_COLUMNS, *FEATURE_COLUMNS, "year", "history_digest")
 
     def _packed_ranks(self, rolled: DataFrame) -> DataFrame:
-        """Per ticker, the ``_ranks`` of its rows in date order. The calendar bounds their number."""
-        values = rolled.selectExpr("ticker", "date", *(f"{denoised(name)} AS {name}" for name in RANKED_FEATURES))
+        """Per ticker, the ``_ranks`` and digests of its rows in date order. The calendar bounds their number."""
+        units = (f"{denoised_units(name)} AS {name}" for name in RANKED_FEATURES)
+        values = rolled.selectExpr("history_digest", "ticker", "date", *units)
+        by_day = values if self.has_heavy_date else values.repartition(self.tasks, "date")
         wanted = {f"{name}_rank": name for name in RANKED_FEATURES}
-        ranks, cells = with_percent_ranks(values, wanted, split=self.has_heavy_date), F.struct("date", *wanted)
+        ranks, cells = with_percent_ranks(by_day, wanted, split=self.has_heavy_date), F.struct("date", *_PACKED)
         return self.by_ticker(ranks).groupBy("ticker").agg(F.sort_array(F.collect_list(cells)).alias("_ranks"))
 
 
 def _with_unpacked(rolled: DataFrame, ranks: DataFrame) -> DataFrame:
     """Both sides are in the tasks of their tickers already, so this join shuffles nothing."""
+    own = (name for name in rolled.columns if name not in _PACKED)
     return (
         rolled.selectExpr("*", f"row_number() {by_date()} - 1 AS _place")
         .join(ranks.hint("merge"), "ticker", "left")
-        .selectExpr(*rolled.columns, *(f"_ranks[_place].{name}_rank AS {name}_rank" for name in RANKED_FEATURES))
+        .selectExpr(*own, *(f"_ranks[_place].{name} AS {name}" for name in _PACKED))
     )

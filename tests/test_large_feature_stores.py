@@ -11,6 +11,7 @@ from quantloom.operators.features import all_features
 from quantloom.plans import standard
 from quantloom.runtime import ROWS_PER_TASK_SETTING, default_settings
 from quantloom.sources import feature_store
+from tests.helpers import assert_same_table
 from tests.test_jobs import assert_store_matches
 
 
@@ -44,3 +45,13 @@ def test_a_store_is_compressed_and_holds_one_digest_per_ticker_and_year(bars, tm
     assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
     digests = sum(len(part.read()["history_digest"].drop_null()) for part in parts)
     assert digests == bars.select("ticker", F.year("date")).distinct().count()
+
+
+def test_ranks_and_features_of_a_large_panel_share_one_shuffle_of_the_bars(bars, capsys):
+    with as_if_large(bars):
+        rows = all_features(bars)
+        found = rows.toArrow()
+    rows.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in executed and executed.count("FileScan") == 1
+    assert_same_table(found, all_features(bars).toArrow(), absolute=0, relative=0)
